@@ -1,22 +1,30 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020).
 
-In each step every vertex joins its neighbour of lowest hash, and the graph is rewritten over these leaders.
-It shrinks by a constant factor each time, so even a long chain takes a logarithmic number of steps.
+In each step every vertex joins a nearby one of low hash, and the graph is rewritten over these leaders. It
+shrinks by a constant factor each time, so even a long chain takes a logarithmic number of steps. Tasks look
+for leaders as far as their own piece of the edges reaches, which saves the many last steps on a small rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.errors import NotConvergedError
-from txlake.operators.skew import lookup
+from txlake.operators.in_task import lowest_connected
+from txlake.operators.skew import is_small, lookup
 from txlake.workspace import materialize
 
+# About how many edges a task holds in memory at a time.
+PIECE_EDGES = 1_000_000
 
-def connected_components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame, max_steps: int = 100, piece_edges: int = PIECE_EDGES) -> DataFrame:
     """Label the ends of undirected edges ``src``, ``dst``: one row per ``vertex`` with its ``label``.
 
     A label is some vertex of the component. Vertices without an edge to another don't appear.
@@ -27,11 +35,11 @@ def connected_components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
     while not links.isEmpty():
         if len(steps) == max_steps:
             raise NotConvergedError(f"Components were still merging after {max_steps} steps")
-        steps.append(materialize(_leaders(links, seed=len(steps)), "leaders"))
+        steps.append(_leaders(links, len(steps), piece_edges))
         links = materialize(_simple(relabel(relabel(links, steps[-1], "src"), steps[-1], "dst")), "links")
     if not steps:
         return links.select(F.col("src").alias("vertex"), F.col("dst").alias("label"))
-    return materialize(compose(steps), "components")
+    return materialize(compose(steps), "components") if steps[1:] else steps[0]
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace the vertices in ``column`` by their labels, where ``labels`` has one."""
     renamed = labels.select(F.col("vertex").alias(column), F.col("label").alias("_label"))
-    return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
 def compose(steps: Sequence[DataFrame]) -> DataFrame:
@@ -59,16 +67,26 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each vertex's lowest-ranking neighbour or itself, followed one step further to contract faster."""
-    own, others = F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst")
-    choices = both_directions(links).select(
-        F.col("src").alias("vertex"),
-        F.when(own <= others, F.col("src")).otherwise(F.col("dst")).alias("choice"),
-        F.least(own, others).alias("rank"),
-    )
-    leaders = choices.groupBy("vertex").agg(F.min_by("choice", "rank").alias("label"))
-    return relabel(leaders, leaders, "label")
+def _leaders(links: DataFrame, seed: int, piece_edges: int) -> DataFrame:
+    """For each vertex, the one of lowest hash that it reaches within any piece of the edges."""
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first in batches:
+            piece = pd.concat([first, *islice(batches, piece_edges // len(first))])
+            numbers, vertices = pd.factorize(np.concatenate([piece["src"], piece["dst"]]))
+            ranks = np.empty(len(vertices), dtype=np.int64)
+            ranks[numbers] = np.concatenate([piece["src_rank"], piece["dst_rank"]])
+            by_rank = np.argsort(ranks)
+            places = np.argsort(by_rank)[numbers]
+            leaders = by_rank[lowest_connected(places[: len(piece)], places[len(piece) :], len(vertices))]
+            yield pd.DataFrame({"vertex": vertices[by_rank], "label": vertices[leaders], "rank": ranks[leaders]})
+
+    ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
+    vertex_type = links.schema["src"].dataType.simpleString()
+    offers = ranked.mapInPandas(contract, f"vertex {vertex_type}, label {vertex_type}, rank long")
+    leaders = materialize(offers.groupBy("vertex").agg(F.min_by("label", "rank").alias("label")), "leaders")
+    # While the graph is large, going on to the leader's own leader saves more steps than it costs.
+    return leaders if is_small(leaders) else materialize(relabel(leaders, leaders, "label"), "leaders")
 
 
 def describe_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

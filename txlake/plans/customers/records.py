@@ -55,7 +55,8 @@ class SilverCustomers:
         return self._table.batches
 
     def load(self, exports: DataFrame, batch: str) -> None:
-        self._table.merge(cleaned(current(exports)), batch, one_per_key=True)
+        newest = current(exports, *ATTRIBUTES, "created_at", "updated_at")
+        self._table.merge(cleaned(newest), batch, one_per_key=True)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("extracted_at")

@@ -2,116 +2,98 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.errors import NotConvergedError
+from txlake.operators.kmeans import fit_centres, nearest_centre, squared_distance
 from txlake.sources.parquet import replace_folder
-from txlake.workspace import cached, in_parallel, materialize
+from txlake.workspace import materialize
 
 VARIABLES = ("recency_days", "transactions", "spend", "products")
-# K-means finds a local optimum, so the best of several starts is kept.
-STARTS = 3
-_MAX_STARTS = 30
+_DIMENSIONS = len(VARIABLES)
+
 
+def _logarithms() -> list[Column]:
+    """Taking logarithms keeps a few very large customers from claiming all the clusters."""
+    return [F.log1p(F.greatest(F.col(variable).cast("double"), F.lit(0.0))) for variable in VARIABLES]
 
-def fit_scaling(features: DataFrame) -> SQLTransformer:
-    """A storable step that adds ``point``: each variable's logarithm, in standard deviations from its mean.
 
-    The logarithm keeps a few very large customers from taking all the clusters.
-    """
-    logs = [f"ln(1 + greatest(double({variable}), 0))" for variable in VARIABLES]
-    figures = features.agg(*(F.expr(f"array(avg({x}), stddev_pop({x}), max({x}) - min({x}))") for x in logs)).first()
-    scaled = [f"({x} - {mean!r}D) / {spread!r}D" if width else "0D" for x, (mean, spread, width) in zip(logs, figures)]
-    return SQLTransformer(statement=f"SELECT *, array({', '.join(scaled)}) AS point FROM __THIS__")
+def _constant(values: list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def _weighted_points(points: DataFrame) -> DataFrame:
-    """Each distinct point once, weighted by its customers."""
-    return points.groupBy("point").count().select(array_to_vector("point").alias("vector"), "count")
+@dataclass(frozen=True)
+class Scaling:
+    """The mean and population standard deviation of each variable's logarithm; 0 for one that never varies."""
 
+    means: list[float]
+    spreads: list[float]
 
-def _fit(points: DataFrame, k: int, seed: int, starts: int) -> KMeansModel:
-    """The cheapest of ``starts`` models that use all ``k`` clusters; there must be that many distinct points."""
+    @classmethod
+    def fit(cls, features: DataFrame) -> Scaling:
+        logs = _logarithms()
+        means = (F.coalesce(F.avg(x), F.lit(0.0)) for x in logs)
+        spreads = (F.when(F.max(x) > F.min(x), F.stddev_pop(x)).otherwise(0.0) for x in logs)
+        return cls(*features.agg(F.array(*means), F.array(*spreads)).first())
 
-    def attempt(number: int) -> KMeansModel | None:
-        # k-means|| may draw fewer than k centres from few points; a plain random start always has k.
-        start = "k-means||" if number < starts else "random"
-        model = KMeans(
-            k=k,
-            seed=seed + number,
-            initMode=start,
-            maxIter=50,
-            tol=0.01,
-            featuresCol="vector",
-            weightCol="count",
-            predictionCol="cluster_id",
-        ).fit(points)
-        return model if model.transform(points).select("cluster_id").distinct().count() == k else None
+    def points(self, features: DataFrame) -> DataFrame:
+        """Each customer as a ``point``, in standard deviations from the means."""
+        parts = zip(_logarithms(), self.means, self.spreads)
+        point = F.array(*((x - mean) / spread if spread else F.lit(0.0) for x, mean, spread in parts))
+        return features.select("global_customer_id", point.alias("point"))
 
-    for first in range(0, _MAX_STARTS, starts):
-        attempts = in_parallel(points.sparkSession, *(partial(attempt, first + n) for n in range(starts)))
-        models = [model for model in attempts if model is not None]
-        if models:
-            return min(models, key=lambda model: model.summary.trainingCost)
-    raise NotConvergedError(f"No start gave {k} clusters that are all in use")
 
+@dataclass(frozen=True)
+class SegmentModel:
+    """All that is needed to place a customer, now or later. It is saved as one line of JSON."""
 
-def _squared_distance(point: Column, centre: Column) -> Column:
-    return sum(((point[at] - centre[at]) ** 2 for at in range(len(VARIABLES))), F.lit(0.0))
+    scaling: Scaling
+    centres: list[list[float]]
 
+    @classmethod
+    def train(cls, features: DataFrame, clusters: int, seed: int) -> SegmentModel:
+        """Fewer distinct customers than ``clusters`` give fewer clusters."""
+        scaling = Scaling.fit(features)
+        return cls(scaling, next(iter(fit_centres(scaling.points(features), [clusters], seed).values()), []))
 
-def train(features: DataFrame, model_path: str, clusters: int, seed: int) -> None:
-    """Learn the scaling and the centres, and save them. Fewer distinct points give fewer clusters."""
-    scaling = fit_scaling(features)
-    with cached(_weighted_points(scaling.transform(features))) as points:
-        k = min(clusters, points.count())
-        # MLlib needs two clusters at least; without a k-means step, ``assign`` puts everyone in one.
-        stages = [scaling, _fit(points, k, seed, STARTS)] if k > 1 else [scaling]
-    PipelineModel(stages).write().overwrite().save(model_path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.mode("overwrite").text(path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SegmentModel:
+        saved = json.loads(spark.read.text(path).first()[0])
+        return cls(Scaling(**saved["scaling"]), saved["centres"])
 
-def assign(features: DataFrame, model_path: str) -> DataFrame:
-    """Each customer's ``point`` and ``cluster_id`` under a saved model, which may be of an earlier run."""
-    scaling, *kmeans = PipelineModel.load(model_path).stages
-    points = scaling.transform(features).withColumn("vector", array_to_vector("point"))
-    assigned = kmeans[0].transform(points) if kmeans else points.withColumn("cluster_id", F.lit(0))
-    return assigned.select("global_customer_id", "point", "cluster_id")
+    def assign(self, features: DataFrame) -> DataFrame:
+        """Each customer's ``point`` and ``cluster_id``."""
+        nearest = nearest_centre(F.col("point"), _constant(self.centres, "array<array<double>>"), _DIMENSIONS)
+        return self.scaling.points(features).withColumn("cluster_id", nearest["id"])
 
 
 def segment(features: DataFrame, folder: str, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Train and save a model, then store every customer's cluster and distance from that cluster's mean."""
-    features = materialize(features, "features")
-    train(features, f"{folder}/model", clusters, seed)
-    assigned = assign(features, f"{folder}/model")
-    mean = F.array(*(F.avg(F.col("point")[at]) for at in range(len(VARIABLES))))
-    means = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
-    distance = F.sqrt(_squared_distance(F.col("point"), F.col("mean"))).alias("distance")
-    return replace_folder(assigned.join(means, "cluster_id").select(*assigned.columns, distance), f"{folder}/assignments")
+    spark, features = features.sparkSession, materialize(features, "features")
+    SegmentModel.train(features, clusters, seed).save(spark, f"{folder}/model")
+    assigned = SegmentModel.load(spark, f"{folder}/model").assign(features)
+    mean = F.array(*(F.avg(F.col("point")[at]) for at in range(_DIMENSIONS)))
+    one_per_cluster = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
+    distance = F.sqrt(squared_distance(F.col("point"), F.col("mean"), _DIMENSIONS)).alias("distance")
+    measured = assigned.join(one_per_cluster, "cluster_id").select(*assigned.columns, distance)
+    return replace_folder(measured, f"{folder}/assignments")
 
 
-def compare_cluster_counts(features: DataFrame, counts: Iterable[int] = range(2, 9), seed: int = 7) -> DataFrame:
+def compare_cluster_counts(features: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = 7) -> DataFrame:
     """For each number of clusters ``k``: every cluster's centre, customers and sum of squared distances."""
-    spark, features = features.sparkSession, materialize(features, "features")
-    points = fit_scaling(features).transform(features)
-    with cached(_weighted_points(points)) as weighted:
-        distinct = weighted.count()
-        counts = [k for k in counts if k <= distinct]
-        models = in_parallel(spark, *(partial(_fit, weighted, k, seed, STARTS) for k in counts))
-    centres = [[centre.tolist() for centre in model.clusterCenters()] for model in models]
-
-    # One pass measures all segmentations.
-    tried = points.select("point", F.explode(F.lit(centres).cast("array<array<array<double>>>")).alias("centres"))
-    costs = F.transform("centres", lambda c, at: F.struct(_squared_distance(F.col("point"), c).alias("cost"), at.alias("id")))
-    nearest = tried.select("centres", F.array_min(costs).alias("nearest"))
-    return nearest.groupBy(
+    features = materialize(features, "features")
+    points = Scaling.fit(features).points(features)
+    models = [centres for k, centres in fit_centres(points, counts, seed).items() if k in counts]
+    tried = points.withColumn("centres", F.explode(_constant(models, "array<array<array<double>>>")))
+    placed = tried.select("centres", nearest_centre(F.col("point"), F.col("centres"), _DIMENSIONS).alias("nearest"))
+    return placed.groupBy(
         F.size("centres").alias("k"),
         F.col("nearest.id").alias("cluster_id"),
         F.col("centres")[F.col("nearest.id")].alias("centre"),

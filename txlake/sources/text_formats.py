@@ -14,8 +14,14 @@ from txlake.functions.text import WHITE_SPACE
 
 # Spark's default for timestamps stops at milliseconds.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-# RFC 4180: a quote is escaped by doubling it. Padding is part of the value.
-_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# RFC 4180: a quote is escaped by doubling it, no other character is special, and padding is part of the value.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # By default the reader takes a quoted empty field for null too. Naming a text that can't occur keeps them apart.
 _NEVER_A_VALUE = "\uffff\x01null\x01\uffff"
 
