@@ -38,25 +38,38 @@ OFFSET_TIMES = [
 ]
 WALL_CLOCK_TIMES = [
     datetime(2022, 4, 3, 1, 59, 59), datetime(2022, 4, 3, 2), datetime(2022, 4, 3, 2, 59, 59, 999999),
-    datetime(2022, 4, 3, 3), datetime(2022, 10, 30, 0, 59, 59), datetime(2022, 10, 30, 1), datetime(2022, 10, 30, 1, 59),
-    datetime(2022, 10, 30, 2), datetime(2022, 12, 31, 18), datetime(2022, 11, 1), datetime(2021, 6, 1),
-    datetime(2031, 1, 1), None,
+    datetime(2022, 4, 3, 3), datetime(2022, 10, 30, 0, 59, 59), datetime(2022, 10, 30, 1),
+    datetime(2022, 10, 30, 1, 59), datetime(2022, 10, 30, 2), datetime(2022, 12, 31, 18), datetime(2022, 11, 1),
+    datetime(2021, 6, 1), datetime(2031, 1, 1), None,
 ]
 HEADER = "id,name,company_id,amount,status,created_at,paid_at"
 FILES = [
     None, "", "\r\n\n", HEADER, f"\n\r\n{HEADER}\r\r\nu,n,c,1,paid,2022-01-05,\r\r\n\r\n",
     f'{HEADER}\n"","",,"1,5","a ""b""","2022-01-05","x\ry\r"\r', f"{HEADER}\n,,,,,,\n \n,,,,,,,\n,,,,,",
-    f'{HEADER}\nu,"open,c,1,paid,2022-01-05,\nu,a"b,c,1,paid,2022-01-05,\nu,"a"b,c,1,paid,,\nu, "a",c,1,paid,,\nu,",c,1,p,,"',
-    f'{HEADER}\nu,"{"a,""b"" " * 5000}",c,n/a,paid,16/03/2022,', '"id", name ,company_id,"created_at\r",extra\nu,n,c,,e',
+    f'{HEADER}\nu,"open,c,1,paid,2022-01-05,\nu,a"b,c,1,paid,2022-01-05,\nu,"a"b,c,1,paid,,\n'
+    'u, "a",c,1,paid,,\nu,",c,1,p,,"',
+    f'{HEADER}\nu,"{"a,""b"" " * 5000}",c,n/a,paid,16/03/2022,',
+    '"id", name ,company_id,"created_at\r",extra\nu,n,c,,e',
     "created_at,company_id,name,id\nsoon,c,n,u", "id,name,name ,company_id,created_at,x,x\n1,2,3,4,5,6,7",
     "id,Name,company_id,created_at\nu,n,c,2022-01-05", 'id,"name,company_id,created_at\nu,n,c,2022-01-05',
     "id,name,company_id,created_at,\nu,n,c,2022-01-05,z",
 ]
 RECORDS = [
-    {"customer_id": 1, "name": 5, "segment": "old", "customer_segment": None, "contact": {"email": "a@b.test", "phone": 7}},
+    {
+        "customer_id": 1,
+        "name": 5,
+        "segment": "old",
+        "customer_segment": None,
+        "contact": {"email": "a@b.test", "phone": 7},
+    },
     {"customer_id": "007", "email": "", "contact": {"email": "unused@b.test"}, "birth_date": "2001-02-29", "Name": "x"},
     {"customer_id": -3, "birth_date": "2000-2-29", "updated_at": "2023-01-01 10:00:00", "contact": "none", "a.b/c": []},
-    {"customer_id": 2**63 - 1, "name": 'q"\\\n\U0001f600', "updated_at": "2022-04-03T02:30:00", "birth_date": "2000-02-29"},
+    {
+        "customer_id": 2**63 - 1,
+        "name": 'q"\\\n\U0001f600',
+        "updated_at": "2022-04-03T02:30:00",
+        "birth_date": "2000-02-29",
+    },
     {"customer_id": 2**63, "vip": True}, {"customer_id": "-3"}, {"customer_id": " 4"}, {"customer_id": 4.5},
     {"customer_id": True}, {"customer_id": [1]}, {}, None, 7, '{"customer_id": 9}', [{"customer_id": 9}],
 ]
@@ -101,7 +114,13 @@ def _with_nulls(rows: list[dict], keep: set[str], rng: random.Random) -> Iterato
 def _landing(rows: list[dict], rng: random.Random) -> Iterator[dict]:
     for _, name, created_at, amount in zip(range(250), cycle(NAMES), cycle(DATES), cycle(AMOUNTS)):
         company = rng.choice(["c1", " c1\t", "C1", "c 1", "", None])
-        odd = {"name": name, "company_id": company, "amount": amount, "created_at": created_at, "paid_at": rng.choice(DATES)}
+        odd = {
+            "name": name,
+            "company_id": company,
+            "amount": amount,
+            "created_at": created_at,
+            "paid_at": rng.choice(DATES),
+        }
         yield {**odd, "id": rng.choice(["u", "", " ", None]), "status": rng.choice(["paid", " PAID\t", "", None])}
     yield from _with_nulls(rows, set(), rng)
     yield from [rows[0]] * 600 + [{}] * 2
@@ -110,12 +129,20 @@ def _landing(rows: list[dict], rng: random.Random) -> Iterator[dict]:
 def _customers(rows: list[dict], rng: random.Random) -> Iterator[dict]:
     emails = ["a@b.test", " A@B.test ", "a b@c.test", "a@b@c.test", "@b.test", "a@", "plain", "x@y\nz", "", " ", None]
     phones = ["+52 (055) 000-0001", "0550000001", "1234567", "12345678", "none", "١" * 10, " ", None]
-    births = [date(1900, 1, 1), date(1900, 1, 2), date(1850, 5, 5), date(2005, 1, 1), date(2005, 1, 2), date(2023, 1, 1), None]
+    births = [
+        date(1900, 1, 1), date(1900, 1, 2), date(1850, 5, 5), date(2005, 1, 1), date(2005, 1, 2), date(2023, 1, 1), None
+    ]
     addresses = ["Calle 1, CP 01234\t", "cp 01234", "CP 012345", "CP  01234", "CP 01234 x", "a\n b", "", None]
     start = datetime(2022, 3, 1, 8)
-    for at, name, email, phone, born, address in zip(range(-1, 45), *map(cycle, (NAMES, emails, phones, births, addresses))):
+    people = zip(range(-1, 45), *map(cycle, (NAMES, emails, phones, births, addresses)))
+    for at, name, email, phone, born, address in people:
         person = {"name": name, "email": email, "phone": phone, "birth_date": born, "address": address}
-        yield {**person, "customer_id": at, "customer_status": rng.choice([" Blocked ", "active", None]), "extracted_at": start}
+        yield {
+            **person,
+            "customer_id": at,
+            "customer_status": rng.choice([" Blocked ", "active", None]),
+            "extracted_at": start,
+        }
     for at, row in enumerate(_with_nulls(rows, {"customer_id"}, rng)):
         yield from [{**row, "extracted_at": start + timedelta(days=5 * at, microseconds=at + 1)}] * 2
     for at in range(100):
@@ -126,7 +153,8 @@ def _customers(rows: list[dict], rng: random.Random) -> Iterator[dict]:
 def _f2(rows: list[dict], rng: random.Random) -> Iterator[dict]:
     ids = count(-5)
     amounts = [Decimal(text) for text in ("0.005", "-0.005", "0.01", "999999999999999.9999", "-999999999999999.9998")]
-    for _, time, amount, currency in zip(range(65), cycle(WALL_CLOCK_TIMES), cycle(amounts), cycle(["usd ", "MXN", "XAU", "\tUSD"])):
+    currencies = ["usd ", "MXN", "XAU", "\tUSD"]
+    for _, time, amount, currency in zip(range(65), cycle(WALL_CLOCK_TIMES), cycle(amounts), cycle(currencies)):
         values = {"transaction_date": time, "amount": amount, "currency": currency, "customer_id": rng.choice([-1, 0])}
         yield {**rng.choice(rows), **values, "transaction_id": next(ids), "updated_at": time or datetime(2022, 12, 1)}
     for row in _with_nulls(rows, {"updated_at"}, rng):
@@ -139,7 +167,9 @@ def _f2(rows: list[dict], rng: random.Random) -> Iterator[dict]:
 
 def _changes(rows: list[dict], snapshot: list[dict], rng: random.Random) -> Iterator[dict]:
     for change_seq in rng.sample(range(-50, 10_000), 300):
-        committed = datetime(2022, 4, 3, 1) + timedelta(seconds=rng.randrange(200_000), microseconds=rng.randrange(10**6))
+        committed = datetime(2022, 4, 3, 1) + timedelta(
+            seconds=rng.randrange(200_000), microseconds=rng.randrange(10**6)
+        )
         captured = committed + timedelta(seconds=rng.choice([-1, 0, 3600, 3600.5, 90_000]))
         op = rng.choice("IIUUDd")
         values = {} if op == "D" else {c: v for c, v in rng.choice(rows).items() if rng.random() > 0.1}
@@ -159,8 +189,16 @@ def _changes(rows: list[dict], snapshot: list[dict], rng: random.Random) -> Iter
 def _f3(rows: list[dict], rng: random.Random) -> Iterator[dict]:
     for at, time in enumerate(OFFSET_TIMES * 2):
         amount = Decimal(rng.choice(["9999999999999999.99", "0.01"]))
-        values = {"transaction_date": time, "amount": amount, "channel": rng.choice(["\tweb ", " WEB", "", "a,\n\"b\"\r"])}
-        yield {**rng.choice(rows), **values, "transaction_id": at - 5, "customer_id": -1, "currency": rng.choice(["usd", "MXN"])}
+        values = {
+            "transaction_date": time, "amount": amount, "channel": rng.choice(["\tweb ", " WEB", "", "a,\n\"b\"\r"])
+        }
+        yield {
+            **rng.choice(rows),
+            **values,
+            "transaction_id": at - 5,
+            "customer_id": -1,
+            "currency": rng.choice(["usd", "MXN"]),
+        }
     for at, row in enumerate(_with_nulls(rows, {"transaction_id", "extracted_at"}, rng)):
         yield from [{**row, "updated_at": datetime(2022, 7, 1) + timedelta(microseconds=at)}] * 2
     for at in range(300):

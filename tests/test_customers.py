@@ -54,8 +54,13 @@ def test_a_contact_links_ten_customers_but_not_eleven(spark):
 def test_look_alike_records(spark, odd_tables):
     current = [row for row in sql_rows(odd_tables, "crm_values") if row["is_current"]]
     people = [(row["customer_id"], row["birth_date"], row["name_clean"]) for row in current]
-    namesakes = [(9000 + at, date(1990, 1, 1), name) for at, name in enumerate(["ANA RUIZ"] * 5 + ["ANA RUÍS"] * 3 + ["ANA"])]
-    extra = [{"customer_id": at, "birth_date": born, "name": name, "extracted_at": datetime(2022, 1, 1)} for at, born, name in namesakes]
+    namesakes = [
+        (9000 + at, date(1990, 1, 1), name) for at, name in enumerate(["ANA RUIZ"] * 5 + ["ANA RUÍS"] * 3 + ["ANA"])
+    ]
+    extra = [
+        {"customer_id": at, "birth_date": born, "name": name, "extracted_at": datetime(2022, 1, 1)}
+        for at, born, name in namesakes
+    ]
     usable = sorted(person for person in people + namesakes if None not in person and person[1] > date(1900, 1, 1))
     expected = [
         (a, b, born, distance)

@@ -25,7 +25,8 @@ def check(spark, function, cases, data_type="string"):
 
 def test_white_space_is_the_unicode_property(spark):
     # Python also counts the four information separators, which Unicode doesn't.
-    assert set(text.WHITE_SPACE) == {c for c in map(chr, range(sys.maxunicode)) if c.isspace()} - set("\x1c\x1d\x1e\x1f")
+    spaces = {c for c in map(chr, range(sys.maxunicode)) if c.isspace()}
+    assert set(text.WHITE_SPACE) == spaces - set("\x1c\x1d\x1e\x1f")
     padded = [f"{c}a{c}b{c}{c}c{c}" for c in text.WHITE_SPACE]
     assert set(evaluate(spark, text.clean_name, padded)) == {"A B C"}
 
@@ -57,7 +58,8 @@ def test_repaired_dates_name_their_format(spark):
         "03/16/2022": (None, "unreadable"),
         "\r": (None, "missing"),
     }
-    assert [tuple(result.values()) for result in evaluate(spark, dates.repair_date, list(cases))] == list(cases.values())
+    repaired = evaluate(spark, dates.repair_date, list(cases))
+    assert [tuple(result.values()) for result in repaired] == list(cases.values())
 
 
 def test_offsets_and_wall_clocks_become_utc(spark):
@@ -80,6 +82,11 @@ def test_amounts_are_plain_decimals(spark):
     check(spark, money.parse_amount, {" -7.5\t": Decimal("-7.50"), "9" * 16: Decimal("9" * 16), **unreadable})
 
 
+def test_amounts_are_rewritten_only_where_there_is_one_reading(spark):
+    cases = {"$12.50": "12.50", " -12,5\t": "-12.5", "$1,200.00": "1200.00", "1,200": None, "12e3": None, None: None}
+    check(spark, money.plain_amount_text, cases)
+
+
 # Both secrets are made up for the test; the second is longer than a hash block.
 @pytest.mark.parametrize("secret", ["not-a-real-secret", "long-made-up-secret" * 9])
 def test_keyed_hash_is_hmac_and_keeps_its_key_out_of_the_plan(spark, secret, capsys):

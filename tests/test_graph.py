@@ -50,8 +50,12 @@ def test_stored_edges_follow_the_feed_once(spark, odd_tables, into):
 
 
 def test_paths_are_shortest_chains_from_blocked_customers(spark, tables):
-    linked = brute_force.neighbours((row["customer_a"], row["customer_b"]) for row in sql_rows(tables, "customer_links"))
-    seeds, people = ({row["customer_id"] for row in sql_rows(tables, name)} for name in ("blocked_accounts", "personal_accounts"))
+    linked = brute_force.neighbours(
+        (row["customer_a"], row["customer_b"]) for row in sql_rows(tables, "customer_links")
+    )
+    seeds, people = (
+        {row["customer_id"] for row in sql_rows(tables, name)} for name in ("blocked_accounts", "personal_accounts")
+    )
     found = tuples(queries.connection_paths(spark, tables))
     reached = brute_force.distances(linked, seeds & people)
     assert_same_rows([row[:2] for row in found], [(at, hops) for at, hops in reached.items() if hops <= 6])
@@ -68,7 +72,9 @@ def test_communities_beat_the_product_classes(spark, tables):
 
     edges = [(str(row["customer_id"]), row["product_id"], row["weight"]) for row in sql_rows(tables, "purchase_counts")]
     assert labels.keys() == {end for edge in edges for end in edge[:2]}
-    classes = dict(tuples(Sources(spark, tables).read("f2_transactions").groupBy("product_id").agg({"product_type": "min"})))
+    classes = dict(
+        tuples(Sources(spark, tables).read("f2_transactions").groupBy("product_id").agg({"product_type": "min"}))
+    )
     spent = {customer: Counter() for customer, _, _ in edges}
     for customer, product, weight in edges:
         spent[customer][classes[product]] += weight

@@ -62,7 +62,9 @@ def test_incremental_extract_neither_skips_nor_repeats(spark, into, monkeypatch)
 
 def test_loading_a_bronze_batch_again_replaces_only_it(spark, into):
     def extract(day, *ids):
-        return frame(spark, [{"transaction_id": at, "extracted_at": datetime(2022, 1, day)} for at in ids], "f3_transactions")
+        return frame(
+            spark, [{"transaction_id": at, "extracted_at": datetime(2022, 1, day)} for at in ids], "f3_transactions"
+        )
 
     bronze.load_f3(extract(1, 1, 2).union(extract(2, 3)), into.folder)
     stored = bronze.load_f3(extract(1, 4).withColumnRenamed("transaction_id", "Transaction ID"), into.folder)
@@ -71,7 +73,13 @@ def test_loading_a_bronze_batch_again_replaces_only_it(spark, into):
 
 
 def test_unusable_pages_and_records_are_kept_with_reasons(spark, into):
-    bodies = [(200, '{"data": [{"customer_id": 1}, {"name": "x"}]}'), (200, '{"data": ['), (200, "{}"), (429, "{}"), (None, None)]
+    bodies = [
+        (200, '{"data": [{"customer_id": 1}, {"name": "x"}]}'),
+        (200, '{"data": ['),
+        (200, "{}"),
+        (429, "{}"),
+        (None, None),
+    ]
     pages = frame(spark, [(at, datetime(2023, 1, 1), *page) for at, page in enumerate(bodies)], "crm_api_pages")
     ingested = crm_api.ingest(pages, into.path("records"))
     assert tuples(ingested.unusable_records) == [(0, 2, "no usable customer_id", '{"name":"x"}')]
@@ -87,13 +95,16 @@ def test_audit_counts_every_batch_once(spark, odd_tables, into):
     for time, name in db.sql("SELECT extracted_at, name FROM crm_customers").fetchall():
         read["F1", time] += 1
         rejected["F1", time] += not (name or "").strip(WHITE_SPACE)
-    for time, *required in db.sql("SELECT extracted_at, customer_id, product_id, amount FROM f3_transactions").fetchall():
+    transactions = db.sql("SELECT extracted_at, customer_id, product_id, amount FROM f3_transactions").fetchall()
+    for time, *required in transactions:
         read["F3", time] += 1
         rejected["F3", time] += None in required
 
     first = records(queries.run_audit(spark, odd_tables, into, owner="team"))
     figures = ("source_system", "extracted_at", "rows_read", "rows_processed", "rows_rejected", "status", "owner")
-    expected = [(*batch, count, count - rejected[batch], rejected[batch], "Success", "team") for batch, count in read.items()]
+    expected = [
+        (*batch, count, count - rejected[batch], rejected[batch], "Success", "team") for batch, count in read.items()
+    ]
     assert_same_rows([[row[name] for name in figures] for row in first], expected)
     assert len({row["batch_id"] for row in first}) == len(first) and min(row["duration_s"] for row in first) >= 0
     assert_same_rows(queries.run_audit(spark, odd_tables, into, owner="someone else"), first)
@@ -103,9 +114,13 @@ def test_audit_isolates_a_failing_batch_until_it_succeeds(spark, into):
     rows = frame(spark, [(datetime(2022, 1, day), day) for day in (1, 2, 2)], "extracted_at timestamp_ntz, v int")
     audit = AuditLog(spark, into.folder, "team")
     audit.audit_extracts(rows, AuditedSource("S", "t", F.when(F.col("v") == 2, F.raise_error("bad")).otherwise(False)))
-    assert_same_rows(audit.read().select("status", "rows_read", "rows_processed"), [("Success", 1, 1), ("Failed", 2, None)])
+    assert_same_rows(
+        audit.read().select("status", "rows_read", "rows_processed"), [("Success", 1, 1), ("Failed", 2, None)]
+    )
     audit.audit_extracts(rows, AuditedSource("S", "t", F.lit(True)))
-    assert_same_rows(audit.read().select("status", "rows_read", "rows_processed"), [("Success", 1, 1), ("Success", 2, 0)])
+    assert_same_rows(
+        audit.read().select("status", "rows_read", "rows_processed"), [("Success", 1, 1), ("Success", 2, 0)]
+    )
 
 
 def test_column_profile(spark, odd_tables):
@@ -115,6 +130,9 @@ def test_column_profile(spark, odd_tables):
     for row in profile:
         column = tables[row["table_name"]][row["column_name"]]
         values = column.drop_null().to_pylist()
-        texts = (sum(not v.strip(WHITE_SPACE) for v in values), max(map(len, values))) if column.type == "string" else (None, None)
-        assert (row["row_count"], row["null_count"], row["blank_count"], row["max_length"]) == (len(column), column.null_count, *texts)
+        texts = None, None
+        if column.type == "string":
+            texts = sum(not v.strip(WHITE_SPACE) for v in values), max(map(len, values))
+        assert (row["row_count"], row["null_count"]) == (len(column), column.null_count)
+        assert (row["blank_count"], row["max_length"]) == texts
         assert abs(row["distinct_estimate"] - len(set(values))) <= max(2, 0.05 * len(set(values)))

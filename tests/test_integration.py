@@ -46,6 +46,8 @@ def test_lost_or_multiplied_transactions_stop_the_job(spark, odd_tables):
     swapped = current.where("source_transaction_id != 77").union(current.where("source_transaction_id = 78"))
     with pytest.raises(ReconciliationError, match="lost, multiplied"):
         transactions.check_each_once(swapped)
-    short = current.where("source_transaction_id != 77").selectExpr("*", "source_amount AS amount", "1 AS global_customer_id")
+    short = current.where("source_transaction_id != 77").selectExpr(
+        "*", "source_amount AS amount", "1 AS global_customer_id"
+    )
     with pytest.raises(ReconciliationError, match="Silver rows per source"):
         transactions.reconcile(short)

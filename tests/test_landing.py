@@ -61,6 +61,7 @@ SUMMARY = [
         (queries.partitioned_summary_write, "daily_summary"),
         (queries.landing_silver_etl, "silver_landing_rows"),
         (queries.quarantine_rejects, "rejected_rows"),
+        (queries.mend_rejected_rows, "mended_rejects"),
         (queries.rule_report, "rule_report"),
         (queries.triage_rows, "triage_rows"),
         (queries.quality_alerts, "quality_alerts"),
@@ -119,7 +120,9 @@ def test_summary_job_keeps_the_old_result_when_rows_go_missing(spark, tmp_path,
 
 def test_summary_job_reads_any_value_from_csv(spark, odd_tables, into):
     Sources(spark, odd_tables).read("landing_transactions").write.options(**WRITE_OPTIONS["csv"]).csv(into.path("feed"))
-    run = summary.run_summary_job(spark, into.path("feed"), into.path("summary"), into.table("t"), "\n", multi_line=True)
+    run = summary.run_summary_job(
+        spark, into.path("feed"), into.path("summary"), into.table("t"), "\n", multi_line=True
+    )
     assert_matches_sql(run.stored, odd_tables, "daily_summary")
 
 
@@ -133,7 +136,8 @@ def test_silver_job_alerts_on_failure_and_on_many_rejects(spark, tmp_path, into)
         run = quality.run_silver_job(spark, source, *outputs)
         assert (run.accepted_rows, run.rejected_rows) == (9, 1)
     assert (Path(outputs[0]) / "created_date=2022-01-01").is_dir()
-    assert Counter(row["kind"] for row in records(spark.read.parquet(outputs[2]))) == {"run_failed": 1, "too_many_rejects": 2}
+    alerts = records(spark.read.parquet(outputs[2]))
+    assert Counter(row["kind"] for row in alerts) == {"run_failed": 1, "too_many_rejects": 2}
 
 
 def test_surrogate_keys_are_unique_and_independent_of_other_rows(spark, odd_tables):
@@ -149,7 +153,9 @@ def test_surrogate_keys_are_unique_and_independent_of_other_rows(spark, odd_tabl
 def test_similar_names_and_their_groups(spark, odd_tables):
     counts = Counter(row["name_clean"] for row in sql_rows(odd_tables, "clean_transactions") if row["name_clean"])
     pairs = brute_force.near_pairs(counts)
-    assert_same_rows(queries.similar_company_names(spark, odd_tables), [(a, b, d, counts[a], counts[b]) for a, b, d in pairs])
+    assert_same_rows(
+        queries.similar_company_names(spark, odd_tables), [(a, b, d, counts[a], counts[b]) for a, b, d in pairs]
+    )
     expected = [
         (name, counts[name], min(group, key=lambda n: (-counts[n], n)), len(group), sum(counts[n] for n in group))
         for group in brute_force.components(counts, [pair[:2] for pair in pairs])
@@ -169,7 +175,10 @@ def decode(content: str | None) -> tuple[list[str], bool, list[dict | None]]:
 
 @pytest.fixture(scope="module")
 def decoded(odd_tables):
-    return {at: decode(text) for at, text in database(odd_tables).sql("SELECT file_id, content FROM landing_files").fetchall()}
+    return {
+        at: decode(text)
+        for at, text in database(odd_tables).sql("SELECT file_id, content FROM landing_files").fetchall()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -182,14 +191,18 @@ def test_dropped_files_are_decoded_or_set_aside(spark, odd_tables, into, decoded
     ingested = drops.ingest(Sources(spark, odd_tables).read("landing_files"), into.folder)
     assert_same_rows(ingested.rows, dropped_rows)
     assert_same_rows(ingested.refused_files.select("file_id"), [(at,) for at, file in decoded.items() if file[1]])
-    malformed = [(at, n) for at, file in decoded.items() for n, line in enumerate(file[2], 1) if not line and not file[1]]
+    malformed = [
+        (at, n) for at, file in decoded.items() for n, line in enumerate(file[2], 1) if not line and not file[1]
+    ]
     assert_same_rows(ingested.malformed_lines.select("file_id", "line_number"), malformed)
 
 
 def test_dropped_files_are_checked_and_critical_ones_alerted(spark, odd_tables, into, decoded, dropped_rows, tmp_path):
     deliver(tmp_path, "landing_transactions", [(str(row[0]), *row[2:]) for row in dropped_rows])
     values = sql_rows(tmp_path, "landing_values")
-    bad_dates = Counter(int(row["id"]) for row in values if row["created_at"] is not None and row["created_time"] is None)
+    bad_dates = Counter(
+        int(row["id"]) for row in values if row["created_at"] is not None and row["created_time"] is None
+    )
     bad_amounts = Counter(int(row["id"]) for row in values if row["amount"] is not None and row["amount_value"] is None)
     expected = []
     for at, (names, refused, lines) in decoded.items():
@@ -208,12 +221,18 @@ def test_refresh_equals_a_full_summary(spark, odd_tables, dropped_rows, tmp_path
 
 def test_refresh_resumes_and_touches_only_its_dates(spark, into, monkeypatch):
     def files(*days):
-        return frame(spark, [(d, f"id,name,company_id,created_at\nu,peña,c 4,2019-03-{d}") for d in days], "file_id long, content string")
+        return frame(
+            spark,
+            [(d, f"id,name,company_id,created_at\nu,peña,c 4,2019-03-{d}") for d in days],
+            "file_id long, content string",
+        )
 
     def stored_files():
         return {path for path in Path(into.folder, "summary").rglob("*.parquet")}
 
-    refresh.IncrementalSummary(spark, into.folder).initialize(frame(spark, FEED, "id string, name string, company_id string, created_at string"))
+    refresh.IncrementalSummary(spark, into.folder).initialize(
+        frame(spark, FEED, "id string, name string, company_id string, created_at string")
+    )
     before = stored_files()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(refresh, "write_partitioned", lambda *_: 1 / 0)

@@ -44,7 +44,8 @@ def test_star_schema(spark, odd_tables, into):
 def test_active_customers_from_sketches(spark, tables):
     exact = database(tables).sql(
         """SELECT grouping(month) + grouping(code), month, code, count(*), count(DISTINCT customer_id)
-           FROM (SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month, upper(trim(channel, ' ')) AS code
+           FROM (SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+                        upper(trim(channel, ' ')) AS code
                  FROM f2_transactions WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL)
            GROUP BY ROLLUP (month, code)"""
     )
@@ -56,7 +57,8 @@ def test_active_customers_from_sketches(spark, tables):
 
 def test_percentiles_are_amounts_near_their_rank(spark, odd_tables):
     rows = database(odd_tables).sql(
-        "SELECT upper(trim(product_type, ' ')), upper(trim(currency, ' ')), amount FROM f2_transactions WHERE amount IS NOT NULL"
+        "SELECT upper(trim(product_type, ' ')), upper(trim(currency, ' ')), amount "
+        "FROM f2_transactions WHERE amount IS NOT NULL"
     ).fetchall()
     groups = defaultdict(list)
     for product_type, currency, amount in sorted(rows, key=lambda row: row[2]):

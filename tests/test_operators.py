@@ -25,6 +25,7 @@ from txlake.operators.pairs import overlapping_pairs, tiled_join
 from txlake.operators.quantiles import exact_quartiles
 from txlake.operators.rules import Rule, count_violations
 from txlake.operators.skew import SALT, SMALL_BYTES, find_hot_keys, lookup
+from txlake.operators.subtotals import with_subtotals
 from txlake.workspace import materialize
 
 
@@ -107,7 +108,9 @@ def test_quartiles_are_exact(spark, as_if_large, rng):
     rows = [(skewed_key(rng), Decimal(rng.randrange(-40, 40)) / 100 + 10**15) for _ in range(400)] + [(99, None)]
     found = exact_quartiles(frame(spark, rows, "key long, v decimal(18,2)"), ["key"], "v", {"a": 1, "b": 2, "c": 3})
     groups = {key: [v for k, v in rows if k == key] for key, value in rows if value is not None}
-    assert_same_rows(found, [(key, *quantiles(v * 2 if len(v) == 1 else v, method="inclusive")) for key, v in groups.items()])
+    assert_same_rows(
+        found, [(key, *quantiles(v * 2 if len(v) == 1 else v, method="inclusive")) for key, v in groups.items()]
+    )
 
 
 def test_copies_are_numbered_across_tasks(spark):
@@ -121,9 +124,18 @@ def test_rules_are_counted_even_without_rows(spark):
     assert tuples(report) == [("negative", 0, 0, None)]
 
 
+def test_subtotals_tell_null_keys_apart_and_always_have_a_grand_total(spark):
+    rows = frame(spark, [("a", 2, 5), ("a", 1, 7), (None, 4, 1)], "key string, n long, value int")
+    expected = [(0, "a", 3, 7), (0, None, 4, 1), (1, None, 7, 7)]
+    assert_same_rows(with_subtotals(rows, ["key"], "n", most=F.max("value")), expected)
+    assert_same_rows(with_subtotals(rows.where("n < 0"), ["key"], "n", most=F.max("value")), [(1, None, 0, None)])
+
+
 def test_tiles_hold_every_match_once(spark, rng):
     left, right = ([(rng.choice([0, rng.randrange(9)]), at) for at in range(size)] for size in (90, 50))
-    joined = tiled_join(frame(spark, left, "key int, a int"), frame(spark, right, "key int, b int"), ["key"], "a", "b", 8)
+    joined = tiled_join(
+        frame(spark, left, "key int, a int"), frame(spark, right, "key int, b int"), ["key"], "a", "b", 8
+    )
     assert_same_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
@@ -145,14 +157,23 @@ def test_near_matches_survive_repeated_cutting(spark, rng, max_distance):
 
     stems = ["", "ab", "aaaaaaa", "farmacia sur sa", "farmacia norte sa", "x" * 30 + "abc" + "y" * 30]
     texts = {(rng.randrange(2), misspelt(rng.choice(stems))) for _ in range(500)}
-    found = near_matches(frame(spark, texts, "block int, text string"), max_distance, ["block"], comparisons_per_entry=3)
+    found = near_matches(
+        frame(spark, texts, "block int, text string"), max_distance, ["block"], comparisons_per_entry=3
+    )
     blocks = {block: [text for b, text in texts if b == block] for block in range(2)}
     assert_same_rows(found, [(b, *pair) for b in blocks for pair in brute_force.near_pairs(blocks[b], max_distance)])
 
 
 def test_components_of_a_chain_and_a_star_in_small_pieces(spark, rng):
     chain = rng.sample(range(400), 400)
-    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(501, 700)), (800, 801), (801, 800), (900, 900), (1, None)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((500, leaf) for leaf in range(501, 700)),
+        (800, 801),
+        (801, 800),
+        (900, 900),
+        (1, None),
+    ]
     graph = frame(spark, edges, "src long, dst long")
     found = defaultdict(set)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40", SMALL_BYTES: "2500"}):
@@ -173,11 +194,27 @@ def test_nearest_sets_rank_equal_and_similar_sets(spark):
     assert 60 not in lists
 
 
+def test_nearest_sets_are_found_through_crowded_buckets(spark, as_if_large):
+    rng = random.Random(3)
+    sets = {at: {0, 1, *rng.sample(range(2, 40), 4)} for at in range(300)}
+    rows = frame(spark, [(at, sorted(items)) for at, items in sets.items()], "id long, items array<int>")
+    found = tuples(nearest_sets(rows, 1, 0.3, bucket_size=16))
+
+    def similarity(a, b):
+        return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+    assert all(at != neighbour and value == similarity(at, neighbour) for at, _, neighbour, value in found)
+    best = {a: max(similarity(a, b) for b in sets if b != a) for a in sets}
+    assert sum(value == best[at] for at, _, _, value in found) >= 0.95 * len(sets)
+
+
 def test_kmeans_recovers_planted_clusters_from_samples(spark):
     planted = np.array([[0.0, 0.0], [9.0, 0.0], [0.0, 9.0]])
     noise = np.random.default_rng(1).normal(size=(900, 2))
     points = np.tile(planted, (300, 1)) + noise
-    centres = fit_centres(frame(spark, [(p.tolist(),) for p in points], "point array<double>"), [3], 1, sample_points=60)[3]
+    centres = fit_centres(
+        frame(spark, [(p.tolist(),) for p in points], "point array<double>"), [3], 1, sample_points=60
+    )[3]
     means = [points[at::3].mean(axis=0) for at in range(3)]
     assert all(min(np.abs(mean - centre).max() for centre in centres) < 0.02 for mean in means)
 

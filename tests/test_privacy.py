@@ -25,7 +25,8 @@ def test_masks_and_hashes(spark, odd_tables):
     def expected(row):
         name, phone, address = row["name_text"], row["phone_digits"], row["address_text"]
         masks = name and name.lower()[0] + "***", phone and "******" + (phone[-4:] if len(phone) == 10 else "")
-        return row["customer_id"], row["extracted_at"], *masks, *map(hashed, (row["email_text"], phone, address and address.lower()))
+        hashes = map(hashed, (row["email_text"], phone, address and address.lower()))
+        return row["customer_id"], row["extracted_at"], *masks, *hashes
 
     assert_same_rows(queries.protect_pii(spark, odd_tables, SECRET), map(expected, sql_rows(odd_tables, "crm_values")))
 
@@ -49,7 +50,8 @@ def test_tokens_stand_for_values_one_to_one_and_never_change(spark, odd_tables,
 
 def test_each_role_has_a_view_without_the_withheld_columns(spark, odd_tables, into):
     assert_matches_sql(queries.secure_views(spark, odd_tables, into), odd_tables, "role_views")
-    assert spark.table(into.table("customers_data_science")).columns == ["customer_id", "customer_segment", "customer_status"]
+    for_science = spark.table(into.table("customers_data_science"))
+    assert for_science.columns == ["customer_id", "customer_segment", "customer_status"]
     assert not {"birth_date", "address"} & {*spark.table(into.table("customers_operations")).columns}
     with pytest.raises(ValueError, match="Unknown role"):
         views.register_view(spark, into.table("customers"), "intern")

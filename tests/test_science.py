@@ -65,7 +65,9 @@ def test_cluster_counts_are_described_truly(spark, tables, points):
         assert [row["cluster_id"] for row in clusters] == list(range(k))
         squares = ((placed[:, None] - [row["centre"] for row in clusters]) ** 2).sum(axis=2)
         assert [row["customers"] for row in clusters] == list(np.bincount(squares.argmin(axis=1)))
-        np.testing.assert_allclose([row["cost"] for row in clusters], np.bincount(squares.argmin(axis=1), squares.min(axis=1)))
+        np.testing.assert_allclose(
+            [row["cost"] for row in clusters], np.bincount(squares.argmin(axis=1), squares.min(axis=1))
+        )
         assert squares.min(axis=1).sum() < 1.1 * brute_force.kmeans_cost(placed, k)
 
 
@@ -91,7 +93,9 @@ def test_inactivity_model_on_held_out_months(spark, tables, into):
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_inactivity_model_with_one_class(spark, into, label):
-    rows = [(at, date(2022, 4, 1), 5 + at, 1, 2, 1, label) for at in range(3)] + [(1, date(2022, 11, 1), 9, 1, 1, 1, 1 - label)]
+    rows = [
+        (at, date(2022, 4, 1), 5 + at, 1, 2, 1, label) for at in range(3)
+    ] + [(1, date(2022, 11, 1), 9, 1, 1, 1, 1 - label)]
     scored = inactivity.train_and_score(frame(spark, rows, BEHAVIOUR), date(2022, 11, 1), into.folder)
     assert tuples(scored) == [(1, 1 - label, label)]
 
@@ -107,7 +111,8 @@ def test_look_alikes_are_true_and_mostly_the_best(spark, tables):
 
     lists = defaultdict(list)
     for customer, rank, neighbour, value in sorted(tuples(queries.similar_customers(spark, tables))):
-        assert customer != neighbour and value == similarity(customer, neighbour) >= 0.3 and rank == len(lists[customer]) + 1
+        assert customer != neighbour and value == similarity(customer, neighbour) >= 0.3
+        assert rank == len(lists[customer]) + 1
         lists[customer].append((-value, neighbour))
     assert all(found == sorted(set(found)) and len(found) <= 3 for found in lists.values())
     best = {a: max(similarity(a, b) for b in baskets if b != a) for a in baskets}
@@ -139,5 +144,6 @@ def test_planted_departures_from_habit_score_highest(spark):
 
 def test_every_transaction_gets_a_finite_score(spark, odd_tables, as_if_large):
     scored = records(queries.unusual_transactions(spark, odd_tables))
-    assert len(scored) == len(sql_rows(odd_tables, "converted_amounts")) == len({row["transaction_id"] for row in scored})
+    transactions = len(sql_rows(odd_tables, "converted_amounts"))
+    assert len(scored) == transactions == len({row["transaction_id"] for row in scored})
     assert all(math.isfinite(row["score"]) and row["score"] >= 0 for row in scored)

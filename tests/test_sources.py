@@ -18,7 +18,7 @@ from txlake.sources.catalog import register_table
 from txlake.sources.extracts import ExtractLedger
 from txlake.sources.files import require_apart
 from txlake.sources.jdbc import Database, extract_by_month
-from txlake.sources.parquet import write_partitioned
+from txlake.sources.parquet import replace_folder, write_partitioned
 from txlake.sources.tables import Sources
 from txlake.sources.text_formats import read_csv, rename_columns, snake_case
 from txlake.workspace import shared_folder
@@ -31,7 +31,9 @@ def csv_file(folder: Path, content: str) -> str:
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r\r\n"])
 def test_csv_headers_and_line_ends(spark, tmp_path, line_end):
-    rows = read_csv(spark, csv_file(tmp_path, line_end.join([" id ,paid_at ", "007, x ", '"",', '"say ""hi"", ok",""', ""])))
+    rows = read_csv(
+        spark, csv_file(tmp_path, line_end.join([" id ,paid_at ", "007, x ", '"",', '"say ""hi"", ok",""', ""]))
+    )
     assert rows.columns == ["id", "paid_at"]
     assert tuples(rows) == [("007", " x "), ("", None), ('say "hi", ok', "")]
 
@@ -51,7 +53,8 @@ def test_csv_failures_name_their_cause(spark, tmp_path):
 
 
 def test_column_names_in_snake_case(spark):
-    assert [snake_case(name) for name in (" Customer ID\r", "customerId", "a--b")] == ["customer_id", "customer_id", "a_b"]
+    names = (" Customer ID\r", "customerId", "a--b")
+    assert [snake_case(name) for name in names] == ["customer_id", "customer_id", "a_b"]
     with pytest.raises(SchemaError):
         rename_columns(spark.range(1).select(F.lit(1).alias("A b"), F.lit(2).alias("a_b")), snake_case)
 
@@ -91,6 +94,17 @@ def test_a_managed_table_is_never_dropped(spark, into):
     assert spark.table(name).count() == 1
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    feed = csv_file(tmp_path, "id\n1\n")
+    for path in (feed, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            replace_folder(spark.range(1), path)
+    assert Path(feed).read_text() == "id\n1\n"
+    (tmp_path / "empty").mkdir()
+    for rows in (2, 1):
+        assert replace_folder(spark.range(rows), str(tmp_path / "empty")).count() == rows
+
+
 def test_an_output_may_not_contain_an_input(spark):
     require_apart(spark, "/data/in", "/data/input")
     with pytest.raises(ValueError, match="lies within"):
@@ -120,13 +134,16 @@ def test_keyed_table_keeps_the_newest_through_compaction(spark, into, as_if_larg
     versions = rng.sample(range(999), 120)
     for batch in range(4):
         rows = [(rng.choice([None, *range(25)]), versions.pop()) for _ in range(30)]
-        KeyedTable(spark, into.folder, ["key"], ["v"], min_merges=1).merge(frame(spark, rows, "key int, v int"), f"b{batch}")
+        reopened = KeyedTable(spark, into.folder, ["key"], ["v"], min_merges=1)
+        reopened.merge(frame(spark, rows, "key int, v int"), f"b{batch}")
         for key, version in rows:
             newest[key] = max(version, newest.get(key, -1))
     table = KeyedTable(spark, into.folder, ["key"], ["v"])
     assert len(BatchTable(spark, into.folder).folders) == 2
     assert_same_rows(table.read(), newest.items())
-    assert_same_rows(table.rows_for(frame(spark, [(None,), (3,), (77,)], "key int")), [(k, newest[k]) for k in (None, 3)])
+    assert_same_rows(
+        table.rows_for(frame(spark, [(None,), (3,), (77,)], "key int")), [(k, newest[k]) for k in (None, 3)]
+    )
 
 
 def test_ledger_offers_unfinished_and_late_extracts(spark, into):
@@ -156,7 +173,8 @@ def test_monthly_slices_cover_boundaries_and_nulls(spark, into, tmp_path):
     times = [datetime(2022, 11, 30, 23, 59, 59, 999999), datetime(2022, 12, 1), datetime(9999, 12, 31), None]
     rows = [(at, " padded ", time, "unwanted") for at, time in enumerate(times)]
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    frame(spark, rows, "id long, text string, at timestamp_ntz, other string").write.jdbc(f"{url};create=true", "source")
+    source = frame(spark, rows, "id long, text string, at timestamp_ntz, other string")
+    source.write.jdbc(f"{url};create=true", "source")
     database = Database(url, {"password": "made-up"})
     extract = extract_by_month(spark, database, "source", ["id", "text", "at"], "at", into.folder, max_connections=2)
     assert_same_rows(extract, [(at, text, time, time and time.date().replace(day=1)) for at, text, time, _ in rows])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txlake.functions.text import clean_text
+from txlake.functions.text import strip
 
 # Accepted shapes. The patterns settle the form; the cast behind them rejects days and times that don't exist.
 _YEAR = r"(?!0000)\d{4}"
@@ -13,8 +13,8 @@ _YEAR_FIRST_DAY = rf"{_YEAR}([-/])\d\d?\1\d\d?"
 _CLOCK = r"[T ]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?"
 _YEAR_FIRST = rf"\A{_YEAR_FIRST_DAY}(?:{_CLOCK})?\z"
 _YEAR_FIRST_ZULU = rf"\A{_YEAR_FIRST_DAY}(?:{_CLOCK}Z?)?\z"
-_COMPACT = rf"\A({_YEAR})(\d\d)(\d\d)\z"
-_DAY_FIRST = rf"\A(\d\d)([-/])(\d\d)\2({_YEAR})\z"
+_COMPACT = rf"\A{_YEAR}\d{{4}}\z"
+_DAY_FIRST = rf"\A\d\d([-/])\d\d\1{_YEAR}\z"
 _WITH_OFFSET = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[-+](?:[01]\d|2[0-3])(?::[0-5]\d)?)\z"
 
 
@@ -32,35 +32,48 @@ def parse_date(text: Column | str) -> Column:
     return parse_timestamp(text).cast("date")
 
 
-def repair_date(text: Column | str) -> Column:
-    """Read a date in any known form, as a struct of ``date`` and the ``format`` it was written in.
+def year_first_text(text: Column | str) -> Column:
+    """Rewrite a padded, compact, day-first or ``Z``-ended date in a shape that ``parse_timestamp`` takes; else null.
 
-    The format is year_first, compact, day_first, missing or unreadable. Month-first is never tried.
+    The day and time stay as written. Month-first is never tried.
     """
-    text = clean_text(text)
-    readings = {
-        "year_first": (_YEAR_FIRST_ZULU, F.translate(text, "/Z", "-")),
-        "compact": (_COMPACT, F.regexp_replace(text, _COMPACT, "$1-$2-$3")),
-        "day_first": (_DAY_FIRST, F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1")),
-    }
+    text = strip(text)
+
+    def reordered(year: int, month: int, day: int) -> Column:
+        return F.concat_ws("-", text.substr(year, 4), text.substr(month, 2), text.substr(day, 2))
+
+    return (
+        F.when(text.rlike(_YEAR_FIRST_ZULU), F.replace(F.substring_index(text, "Z", 1), F.lit("/"), F.lit("-")))
+        .when(text.rlike(_COMPACT), reordered(year=1, month=5, day=7))
+        .when(text.rlike(_DAY_FIRST), reordered(year=7, month=4, day=1))
+    )
 
-    def outcome(day: Column, form: Column) -> Column:
-        return F.struct(day.alias("date"), form.alias("format"))
 
-    no_date = F.lit(None).cast("date")
-    result = F.when(text.isNull(), outcome(no_date, F.lit("missing")))
-    for form, (pattern, iso_text) in readings.items():
-        day = iso_text.try_cast("timestamp_ntz").cast("date")
-        result = result.when(text.rlike(pattern), outcome(day, F.nvl2(day, F.lit(form), F.lit("unreadable"))))
-    return result.otherwise(outcome(no_date, F.lit("unreadable")))
+def repair_date(text: Column | str) -> Column:
+    """Read a date in any known form, as a struct of ``date`` and the ``format`` it was written in.
+
+    The format is year_first, compact, day_first, missing or unreadable.
+    """
+    day, text = year_first_text(text).try_cast("timestamp_ntz").cast("date"), strip(text)
+    # Once a text has been read, the place of its first separator tells its form.
+    form = (
+        F.when(day.isNull(), F.when(text != "", "unreadable").otherwise("missing"))
+        .when(text.substr(3, 1).isin("-", "/"), "day_first")
+        .when(text.substr(5, 1).isin("-", "/"), "year_first")
+        .otherwise("compact")
+    )
+    return F.struct(day.alias("date"), form.alias("format"))
 
 
 def offset_text_to_utc(text: Column | str) -> Column:
     """The UTC time of ``yyyy-MM-dd HH:mm:ss`` followed by ``Z`` or an offset; null for other text."""
     local = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
-    hours, minutes = (F.coalesce(F.substring(text, at, 2).try_cast("int"), F.lit(0)) for at in (21, 24))
-    offset = F.make_dt_interval(F.lit(0), sign * hours, sign * minutes)
+    # Absent parts are never cast: a failing ``try_cast`` throws inside, which costs ten times the whole conversion.
+    hours, minutes = (
+        F.when(F.length(text) > at, F.substring(text, at, 2).try_cast("int")).otherwise(0) for at in (21, 24)
+    )
+    offset = F.expr("INTERVAL 1 MINUTE") * (sign * (hours * 60 + minutes))
     return F.when(F.rlike(text, F.lit(_WITH_OFFSET)), local - offset)
 
 
@@ -97,7 +110,7 @@ def month_number(day: Column | str) -> Column:
 
 def hour_start(time: Column | str) -> Column:
     """Cut to the hour. ``date_trunc`` would pass through the session's zone and its daylight saving."""
-    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
+    return F.to_date(time).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * F.hour(time)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

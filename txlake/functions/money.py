@@ -9,6 +9,9 @@ from txlake.functions.text import strip
 
 # An optional minus, up to 16 digits and up to 2 decimals: exactly what decimal(18,2) holds.
 _AMOUNT = r"\A-?\d{1,16}(?:\.\d\d?)?\z"
+# Other notations with only one possible reading. A comma before three digits and no point has two, so isn't here.
+_DECIMAL_COMMA = r"\A-?\$?\d+,\d\d?\z"
+_DECIMAL_POINT = r"\A-?\$?(?:\d+(?:\.\d\d?)?|\d{1,3}(?:,\d{3})+\.\d\d?)\z"
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -17,6 +20,13 @@ def parse_amount(text: Column | str) -> Column:
     return F.when(text.rlike(_AMOUNT), text.try_cast("decimal(18,2)"))
 
 
+def plain_amount_text(text: Column | str) -> Column:
+    """Rewrite ``$12.50``, ``12,50`` or ``1,200.00`` in the shape that ``parse_amount`` takes; other text is null."""
+    text = strip(text)
+    pointed = F.when(text.rlike(_DECIMAL_COMMA), F.replace(text, F.lit(","), F.lit(".")))
+    return F.translate(pointed.when(text.rlike(_DECIMAL_POINT), text), "$,", "")
+
+
 def total(amount: Column | str, scale: int = 2) -> Column:
     """The sum of a money column at full precision; null if the group has no amount."""
     amount = F.col(amount) if isinstance(amount, str) else amount

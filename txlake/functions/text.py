@@ -24,7 +24,7 @@ def clean_text(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty and white-space-only text; never null."""
-    return clean_text(text).isNull()
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
 
 
 def collapse_spaces(text: Column | str) -> Column:

@@ -63,7 +63,8 @@ def _best(gain: Column, choice: Column) -> Column:
 
 def _merge_with_best_neighbour(graph: DataFrame, volumes: DataFrame, weight: float) -> DataFrame:
     """Each vertex joins its best neighbour if that pays and the neighbour is larger, which rules out cycles."""
-    own, other = volumes.select("vertex", "volume").toDF("src", "own"), volumes.select("vertex", "volume").toDF("dst", "other")
+    sizes = volumes.select("vertex", "volume")
+    own, other = sizes.toDF("src", "own"), sizes.toDF("dst", "other")
     links = lookup(lookup(graph, own, ["src"], "inner"), other, ["dst"], "inner", hot=graph)
     gain = F.when(F.col("src") != F.col("dst"), F.col("weight") - F.col("own") * F.col("other") / weight)
     best = links.groupBy("src", "own").agg(_best(gain, F.struct("other", "dst")).alias("best"))
@@ -75,10 +76,11 @@ def _merge_with_best_neighbour(graph: DataFrame, volumes: DataFrame, weight: flo
 
 def _move_vertices(edges: DataFrame, labels: DataFrame, weight: float, parity: int) -> DataFrame:
     """Move each vertex of one parity to the neighbouring community where it adds most."""
-    offered = lookup(edges.where(F.pmod("src", F.lit(2)) == parity), labels.select("vertex", "label").toDF("dst", "offer"), ["dst"])
+    offers = labels.select("vertex", "label").toDF("dst", "offer")
+    offered = lookup(edges.where(F.pmod("src", F.lit(2)) == parity), offers, ["dst"])
     ties = offered.groupBy(F.col("src").alias("vertex"), "offer").agg(F.sum("weight").alias("weight"))
     sizes = labels.groupBy(F.col("label").alias("offer")).agg(F.sum("volume").alias("size"))
-    options = lookup(ties.join(labels, "vertex"), sizes, ["offer"], "inner", hot=labels.withColumnRenamed("label", "offer"))
+    options = lookup(ties.join(labels, "vertex"), sizes, ["offer"], "inner", hot=offers)
     others = F.col("size") - F.when(F.col("offer") == F.col("label"), F.col("volume")).otherwise(0)
     gain = F.col("weight") - F.col("volume") * others / weight
     moved = options.groupBy("vertex", "volume").agg(_best(gain, F.col("offer"))["choice"].alias("label"))

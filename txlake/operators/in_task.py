@@ -24,6 +24,25 @@ def lowest_connected(first: np.ndarray, second: np.ndarray, vertices: int) -> np
     return lowest
 
 
+def closest_sets(sizes: np.ndarray, items: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a few sets, the places of its most similar others and their Jaccard similarities.
+
+    ``items`` lists the sets' members one set after another. Ties take the earliest set.
+    """
+    distinct, columns = np.unique(items, return_inverse=True)
+    places = np.arange(len(sizes))
+    holds = np.zeros((len(sizes), len(distinct)), dtype=np.float32)
+    holds[np.repeat(places, sizes), columns] = 1
+    shared = (holds @ holds.T).astype(np.float64)
+    remaining = shared / (sizes[:, None] + sizes - shared)
+    best, similarities = [places], []
+    for _ in range(neighbours):
+        remaining[places, best[-1]] = -1
+        best.append(remaining.argmax(axis=1))
+        similarities.append(remaining[places, best[-1]])
+    return np.column_stack(best[1:]), np.column_stack(similarities)
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 

@@ -9,41 +9,50 @@ similarity 0.5 that each way separates (after Christiani, Pagh and Sivertsen 201
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlake.operators.in_task import closest_sets
 from txlake.operators.skew import lookup, task_count
 from txlake.workspace import materialize
 
 FIRST_HASHES = 12
-BUCKET_SIZE = 32
+BUCKET_SIZE = 256
 # A bucket still crowded at this depth holds sets that are all much alike, and is split one way only.
 _BRANCHING_DEPTH = 5
+# Buckets reach Python in packs of about this many sets, since most are too small to be worth a call.
+_PACK_SETS = 50_000
 
 
 def nearest_sets(sets: DataFrame, neighbours: int, min_similarity: float, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Up to ``neighbours`` rows per ``id``: ``rank``, ``neighbour`` and their exact ``similarity``.
 
-    ``sets`` has one row per ``id`` with its ``items`` as a sorted array without repeats. Ties take the lowest
-    id. Equal sets are searched for once, and represented by their first few ids, which no other can outrank.
+    ``sets`` has one row per 64-bit ``id`` with its ``items`` as a sorted, non-empty array without repeats. Ties take
+    the lowest id. Equal sets are searched for once, as one ``kind``, and represented by their first few ids, which
+    no other can outrank.
     """
     sets = materialize(sets, "sets")
     place = F.row_number().over(Window.partitionBy("items").orderBy("id"))
     leading = sets.withColumn("place", place).where(F.col("place") <= neighbours + 1)
-    kinds = materialize(leading.groupBy("items").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-sets")
-
-    equal = kinds.select(F.col("ids")[0].alias("kind"), "ids", F.lit(1.0).alias("similarity"))
-    found = _similar_kinds(kinds, min_similarity, bucket_size).unionByName(equal)
-    candidates = found.select("kind", F.explode("ids").alias("neighbour"), "similarity").distinct()
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("similarity"), "neighbour"))
+    kinds = leading.groupBy("items").agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
+    kinds = materialize(kinds, "distinct-sets")
+
+    matches = _best_in_buckets(_small_buckets(kinds.drop("ids"), bucket_size), neighbours, min_similarity)
+    equal = kinds.select("kind", F.col("kind").alias("other"), F.lit(1.0).alias("similarity"))
+    # A kind has a few matches from each of its buckets, so its list is short whatever the input's size.
+    best = F.sort_array(F.collect_set(F.struct((-F.col("similarity")).alias("order"), "other", "similarity")))
+    closest = matches.unionByName(equal).groupBy("kind").agg(F.slice(best, 1, neighbours + 1).alias("best"))
+    closest = materialize(closest.select("kind", F.inline("best")), "closest-sets")
     shortlists = (
-        candidates.withColumn("place", place)
-        .where(F.col("place") <= neighbours + 1)
+        lookup(closest, kinds.select(F.col("kind").alias("other"), "ids"), ["other"], "inner")
+        .withColumn("neighbour", F.explode("ids"))
         .groupBy("kind")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))).alias("shortlist"))
-        .join(kinds.select(F.col("ids")[0].alias("kind"), "items"), "kind")
+        .agg(F.sort_array(F.collect_list(F.struct("order", "neighbour", "similarity"))).alias("shortlist"))
+        .join(kinds.select("kind", "items"), "kind")
     )
     others = F.slice(F.filter("shortlist", lambda entry: entry["neighbour"] != F.col("id")), 1, neighbours)
     ranked = lookup(sets, shortlists, ["items"], "inner").select("id", F.posexplode(others).alias("at", "entry"))
@@ -58,29 +67,42 @@ def _split(entries: DataFrame, ways: int, hashes: int) -> DataFrame:
     """Move each entry into ``ways`` finer buckets, each set by that many MinHashes peculiar to its bucket."""
     seeded = entries.withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(ways))))
     signature = F.transform(F.sequence(F.lit(1), F.lit(hashes)), lambda n: _min_hash(F.xxhash64("bucket", "way", n)))
-    return seeded.select("items", "ids", F.xxhash64("bucket", "way", signature).alias("bucket"))
+    return seeded.select("kind", "items", F.xxhash64("bucket", "way", signature).alias("bucket"))
 
 
-def _similar_kinds(kinds: DataFrame, min_similarity: float, bucket_size: int) -> DataFrame:
-    """The first id of a set as ``kind``, with the ``ids`` and ``similarity`` of each set it shares a bucket with."""
+def _small_buckets(kinds: DataFrame, bucket_size: int) -> DataFrame:
+    """Every ``kind`` with its ``items`` in each ``bucket`` that it falls into. None holds more than ``bucket_size``."""
     entries, settled = _split(kinds.withColumn("bucket", F.lit(0)), FIRST_HASHES, 1), []
     for depth in count(1):
         entries = materialize(entries, "buckets")
-        crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > bucket_size).drop("count"), "crowded")
+        crowded = entries.groupBy("bucket").count().where(F.col("count") > bucket_size)
+        crowded = materialize(crowded.drop("count"), "crowded")
         if crowded.isEmpty():
-            settled.append(entries)
             break
         settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))
         ways, hashes = (2, 1) if depth < _BRANCHING_DEPTH else (1, 2 ** (depth - _BRANCHING_DEPTH))
         entries = _split(lookup(entries, crowded, ["bucket"], "left_semi"), ways, hashes)
-
-    small = reduce(DataFrame.unionByName, settled).repartition(task_count(kinds.sparkSession), "bucket")
-    askers = small.select("bucket", F.col("ids")[0].alias("kind"), F.col("items").alias("own"))
-    shared = F.size(F.array_intersect("own", "items"))
-    return (
-        askers.join(small, "bucket")
-        .where(F.col("kind") != F.col("ids")[0])
-        .select("kind", "ids", shared.alias("shared"), (F.size("own") + F.size("items")).alias("sizes"))
-        .select("kind", "ids", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
+    return reduce(DataFrame.unionByName, [*settled, entries])
+
+
+def _best_in_buckets(entries: DataFrame, neighbours: int, min_similarity: float) -> DataFrame:
+    """For each ``kind`` and bucket, the most similar ``other`` kinds. No further pairs leave the task."""
+
+    def compare(pack: pa.Table) -> pa.Table:
+        pack = pack.sort_by([("bucket", "ascending"), ("kind", "ascending")])
+        kinds, buckets, sets = pack["kind"].to_numpy(), pack["bucket"].to_numpy(), pack["items"].combine_chunks()
+        items, sizes = sets.flatten().dictionary_encode().indices.to_numpy(), sets.value_lengths().to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        others, similarities = np.zeros((len(kinds), neighbours), np.int64), np.full((len(kinds), neighbours), -1.0)
+        for start, end in pairwise([0, *np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, len(kinds)]):
+            if end - start > 1:
+                members = items[offsets[start] : offsets[end]]
+                places, similarities[start:end] = closest_sets(sizes[start:end], members, neighbours)
+                others[start:end] = kinds[start + places]
+        kept = similarities >= min_similarity
+        return pa.table({"kind": kinds[kept.nonzero()[0]], "other": others[kept], "similarity": similarities[kept]})
+
+    tasks = task_count(entries.sparkSession)
+    packs = max(entries.count() // _PACK_SETS, 4 * tasks)
+    packed = entries.withColumn("pack", F.pmod("bucket", F.lit(packs))).repartition(tasks, "pack")
+    return packed.groupBy("pack").applyInArrow(compare, "kind long, other long, similarity double")

@@ -57,7 +57,8 @@ def _starts(weighted: DataFrame, counts: list[int], seed: int, tolerance: float,
         # Sorted, so that a seed gives the same centres however the rows were partitioned.
         sample = sample.sort_values("draw")
         points, weights, start = np.stack(sample["point"]), sample["weight"].to_numpy(), int(sample["start"].iloc[0])
-        found = (sample_centres(points, weights, k, [abs(seed), start, k], tolerance) for k in counts if k <= len(points))
+        possible = (k for k in counts if k <= len(points))
+        found = (sample_centres(points, weights, k, [abs(seed), start, k], tolerance) for k in possible)
         return pd.DataFrame({"start": start, "centres": [centres.tolist() for centres in found]})
 
     drawn = weighted.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))).withColumn(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.operators.ordered import OrderedGroups
-from txlake.operators.skew import find_hot_keys
+from txlake.operators.skew import is_small
+from txlake.workspace import materialize
 
 
 def exact_quartiles(rows: DataFrame, keys: Sequence[str], value: str, quarters: Mapping[str, int]) -> DataFrame:
@@ -17,15 +18,13 @@ def exact_quartiles(rows: DataFrame, keys: Sequence[str], value: str, quarters:
     A quartile is interpolated at position p(n-1) of the sorted non-null values. Equal values are counted
     first, and a running count tells which positions each covers. For decimals the result is exact.
     """
-    present = rows.where(F.col(value).isNotNull())
-    counts = present.groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    if not is_small(counts):
+        # Finding and slicing hot groups reads the counts several times.
+        counts = materialize(counts, "value-counts")
     count = F.col("_count")
-    ranked = (
-        OrderedGroups(counts, keys, [value], find_hot_keys(present, keys))
-        .running_sum("_end", count)
-        .total("_size", count)
-        .rows
-    )
+    groups = OrderedGroups(counts.dropna(subset=value), keys, [value])
+    ranked = groups.running_sum("_end", count).total("_size", count).rows
 
     quartiles, needed = [], F.lit(False)
     for name, quarter in quarters.items():

@@ -27,9 +27,8 @@ def unify(customers: DataFrame, max_per_contact: int = MAX_CUSTOMERS_PER_CONTACT
     """
     customers = materialize(customers, "customers")
     # Only e-mails hold an @, so the two kinds of contact can't be confused.
-    contacts = customers.select(
-        F.col("customer_id").alias("src"), F.explode(F.array(valid_email("email"), valid_phone("phone"))).alias("contact")
-    ).dropna()
+    contact = F.explode(F.array(valid_email("email"), valid_phone("phone")))
+    contacts = customers.select(F.col("customer_id").alias("src"), contact.alias("contact")).dropna()
     shared = (
         contacts.groupBy("contact")
         .agg(F.count("*").alias("holders"), F.min("src").alias("dst"))
@@ -64,7 +63,8 @@ def look_alike_records(exports: DataFrame, max_edits: int = 2) -> DataFrame:
     Distinct spellings are matched first and turned into customers afterwards, so the only pairs ever formed
     among namesakes are the ones returned.
     """
-    people = current(exports, "name", "birth_date").select("customer_id", "birth_date", clean_name("name").alias("text"))
+    customers = current(exports, "name", "birth_date")
+    people = customers.select("customer_id", "birth_date", clean_name("name").alias("text"))
     people = materialize(people.where(F.col("birth_date") > F.lit(PLACEHOLDER_BIRTH_DATE)).dropna(), "people")
     spellings = people.groupBy("birth_date", "text").count()
     near = near_matches(spellings.drop("count"), max_edits, within=["birth_date"])

@@ -21,7 +21,8 @@ def silver_customers(spark: SparkSession, data_dir: str, into: Destination | Non
     """Upsert the CRM exports that aren't loaded yet into the table of cleaned current records."""
     into = into or Destination.scratch(spark)
     table = records.SilverCustomers(spark, into.path("silver_customers/rows"))
-    ExtractLedger(spark, into.path("silver_customers/loaded_extracts")).load_pending(_exports(spark, data_dir), table.load)
+    ledger = ExtractLedger(spark, into.path("silver_customers/loaded_extracts"))
+    ledger.load_pending(_exports(spark, data_dir), table.load)
     return table.read()
 
 
@@ -44,7 +45,8 @@ def segment_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("customer_id").alias("source_customer_id"),
         F.to_date("transaction_date").alias("day"),
     )
-    mapped = Mappings.read(sources, "customer").translate(transactions).select("transaction_id", "global_customer_id", "day")
+    mapped = Mappings.read(sources, "customer").translate(transactions)
+    mapped = mapped.select("transaction_id", "global_customer_id", "day")
     return records.segments_as_known(mapped, sources.read("crm_customers")).drop("day")
 
 

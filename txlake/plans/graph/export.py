@@ -28,13 +28,16 @@ def _ends(silver: DataFrame) -> DataFrame:
 
 
 def _parties(ends: DataFrame) -> DataFrame:
-    return ends.unpivot([], ["customer", "product"], "vertex_type", "id").dropna().distinct().select("id", "vertex_type")
+    parties = ends.unpivot([], ["customer", "product"], "vertex_type", "id")
+    return parties.select("id", "vertex_type").dropna().distinct()
 
 
 def _bought(ends: DataFrame) -> DataFrame:
-    pairs = ends.dropna(subset=["customer", "product"]).groupBy(F.col("customer").alias("src"), F.col("product").alias("dst"))
-    return pairs.agg(F.count("*").alias("weight"), total("amount").alias("amount")).select(
-        F.lit("bought").alias("edge_type"), "*"
+    return (
+        ends.dropna(subset=["customer", "product"])
+        .groupBy(F.col("customer").alias("src"), F.col("product").alias("dst"))
+        .agg(F.count("*").alias("weight"), total("amount").alias("amount"))
+        .select(F.lit("bought").alias("edge_type"), "*")
     )
 
 
@@ -60,7 +63,8 @@ class GraphTables:
             return F.struct(F.lit(edge_type).alias("edge_type"), F.col(src).alias("src"), F.col(dst).alias("dst"))
 
         both = F.array(edge("made", "customer", "transaction"), edge("of_product", "transaction", "product"))
-        steps = ends.select(F.inline(both), F.lit(1).cast("long").alias("weight"), "amount").dropna(subset=["src", "dst"])
+        weight = F.lit(1).cast("long").alias("weight")
+        steps = ends.select(F.inline(both), weight, "amount").dropna(subset=["src", "dst"])
         transactions = ends.select(F.col("transaction").alias("id"), F.lit("transaction").alias("vertex_type"))
         return cls(_parties(ends).unionByName(transactions), steps.unionByName(_bought(ends)))
 

@@ -64,7 +64,8 @@ class CustomerNetwork:
 
     def paths_from(self, seeds: DataFrame, max_hops: int) -> DataFrame:
         """A shortest chain of links from any ``customer_id`` in ``seeds`` to each customer within reach."""
-        start = self.customers.join(seeds, "customer_id", "left_semi").toDF("vertex").withColumn("trail", F.array("vertex"))
+        known_seeds = self.customers.join(seeds, "customer_id", "left_semi")
+        start = known_seeds.toDF("vertex").withColumn("trail", F.array("vertex"))
         reached = breadth_first(both_directions(self._edges()), start, max_hops, extend=F.array_append)
         return reached.toDF("customer_id", "hops", "path")
 

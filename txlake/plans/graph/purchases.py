@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.operators.communities import find_communities
@@ -38,9 +38,8 @@ def product_network(transactions: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(buyers.toDF(f"product_{side}", f"customers_{side}"), f"product_{side}")
     either = F.col("customers_a") + F.col("customers_b") - F.col("shared_customers")
-    return pairs.select(
-        "product_a", "product_b", "shared_customers", "customers_a", "customers_b", (F.col("shared_customers") / either).alias("jaccard")
-    )
+    jaccard = (F.col("shared_customers") / either).alias("jaccard")
+    return pairs.select("product_a", "product_b", "shared_customers", "customers_a", "customers_b", jaccard)
 
 
 @dataclass(frozen=True)
@@ -70,16 +69,18 @@ class PurchaseGraph:
 
     def search(self, seeds: DataFrame, max_hops: int) -> DataFrame:
         """The vertices within ``max_hops`` of the ``customer_id`` values in ``seeds``, and the nearest of those."""
-        start = self.vertices.join(seeds, "customer_id", "left_semi").select("vertex", F.col("customer_id").alias("trail"))
+        known_seeds = self.vertices.join(seeds, "customer_id", "left_semi")
+        start = known_seeds.select("vertex", F.col("customer_id").alias("trail"))
         return self._named(breadth_first(self.edges, start, max_hops), "hops", F.col("trail").alias("nearest_seed"))
 
     def communities(self) -> DataFrame:
         """Every vertex's community, and that community's number of vertices."""
         labels = find_communities(self.edges)
         sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
-        return self._named(lookup(labels, sizes, ["label"], "inner"), F.col("label").alias("community_id"), "community_size")
+        sized = lookup(labels, sizes, ["label"], "inner")
+        return self._named(sized, F.col("label").alias("community_id"), "community_size")
 
-    def _named(self, rows: DataFrame, *columns) -> DataFrame:
+    def _named(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         return rows.join(self.vertices, "vertex").select(
             F.when(F.isnull("customer_id"), "product").otherwise("customer").alias("vertex_type"),
             F.coalesce("product_id", F.col("customer_id").cast("string")).alias("vertex_id"),

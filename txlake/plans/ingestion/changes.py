@@ -51,7 +51,9 @@ def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every transaction with its period of validity. A delete only ends the one before it."""
     values = ["customer_id", "amount", "transaction_status"]
-    first = snapshot.select("transaction_id", *values, F.col("updated_at").alias("valid_from"), F.lit(False).alias("deleted"))
+    first = snapshot.select(
+        "transaction_id", *values, F.col("updated_at").alias("valid_from"), F.lit(False).alias("deleted")
+    )
     later = changes.select(
         "transaction_id", "change_seq", *values, F.col("committed_at").alias("valid_from"), is_delete().alias("deleted")
     )

@@ -120,8 +120,7 @@ def ingest(pages: DataFrame, path: str) -> IngestedPages:
         F.when(no_id, F.to_json("record")).alias("record_json"),
         outcome.alias("outcome"),
     )
-    rows.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = pages.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = replace_folder(rows, path, partitioned_by="outcome")
 
     def part(name: str, *columns: str) -> DataFrame:
         return stored.where(F.col("outcome") == name).select("page_id", *columns)

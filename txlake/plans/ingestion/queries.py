@@ -29,7 +29,10 @@ def raw_zone_replay(spark: SparkSession, data_dir: str, into: Destination | None
         landed = raw_zone.land(Sources(spark, data_dir).read(table), into.path(f"raw/{table}/{landing}"), file_format)
         measured = profiling.measure_columns(landed)
         return measured.select(
-            F.lit(table).alias("source_table"), "column_name", F.lit(file_format).alias("file_format"), *measured.columns[1:]
+            F.lit(table).alias("source_table"),
+            "column_name",
+            F.lit(file_format).alias("file_format"),
+            *measured.columns[1:],
         )
 
     landings = (partial(land_and_measure, *source) for source in RAW_FORMATS.items())

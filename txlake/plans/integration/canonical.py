@@ -55,8 +55,11 @@ def f2_utc_time() -> Column:
     return wall_clock_to_utc(F.col("transaction_date"), F2_TIME_ZONE)
 
 
-def conform(aligned: DataFrame, mappings: Mappings, rates: DataFrame, all_versions: DataFrame | None = None) -> DataFrame:
-    """Add the canonical columns to aligned rows. Only the customer lookup may need a shuffle."""
+def conform(aligned: DataFrame, mappings: Mappings, rates: DataFrame, all_versions: DataFrame) -> DataFrame:
+    """Add the canonical columns to aligned rows. Only the customer lookup may need a shuffle.
+
+    ``all_versions`` holds the rows before deduplication, where busy customers are cheaper to find.
+    """
     priced = with_rates(mappings.translate(aligned, all_versions), rates, F.to_date("transaction_date"))
     added = {"global_transaction_id": F.concat_ws(":", *KEY), "amount": home_amount("source_amount", 18)}
     return priced.withColumns(added).drop("rate", "rate_date")
@@ -149,8 +152,8 @@ class Transactions:
 
 def conformed_transactions(sources: Sources) -> DataFrame:
     """The current transactions of both sources, with their source codes and their canonical values."""
-    transactions = Transactions.read(sources)
-    return conform(transactions.current(), Mappings.read(sources), sources.read("fx_rates"), transactions.all_versions())
+    transactions, rates = Transactions.read(sources), sources.read("fx_rates")
+    return conform(transactions.current(), Mappings.read(sources), rates, transactions.all_versions())
 
 
 def silver(sources: Sources) -> DataFrame:

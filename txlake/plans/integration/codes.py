@@ -106,7 +106,8 @@ class Mappings:
         """Count the ``source_system`` and ``source_status`` values that the catalogue lacks, as they are written."""
         counts = statuses.groupBy("source_system", "source_status").agg(F.count("*").alias("records"))
         totals = counts.groupBy("source_system").agg(F.sum("records").alias("all_records"))
-        unknown = counts.withColumn("_code", CODE_TABLES["status"].code()).join(self.in_force("status"), _KEY, "left_anti")
+        coded = counts.withColumn("_code", CODE_TABLES["status"].code())
+        unknown = coded.join(self.in_force("status"), _KEY, "left_anti")
         return unknown.join(totals, "source_system").select(
             "source_system", "source_status", "records", (F.col("records") / F.col("all_records")).alias("share")
         )

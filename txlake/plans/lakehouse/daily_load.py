@@ -19,7 +19,7 @@ from txlake.plans.customers.records import SilverCustomers
 from txlake.plans.graph.export import GraphTables
 from txlake.plans.ingestion.audit import AuditLog, audit_records, audited_sources
 from txlake.plans.ingestion.bronze import with_lineage
-from txlake.plans.ingestion.changes import is_delete, live, snapshot_versions
+from txlake.plans.ingestion.changes import change_versions, live, snapshot_versions
 from txlake.plans.integration import canonical
 from txlake.plans.integration.codes import CODE_TABLES, Mappings
 from txlake.plans.marts.indicators import daily_operations
@@ -43,12 +43,11 @@ def _batch_name(through: datetime) -> str:
 
 def _versions(table: str, bronze: DataFrame) -> DataFrame:
     """Bronze transactions aligned, with what ranks the versions of one: F2's log position or F3's write time."""
-    if table == "f2_changes":
-        rows = bronze.withColumns({"last_change_seq": F.col("change_seq"), "deleted": is_delete()})
-    else:
-        rows = snapshot_versions(bronze)
-    source, utc_time = ("F3", offset_text_to_utc("transaction_date")) if table == "f3_transactions" else ("F2", canonical.f2_utc_time())
-    return canonical.align(rows, source, utc_time, "last_change_seq", "deleted")
+    ranking = "last_change_seq", "deleted"
+    if table == "f3_transactions":
+        return canonical.align(snapshot_versions(bronze), "F3", offset_text_to_utc("transaction_date"), *ranking)
+    rows = change_versions(bronze, bronze.columns) if table == "f2_changes" else snapshot_versions(bronze)
+    return canonical.align(rows, "F2", canonical.f2_utc_time(), *ranking)
 
 
 class Lakehouse:
@@ -94,7 +93,7 @@ class Lakehouse:
             return mart
 
     def _ingest(self, sources: Sources, table: str, through: datetime) -> None:
-        """Land a source's new rows unmodified, then validate them into bronze. Doubtful rows are flagged, not dropped."""
+        """Land a source's new rows unmodified, then validate them into bronze, flagging the doubtful ones."""
         raw, bronze = self.raw[table], self.bronze[table]
         rows = sources.read_as_stored(table)
         check_schema(table, rows)
@@ -121,9 +120,10 @@ class Lakehouse:
     def _merge_transactions(self, sources: Sources) -> None:
         bronze = {table: stored for table, stored in self.bronze.items() if table != "crm_customers"}
         sources.check("fx_rates", *(spec.name for spec in CODE_TABLES.values()))
-        for batch in sorted({batch for stored in bronze.values() for batch in stored.batches} - {*self._transactions.batches}):
-            parts = {table: _versions(table, stored.read_batch(batch)) for table, stored in bronze.items() if batch in stored.batches}
-            versions = reduce(DataFrame.unionByName, parts.values())
+        landed = {batch for stored in bronze.values() for batch in stored.batches}
+        for batch in sorted(landed.difference(self._transactions.batches)):
+            parts = {table: stored.read_batch(batch) for table, stored in bronze.items() if batch in stored.batches}
+            versions = reduce(DataFrame.unionByName, (_versions(table, rows) for table, rows in parts.items()))
             newest = latest_per_key(versions, canonical.KEY, _VERSION)
             conformed = canonical.conform(newest, Mappings.read(sources), sources.read("fx_rates"), versions)
             self._transactions.merge(conformed, batch, one_per_key=True)
@@ -159,7 +159,9 @@ class Lakehouse:
 
     def _failure_records(self, through: datetime, seconds: float) -> DataFrame:
         unknown = self._spark.range(1, numPartitions=1).select(
-            time_literal(through).alias("extracted_at"), F.lit(None).alias("rows_read"), F.lit(None).alias("rows_rejected")
+            time_literal(through).alias("extracted_at"),
+            F.lit(None).alias("rows_read"),
+            F.lit(None).alias("rows_rejected"),
         )
         records = (audit_records(unknown, audited_sources()[table], "Failed", F.lit(seconds)) for table in FEEDS)
         return reduce(DataFrame.unionByName, records)

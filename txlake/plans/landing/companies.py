@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import month_start, parse_date
@@ -17,7 +17,7 @@ from txlake.workspace import materialize
 MAX_EDITS = 2
 
 
-def _commonest_name():
+def _commonest_name() -> Column:
     """The name with the most records; ties take the lowest."""
     return F.min(F.struct(-F.col("records"), "name"))["name"]
 
@@ -53,7 +53,8 @@ def with_canonical_names(landing: DataFrame) -> DataFrame:
     rows = landing.withColumns({"_company": clean_text("company_id"), "_own": clean_name("name")})
     named = lookup(rows, commonest.withColumnRenamed("company_id", "_company"), ["_company"])
     canonical = F.coalesce("_commonest", "_own")
-    return named.select(*landing.columns, canonical.alias("canonical_name"), (~canonical.eqNullSafe(F.col("_own"))).alias("changed"))
+    changed = ~canonical.eqNullSafe(F.col("_own"))
+    return named.select(*landing.columns, canonical.alias("canonical_name"), changed.alias("changed"))
 
 
 def _name_records(landing: DataFrame) -> DataFrame:

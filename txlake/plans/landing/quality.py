@@ -6,12 +6,12 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.errors import require_equal
-from txlake.functions.dates import parse_date, parse_timestamp
-from txlake.functions.money import parse_amount
+from txlake.functions.dates import parse_date, parse_timestamp, year_first_text
+from txlake.functions.money import parse_amount, plain_amount_text
 from txlake.functions.text import clean_label, clean_name, clean_text, is_blank
 from txlake.operators.dedup import count_copies, expand_copies
 from txlake.operators.quantiles import exact_quartiles
@@ -81,9 +81,7 @@ def flag_amounts(landing: DataFrame, spread_factor: int = 3) -> DataFrame:
 
     Extreme means more than ``spread_factor`` interquartile ranges above the company's third quartile.
     """
-    rows = landing.select(
-        "id", clean_text("company_id").alias("company_id"), "amount", "created_at", parse_amount("amount").alias("value")
-    )
+    rows = landing.withColumns({"company_id": clean_text("company_id"), "value": parse_amount("amount")})
     quartiles = exact_quartiles(rows, ["company_id"], "value", {"q1": 1, "q3": 3})
     upper_bound = (F.col("q3") + (F.col("q3") - F.col("q1")) * spread_factor).cast("decimal(24,4)")
     bounds = materialize(quartiles.select("company_id", upper_bound.alias("upper_bound")), "amount-bounds")
@@ -107,17 +105,23 @@ class Quarantine:
     rejected_rows: int
 
 
-def _quarantine(landing: DataFrame, store_accepted: Callable[[DataFrame], DataFrame], rejected_path: str) -> Quarantine:
-    grave = [rule for rule in value_rules() if rule.severity == "rejected"]
-    checked = landing.withColumn("reasons", failed_rules(grave))
+def _grave_faults() -> Column:
+    return failed_rules([rule for rule in value_rules() if rule.severity == "rejected"])
+
+
+def rejects(landing: DataFrame) -> DataFrame:
+    """The rows with grave errors, unchanged, with the rules they fail as ``reasons``."""
+    return landing.withColumn("reasons", _grave_faults()).where(F.size("reasons") > 0)
+
 
+def _quarantine(landing: DataFrame, store_accepted: Callable[[DataFrame], DataFrame], rejected_path: str) -> Quarantine:
     def counted(stored: DataFrame) -> tuple[DataFrame, int]:
         return stored, stored.count()
 
     (accepted, accepted_rows), (rejected, rejected_rows), input_rows = in_parallel(
         landing.sparkSession,
-        lambda: counted(store_accepted(checked.where(F.size("reasons") == 0).drop("reasons"))),
-        lambda: counted(replace_folder(checked.where(F.size("reasons") > 0), rejected_path)),
+        lambda: counted(store_accepted(landing.where(F.size(_grave_faults()) == 0))),
+        lambda: counted(replace_folder(rejects(landing), rejected_path)),
         landing.count,
     )
     log.info("Accepted %d and rejected %d of %d rows", accepted_rows, rejected_rows, input_rows)
@@ -131,6 +135,24 @@ def quarantine(landing: DataFrame, accepted_path: str, rejected_path: str) -> Qu
     return _quarantine(landing, lambda rows: replace_folder(rows, accepted_path), rejected_path)
 
 
+def mend(rejected: DataFrame) -> DataFrame:
+    """Rewrite the dates and amounts that were only written in another known form, keeping the originals beside them.
+
+    Takes ``rejects``. Those that are now ``acceptable`` can be loaded like new landing rows; nothing is guessed
+    for the others.
+    """
+    rewritten = {
+        "created_at": ("created_at_invalid", year_first_text, parse_timestamp),
+        "amount": ("amount_unreadable", plain_amount_text, parse_amount),
+    }
+    rows = rejected
+    for column, (rule, rewrite, parse) in rewritten.items():
+        rows = rows.withColumn("_attempt", F.when(F.array_contains("reasons", rule), rewrite(column)))
+        mended = F.when(parse("_attempt").isNotNull(), F.col("_attempt")).otherwise(F.col(column))
+        rows = rows.withColumns({column: mended, f"original_{column}": F.col(column)}).drop("_attempt")
+    return rows.withColumn("acceptable", F.size(_grave_faults()) == 0)
+
+
 def typed_rows(accepted: DataFrame) -> DataFrame:
     """Accepted landing rows in their silver form."""
     return accepted.select(

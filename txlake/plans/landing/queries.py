@@ -89,6 +89,11 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, into: Destination | N
     return quality.quarantine(_landing(spark, data_dir), into.path("accepted"), into.path("rejected")).rejected
 
 
+def mend_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected landing rows with dates and amounts in other known forms rewritten, so most can be loaded again."""
+    return quality.mend(quality.rejects(_landing(spark, data_dir)))
+
+
 def rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landing rows fail each quality rule."""
     return quality.report(_landing(spark, data_dir))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.errors import require_equal
-from txlake.operators.skew import join_null_safe
 from txlake.plans.landing import drops, summary
-from txlake.sources.batches import BatchTable
+from txlake.sources.batches import BatchTable, rows_with_keys
 from txlake.sources.parquet import write_partitioned
 from txlake.workspace import cached
 
@@ -56,12 +55,13 @@ class IncrementalSummary:
         return self._days.spark.read.schema(layout).parquet(self._summary_path).select(layout.names)
 
     def _add(self, rows: DataFrame, batch: str) -> None:
-        new_days = self._days.append(summary.company_days(rows), batch)
+        # Stored in date order, so that later refreshes skip the row groups of other periods.
+        new_days = self._days.append(summary.company_days(rows).sortWithinPartitions("created_date"), batch)
         dates = new_days.select("created_date").distinct()
         earlier = [folder for folder in self._days.folders if not folder.endswith(f"-{batch}")]
         touched, expected_rows = new_days, rows.count()
         if earlier:
-            old_days = join_null_safe(self._days.read_folders(earlier), dates, ["created_date"], "left_semi")
+            old_days = rows_with_keys(self._days.read_folders(earlier), dates, ["created_date"])
             expected_rows += old_days.agg(F.sum("records")).first()[0] or 0
             touched = (
                 old_days.unionByName(new_days)

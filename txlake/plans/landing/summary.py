@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.errors import require_equal
@@ -40,7 +40,7 @@ def company_days(landing: DataFrame) -> DataFrame:
 def summarize_company_days(days: DataFrame) -> DataFrame:
     """Roll ``company_days`` rows, each key once, up to one row per name and day."""
 
-    def records_without(column: str):
+    def records_without(column: str) -> Column:
         return F.sum(F.when(F.isnull(column), F.col("records")).otherwise(0))
 
     return days.groupBy(*GROUP).agg(

@@ -30,7 +30,8 @@ def branch_months(transactions: DataFrame) -> DataFrame:
     months = materialize(months.withColumn("growth", growth), "branch-months")
 
     # Ranking the distinct volumes keeps a month's window short: n rows have fewer than sqrt(2n) of them.
-    busier = Window.partitionBy("month_start").orderBy(F.desc("transactions")).rowsBetween(Window.unboundedPreceding, -1)
+    busiest_first = Window.partitionBy("month_start").orderBy(F.desc("transactions"))
+    busier = busiest_first.rowsBetween(Window.unboundedPreceding, -1)
     rank = (F.coalesce(F.sum("count").over(busier), F.lit(0)) + 1).cast("int")
     ranks = months.groupBy("month_start", "transactions").count().withColumn("branch_rank", rank)
     return lookup(months, ranks, ["month_start", "transactions"], "inner").select(*months.columns, "branch_rank")

@@ -8,27 +8,25 @@ from pyspark.sql import functions as F
 from txlake.functions.dates import month_start
 from txlake.functions.money import total, total_or_zero
 from txlake.operators.skew import lookup
+from txlake.operators.subtotals import with_subtotals
 
 
 def monthly_kpis(transactions: DataFrame) -> DataFrame:
-    """Count, total, mean and active customers by month, source and channel, with subtotals and a grand total.
-
-    ``rollup_level`` is the number of those three columns that a row sums over.
-    """
+    """Count, total, mean and active customers by month, source and channel, with subtotals and a grand total."""
     group = ["month_start", "source_system", "channel"]
     per_customer = (
         transactions.withColumn("month_start", month_start("transaction_date"))
         .groupBy(*group, "global_customer_id")
-        .agg(F.count("*").alias("rows"), total("amount").alias("amount"), F.count("amount").alias("amounts"))
+        .agg(F.count("*").alias("transactions"), total("amount").alias("amount"), F.count("amount").alias("amounts"))
     )
-    rolled = per_customer.rollup(*group).agg(
-        F.bit_count(F.grouping_id()).alias("rollup_level"),
-        F.sum("rows").alias("transactions"),
-        total("amount").alias("total_amount"),
-        F.try_divide(total("amount").cast("double"), F.sum("amounts")).alias("mean_amount"),
-        F.count_distinct("global_customer_id").alias("active_customers"),
+    return with_subtotals(
+        per_customer,
+        group,
+        count="transactions",
+        total_amount=total("amount"),
+        mean_amount=F.try_divide(total("amount").cast("double"), F.sum("amounts")),
+        active_customers=F.count_distinct("global_customer_id"),
     )
-    return rolled.select("rollup_level", *group, "transactions", "total_amount", "mean_amount", "active_customers")
 
 
 def daily_operations(transactions: DataFrame, segments: DataFrame) -> DataFrame:
@@ -123,5 +121,6 @@ def best_sellers(transactions: DataFrame, places: int = 5) -> DataFrame:
         )
     )
     ranking = Window.partitionBy("month_start", "channel").orderBy(F.desc("total_amount"), "product_id")
-    ranked = sales.select("month_start", "channel", F.row_number().over(ranking).alias("product_rank"), *sales.columns[2:])
+    rank = F.row_number().over(ranking).alias("product_rank")
+    ranked = sales.select("month_start", "channel", rank, *sales.columns[2:])
     return ranked.where(F.col("product_rank") <= places)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import month_start
 from txlake.functions.text import clean_code
 from txlake.operators.skew import join_null_safe
+from txlake.operators.subtotals import with_subtotals
 
 # 2^14 registers: a standard error of about 0.8%, in 8 KB per sketch.
 SKETCH_PRECISION = 14
@@ -31,12 +32,12 @@ def daily_customer_sketches(transactions: DataFrame) -> DataFrame:
 
 def monthly_active_customers(sketches: DataFrame) -> DataFrame:
     """Merge daily sketches by month and channel, by month, and overall."""
-    rolled = sketches.withColumn("month_start", month_start("day")).rollup("month_start", "channel").agg(
-        F.bit_count(F.grouping_id()).alias("rollup_level"),
-        F.sum("transactions").alias("transactions"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"),
+    return with_subtotals(
+        sketches.withColumn("month_start", month_start("day")),
+        ["month_start", "channel"],
+        count="transactions",
+        active_customers=F.hll_sketch_estimate(F.hll_union_agg("customers")),
     )
-    return rolled.select("rollup_level", "month_start", "channel", "transactions", "active_customers")
 
 
 def amount_percentiles(transactions: DataFrame, percentiles: Mapping[str, float] = PERCENTILES) -> DataFrame:
@@ -56,7 +57,7 @@ def amount_percentiles(transactions: DataFrame, percentiles: Mapping[str, float]
     )
     huge = rows.where((amount >= _EXACT_IN_DOUBLE) | (amount <= -_EXACT_IN_DOUBLE)).distinct()
 
-    def percentile(index: int):
+    def percentile(index: int) -> Column:
         estimate = F.col("estimates")[index]
         original = F.min(F.when(amount.cast("double") == estimate, amount))
         return F.coalesce(original, F.min(estimate).try_cast(amount_type))

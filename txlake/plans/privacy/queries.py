@@ -49,4 +49,5 @@ def secure_views(spark: SparkSession, data_dir: str, into: Destination | None =
         views.register_view(spark, into.table("customers"), role, policy).select(F.lit(role).alias("role_name"), "*")
         for role in policy.roles
     )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), seen).select("role_name", *policy.sensitivity)
+    all_roles = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), seen)
+    return all_roles.select("role_name", *policy.sensitivity)

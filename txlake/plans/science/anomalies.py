@@ -69,7 +69,8 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     )
     counts, figures = materialize(counts, "habits"), ("n", "total", "squares")
     usual = materialize(counts.groupBy("trait").agg(F.struct(*(F.sum(f).alias(f) for f in figures))), "usual-habits")
-    habits = F.map_from_entries(F.collect_list(F.struct("trait", F.struct(*figures)))).alias("habits")
+    # Maps are searched from the front, and sorting puts the many products behind the few other traits.
+    habits = F.map_from_entries(F.sort_array(F.collect_list(F.struct("trait", F.struct(*figures))))).alias("habits")
     profiles = counts.dropna(subset="customer_id").groupBy("customer_id").agg(habits)
 
     described = rows
@@ -84,7 +85,6 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     surprises = {"amount": _amount_surprise(), **{kind: _category_surprise(kind) for kind in _CATEGORIES}}
     parts = (F.greatest(surprise, F.lit(0.0)).alias(f"{kind}_surprise") for kind, surprise in surprises.items())
     scored = described.select("transaction_id", "customer_id", "history", *parts)
-    largest = F.greatest(*(F.struct(F.col(f"{kind}_surprise").alias("bits"), F.lit(kind).alias("kind")) for kind in kinds))
-    return scored.withColumns(
-        {"score": sum((F.col(f"{kind}_surprise") for kind in kinds), F.lit(0.0)), "main_reason": largest["kind"]}
-    )
+    bits = {kind: F.col(f"{kind}_surprise") for kind in kinds}
+    largest = F.greatest(*(F.struct(bits[kind].alias("bits"), F.lit(kind).alias("kind")) for kind in kinds))
+    return scored.withColumns({"score": sum(bits.values(), F.lit(0.0)), "main_reason": largest["kind"]})

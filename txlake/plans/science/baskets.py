@@ -23,7 +23,8 @@ def look_alikes(
 ) -> DataFrame:
     """Each customer's most similar others by Jaccard similarity of their products. A few may be missed."""
     baskets = _baskets(transactions.dropna(subset=EDGE)).where(F.size("items") >= min_products).toDF("id", "items")
-    return nearest_sets(baskets, neighbours, min_similarity).toDF("customer_id", "neighbour_rank", "neighbour_id", "similarity")
+    nearest = nearest_sets(baskets, neighbours, min_similarity)
+    return nearest.toDF("customer_id", "neighbour_rank", "neighbour_id", "similarity")
 
 
 def _frequent_triples(purchases: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:

@@ -51,7 +51,9 @@ def evaluate(scored: DataFrame) -> dict[str, float | None]:
     ).first()
     area = None
     if figures["quiet_share"] not in (None, 0, 1):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="went_quiet", weightCol="count")
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="probability", labelCol="went_quiet", weightCol="count"
+        )
         area = evaluator.evaluate(scored.groupBy("probability", label).count())
     return {**figures.asDict(), "area_under_roc": area}
 

@@ -39,7 +39,8 @@ def cluster_customers(
 
 def cluster_count_search(spark: SparkSession, data_dir: str, cutoff: date = FEATURE_CUTOFF, seed: int = 7) -> DataFrame:
     """Describe segmentations with two to eight clusters, to help choose how many to use."""
-    return segments.compare_cluster_counts(features.customer_features(silver(Sources(spark, data_dir)), cutoff), seed=seed)
+    variables = features.customer_features(silver(Sources(spark, data_dir)), cutoff)
+    return segments.compare_cluster_counts(variables, seed=seed)
 
 
 def model_dataset(

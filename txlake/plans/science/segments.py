@@ -49,7 +49,7 @@ class Scaling:
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """All that is needed to place a customer, now or later. It is saved as one line of JSON."""
+    """All that is needed to place a customer, now or later. It is saved as a table of one row."""
 
     scaling: Scaling
     centres: list[list[float]]
@@ -61,11 +61,11 @@ class SegmentModel:
         return cls(scaling, next(iter(fit_centres(scaling.points(features), [clusters], seed).values()), []))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.mode("overwrite").text(path)
+        replace_folder(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))).alias("json")), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
-        saved = json.loads(spark.read.text(path).first()[0])
+        saved = json.loads(spark.read.schema("json string").parquet(path).first()["json"])
         return cls(Scaling(**saved["scaling"]), saved["centres"])
 
     def assign(self, features: DataFrame) -> DataFrame:

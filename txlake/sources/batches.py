@@ -1,13 +1,14 @@
 """Parquet tables that change by whole, named batches, for loads that must be safe to repeat.
 
-Every batch goes to a folder of its own and counts once Spark has left its ``_SUCCESS`` marker there. So a
+Every attempt at a batch goes to a new folder and counts once Spark has left its ``_SUCCESS`` marker there. So a
 stopped write is invisible, earlier data stays readable throughout, and writing a batch again does nothing.
-A table has one writer at a time. Superseded folders are left for the storage's expiry rules.
+A table has one writer at a time. Nothing is overwritten or deleted, not even superseded folders.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from txlake.operators.dedup import latest_per_key
 from txlake.operators.skew import estimated_bytes, is_small, join_null_safe
 from txlake.sources.files import matching_paths
+from txlake.sources.parquet import marked_writer
 
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_FOLDER = re.compile(rf"/\d{{10}}-(full|added)-({_BATCH_NAME})/_SUCCESS\Z")
+_FOLDER = re.compile(rf"/\d{{10}}-[0-9a-f]{{8}}-(full|added)-({_BATCH_NAME})/_SUCCESS\Z")
 
 
 class _Commit(NamedTuple):
@@ -73,9 +75,9 @@ class BatchTable:
         if not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"A batch name may hold letters, digits, dots, dashes and underscores: {batch!r}")
         if batch not in self.batches:
-            folder = f"{self.path}/{len(self._commits):010d}-{'full' if replaces else 'added'}-{batch}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(folder)
+            attempt, kind = uuid.uuid4().hex[:8], "full" if replaces else "added"
+            folder = f"{self.path}/{len(self._commits):010d}-{attempt}-{kind}-{batch}"
+            marked_writer(rows).parquet(folder)
             self._commits.append(_Commit(batch, replaces, folder))
             self._schema = rows.schema
         return self.read_batch(batch)

@@ -16,6 +16,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but the output of an earlier write, since replacing it would destroy that."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location) or matching_paths(spark, f"{path}/{{_SUCCESS,_temporary}}"):
+        return
+    if len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced")
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths of which one lies in another, since replacing that folder would destroy both."""
     resolved = []

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from txlake.operators.skew import is_small
+from txlake.sources.files import require_replaceable
 
 
-def replace_folder(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` in place of the folder's previous content."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves ``_SUCCESS`` in a finished folder, even on a cluster that turns this off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def replace_folder(rows: DataFrame, path: str, partitioned_by: str | None = None) -> DataFrame:
+    """Store ``rows`` in place of the previous result. A folder with other content is refused."""
+    require_replaceable(rows.sparkSession, path)
+    writer = marked_writer(rows).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partitioned_by)
+    return _read_back(rows, path)
 
 
 def write_partitioned(rows: DataFrame, path: str, by: str, keep_others: bool = True) -> DataFrame:
@@ -19,9 +27,13 @@ def write_partitioned(rows: DataFrame, path: str, by: str, keep_others: bool = T
     Other partitions stay unless ``keep_others`` is false. Rebalancing gives each value few files, and splits
     a value with many rows over several tasks. Small outputs take their time opening files, so they use all cores.
     """
-    spark = rows.sparkSession
-    small = is_small(rows)
-    arranged = rows.repartition(spark.sparkContext.defaultParallelism, by) if small else rows.hint("rebalance", by)
-    writer = arranged.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.mode("overwrite").partitionBy(by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    arranged = rows.repartition(cores, by) if is_small(rows) else rows.hint("rebalance", by)
+    if not keep_others:
+        return replace_folder(arranged, path, by)
+    arranged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(by).parquet(path)
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -12,7 +12,7 @@ from txlake.functions.text import clean_code
 from txlake.operators.skew import lookup
 from txlake.plans.ingestion.changes import is_delete
 from txlake.plans.integration.codes import CODE_TABLES, SOURCE_CODE_COLUMNS, Mappings
-from txlake.sources.batches import BatchTable, KeyedTable, rows_with_keys
+from txlake.sources.batches import BatchTable, KeyedTable
 from txlake.streaming.job import FirstSeenLog, RunningTotals, StreamJob
 
 # F2's status code for a transaction that awaits a decision.
@@ -100,10 +100,10 @@ def resolutions(events: DataFrame) -> DataFrame:
     inserts = events.where(F.col("op") == "I").groupBy("transaction_id").agg(F.min(change).alias("opening"))
     ends_wait = is_delete() | ~F.col("status").eqNullSafe(PENDING)
     closing = F.min(F.when(ends_wait & (F.col("change_seq") > F.col("opening.change_seq")), change))
-    followed = (
-        lookup(events, inserts, ["transaction_id"], "inner").groupBy("transaction_id", "opening").agg(closing.alias("closing"))
-    )
-    opened_at, resolved_at, deleted = F.col("opening.committed_at"), F.col("closing.committed_at"), F.col("closing.op") == "D"
+    opened = lookup(events, inserts, ["transaction_id"], "inner")
+    followed = opened.groupBy("transaction_id", "opening").agg(closing.alias("closing"))
+    opened_at, resolved_at = F.col("opening.committed_at"), F.col("closing.committed_at")
+    deleted = F.col("closing.op") == "D"
     return followed.select(
         "transaction_id",
         F.col("opening.status").eqNullSafe(PENDING).alias("was_pending"),
@@ -132,8 +132,10 @@ class PendingResolution(StreamJob):
             "transaction_id", "change_seq", "committed_at", "op", clean_code("transaction_status").alias("status")
         ).where(F.col("op").isin("I", "D") | ~F.col("status").eqNullSafe(PENDING))
         arrived = self._events.append(events.distinct(), batch)
-        outcomes = resolutions(rows_with_keys(self._events.read(), arrived, ["transaction_id"]))
-        self._outcomes.merge(outcomes.withColumn("revision", F.lit(len(self._outcomes.batches))), batch, one_per_key=True)
+        mentioned = arrived.select("transaction_id").distinct()
+        outcomes = resolutions(lookup(self._events.read(), mentioned, ["transaction_id"], "left_semi"))
+        revision = F.lit(len(self._outcomes.batches))
+        self._outcomes.merge(outcomes.withColumn("revision", revision), batch, one_per_key=True)
 
     def read(self) -> DataFrame:
         return self._outcomes.read().where("was_pending").drop("was_pending", "revision")
