@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -89,3 +90,15 @@ def test_planted_communities_are_recovered_and_pieces_stay_apart(spark):
     labels = {row["vertex_id"]: row["community_id"] for row in found}
     assert all(labels[str(customer)] == labels[product] for customer, product in [*circles, (99, "alone")])
     assert all(labels[a] != labels[b] for a, b in combinations(["0", "10", "20", "99"], 2))
+
+
+def test_an_account_that_buys_everything_does_not_merge_the_communities(spark):
+    rng, walk_in = random.Random(5), -1
+    circles = [[f"{circle}-{at}" for at in range(8)] for circle in range(4)]
+    purchases = [(at, product) for at in range(800) for product in rng.sample(circles[at % 4], 3)]
+    purchases += [(walk_in, product) for circle in circles for product in circle for _ in range(rng.randint(5, 40))]
+    found = records(PurchaseGraph.build(frame(spark, purchases, "customer_id long, product_id string")).communities())
+    labels = {row["vertex_id"]: row["community_id"] for row in found}
+    edges = [(str(customer), product, weight) for (customer, product), weight in Counter(purchases).items()]
+    planted = {**{str(at): str(at % 4) for at in range(walk_in, 800)}, **{p: p[0] for c in circles for p in c}}
+    assert brute_force.modularity(edges, labels) > 0.9 * brute_force.modularity(edges, planted)

@@ -219,6 +219,13 @@ def test_kmeans_recovers_planted_clusters_from_samples(spark):
     assert all(min(np.abs(mean - centre).max() for centre in centres) < 0.02 for mean in means)
 
 
+def test_kmeans_gives_a_heavy_point_its_own_centre(spark):
+    spread = np.random.default_rng(2).normal(size=(2000, 2)).tolist()
+    points = frame(spark, [(point,) for point in spread + [[4.0, 0.0]] * 1000], "point array<double>")
+    centres = fit_centres(points, [2], 1, max_passes=1, sample_points=40)[2]
+    assert min(np.abs(np.array([4.0, 0.0]) - centre).max() for centre in centres) < 0.2
+
+
 def test_kmeans_gives_no_more_centres_than_distinct_points(spark):
     points = frame(spark, [([0.0],)] * 9 + [([1.0],)], "point array<double>")
     assert {k: sorted(centres) for k, centres in fit_centres(points, [2, 5], 1).items()} == {2: [[0.0], [1.0]]}

@@ -18,23 +18,25 @@ from txlake.workspace import materialize
 def find_communities(edges: DataFrame, min_gain: float = 0.01, max_levels: int = 20, sweeps: int = 1) -> DataFrame:
     """A ``label`` for every ``vertex`` of a stored graph that lists each weighted edge in both directions.
 
-    Communities merge until a level adds less than ``min_gain`` to the modularity. Then, ``sweeps`` times, the
-    vertices with even ids and after them those with odd ids move to their best community. Number a bipartite
-    graph's sides even and odd, so that no two neighbours move at once. Labels travel only along edges.
+    Number a bipartite graph's many light vertices, such as customers, even and the others odd. The even ones join
+    first: until they have, a hub is the strongest single tie of everything it touches. Communities then merge
+    until a level adds less than ``min_gain`` to the modularity. Last, ``sweeps`` times, each side in turn moves
+    to its best communities, so that no two neighbours move at once. Labels travel only along edges.
     """
     volumes = first_volumes = _volumes(edges)
     weight, quality = _modularity(volumes)
     graph, levels = edges, []
-    for _ in range(max_levels):
-        merged = _merge_with_best_neighbour(graph, volumes, weight)
+    for level in range(max_levels):
+        may_move = F.lit(True) if level else F.pmod("src", F.lit(2)) == 0
+        merged = _merge_with_best_neighbour(graph, volumes, weight, may_move)
         graph = relabel(relabel(graph, merged, "src"), merged, "dst").groupBy("src", "dst")
         graph = materialize(graph.agg(F.sum("weight").alias("weight")), "community-graph")
         volumes = _volumes(graph)
         gain = _modularity(volumes)[1] - quality
         quality += gain
-        if gain > 0 or not levels:
+        if gain > 0 or not level:
             levels.append(merged)
-        if gain < min_gain:
+        if gain < min_gain and level:
             break
 
     labels = materialize(compose(levels).join(first_volumes.drop("inside"), "vertex"), "communities")
@@ -61,14 +63,18 @@ def _best(gain: Column, choice: Column) -> Column:
     return F.max(F.struct(gain.alias("gain"), choice.alias("choice")))
 
 
-def _merge_with_best_neighbour(graph: DataFrame, volumes: DataFrame, weight: float) -> DataFrame:
-    """Each vertex joins its best neighbour if that pays and the neighbour is larger, which rules out cycles."""
+def _merge_with_best_neighbour(graph: DataFrame, volumes: DataFrame, weight: float, may_move: Column) -> DataFrame:
+    """Each vertex joins its best neighbour if that pays and the neighbour is larger, which rules out cycles.
+
+    Gains are weighed against the square root of the neighbour's volume (Noack and Rotta 2009), since chance alone
+    gives a hub gains of that order.
+    """
     sizes = volumes.select("vertex", "volume")
     own, other = sizes.toDF("src", "own"), sizes.toDF("dst", "other")
     links = lookup(lookup(graph, own, ["src"], "inner"), other, ["dst"], "inner", hot=graph)
     gain = F.when(F.col("src") != F.col("dst"), F.col("weight") - F.col("own") * F.col("other") / weight)
-    best = links.groupBy("src", "own").agg(_best(gain, F.struct("other", "dst")).alias("best"))
-    moves = (F.col("best.gain") > 0) & (F.col("best.choice") > F.struct("own", "src"))
+    best = links.groupBy("src", "own").agg(_best(gain / F.sqrt("other"), F.struct("other", "dst")).alias("best"))
+    moves = may_move & (F.col("best.gain") > 0) & (F.col("best.choice") > F.struct("own", "src"))
     label = F.when(moves, F.col("best.choice.dst")).otherwise(F.col("src"))
     merged = materialize(best.select(F.col("src").alias("vertex"), label.alias("label")), "merges")
     return relabel(merged, merged, "label")

@@ -35,9 +35,13 @@ def fit_centres(
     Iterations end when no coordinate of a centre moves by more than ``tolerance``.
     """
     weighted = materialize(points.groupBy("point").agg(F.count("*").cast("double").alias("weight")), "points")
-    distinct = weighted.count()
+    distinct, total = weighted.agg(F.count("*"), F.sum("weight")).first()
     counts = sorted({min(k, distinct) for k in counts} - {0})
-    models = _starts(weighted, counts, seed, tolerance, share=sample_points / distinct) if counts else []
+    if not counts:
+        return {}
+    # A point that stands for many rows is drawn more readily, so that no sample misses a heavy one.
+    chance = F.least(F.greatest(F.lit(1 / distinct), F.col("weight") / total) * sample_points, F.lit(1.0))
+    models = _starts(weighted, counts, seed, tolerance, chance)
 
     best: dict[int, tuple[float, np.ndarray]] = {}
     for _ in range(max_passes):
@@ -52,7 +56,7 @@ def fit_centres(
     return {k: best[k][1].tolist() for k in counts}
 
 
-def _starts(weighted: DataFrame, counts: list[int], seed: int, tolerance: float, share: float) -> list[np.ndarray]:
+def _starts(weighted: DataFrame, counts: list[int], seed: int, tolerance: float, chance: Column) -> list[np.ndarray]:
     def settle(sample: pd.DataFrame) -> pd.DataFrame:
         # Sorted, so that a seed gives the same centres however the rows were partitioned.
         sample = sample.sort_values("draw")
@@ -64,7 +68,8 @@ def _starts(weighted: DataFrame, counts: list[int], seed: int, tolerance: float,
     drawn = weighted.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))).withColumn(
         "draw", F.xxhash64(F.lit(seed), "start", "point")
     )
-    samples = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).repartition(STARTS, "start").groupBy("start")
+    kept = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= chance).withColumn("weight", F.col("weight") / chance)
+    samples = kept.repartition(STARTS, "start").groupBy("start")
     found = samples.applyInPandas(settle, "start int, centres array<array<double>>").collect()
     return [np.array(centres) for _, centres in sorted(found)]
 
