@@ -12,6 +12,7 @@ from txlake.errors import ReconciliationError
 from txlake.plans.graph import queries
 from txlake.plans.graph.export import GraphTables
 from txlake.plans.graph.purchases import PurchaseGraph, StoredPurchaseEdges
+from txlake.sources.batches import KeyedTable
 from txlake.sources.tables import Sources
 
 
@@ -50,6 +51,21 @@ def test_stored_edges_follow_the_feed_once(spark, odd_tables, into):
     assert_same_rows(edges.read(), [(*edge, weight) for edge, weight in weights.items() if None not in edge])
 
 
+def test_a_stopped_edge_update_is_finished_together_with_the_next(spark, odd_tables, into, monkeypatch):
+    sources = Sources(spark, odd_tables)
+    snapshot, feed = sources.read("f2_transactions"), sources.read("f2_changes")
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    stopped = StoredPurchaseEdges(spark, into.folder, snapshot)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "merge", stop)
+        stopped.apply(feed.where("op = 'U'"))
+    updates = StoredPurchaseEdges(spark, into.folder, snapshot).apply(feed.where("op != 'U'"))
+    assert_matches_sql(updates, odd_tables, "edge_updates")
+
+
 def test_paths_are_shortest_chains_from_blocked_customers(spark, tables):
     linked = brute_force.neighbours(
         (row["customer_a"], row["customer_b"]) for row in sql_rows(tables, "customer_links")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 import uuid
 from datetime import datetime
@@ -14,14 +15,14 @@ from tests.support import assert_same_rows, deliver, frame, physical_plan, tuple
 from txlake.errors import SchemaError
 from txlake.plans.ingestion.raw_zone import land
 from txlake.sources.batches import BatchTable, KeyedTable
-from txlake.sources.catalog import register_table
+from txlake.sources.catalog import publish, register_table
 from txlake.sources.extracts import ExtractLedger
 from txlake.sources.files import require_apart
 from txlake.sources.jdbc import Database, extract_by_month
 from txlake.sources.parquet import replace_folder, write_partitioned
 from txlake.sources.tables import Sources
 from txlake.sources.text_formats import read_csv, rename_columns, snake_case
-from txlake.workspace import shared_folder
+from txlake.workspace import Destination, shared_folder
 
 
 def csv_file(folder: Path, content: str) -> str:
@@ -86,6 +87,11 @@ def test_partitions_are_replaced_one_by_one_and_pruned(spark, into):
     assert "PartitionFilters: [isnotnull(part" in physical_plan(table.where("part = 'a'"))
 
 
+def test_a_table_is_published_at_a_relative_path(spark, into):
+    relative = Destination(os.path.relpath(into.path("the lake's 100%")), into.schema)
+    assert publish(spark.range(3), relative, "numbers").count() == 3
+
+
 def test_a_managed_table_is_never_dropped(spark, into):
     name = f"managed_{uuid.uuid4().hex}"
     spark.range(1).write.saveAsTable(name)

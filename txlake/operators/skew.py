@@ -76,7 +76,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys, null included, that would fill more than half a task's fair share.
 
     One pass over the key columns fills a frequent-items sketch. The rows aren't shuffled, and at most
-    ``MAX_HOT_KEYS`` numbers reach the driver.
+    ``MAX_HOT_KEYS`` numbers are collected.
     """
     spark = rows.sparkSession
     if is_small(rows):

@@ -88,6 +88,13 @@ class PurchaseGraph:
         )
 
 
+def _edge_updates(edges: DataFrame, old: Column, new: Column) -> DataFrame:
+    action = F.when(old == 0, "add").when(new == 0, "remove").otherwise("update")
+    return edges.where(old != new).select(
+        *EDGE, old.alias("old_weight"), new.alias("new_weight"), action.alias("edge_action")
+    )
+
+
 class StoredPurchaseEdges:
     """The weighted edges as a stored table that follows the change feed without being rebuilt.
 
@@ -109,6 +116,18 @@ class StoredPurchaseEdges:
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply changes, and return the edges that a graph store must add, update or remove. Known ones do nothing."""
+        resumed = f"update-{len(self._ends.batches)}" in self._changes.batches
+        updates = self._next_update(changes)
+        if not resumed:
+            return updates
+        # That finished a stopped update with the changes it had stored. The given ones are still to come.
+        both = updates.withColumn("turn", F.lit(1)).union(self._next_update(changes).withColumn("turn", F.lit(2)))
+        net = both.groupBy(EDGE).agg(
+            F.min_by("old_weight", "turn").alias("first"), F.max_by("new_weight", "turn").alias("last")
+        )
+        return _edge_updates(net, F.col("first"), F.col("last"))
+
+    def _next_update(self, changes: DataFrame) -> DataFrame:
         revision = len(self._ends.batches)
         batch = f"update-{revision}"
         changed = self._changes.append(deciding_changes(changes, self._COLUMNS), batch)
@@ -116,12 +135,8 @@ class StoredPurchaseEdges:
             after = latest_per_key(before.unionByName(changed), ["transaction_id"], ["last_change_seq"])
             steps = live(after).select(*EDGE, F.lit(1).alias("step")).union(live(before).select(*EDGE, F.lit(-1)))
             moved = steps.dropna().groupBy(EDGE).agg(F.sum("step").alias("step")).where(F.col("step") != 0)
-            old, new = F.coalesce("weight", F.lit(0)), F.coalesce("weight", F.lit(0)) + F.col("step")
-            action = F.when(old == 0, "add").when(new == 0, "remove").otherwise("update")
-            updates = moved.join(self._edges.rows_for(moved), EDGE, "left").select(
-                *EDGE, old.alias("old_weight"), new.alias("new_weight"), action.alias("edge_action")
-            )
-            updates = self._updates.append(updates, batch)
+            weighed, old = moved.join(self._edges.rows_for(moved), EDGE, "left"), F.coalesce("weight", F.lit(0))
+            updates = self._updates.append(_edge_updates(weighed, old, old + F.col("step")), batch)
         weights = updates.select(*EDGE, F.col("new_weight").alias("weight"), F.lit(revision).alias("revision"))
         self._edges.merge(weights, batch, one_per_key=True)
         self._ends.merge(changed, batch, one_per_key=True)

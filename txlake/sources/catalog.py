@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from txlake.sources.files import full_uri
 from txlake.sources.parquet import replace_folder
 from txlake.workspace import Destination
 
@@ -26,9 +27,11 @@ def register_table(
     ``columns`` may be fewer than the files hold. No file is touched: a managed table of the same name, whose
     files would be dropped with it, is refused.
     """
+    # The catalogue would look for a relative path under the warehouse folder, not where the files were written.
+    path = full_uri(spark, path)
     schema, name = table.rpartition(".")[0], quote_name(table)
     if schema:
-        parent = path.rstrip("/").rpartition("/")[0] or path
+        parent = path.rpartition("/")[0] + "/"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {_quote_text(parent)}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -10,6 +10,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, as readers and writers understand it."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, or the path itself if it exists."""
     file_system, location = _open(spark, pattern)
@@ -27,11 +33,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths of which one lies in another, since replacing that folder would destroy both."""
-    resolved = []
-    for path in paths:
-        file_system, location = _open(spark, path)
-        resolved.append(file_system.makeQualified(location).toString().rstrip("/") + "/")
-    resolved.sort()
+    resolved = sorted(f"{full_uri(spark, path)}/" for path in paths)
     for outer, inner in zip(resolved, resolved[1:]):
         if inner.startswith(outer):
             raise ValueError(f"{inner} lies within {outer}; inputs and outputs need separate folders")
