@@ -136,7 +136,7 @@ class _Segmenter(HTMLParser):
         self._parts.append(data)
         if not data.isspace():
             self._place, self._after_break = self._place or place, False
-            self._linked += len(data.strip()) * place.link
+            self._linked += _letters(data) if place.link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...`` as a comment, as browsers do; the base class raises on sections it doesn't know."""
@@ -144,10 +144,15 @@ class _Segmenter(HTMLParser):
 
     def end_block(self) -> None:
         if self._place and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, self._linked / len(text), self._place))
+            self.blocks.append(Block(text, self._linked and self._linked / _letters(text), self._place))
         self._parts, self._place, self._linked = [], None, 0
 
 
+def _letters(text: str) -> int:
+    """Link density counts only these, so that the separators of a menu don't dilute it."""
+    return sum(map(str.isalnum, text))
+
+
 def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
     hidden, words = tag in _HIDDEN_TAGS, set()
     if attributes and tag not in ("html", "body"):

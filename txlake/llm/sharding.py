@@ -7,16 +7,17 @@ also within a key. Each range is sorted by a task of its own, and a shard is a s
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate, count
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.llm.scratch import stored
+from txlake.llm.spans import let
 from txlake.llm.tables import NO_ID, document_key, unwrapped
 
 # The ranges aim at this many for each shard and at no more than these bytes. Twice their aim is overfull.
@@ -34,20 +35,28 @@ class _Range:
     divisible: bool
 
 
-def _constant(values: list, kind: str) -> Column:
-    """An array that the optimiser folds into one literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+def _with_range(records: DataFrame, splitters: list[_Splitter]) -> DataFrame:
+    """Add ``range``, the number of splitters at or below the record, by binary search in one literal.
 
+    Key and id are written as 16 bytes that sort as they do.
+    """
+    bounds = F.lit(b"".join((number - NO_ID).to_bytes(8) for splitter in splitters for number in splitter))
+    own = F.unhex(F.concat(*(F.lpad(F.hex(F.col(name).bitwiseXOR(NO_ID)), 16, "0") for name in ("key", "id"))))
+    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length() + 1))])
 
-def _with_range(records: DataFrame, splitters: list[_Splitter]) -> DataFrame:
-    """Add ``range``, the number of splitters at or below the record, by binary search."""
-    bounds = _constant([{"key": key, "id": tie} for key, tie in splitters], "struct<key:long,id:long>")
+    def search(sought: Column) -> Column:
+        def descend(place: Column, step: Column) -> Column:
+            bound = F.substr(bounds, (place + step) * 16 - 15, F.lit(16))
+            return F.when((place + step <= len(splitters)) & (bound <= sought), place + step).otherwise(place)
+
+        return F.aggregate(steps, F.lit(0), descend)
+
+    return records.withColumn("range", let(own, search))
 
-    def descend(place: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, place + step - 1) <= F.struct("key", "id"), place + step).otherwise(place)
 
-    steps = [1 << bit for bit in reversed(range(len(splitters).bit_length() + 1))]
-    return records.withColumn("range", F.aggregate(F.lit(steps), F.lit(0), descend))
+def _per_range(spark: SparkSession, **columns: list[int]) -> DataFrame:
+    """A table with at most a row for each range, which is small enough to broadcast."""
+    return F.broadcast(spark.createDataFrame(pa.table({name: pa.array(v, pa.int64()) for name, v in columns.items()})))
 
 
 def _measure(ranged: DataFrame) -> dict[int, _Range]:
@@ -56,11 +65,11 @@ def _measure(ranged: DataFrame) -> dict[int, _Range]:
     return {number: _Range(*rest) for number, *rest in figures.collect()}
 
 
-def _new_splitters(ranged: DataFrame, overfull: list[int], aim: float, attempt: int) -> set[_Splitter]:
+def _quantiles(overfull: DataFrame, aim: float, attempt: int) -> set[_Splitter]:
     """The weighted quantiles of a sample from each overfull range. Only the first attempt keeps keys whole."""
     unit = aim / SAMPLES_PER_RANGE
     draw = F.pmod(F.xxhash64(F.lit(attempt), "key", "id"), F.lit(1 << 40)) / (1 << 40)
-    drawn = ranged.where(F.array_contains(_constant(overfull, "int"), F.col("range")) & (draw * unit < F.col("size")))
+    drawn = overfull.where(draw * unit < F.col("size"))
     sample = drawn.groupBy("range", "key", "id").agg(F.sum(F.greatest(F.col("size"), F.lit(unit))))
 
     splitters, filled = set(), defaultdict(float)
@@ -72,27 +81,26 @@ def _new_splitters(ranged: DataFrame, overfull: list[int], aim: float, attempt:
     return splitters
 
 
+def _around_heaviest(overfull: DataFrame) -> set[_Splitter]:
+    """Splitters that set each range's heaviest record apart, which a sample of its light neighbours might not."""
+    heaviest = overfull.groupBy("range").agg(F.max(F.struct("size", "key", "id")).alias("record"))
+    found = heaviest.select("record.key", "record.id").collect()
+    return {(key, min(tie + step, -NO_ID - 1)) for key, tie in found for step in (0, 1)}
+
+
 def _split(records: DataFrame, shards: int) -> tuple[DataFrame, dict[int, _Range]]:
     """The records with their range and the ranges' measures, once none is overfull that can be divided."""
-    splitters: list[_Splitter] = []
+    splitters: set[_Splitter] = set()
     for attempt in count():
-        ranged = _with_range(records, splitters)
+        ranged = _with_range(records, sorted(splitters))
         measures = _measure(ranged)
         total = sum(measure.bytes for measure in measures.values())
         aim = total / max(shards * RANGES_PER_SHARD, ceil(total / RANGE_BYTES))
-        overfull = [number for number, measure in measures.items() if measure.divisible and measure.bytes > 2 * aim]
-        if not overfull:
+        numbers = [number for number, measure in measures.items() if measure.divisible and measure.bytes > 2 * aim]
+        if not numbers:
             return ranged, measures
-        splitters = sorted({*splitters, *_new_splitters(ranged, overfull, aim, attempt), *_ends(ranged, overfull, attempt)})
-
-
-def _ends(ranged: DataFrame, overfull: list[int], attempt: int) -> list[_Splitter]:
-    """Around each overfull range's heaviest record, which no sample of its lighter neighbours would cut off."""
-    if not attempt:
-        return []
-    heaviest = ranged.where(F.array_contains(_constant(overfull, "int"), F.col("range"))).groupBy("range")
-    found = heaviest.agg(F.max(F.struct("size", "key", "id")).alias("record")).select("record.key", "record.id")
-    return [(key, min(tie + step, -NO_ID - 1)) for key, tie in found.collect() for step in (0, 1)]
+        overfull = ranged.join(_per_range(records.sparkSession, range=numbers), "range", "left_semi")
+        splitters |= _quantiles(overfull, aim, attempt) | (_around_heaviest(overfull) if attempt else set())
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "key", size: str = "size") -> DataFrame:
@@ -110,18 +118,19 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "key", size: str = "s
     weight = F.greatest(F.col(size).cast("long"), F.lit(1)).alias("size")
     records = rows.select(document_key(key).alias("key"), document_key().alias("id"), weight, F.struct("*").alias("row"))
     ranged, measures = _split(records, shards)
-    in_order = [measures.get(number, _Range(0, 0, False)) for number in range(max(measures, default=0) + 1)]
-    bytes_before = list(accumulate((measure.bytes for measure in in_order), initial=0))
-    rows_before = list(accumulate((measure.rows for measure in in_order), initial=0))
+    numbers = sorted(measures)
+    *bytes_before, total = accumulate((measures[number].bytes for number in numbers), initial=0)
+    *rows_before, _ = accumulate((measures[number].rows for number in numbers), initial=0)
+    offsets = _per_range(rows.sparkSession, range=numbers, bytes_before=bytes_before, rows_before=rows_before)
 
     by_key = Window.partitionBy("range").orderBy("key")
     through_key, of_key = F.sum("size").over(by_key), F.sum("size").over(by_key.rangeBetween(0, 0))
-    middle = F.get(_constant(bytes_before, "long"), F.col("range")) + through_key - of_key / 2
+    middle = F.col("bytes_before") + through_key - of_key / 2
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("key", "id"))
-    placed = ranged.select(
+    placed = ranged.join(offsets, "range").select(
         "row",
-        F.least(F.floor(middle * shards / max(bytes_before[-1], 1)), F.lit(shards - 1)).cast("int").alias("shard"),
-        (F.get(_constant(rows_before, "long"), F.col("range")) + in_range).alias("place"),
+        F.least(F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int").alias("shard"),
+        (F.col("rows_before") + in_range).alias("place"),
     )
     placed = stored(placed, "shards")
     firsts = F.broadcast(placed.groupBy("shard").agg(F.min("place").alias("first")))
