@@ -26,6 +26,21 @@ def test_a_page_without_helpful_markup_is_judged_by_its_blocks():
     assert main_text(page).split("\n") == ["Boats", LONG, "Why?", LONG, MEDIUM]
 
 
+@pytest.mark.parametrize("article", [["Boats", "Why?", LONG, KEYWORDS.strip(), "So."], ["Boats", MEDIUM, "So."]])
+def test_an_unnamed_article_keeps_its_short_ends_and_loses_the_prose_around_it(article):
+    title, *paragraphs = article
+    page = f"""<form><div class="x1">{MENU}<p>Sign in</p></div><main><div><div class="x2"><h1>{title}</h1>
+        <p>{"<p>".join(paragraphs)}<div>Print</div></div><div class="x3"><div><p>Ana wrote:<p>{LONG}</div>
+        <div><p>{LONG}</div></div></div></main><div>{LONG}</div></form>"""
+    assert main_text(page).split("\n") == article
+    assert main_text(page.replace("main>", "div>").replace("form>", "div>")).split("\n") == article
+
+
+def test_an_article_in_sections_stays_whole():
+    page = f"{MENU}<div><section><p>{LONG}<p>One.</section><section><h2>More</h2><p>{MEDIUM}</section></div><p>Top"
+    assert main_text(page).split("\n") == [LONG, "One.", "More", MEDIUM]
+
+
 def test_furniture_goes_even_where_it_reads_like_prose():
     page = f"""<html><head><title>{LONG}</title><style>p {{}}</style><script>var end = "</p>";</script></head>
         <body class="has-sidebar"><header><p>{LONG}</p></header><div id="cookie-notice">{LONG}</div><main>

@@ -9,7 +9,7 @@ own forest, and the queries visit them in blocks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import acos, ceil, pi
 
 import numpy as np
@@ -145,6 +145,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 def measure_recall(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> float:
     """The share of the true neighbours, from comparing every row, that ``search`` finds. Without any, 1."""
     found = nearest_neighbours(vectors, queries, search).select("query_id", "vec_id", F.lit(1).alias("found"))
-    exact = nearest_neighbours(vectors, queries, Search(**{**vars(search), "recall": 1}))
+    exact = nearest_neighbours(vectors, queries, replace(search, recall=1))
     met, total = exact.join(found, ["query_id", "vec_id"], "left").agg(F.count("found"), F.count("*")).first()
     return met / total if total else 1.0

@@ -2,18 +2,20 @@
 
 The first pass judges each block alone, by its length, its link density and its share of stop words. The second
 gives each block that is still undecided the label of its nearest decided neighbours. Markup is evidence too:
-what a page itself calls a menu or an advert is bad, and the bounds of what it calls its article count as good
-neighbours, so that an article of short lines or in an unknown language isn't lost.
+what a page itself calls a menu or an advert is bad, and the bounds of its article count as good neighbours, so
+that short lines at an article's ends aren't lost. The article is what the page calls so, or else the element in
+which the first pass found most text.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import compress, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,6 +50,9 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _HIDDEN_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that group blocks, and those that hold running text.
+_BOX_TAGS = frozenset("article center div main section td".split())
+_PROSE_TAGS = _HEADINGS | {"blockquote", "dd", "dt", "li", "p", "pre"}
 
 # Words in a class, id or role by which pages name their furniture and their article.
 _FURNITURE_NAMES = frozenset(
@@ -61,6 +66,9 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
+# How much more text counts in an element that holds the title, and again in one with an article's name.
+_HINT_WEIGHT = 10
+
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near-good", "short", "bad"
 
 
@@ -77,10 +85,22 @@ class Rules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
+@dataclass(eq=False)
+class Box:
+    """An element that holds the blocks from ``first`` to before ``end``. ``kind`` is its tag and class."""
+
+    kind: str
+    parent: Box | None
+    first: int
+    end: int = sys.maxsize
+
+
 class Place(NamedTuple):
     """What the elements around a piece of text say about it. ``article`` is 2 if by tag, 1 if only by name."""
 
     tag: str = ""
+    box: Box | None = None
+    prose: bool = False
     hidden: bool = False
     furniture: bool = False
     link: bool = False
@@ -117,16 +137,18 @@ class _Segmenter(HTMLParser):
             self.handle_endtag("p")
         if tag == "a" or (tag in ("li", "dd", "dt", "td", "th") and self._open[-1].tag == tag):
             self.handle_endtag(tag)
-        self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+        self._open.append(_enter(self._open[-1], tag, dict(attrs), len(self.blocks)))
         self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         while self._depths[tag]:
-            closed = self._open.pop().tag
-            self._depths[closed] -= 1
-            if closed == tag:
+            closed = self._open.pop()
+            self._depths[closed.tag] -= 1
+            if closed.tag in _BOX_TAGS:
+                closed.box.end = len(self.blocks)
+            if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -153,7 +175,7 @@ def _letters(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
+def _enter(outer: Place, tag: str, attributes: dict[str, str | None], blocks: int) -> Place:
     hidden, words = tag in _HIDDEN_TAGS, set()
     if attributes and tag not in ("html", "body"):
         style = (attributes.get("style") or "").replace(" ", "").lower()
@@ -168,8 +190,11 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
     article = 2 if tag == "article" else int(tag == "main" or bool(words & _ARTICLE_NAMES))
     return Place(
         tag,
+        Box(f"{tag} {attributes.get('class') or ''}".strip(), outer.box, blocks) if tag in _BOX_TAGS else outer.box,
+        tag in _PROSE_TAGS or (outer.prose and tag not in _BOX_TAGS),
         outer.hidden or hidden or (furniture and tag not in _BLOCK_TAGS),
-        outer.furniture or furniture,
+        # A form or a layout element may wrap the whole page.
+        tag != "main" and (outer.furniture or furniture),
         outer.link or (tag == "a" and "href" in attributes),
         outer.heading or tag in _HEADINGS,
         max(outer.article, article),
@@ -212,14 +237,49 @@ def inherit(labels: Sequence[str], bounds: str) -> list[bool]:
     return kept
 
 
-def _unmarked_article(blocks: list[Block], rules: Rules) -> list[Block]:
-    """The main blocks of a page that doesn't say where its article is."""
+def _kept_in_article(blocks: Sequence[Block], rules: Rules) -> list[bool]:
+    """Both passes within an article. Furniture and link lists that interrupt it are no neighbours of anything."""
+    labels = [judge_alone(block, True, rules) for block in blocks]
+    verdicts = iter(inherit([label for label in labels if label != BAD], GOOD))
+    return [label != BAD and next(verdicts) for label in labels]
+
+
+def _article_boxes(blocks: Sequence[Block], labels: Sequence[str]) -> list[Box]:
+    """The element that directly holds most text, and beside it any sections, or elements of its class."""
+    scores: Counter[Box | None] = Counter()
+    titled = {block.place.box for block in blocks if block.place.tag == "h1" and not block.place.furniture}
+    for block, label in zip(blocks, labels):
+        box, place = block.place.box, block.place
+        while box and not place.prose and box.end - box.first == 1:
+            box = box.parent
+        hints = (box in titled) + (place.article > 0) if box and place.prose else 0
+        if not place.furniture and not block.link_density > 0.5:
+            weight = {GOOD: 1, NEAR_GOOD: 0.5}.get(label, 0.25 if hints else 0)
+            scores[box] += len(block.text) * weight * _HINT_WEIGHT**hints
+    best = max(+scores, key=scores.__getitem__, default=None)
+    if best is None or best.kind in ("div", "td"):
+        return [best] if best else []
+    return [box for box in +scores if box and box.parent is best.parent and box.kind == best.kind]
+
+
+def _kept_in_page(blocks: Sequence[Block], rules: Rules) -> list[bool]:
+    """Both passes over a page that has no element called its article."""
     labels = [judge_alone(block, False, rules) for block in blocks]
+    boxes = _article_boxes(blocks, labels)
     if GOOD not in labels:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
     # A heading belongs to the text that follows it.
     labels = [NEAR_GOOD if label == SHORT and block.place.heading else label for block, label in zip(blocks, labels)]
-    return [block for block, kept in zip(blocks, inherit(labels, BAD)) if kept]
+    by_page = inherit(labels, BAD)
+    if not boxes:
+        return by_page
+
+    kept = [False] * len(blocks)
+    for box in boxes:
+        inside = range(box.first, min(box.end, len(blocks)))
+        for at, in_article in zip(inside, _kept_in_article(blocks[box.first : box.end], rules)):
+            kept[at] = in_article if blocks[at].place.prose and blocks[at].place.box is box else by_page[at]
+    return kept
 
 
 def main_text(html: str | None, rules: Rules = Rules()) -> str:
@@ -228,16 +288,10 @@ def main_text(html: str | None, rules: Rules = Rules()) -> str:
     segmenter.feed(html or "")
     segmenter.close()
     segmenter.end_block()
-    blocks = segmenter.blocks
-    marked = max((block.place.article for block in blocks if not block.place.furniture), default=0)
-    if not marked:
-        return "\n".join(block.text for block in _unmarked_article(blocks, rules))
-
-    # Furniture and link lists that interrupt an article say nothing about the blocks beside them.
-    judged = [(block, judge_alone(block, True, rules)) for block in blocks if block.place.article == marked]
-    judged = [(block, label) for block, label in judged if label != BAD]
-    verdicts = inherit([label for _, label in judged], GOOD)
-    return "\n".join(block.text for (block, _), kept in zip(judged, verdicts) if kept)
+    article = [block for block in segmenter.blocks if block.place.article == 2 and not block.place.furniture]
+    blocks = article or segmenter.blocks
+    kept = _kept_in_article(blocks, rules) if article else _kept_in_page(blocks, rules)
+    return "\n".join(block.text for block in compress(blocks, kept))
 
 
 def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
