@@ -37,7 +37,9 @@ def spans_of(mask: Sequence[bool]) -> list[dict]:
     return [{"begin": run[0], "end": run[-1] + 1} for run in runs]
 
 
-def contamination(texts: Sequence[str | None], items: Sequence[tuple], window: int) -> list[tuple[list[bool], list[str]]]:
+def contamination(
+    texts: Sequence[str | None], items: Sequence[tuple], window: int
+) -> list[tuple[list[bool], list[str]]]:
     """For each text, which words are hit and by which items."""
 
     def normalised(text: str | None) -> tuple[str, ...]:

@@ -39,7 +39,9 @@ def mixed_texts() -> list[str | None]:
     texts += [[*prose(50 + n, 40), *passage[: 25 + 2 * n], *prose(80 + n, n)] for n in range(20)]
     texts += [[*refrain, "and", "again", *refrain], [*prose(4, 30_000, 10**6), *passage]]
     separators = random.Random(0)
-    return [*("".join(word + separators.choice([" "] * 300 + ["\n", "  "]) for word in text) for text in texts), *ODD_TEXTS]
+    return [
+        *("".join(word + separators.choice([" "] * 300 + ["\n", "  "]) for word in text) for text in texts), *ODD_TEXTS
+    ]
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:

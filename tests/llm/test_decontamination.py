@@ -32,7 +32,9 @@ def test_hits_match_brute_force(spark, broadcast_bytes):
         "short item élan, no ID",
         " ".join([*prose(1, 30_000), *words[-10:]]),
     ]
-    rows, benchmark = with_clashing_columns(documents(spark, texts)), with_clashing_columns(frame(spark, BENCHMARK, ITEMS))
+    rows, benchmark = with_clashing_columns(documents(spark, texts)), with_clashing_columns(
+        frame(spark, BENCHMARK, ITEMS)
+    )
     report = find_contamination(rows, benchmark, broadcast_bytes=broadcast_bytes)
     found = sorted(records(report), key=lambda row: row["doc_id"])
     for row, (mask, items) in zip(found, brute_force.contamination(texts, BENCHMARK, 10), strict=True):
@@ -42,7 +44,9 @@ def test_hits_match_brute_force(spark, broadcast_bytes):
 
 
 def test_removing_spans_or_documents(spark):
-    rows = frame(spark, [(1, "(Keep) short item Élan; this.\n"), (2, "clean  text"), (3, None), (None, "no id")], DOCUMENTS)
+    rows = frame(
+        spark, [(1, "(Keep) short item Élan; this.\n"), (2, "clean  text"), (3, None), (None, "no id")], DOCUMENTS
+    )
     rows = with_clashing_columns(rows)
     report = find_contamination(rows, frame(spark, BENCHMARK, ITEMS))
     cut, left = cut_contaminated(rows, report), drop_contaminated(rows, report)

@@ -22,7 +22,9 @@ def recall_against_brute_force(found: list[dict], vectors: np.ndarray) -> float:
         scores = vectors.astype(float) @ vectors[query_id].astype(float)
         scores[query_id] = -np.inf
         assert [row["rank"] for row in rows] == list(range(1, 21))
-        assert [row["score"] for row in rows] == pytest.approx(sorted(scores[[row["vec_id"] for row in rows]])[::-1], abs=1e-12)
+        assert [row["score"] for row in rows] == pytest.approx(
+            sorted(scores[[row["vec_id"] for row in rows]])[::-1], abs=1e-12
+        )
         shares.append(len({row["vec_id"] for row in rows} & set(np.argsort(-scores)[:20])) / 20)
     return np.mean(shares)
 
@@ -55,7 +57,9 @@ def test_clustered_vectors_are_found_without_comparing_most():
 
 def test_odd_vectors_ties_and_empty_tables(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 0.0]), (4, [1.0, 1.0, 1.0])]
+    usable = [
+        (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 0.0]), (4, [1.0, 1.0, 1.0])
+    ]
     rows = with_clashing_columns(frame(spark, [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])], VECTORS))
     found = nearest_neighbours(rows, rows.where("vec_id = 0 OR vec_id >= 4"))
     assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)])

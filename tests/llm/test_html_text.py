@@ -48,7 +48,9 @@ def test_furniture_goes_even_where_it_reads_like_prose():
         <div class="ad">{LONG}</div><p>Short.<span hidden>unseen</span><ul><li>first<li>second</ul>{MENU}
         <p>{KEYWORDS}</p><form><p>{LONG}</form><section class="comments"><article>{LONG}</article></section></article>
         <p>{LONG}</p></main><aside>{LONG}</aside><footer>{LONG}"""
-    assert main_text(page).split("\n") == ["Title", "One & two! Three four", "Short.", "first", "second", KEYWORDS.strip()]
+    assert main_text(page).split("\n") == [
+        "Title", "One & two! Three four", "Short.", "first", "second", KEYWORDS.strip()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +66,7 @@ def test_undecided_blocks_follow_their_neighbours(labels, kept):
     assert inherit(labels, BAD) == kept
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<!", "<![x", "<!--", "<p>", "<a ", "</a>", "<article>", "&#", "9", " ", "x"])))
+@given(st.lists(st.sampled_from([*"< > </ <! <![x <!-- <p> <a </a> <div> </div> <article> &# 9 x".split(), " "])))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -84,7 +86,11 @@ def test_odd_rows(spark):
 def test_query_returns_each_article(spark, tables):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
 
-    expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in table_rows(tables, "pages")]
+    expected = [
+        (page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in table_rows(tables, "pages")
+    ]
     assert_same_rows(queries.html_extraction(spark, tables), expected)

@@ -46,7 +46,9 @@ def test_sets_around_the_threshold_with_split_lists_and_families(spark, as_if_la
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     text, other = " ".join(prose(0, 30)), " ".join(prose(1, 20))
-    rows = frame(spark, [(None, text), (4, text), (5, other), (5, other), (5, "short"), (6, other), (7, "short")], DOCUMENTS)
+    rows = frame(
+        spark, [(None, text), (4, text), (5, other), (5, other), (5, "short"), (6, other), (7, "short")], DOCUMENTS
+    )
     assert_same_rows(near_duplicate_groups(rows), [(None, 26, None), (4, 26, None), (5, 16, 5), (6, 16, 5), (7, 1, 7)])
     assert records(near_duplicate_groups(rows.limit(0))) == []
 

@@ -52,7 +52,9 @@ def test_the_reduction_keeps_an_optimum(lengths):
 def test_the_reduction_saves_a_bin_that_best_fit_alone_wastes():
     lengths = Counter({44: 1, 35: 1, 34: 2, 27: 1, 26: 1})
     assert reduce_by_dominance({70: 5, 30: 3, 100: 2}, 100)[1] == {}
-    assert sum(bins for _, bins in plan_bins(lengths, 100)) <= sum(bins for _, bins in best_fit_decreasing(lengths, 100))
+    assert sum(bins for _, bins in plan_bins(lengths, 100)) <= sum(
+        bins for _, bins in best_fit_decreasing(lengths, 100)
+    )
 
 
 @given(st.lists(st.integers(1, 50), max_size=80))
@@ -97,7 +99,9 @@ def test_sequences_give_every_document_back(spark, tokenizer_path):
     for row in rows:
         assert row["start"] == len(restored[row["doc_id"]]) and (row["piece"] == 0 or row["length"] == 256)
         restored[row["doc_id"]] += sequences[row["sequence_id"]][row["offset"] :][: row["length"]].tolist()
-    assert restored == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
+    assert restored == {
+        i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for i, text in enumerate(texts)
+    }
 
 
 def test_repeated_rows_null_ids_empty_tables_and_overlong_pieces(spark, tokenizer_path):
@@ -111,7 +115,9 @@ def test_repeated_rows_null_ids_empty_tables_and_overlong_pieces(spark, tokenize
 
 def test_query_packs_tightly(spark, tables, tokenizer_path):
     given_rows, packed = table_rows(tables, "documents"), records(queries.best_fit_packing(spark, tables))
-    encodings = Tokenizer.from_file(tokenizer_path).encode_batch([row["text"] for row in given_rows], add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_path).encode_batch(
+        [row["text"] for row in given_rows], add_special_tokens=False
+    )
     ids = {row["doc_id"]: np.array([*encoding.ids, 0], "<u4") for row, encoding in zip(given_rows, encodings)}
     for row in packed:
         assert row["ids_crc32"] == zlib.crc32(ids[row["doc_id"]][row["start"] :][: row["length"]].tobytes())

@@ -13,7 +13,9 @@ TURNS = "pair_id bigint, side string, turn bigint, role string, text string"
 
 
 def rows_of(pair_id: int | None, chosen: list[tuple], rejected: list[tuple]) -> list[tuple]:
-    return [(pair_id, side, 10 * n, *turn) for side, turns in zip(SIDES, (chosen, rejected)) for n, turn in enumerate(turns)]
+    return [
+        (pair_id, side, 10 * n, *turn) for side, turns in zip(SIDES, (chosen, rejected)) for n, turn in enumerate(turns)
+    ]
 
 
 def rendered(turns: list[tuple]) -> str:
@@ -30,7 +32,9 @@ def test_one_pair_by_hand(spark):
     formatted = format_preferences(frame(spark, rows_of(1, chosen, [*start, ("assistant", "Go")]), TURNS))
     [row] = records(formatted)
     assert row["prompt"] == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi \U0001f600<|im_end|>\n"
-    assert (row["rejected"], row["rejected_mask"]) == ("<|im_start|>assistant\nGo<|im_end|>\n", [{"begin": 22, "end": 34}])
+    assert (row["rejected"], row["rejected_mask"]) == (
+        "<|im_start|>assistant\nGo<|im_end|>\n", [{"begin": 22, "end": 34}]
+    )
     assert trained(row, "chosen") == ["Hé<|im_end|>", "No<|im_end|>"]
     assert (row["part"], row["prompt_turns"], row["usable"]) == (0, 2, True)
     assert "Python" not in physical_plan(formatted)
@@ -51,7 +55,9 @@ def test_random_pairs_match_brute_force_with_a_hot_one_in_parts(spark, as_if_lar
     given = frame(spark, [*rows, *rows[:50], (1, "other", 0, "user", "?"), (1, None, 0, "user", "?")], TURNS)
 
     parts = defaultdict(list)
-    for row in sorted(records(format_preferences(with_clashing_columns(given), part_turns=64)), key=lambda r: r["part"]):
+    for row in sorted(
+        records(format_preferences(with_clashing_columns(given), part_turns=64)), key=lambda r: r["part"]
+    ):
         parts[row["pair_id"]].append(row)
     assert parts.keys() == pairs.keys() and len(parts[60]) > 4
     for pair_id, sides in pairs.items():

@@ -23,7 +23,9 @@ def test_features_cover_words_pairs_and_characters():
 
 
 def test_unseen_texts_are_told_apart_despite_odd_rows(spark):
-    rows = frame(spark, [*((n, made_up_text(n)) for n in range(100)), (1, made_up_text(1)), (None, "x"), (100, None)], DOCUMENTS)
+    rows = frame(
+        spark, [*((n, made_up_text(n)) for n in range(100)), (1, made_up_text(1)), (None, "x"), (100, None)], DOCUMENTS
+    )
     labels = [*((n, n % 2) for n in range(60)), (1, 1), (3, 0), (5, None), (7, 9), (None, 1), (100, 0), (999, 1)]
     model = train_classifier(with_clashing_columns(rows), with_clashing_columns(frame(spark, labels, LABELS)))
     scored = records(rows.where("doc_id BETWEEN 60 AND 99").withColumn("score", model.score()))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm import brute_force
+from tests.llm.brute_force import digest
 from tests.llm.corpus import DOCUMENTS, documents, mixed_texts, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, physical_plan, records, settings
 from txlake.llm import queries, windows
@@ -93,14 +94,14 @@ def test_queries_match_brute_force(spark, tables):
     rows = table_rows(tables, "documents")
     words = [brute_force.words_of(row["text"]) for row in rows]
     expected = [
-        (row["doc_id"], len(own), sum(mask), brute_force.digest(" ".join(kept(own, mask))))
+        (row["doc_id"], len(own), sum(mask), digest(" ".join(kept(own, mask))))
         for row, own, mask in zip(rows, words, brute_force.repeated(words, 35))
     ]
     assert_same_rows(queries.substring_dedup(spark, tables), expected)
 
     contents = [row["text"].encode() for row in rows]
     expected = [
-        (row["doc_id"], len(own), sum(mask), len(brute_force.spans_of(mask)), brute_force.digest(bytes(kept(own, mask))))
+        (row["doc_id"], len(own), sum(mask), len(brute_force.spans_of(mask)), digest(bytes(kept(own, mask))))
         for row, own, mask in zip(rows, contents, brute_force.repeated(contents, 200))
     ]
     assert_same_rows(queries.suffix_array_dedup(spark, tables), expected)

@@ -38,7 +38,8 @@ def test_shards_are_even_and_ordered_although_one_key_holds_a_third(spark, tmp_p
 
 
 def test_odd_rows_and_empty_tables(spark):
-    given = [(None, None, None), (1, 5, 0), (2, 5, 10**9), (3, -(1 << 63), 4), ((1 << 63) - 1, 9, 10**9), *[(4, 6, 10**7)] * 50]
+    given = [(None, None, None), (1, 5, 0), (2, 5, 10**9), (3, -(1 << 63), 4), ((1 << 63) - 1, 9, 10**9)]
+    given += [(4, 6, 10**7)] * 50
     rows = frame(spark, given, RECORDS)
     assigned = assign_shards(rows.withColumn("shard", rows["key"]), 3)
     assert_same_rows(assigned.select(rows.columns), given)
@@ -51,5 +52,7 @@ def test_query_balances_bytes(spark, tables):
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(tables, "documents")}
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()]
     assert_same_rows(found.drop("shard", "slot"), expected)
-    sizes, largest = [sum(row["size"] for row in shard) for shard in by_shard(records(found))], max(map(len, texts.values()))
+    sizes, largest = [
+        sum(row["size"] for row in shard) for shard in by_shard(records(found))
+    ], max(map(len, texts.values()))
     assert len(sizes) == 24 and all(abs(size - sum(sizes) / 24) <= largest + 8 for size in sizes)

@@ -116,7 +116,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     repeated id counts once. Other columns are ignored, and if either table is empty so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = max(ceil(vectors.count() / search.shard_rows), 1), max(ceil(queries.count() / search.block_queries), 1)
+    shards = max(ceil(vectors.count() / search.shard_rows), 1)
+    blocks = max(ceil(queries.count() / search.block_queries), 1)
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlake.llm.tables import text_bytes
 from txlake.llm.windows import rows_of
 
 # The most common function words of English, German, French and Spanish.
@@ -270,15 +271,15 @@ def _kept_in_page(blocks: Sequence[Block], rules: Rules) -> list[bool]:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
     # A heading belongs to the text that follows it.
     labels = [NEAR_GOOD if label == SHORT and block.place.heading else label for block, label in zip(blocks, labels)]
-    by_page = inherit(labels, BAD)
     if not boxes:
-        return by_page
+        return inherit(labels, BAD)
 
+    # The article's own paragraphs have its bounds as good neighbours; what else lies in it has to earn its place.
     kept = [False] * len(blocks)
     for box in boxes:
-        inside = range(box.first, min(box.end, len(blocks)))
-        for at, in_article in zip(inside, _kept_in_article(blocks[box.first : box.end], rules)):
-            kept[at] = in_article if blocks[at].place.prose and blocks[at].place.box is box else by_page[at]
+        inside = slice(box.first, box.end)
+        verdicts = zip(blocks[inside], _kept_in_article(blocks[inside], rules), inherit(labels[inside], BAD))
+        kept[inside] = [own if one.place.prose and one.place.box is box else other for one, own, other in verdicts]
     return kept
 
 
@@ -306,7 +307,7 @@ def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     @F.arrow_udf("string")
     def extracted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            pages_read = (html and html.decode(errors="replace") for (html,) in rows_of([pa.record_batch({"html": batch})]))
-            yield pa.array((main_text(html, rules) for html in pages_read), pa.string())
+            contents = rows_of([pa.record_batch({"html": batch})])
+            yield pa.array((main_text(html.decode(errors="replace"), rules) for (html,) in contents), pa.string())
 
-    return pages.withColumn("text", extracted(F.col("html").cast("binary"))).drop("html")
+    return pages.withColumn("text", extracted(text_bytes("html"))).drop("html")

@@ -116,7 +116,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "key", size: str = "s
     if shards < 1:
         raise ValueError("There must be at least one shard")
     weight = F.greatest(F.col(size).cast("long"), F.lit(1)).alias("size")
-    records = rows.select(document_key(key).alias("key"), document_key().alias("id"), weight, F.struct("*").alias("row"))
+    order = document_key(key).alias("key"), document_key().alias("id")
+    records = rows.select(*order, weight, F.struct("*").alias("row"))
     ranged, measures = _split(records, shards)
     numbers = sorted(measures)
     *bytes_before, total = accumulate((measures[number].bytes for number in numbers), initial=0)

@@ -177,7 +177,8 @@ def repeated_windows(pieces: DataFrame, symbols_of: Symbols, width: int, windows
         repeated = np.zeros(len(keys), bool)
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
         doc_ids, starts = (column[repeated] for column in _unpack_places(counted["places"].to_pylist()))
-        return pa.concat_tables([_parcels(_home_of(doc_ids, buckets), doc_ids, starts, None), known.cast(_PARCEL_ARROW)])
+        homeward = _parcels(_home_of(doc_ids, buckets), doc_ids, starts, None)
+        return pa.concat_tables([homeward, known.cast(_PARCEL_ARROW)])
 
     def merge(home: pa.Table) -> pa.Table:
         doc_ids, starts = _unpack_places(home["places"].to_pylist())
