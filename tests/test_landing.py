@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -16,14 +17,15 @@ from tests.support import (
     frame,
     physical_plan,
     records,
+    settings,
     sql_rows,
     tuples,
 )
-from txlake.errors import ReconciliationError
+from txlake.errors import MalformedFileError, ReconciliationError
 from txlake.functions.text import WHITE_SPACE
 from txlake.plans.landing import cleaning, drops, quality, queries, refresh, summary
 from txlake.sources.tables import LANDING_COLUMNS, REQUIRED_LANDING_COLUMNS, Sources
-from txlake.sources.text_formats import WRITE_OPTIONS
+from txlake.sources.text_formats import WRITE_OPTIONS, read_csv
 
 # Made-up rows of id, name, company_id and created_at, and their summary worked out by hand.
 FEED = [
@@ -118,6 +120,50 @@ def test_summary_job_keeps_the_old_result_when_rows_go_missing(spark, tmp_path,
     assert_same_rows(spark.read.parquet(into.path("summary")), SUMMARY)
 
 
+@pytest.mark.parametrize(
+    ("lines", "multi_line"),
+    [
+        ('u1,"Acme\nSur",c1,2019-03-16', False),
+        ('u1,Acme,c1,"2019\nu2,Acme,C1,x"', False),
+        ("u1,Acme,Sur,c1,2019-03-16", False),
+        ("u1,Acme", False),
+        ("u1,Acme,Sur,c1,2019-03-16", True),
+        ('u1,Acme,c1,"2019-03-16\nu2,Acme,c1,2019-03-16', True),
+    ],
+)
+def test_summary_job_refuses_a_malformed_file_and_alerts(spark, tmp_path, into, lines, multi_line):
+    # Deliberately corrupted lines after a good one.
+    (tmp_path / "feed.csv").write_text(f"id,name,company_id,created_at\nu0,Acme,c0,2019-03-16\n\n{lines}\n")
+    with pytest.raises((MalformedFileError, Py4JJavaError), match="feed.csv") as raised:
+        summary.run_summary_job(
+            spark, str(tmp_path / "feed.csv"), into.path("summary"), into.table("t"), None, multi_line
+        )
+    assert multi_line or "lines don't hold 4 whole fields" in str(raised.value)
+    assert not Path(into.path("summary")).exists()
+    assert tuples(spark.read.parquet(into.path("summary_alerts")).select("kind")) == [("run_failed",)]
+
+
+def test_dropped_files_are_read_from_a_folder(spark, tmp_path, into):
+    (tmp_path / "drops" / "monday").mkdir(parents=True)
+    header = "\ufeffid,name,company_id,created_at\r\n"
+    (tmp_path / "drops" / "monday" / "a.CSV").write_text(f"{header}u1,Peña,c1,2019-03-16\r\nu2,short\r\n", "utf-8")
+    (tmp_path / "drops" / "b.csv").write_text("id\nu3\n")
+    (tmp_path / "drops" / "notes.txt").write_text("no drop")
+    rows = queries.landing_csv_ingest(spark, "unused", into, str(tmp_path / "drops"))
+    assert tuples(rows.select("id", "name")) == [("u1", "Peña")]
+    assert [
+        spark.read.parquet(into.path(f"drops/{name}")).count() for name in ("malformed_lines", "refused_files")
+    ] == [1, 1]
+
+
+def test_a_plain_csv_is_read_in_splits(spark, tmp_path, into):
+    (tmp_path / "feed.csv").write_text("id,name,company_id,created_at\r\r\n" + 'u1,5" disks,"c,1",\r\r\n' * 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert read_csv(spark, str(tmp_path / "feed.csv")).rdd.getNumPartitions() > 4
+        run = summary.run_summary_job(spark, str(tmp_path / "feed.csv"), into.path("summary"), into.table("t"))
+    assert tuples(run.stored) == [('5" DISKS', None, 1_000, 0, 1, 0, 1_000)]
+
+
 def test_summary_job_reads_any_value_from_csv(spark, odd_tables, into):
     Sources(spark, odd_tables).read("landing_transactions").write.options(**WRITE_OPTIONS["csv"]).csv(into.path("feed"))
     run = summary.run_summary_job(

@@ -9,6 +9,10 @@ class SchemaError(ValueError):
     """A source lacks a required column, or has it twice or with another type."""
 
 
+class MalformedFileError(ValueError):
+    """A file can't be read without guessing where its records or fields end."""
+
+
 class NotConvergedError(RuntimeError):
     """An iterative job ran out of iterations before its answer was complete."""
 

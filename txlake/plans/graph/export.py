@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txlake.errors import require_equal
 from txlake.functions.money import total
-from txlake.sources.parquet import replace_folder
+from txlake.sources.parquet import Draft
 from txlake.workspace import in_parallel, materialize
 
 
@@ -69,15 +69,14 @@ class GraphTables:
         return cls(_parties(ends).unionByName(transactions), steps.unionByName(_bought(ends)))
 
     def store(self, folder: str) -> GraphTables:
-        """Write both tables and check what was written."""
-        stored = in_parallel(
+        """Write both tables, and put them in place if what was written passes the check."""
+        drafts = in_parallel(
             self.edges.sparkSession,
-            lambda: replace_folder(self.vertices, f"{folder}/vertices"),
-            lambda: replace_folder(self.edges, f"{folder}/edges"),
+            lambda: Draft.write(self.vertices, f"{folder}/vertices"),
+            lambda: Draft.write(self.edges, f"{folder}/edges"),
         )
-        graph = GraphTables(*stored)
-        graph.check()
-        return graph
+        GraphTables(*(draft.rows for draft in drafts)).check()
+        return GraphTables(*(draft.commit() for draft in drafts))
 
     def check(self) -> None:
         """Raise unless vertex ids are unique and both ends of every edge are vertices."""

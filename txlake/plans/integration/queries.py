@@ -21,9 +21,8 @@ def silver_transactions(spark: SparkSession, data_dir: str, into: Destination |
     """Publish both sources' transactions in the canonical model, once they are known to be complete."""
     sources = Sources(spark, data_dir)
     sources.check(*canonical.SOURCE_TABLES)
-    silver = canonical.silver(sources)
-    Transactions.read(sources).check_each_once(silver)
-    return publish(silver, into or Destination.scratch(spark), "silver_transactions")
+    into, check = into or Destination.scratch(spark), Transactions.read(sources).check_each_once
+    return publish(canonical.silver(sources), into, "silver_transactions", check)
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

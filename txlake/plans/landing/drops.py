@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions import csv_text
-from txlake.functions.dates import parse_timestamp
+from txlake.functions.dates import parse_timestamp, time_literal
 from txlake.functions.money import parse_amount
 from txlake.functions.text import strip
 from txlake.sources.alerts import write_alerts
@@ -17,6 +18,22 @@ from txlake.sources.tables import LANDING_COLUMNS, REQUIRED_LANDING_COLUMNS
 from txlake.workspace import in_parallel
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files under a folder, one row each like ``landing_files``. A file's id is the hash of its path.
+
+    Text is read as UTF-8 without its byte order mark. Each file must fit a task; ``read_csv`` takes larger ones.
+    """
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        in_utc.alias("landed_at"),
+        F.regexp_replace(text, "\\A\ufeff", "").alias("content"),
+    )
+
+
 def _with_headers(files: DataFrame) -> DataFrame:
     """Add each file's column ``names``, how they depart from the feed's, and a ``refusal`` if that is fatal."""
     header = F.transform(

@@ -19,7 +19,7 @@ from txlake.operators.rules import Rule, count_violations, failed_rules, thresho
 from txlake.operators.skew import lookup
 from txlake.sources.alerts import alert_on_failure, write_alert
 from txlake.sources.files import require_apart
-from txlake.sources.parquet import replace_folder, write_partitioned
+from txlake.sources.parquet import Draft, arranged_by
 from txlake.sources.tables import check_schema
 from txlake.workspace import in_parallel, materialize
 
@@ -114,25 +114,25 @@ def rejects(landing: DataFrame) -> DataFrame:
     return landing.withColumn("reasons", _grave_faults()).where(F.size("reasons") > 0)
 
 
-def _quarantine(landing: DataFrame, store_accepted: Callable[[DataFrame], DataFrame], rejected_path: str) -> Quarantine:
-    def counted(stored: DataFrame) -> tuple[DataFrame, int]:
-        return stored, stored.count()
+def _quarantine(landing: DataFrame, draft_accepted: Callable[[DataFrame], Draft], rejected_path: str) -> Quarantine:
+    def counted(draft: Draft) -> tuple[Draft, int]:
+        return draft, draft.rows.count()
 
     (accepted, accepted_rows), (rejected, rejected_rows), input_rows = in_parallel(
         landing.sparkSession,
-        lambda: counted(store_accepted(landing.where(F.size(_grave_faults()) == 0))),
-        lambda: counted(replace_folder(rejects(landing), rejected_path)),
+        lambda: counted(draft_accepted(landing.where(F.size(_grave_faults()) == 0))),
+        lambda: counted(Draft.write(rejects(landing), rejected_path)),
         landing.count,
     )
     log.info("Accepted %d and rejected %d of %d rows", accepted_rows, rejected_rows, input_rows)
     require_equal("Accepted and rejected rows", input_rows, accepted_rows + rejected_rows)
-    return Quarantine(accepted, rejected, accepted_rows, rejected_rows)
+    return Quarantine(accepted.commit(), rejected.commit(), accepted_rows, rejected_rows)
 
 
 def quarantine(landing: DataFrame, accepted_path: str, rejected_path: str) -> Quarantine:
     """Store the rows with grave errors apart from the others, unchanged and with their ``reasons``."""
     require_apart(landing.sparkSession, accepted_path, rejected_path)
-    return _quarantine(landing, lambda rows: replace_folder(rows, accepted_path), rejected_path)
+    return _quarantine(landing, lambda rows: Draft.write(rows, accepted_path), rejected_path)
 
 
 def mend(rejected: DataFrame) -> DataFrame:
@@ -181,14 +181,14 @@ def run_silver_job(
     """
     job = "landing_silver_etl"
 
-    def store_silver(accepted: DataFrame) -> DataFrame:
-        return write_partitioned(typed_rows(accepted), silver_path, "created_date", keep_others=False)
+    def draft_silver(accepted: DataFrame) -> Draft:
+        return Draft.write(arranged_by(typed_rows(accepted), "created_date"), silver_path, "created_date")
 
     require_apart(spark, input_path, silver_path, rejected_path, alerts_path)
     with alert_on_failure(spark, alerts_path, job):
         landing = spark.read.parquet(input_path)
         check_schema("landing_transactions", landing)
-        run = _quarantine(landing, store_silver, rejected_path)
+        run = _quarantine(landing, draft_silver, rejected_path)
     input_rows = run.accepted_rows + run.rejected_rows
     if run.rejected_rows > max_rejected_share * input_rows:
         write_alert(spark, alerts_path, job, "too_many_rejects", f"Rejected {run.rejected_rows} of {input_rows} rows")

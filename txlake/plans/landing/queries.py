@@ -16,8 +16,9 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).read("landing_transactions")
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Sources(spark, data_dir).read("landing_files")
+def _files(spark: SparkSession, data_dir: str, drop_folder: str | None) -> DataFrame:
+    """The CSV files under ``drop_folder``, or else those that the table ``landing_files`` holds."""
+    return drops.read_folder(spark, drop_folder) if drop_folder else Sources(spark, data_dir).read("landing_files")
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,25 +56,31 @@ def partitioned_summary_write(spark: SparkSession, data_dir: str, into: Destinat
     return register_table(spark, into.table(name), into.path(name), rows.schema, partitioned_by="created_date")
 
 
-def incremental_summary_refresh(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+def incremental_summary_refresh(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, drop_folder: str | None = None
+) -> DataFrame:
     """Fold the dropped files that aren't loaded yet into the stored summary, and return that summary."""
     into = into or Destination.scratch(spark)
     stored = IncrementalSummary(spark, into.path("incremental_summary"))
     stored.initialize(_landing(spark, data_dir))
-    stored.refresh(_files(spark, data_dir))
+    stored.refresh(_files(spark, data_dir, drop_folder))
     return stored.read()
 
 
-def landing_csv_ingest(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+def landing_csv_ingest(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, drop_folder: str | None = None
+) -> DataFrame:
     """Decode the dropped files into landing rows, setting refused files and malformed lines aside."""
     into = into or Destination.scratch(spark)
-    return drops.ingest(_files(spark, data_dir), into.path("drops")).rows
+    return drops.ingest(_files(spark, data_dir, drop_folder), into.path("drops")).rows
 
 
-def landing_contract_check(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+def landing_contract_check(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, drop_folder: str | None = None
+) -> DataFrame:
     """Check each dropped file against the feed's agreed columns and types, and alert on unusable ones."""
     into = into or Destination.scratch(spark)
-    return drops.check_and_alert(_files(spark, data_dir), into.path("file_checks"), into.path("alerts"))
+    return drops.check_and_alert(_files(spark, data_dir, drop_folder), into.path("file_checks"), into.path("alerts"))
 
 
 def landing_silver_etl(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from txlake.errors import require_equal
 from txlake.plans.landing.cleaning import clean
+from txlake.sources.alerts import alert_on_failure
 from txlake.sources.catalog import count_with_sql, register_table
 from txlake.sources.files import require_apart
 from txlake.sources.parquet import replace_folder
 from txlake.sources.tables import REQUIRED_LANDING_COLUMNS
-from txlake.sources.text_formats import read_csv
-from txlake.workspace import cached
+from txlake.sources.text_formats import check_csv_quotes, count_csv_lines, read_csv
+from txlake.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -86,17 +87,18 @@ class SummaryRun:
     totals: dict[str, int]
 
 
-def store_and_publish(landing: DataFrame, output_path: str, table: str) -> SummaryRun:
+def store_and_publish(landing: DataFrame, output_path: str, table: str, input_rows: int | None = None) -> SummaryRun:
     """Summarise the rows, replace the stored summary and publish it as ``table``.
 
-    The summary must account for every input row before anything is written, so a failed check leaves the
-    previous result in place.
+    The summary must account for every input row before anything is written; ``input_rows`` may give their number
+    from an independent count. A failed check or write leaves the previous result in place.
     """
     spark = landing.sparkSession
     with cached(summarize(landing)) as summary:
         totals = defect_totals(summary)
         log.info("Daily summary: %s", totals)
-        require_equal("Rows accounted for by the summary", landing.count(), totals["rows"])
+        expected = landing.count() if input_rows is None else input_rows
+        require_equal("Rows accounted for by the summary", expected, totals["rows"])
         if log.isEnabledFor(logging.INFO):
             log.info("First groups: %s", preview(summary).collect())
         stored = replace_folder(summary.orderBy(*STORED_ORDER), output_path)
@@ -115,12 +117,21 @@ def run_summary_job(
     table: str,
     line_end: str | None = None,
     multi_line: bool = False,
+    alerts_path: str | None = None,
 ) -> SummaryRun:
     """The whole batch job: landing CSV in, reconciled summary out as Parquet and as a SQL table.
 
-    ``line_end`` and ``multi_line`` describe the CSV, as in ``read_csv``.
+    ``line_end`` and ``multi_line`` describe the CSV, as in ``read_csv``. A malformed file is refused rather than
+    guessed at. A failed run leaves an alert in ``alerts_path``, by default ``<output_path>_alerts``.
     """
-    require_apart(spark, input_path, output_path)
-    landing = read_csv(spark, input_path, REQUIRED_LANDING_COLUMNS, line_end, multi_line)
-    log.info("Columns of %s: %s", input_path, landing.columns)
-    return store_and_publish(landing, output_path, table)
+    alerts_path = alerts_path or f"{output_path.rstrip('/')}_alerts"
+    require_apart(spark, input_path, output_path, alerts_path)
+    with alert_on_failure(spark, alerts_path, "daily_summary_etl"):
+        landing = read_csv(spark, input_path, REQUIRED_LANDING_COLUMNS, line_end, multi_line)
+        log.info("Columns of %s: %s", input_path, landing.columns)
+        if not multi_line:
+            lines = count_csv_lines(spark, input_path, len(landing.columns), line_end)
+            return store_and_publish(landing, output_path, table, lines)
+        # Such files can't be split, so they are decoded only once.
+        check_csv_quotes(spark, input_path)
+        return store_and_publish(materialize(landing.select(*REQUIRED_LANDING_COLUMNS), "landing"), output_path, table)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txlake.sources.files import full_uri
-from txlake.sources.parquet import replace_folder
+from txlake.sources.parquet import Draft
 from txlake.workspace import Destination
 
 
@@ -20,12 +23,17 @@ def _quote_text(text: str) -> str:
 
 
 def register_table(
-    spark: SparkSession, table: str, path: str, columns: StructType, partitioned_by: str | None = None
+    spark: SparkSession,
+    table: str,
+    path: str,
+    columns: StructType,
+    partitioned_by: str | None = None,
+    recover: bool = True,
 ) -> DataFrame:
     """(Re)create ``table`` as an external table over a Parquet folder, creating its schema if absent.
 
     ``columns`` may be fewer than the files hold. No file is touched: a managed table of the same name, whose
-    files would be dropped with it, is refused.
+    files would be dropped with it, is refused. Without ``recover``, partitions are left for the caller to add.
     """
     # The catalogue would look for a relative path under the warehouse folder, not where the files were written.
     path = full_uri(spark, path)
@@ -40,14 +48,30 @@ def register_table(
     declared = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in columns)
     partitioning = f"PARTITIONED BY ({quote_name(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE {name} ({declared}) USING PARQUET {partitioning} LOCATION {_quote_text(path)}")
-    if partitioned_by:
+    if partitioned_by and recover:
         spark.catalog.recoverPartitions(name)
     return spark.table(name).select(columns.names)
 
 
-def publish(rows: DataFrame, into: Destination, name: str) -> DataFrame:
-    """Replace the folder ``name`` of a destination with ``rows``, and return the table registered over it."""
-    replace_folder(rows, into.path(name))
+def add_date_partitions(spark: SparkSession, table: str, column: str, folders: Mapping[date | None, str]) -> None:
+    """Point each date of a partitioned table at the folder that holds it."""
+    values = ("NULL" if day is None else f"'{day}'" for day in folders)
+    places = (f"LOCATION {_quote_text(full_uri(spark, folder))}" for folder in folders.values())
+    partitions = " ".join(f"PARTITION ({quote_name(column)} = {value}) {place}" for value, place in zip(values, places))
+    if partitions:
+        spark.sql(f"ALTER TABLE {quote_name(table)} ADD {partitions}")
+
+
+def publish(
+    rows: DataFrame, into: Destination, name: str, check: Callable[[DataFrame], None] = lambda stored: None
+) -> DataFrame:
+    """Replace the folder ``name`` of a destination with ``rows``, and return the table registered over it.
+
+    ``check`` gets the rows as they were written. If it or the write raises, the previous table stays.
+    """
+    draft = Draft.write(rows, into.path(name))
+    check(draft.rows)
+    draft.commit()
     return register_table(rows.sparkSession, into.table(name), into.path(name), rows.schema)
 
 

@@ -1,4 +1,4 @@
-"""Read-only questions to the file system, through Hadoop so that any URI Spark can read will do."""
+"""The file system, through Hadoop so that any URI Spark can read will do. Nothing here deletes."""
 
 from __future__ import annotations
 
@@ -22,8 +22,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that doesn't exist yet."""
+    (file_system, old), (_, new) = _open(spark, source), _open(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but the output of an earlier write, since replacing it would destroy that."""
+    """Refuse a path that holds anything but the output of an earlier write, since replacing it would displace that."""
     file_system, location = _open(spark, path)
     if not file_system.exists(location) or matching_paths(spark, f"{path}/{{_SUCCESS,_temporary}}"):
         return

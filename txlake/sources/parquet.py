@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from txlake.operators.skew import is_small
-from txlake.sources.files import require_replaceable
+from txlake.sources.files import exists, full_uri, move, require_replaceable
+
+# Beside each replaced folder, this one holds its unfinished and superseded versions. Readers skip such names.
+VERSIONS = "_versions"
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -13,25 +19,52 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A new version of the folder ``path``, fully written beside it. Its ``rows`` can be checked before it counts."""
+
+    rows: DataFrame
+    folder: str
+    path: str
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str, partitioned_by: str | None = None) -> Draft:
+        """A ``path`` that holds anything but an earlier result is refused."""
+        require_replaceable(rows.sparkSession, path)
+        parent, _, name = full_uri(rows.sparkSession, path).rpartition("/")
+        folder = f"{parent}/{VERSIONS}/{name.replace('=', '-')}-{uuid.uuid4().hex}"
+        marked_writer(rows).parquet(folder, partitionBy=partitioned_by)
+        return cls(_read_back(rows, folder), folder, path)
+
+    def commit(self) -> DataFrame:
+        """Swap this version in by two renames. The previous one is kept among the versions."""
+        spark = self.rows.sparkSession
+        if exists(spark, self.path):
+            move(spark, self.path, f"{self.folder}-superseded")
+        move(spark, self.folder, self.path)
+        spark.catalog.refreshByPath(self.path)
+        return _read_back(self.rows, self.path)
+
+
 def replace_folder(rows: DataFrame, path: str, partitioned_by: str | None = None) -> DataFrame:
-    """Store ``rows`` in place of the previous result. A folder with other content is refused."""
-    require_replaceable(rows.sparkSession, path)
-    writer = marked_writer(rows).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partitioned_by)
-    return _read_back(rows, path)
+    """Store ``rows`` in place of the previous result, which stays readable until they are complete."""
+    return Draft.write(rows, path, partitioned_by).commit()
 
 
-def write_partitioned(rows: DataFrame, path: str, by: str, keep_others: bool = True) -> DataFrame:
-    """Store one ``<by>=<value>`` folder per value, replacing the folders of the values present.
+def arranged_by(rows: DataFrame, by: str) -> DataFrame:
+    """Rows dealt out for a write that is partitioned ``by`` a column.
 
-    Other partitions stay unless ``keep_others`` is false. Rebalancing gives each value few files, and splits
-    a value with many rows over several tasks. Small outputs take their time opening files, so they use all cores.
+    Rebalancing gives each value few files, and splits a value with many rows over several tasks. Small outputs
+    take their time opening files, so they use all cores.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    arranged = rows.repartition(cores, by) if is_small(rows) else rows.hint("rebalance", by)
-    if not keep_others:
-        return replace_folder(arranged, path, by)
-    arranged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(by).parquet(path)
+    return rows.repartition(cores, by) if is_small(rows) else rows.hint("rebalance", by)
+
+
+def write_partitioned(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Store one ``<by>=<value>`` folder per value, replacing the folders of the values present and no others."""
+    writer = arranged_by(rows, by).write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy(by).parquet(path)
     return _read_back(rows, path)
 
 

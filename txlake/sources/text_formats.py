@@ -7,9 +7,10 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
-from txlake.errors import SchemaError
+from txlake.errors import MalformedFileError, SchemaError
 from txlake.functions.text import WHITE_SPACE
 
 # Spark's default for timestamps stops at milliseconds.
@@ -24,6 +25,8 @@ _CSV = {
 }
 # By default the reader takes a quoted empty field for null too. Naming a text that can't occur keeps them apart.
 _NEVER_A_VALUE = "\uffff\x01null\x01\uffff"
+# A field that is quoted, with inner quotes doubled, or that doesn't start with a quote.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 WRITE_OPTIONS = {"csv": {**_CSV, **_MICROSECONDS, "lineSep": "\n"}, "json": _MICROSECONDS, "parquet": {}}
 READ_OPTIONS = {
@@ -42,13 +45,15 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files by their header, with all columns as text and white space stripped from their names.
 
-    Text keeps bad values countable and leading zeros intact. Files whose headers disagree fail the read.
+    Text keeps bad values countable and leading zeros intact. Files whose headers disagree fail the read, and so
+    does a record with too few or too many fields. ``count_csv_lines`` and ``check_csv_quotes`` find open quotes.
     By default lines may end in any mix of CR and LF. Pass ``line_end="\\n"`` if quoted values hold carriage
     returns, and ``multi_line`` if they hold line feeds; the latter leaves each file to a single task.
     """
     reader = spark.read.options(**_CSV, nullValue=_NEVER_A_VALUE, enforceSchema=False, multiLine=multi_line)
     try:
-        rows = reader.csv(path, lineSep=line_end)
+        # With pruning, the parser wouldn't count a record's fields.
+        rows = reader.option("columnPruning", False).csv(path, lineSep=line_end, mode="FAILFAST")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No CSV file at {path}") from error
@@ -60,6 +65,36 @@ def read_csv(
     return rows
 
 
+def _lines_by_file(spark: SparkSession, path: str, line_end: str | None) -> GroupedData:
+    lines = spark.read.text(path, lineSep=line_end).where(F.col("value").rlike("[^ ]"))
+    return lines.groupBy(F.col("_metadata.file_path").alias("file"))
+
+
+def count_csv_lines(spark: SparkSession, path: str, fields: int, line_end: str | None = None) -> int:
+    """The data lines of CSV files with one record per line, counted without the CSV parser and in splits.
+
+    Raises ``MalformedFileError``, naming a file, if a line leaves a quote open or hasn't that many ``fields``.
+    """
+    well_formed = F.col("value").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\r*+\z")
+    figures = F.count("*").alias("lines"), F.count_if(~well_formed).alias("bad")
+    files = _lines_by_file(spark, path, line_end).agg(*figures)
+    lines, bad, example = files.agg(F.sum(F.col("lines") - 1), F.sum("bad"), F.max_by("file", "bad")).first()
+    if bad:
+        raise MalformedFileError(
+            f"{bad} lines don't hold {fields} whole fields, most of them in {example}. "
+            "If quoted values hold line breaks, read the files as multi-line."
+        )
+    return lines or 0
+
+
+def check_csv_quotes(spark: SparkSession, path: str) -> None:
+    """Raise ``MalformedFileError`` for a multi-line file that leaves a quote open, which would swallow its records."""
+    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes")
+    unclosed = _lines_by_file(spark, path, "\n").agg(quotes).where(F.col("quotes") % 2 == 1).first()
+    if unclosed:
+        raise MalformedFileError(f"{unclosed['file']} leaves a quote open")
+
+
 def rename_columns(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
     """Rename every column, and fail if two would get the same name."""
     names = [rename(column) for column in rows.columns]

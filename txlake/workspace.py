@@ -1,7 +1,7 @@
 """Where jobs keep intermediate and final results.
 
 Intermediate results go to the shared folder that the cluster names in ``spark.checkpoint.dir``, so that
-they outlive any executor. The library never deletes from it: give that folder an expiry rule.
+they outlive any executor. Most are never deleted: give that folder an expiry rule.
 """
 
 from __future__ import annotations
@@ -56,6 +56,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that value for the actions inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's tail doesn't leave the cluster idle.
 
