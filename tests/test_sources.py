@@ -12,13 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, deliver, frame, physical_plan, tuples
+from txlake import cli
 from txlake.errors import SchemaError
 from txlake.plans.ingestion.raw_zone import land
-from txlake.sources.batches import BatchTable, KeyedTable
+from txlake.sources.batches import BatchTable, KeyedTable, rows_with_keys
 from txlake.sources.catalog import publish, register_table
 from txlake.sources.extracts import ExtractLedger
 from txlake.sources.files import require_apart
-from txlake.sources.jdbc import Database, extract_by_month
+from txlake.sources.jdbc import Database, Window, extract_by_month
 from txlake.sources.parquet import replace_folder, write_partitioned
 from txlake.sources.tables import Sources
 from txlake.sources.text_formats import read_csv, rename_columns, snake_case
@@ -111,6 +112,25 @@ def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
         assert replace_folder(spark.range(rows), str(tmp_path / "empty")).count() == rows
 
 
+def test_a_failed_write_or_check_leaves_the_published_table(spark, into):
+    publish(spark.range(2), into, "numbers")
+    with pytest.raises(Exception, match="stopped"):
+        publish(
+            spark.range(5).where(F.when(F.col("id") < 4, True).otherwise(F.raise_error("stopped"))), into, "numbers"
+        )
+    with pytest.raises(ZeroDivisionError):
+        publish(spark.range(5), into, "numbers", check=lambda stored: 1 / (stored.count() - 5))
+    assert_same_rows(spark.sql(f"SELECT * FROM {into.table('numbers')}"), [(0,), (1,)])
+    assert publish(spark.range(3), into, "numbers").count() == 3
+
+
+def test_a_late_key_does_not_widen_the_scanned_range(spark, into, as_if_large):
+    stored = BatchTable(spark, into.folder).append(spark.range(1_000), "all")
+    found = rows_with_keys(stored, frame(spark, [(3,), (990,), (995,)], "id long"), ["id"])
+    assert_same_rows(found, [(3,), (990,), (995,)])
+    assert ">= 990" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_an_output_may_not_contain_an_input(spark):
     require_apart(spark, "/data/in", "/data/input")
     with pytest.raises(ValueError, match="lies within"):
@@ -145,7 +165,7 @@ def test_keyed_table_keeps_the_newest_through_compaction(spark, into, as_if_larg
         for key, version in rows:
             newest[key] = max(version, newest.get(key, -1))
     table = KeyedTable(spark, into.folder, ["key"], ["v"])
-    assert len(BatchTable(spark, into.folder).folders) == 2
+    assert len(BatchTable(spark, into.folder).folders) == 2 and table.batches == ["b0", "b1", "b2", "b3"]
     assert_same_rows(table.read(), newest.items())
     assert_same_rows(
         table.rows_for(frame(spark, [(None,), (3,), (77,)], "key int")), [(k, newest[k]) for k in (None, 3)]
@@ -170,10 +190,11 @@ def test_ledger_offers_unfinished_and_late_extracts(spark, into):
         ledger.load_pending(extracts(2, 2, 3), stop)
     assert ExtractLedger(spark, into.folder).load_pending(extracts(1, 2, 2, 3), load)
     assert not ExtractLedger(spark, into.folder).load_pending(extracts(1, 2, 2, 3), load)
-    assert offered == [[2, 2], [1, 3]]
+    assert ExtractLedger(spark, into.folder).load_pending(extracts(1, 2, 2, 3, 3), load)
+    assert offered == [[2, 2], [1, 3], [3, 3]]
 
 
-def test_monthly_slices_cover_boundaries_and_nulls(spark, into, tmp_path):
+def test_monthly_slices_cover_boundaries_and_nulls(spark, into, tmp_path, monkeypatch):
     """Uses Derby embedded in the test's own process; no server is started."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     times = [datetime(2022, 11, 30, 23, 59, 59, 999999), datetime(2022, 12, 1), datetime(9999, 12, 31), None]
@@ -185,3 +206,11 @@ def test_monthly_slices_cover_boundaries_and_nulls(spark, into, tmp_path):
     extract = extract_by_month(spark, database, "source", ["id", "text", "at"], "at", into.folder, max_connections=2)
     assert_same_rows(extract, [(at, text, time, time and time.date().replace(day=1)) for at, text, time, _ in rows])
     assert "made-up" not in repr(database)
+
+    window = Window("at", after=times[0], through=times[1])
+    changed = extract_by_month(spark, database, "source", ["id"], "at", str(tmp_path / "window"), window=window)
+    assert tuples(changed.select("id")) == [(1,)]
+    monkeypatch.setenv(cli.JDBC_URL_VARIABLE, url)
+    options = ["--columns", "id", "--time-column", "at", "--updated-column", "at", "--updated-after", "2022-12-01"]
+    cli.main(["sliced_source_extract", "source", str(tmp_path / "later"), *options])
+    assert tuples(spark.read.parquet(str(tmp_path / "later")).select("id")) == [(2,)]

@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, database, deliver
-from txlake.sources.batches import BatchTable
+from tests.support import assert_matches_sql, database, deliver, frame, tuples
+from txlake.sources.batches import MOST_ADDITIONS, BatchTable
 from txlake.sources.tables import SCHEMAS
 from txlake.streaming import queries
+from txlake.streaming.job import FirstSeenLog, RunningTotals
 
 
 @pytest.mark.parametrize(
@@ -39,8 +40,8 @@ def test_stream_equals_batch_despite_a_crash(spark, odd_tables, tmp_path, into,
 
     write = BatchTable._write
 
-    def crash_after_writing(table, rows, batch, replaces):
-        stored = write(table, rows, batch, replaces)
+    def crash_after_writing(table, rows, batch, kind):
+        stored = write(table, rows, batch, kind)
         if batch == "batch-1":
             raise InterruptedError
         return stored
@@ -52,3 +53,22 @@ def test_stream_equals_batch_despite_a_crash(spark, odd_tables, tmp_path, into,
 
     deliver(sources, feed, rows.take(order[2::3]))
     assert_matches_sql(query(spark, str(sources), into), odd_tables, statement)
+
+
+@pytest.mark.parametrize("query", [queries.stream_hourly_activity, queries.stream_pending_resolution])
+def test_a_source_without_files_gives_an_empty_table(spark, tmp_path, into, query):
+    (tmp_path / "f2_changes.parquet").mkdir()
+    result = query(spark, str(tmp_path), into)
+    assert result.count() == 0 and len(result.columns) > 4
+
+
+def test_state_stays_in_few_files_and_late_rows_count_once(spark, into):
+    seen, totals = FirstSeenLog(spark, into.path("seen"), ["id"]), RunningTotals(spark, into.path("sums"), ["parity"])
+    seen.admit(spark.range(-200_000, 0, numPartitions=1), "history")
+    files = []
+    for batch in range(30):
+        rows = frame(spark, [(batch,), (batch // 2,), (-7,)], "id long")
+        totals.add(seen.admit(rows, f"b{batch}").selectExpr("id % 2 AS parity", "1 AS rows"), f"b{batch}")
+        files.append(max(len(BatchTable(spark, into.path(name)).read().inputFiles()) for name in ("seen", "sums")))
+    assert max(files) <= MOST_ADDITIONS + 1
+    assert sorted(tuples(totals.read())) == [(0, 15), (1, 15)] and seen.read().count() == 200_030

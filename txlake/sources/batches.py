@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,17 @@ from txlake.sources.files import matching_paths
 from txlake.sources.parquet import marked_writer
 
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_FOLDER = re.compile(rf"/\d{{10}}-[0-9a-f]{{8}}-(full|added)-({_BATCH_NAME})/_SUCCESS\Z")
+_FOLDER = re.compile(rf"/\d{{10}}-[0-9a-f]{{8}}-(full|added|merged)-({_BATCH_NAME})/_SUCCESS\Z")
+_COMPACTION = "_compaction-"
+
+# How many folders may be added before they are merged, and how many key ranges a scan is restricted to.
+MOST_ADDITIONS = 8
+_KEY_RANGES = 32
 
 
 class _Commit(NamedTuple):
     batch: str
-    replaces: bool
+    kind: str
     folder: str
 
 
@@ -37,26 +44,44 @@ class BatchTable:
         self.spark, self.path = spark, path.rstrip("/")
         self._schema = None
         markers = (_FOLDER.search(marker) for marker in matching_paths(spark, f"{self.path}/*/_SUCCESS"))
-        self._commits = [_Commit(m[2], m[1] == "full", m.string.rpartition("/")[0]) for m in markers if m]
+        self._commits = [_Commit(m[2], m[1], m.string.rpartition("/")[0]) for m in markers if m]
 
     @property
     def batches(self) -> list[str]:
         """The names of the complete batches, in the order they were written."""
-        return [commit.batch for commit in self._commits]
+        return [commit.batch for commit in self._commits if not commit.batch.startswith(_COMPACTION)]
 
     @property
     def folders(self) -> list[str]:
-        """The folders that make up the table now: the last replacement and what was added since."""
-        start = max((at for at, commit in enumerate(self._commits) if commit.replaces), default=0)
-        return [commit.folder for commit in self._commits[start:]]
+        """The folders that make up the table now: a base, and what was added since, merged or as it came."""
+        folders: list[str] = []
+        for commit in self._commits:
+            folders = [*folders[: {"full": 0, "merged": 1, "added": None}[commit.kind]], commit.folder]
+        return folders
 
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add a batch unless it is there already, and return the batch as stored."""
-        return self._write(rows, batch, replaces=False)
+        return self._write(rows, batch, "added")
 
     def replace(self, rows: DataFrame, batch: str) -> DataFrame:
         """Make ``rows`` the whole table unless the batch is there already, and return the batch as stored."""
-        return self._write(rows, batch, replaces=True)
+        return self._write(rows, batch, "full")
+
+    def compact(
+        self, order: Sequence[str], most_folders: int = MOST_ADDITIONS, settle: Callable[..., DataFrame] | None = None
+    ) -> None:
+        """Once more than ``most_folders`` have been added, rewrite them as one, in files of narrow ``order`` ranges.
+
+        When they have reached a quarter of the base, it is rewritten with them, which keeps the cost of writing
+        proportional to what was loaded. ``settle`` may drop superseded rows.
+        """
+        base, *additions = self.folders
+        if len(additions) <= most_folders:
+            return
+        whole = 4 * estimated_bytes(self.read_folders(additions)) >= estimated_bytes(self.read_folders([base]))
+        rows = self.read() if whole else self.read_folders(additions)
+        rows = settle(rows) if settle else rows
+        self._write(rows.orderBy(*order), f"{_COMPACTION}{len(self._commits)}", "full" if whole else "merged")
 
     def read(self) -> DataFrame:
         return self.read_folders(self.folders)
@@ -71,14 +96,13 @@ class BatchTable:
             self._schema = self.spark.read.parquet(self._commits[-1].folder).schema
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, batch: str, replaces: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, batch: str, kind: str) -> DataFrame:
         if not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"A batch name may hold letters, digits, dots, dashes and underscores: {batch!r}")
         if batch not in self.batches:
-            attempt, kind = uuid.uuid4().hex[:8], "full" if replaces else "added"
-            folder = f"{self.path}/{len(self._commits):010d}-{attempt}-{kind}-{batch}"
+            folder = f"{self.path}/{len(self._commits):010d}-{uuid.uuid4().hex[:8]}-{kind}-{batch}"
             marked_writer(rows).parquet(folder)
-            self._commits.append(_Commit(batch, replaces, folder))
+            self._commits.append(_Commit(batch, kind, folder))
             self._schema = rows.schema
         return self.read_batch(batch)
 
@@ -86,13 +110,18 @@ class BatchTable:
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys occur in a batch.
 
-    Restricting the first key to the batch's range lets the scan skip the files of other periods.
+    Restricting the first key to the few ranges that the batch occupies lets the scan skip all other files. A
+    late key gets a range of its own instead of widening the others.
     """
     if not is_small(stored):
-        lead = F.col(keys[0])
-        bounds = wanted.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
-        low, high = (F.lit(bound).cast(stored.schema[keys[0]].dataType) for bound in bounds)
-        stored = stored.where(lead.between(low, high) | lead.isNull())
+        lead, kind = F.col(keys[0]), stored.schema[keys[0]].dataType
+        numbers = {"date": F.unix_date(lead), "int": lead, "bigint": lead}
+        place = numbers.get(kind.simpleString(), F.lit(0)).cast("double")
+        low, high = wanted.agg(F.min(place), F.max(place)).first()
+        cell = F.floor((place - (low or 0)) * _KEY_RANGES / ((high or 0) - (low or 0) + 1)).alias("cell")
+        cells = wanted.groupBy(cell).agg(F.min(lead).cast("string"), F.max(lead).cast("string")).collect()
+        ranges = (lead.between(F.lit(first).cast(kind), F.lit(last).cast(kind)) for _, first, last in cells)
+        stored = stored.where(reduce(or_, ranges, lead.isNull()))
     return join_null_safe(stored, wanted.select(*keys), keys, "left_semi")
 
 
@@ -100,13 +129,17 @@ class KeyedTable:
     """One row per key: the one with the greatest ``order`` in any batch, whatever order the batches came in.
 
     A merge writes only its own rows, and reading settles them against the base without shuffling the base.
-    Once the merged rows reach a quarter of the base, the next merge writes a new base, so the cost of writing
-    stays proportional to what was loaded. A deletion is a row like any other, which lets it outrank older
+    Every ``min_merges`` merges are compacted. A deletion is a row like any other, which lets it outrank older
     versions that arrive later.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], min_merges: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_merges: int = MOST_ADDITIONS,
     ):
         self._files = BatchTable(spark, path)
         self._keys, self._order, self._min_merges = list(keys), list(order), min_merges
@@ -120,16 +153,12 @@ class KeyedTable:
         if batch in self.batches:
             return
         newest = rows if one_per_key else self._latest(rows)
-        if not self.batches:
-            self._files.replace(newest, batch)
-            return
-        base, *merges = self._files.folders
-        if len(merges) >= self._min_merges:
-            stored, merged = self._files.read_folders([base]), self._files.read_folders(merges)
-            if 4 * estimated_bytes(merged) >= estimated_bytes(stored):
-                self._files.replace(self._settle(stored, merged.unionByName(newest)), batch)
-                return
         self._files.append(newest, batch)
+        self._files.compact(self._keys, self._min_merges, self._latest)
+
+    def merged_in(self, batch: str) -> DataFrame:
+        """The rows that a batch brought, whether or not they are still current."""
+        return self._files.read_batch(batch)
 
     def read(self) -> DataFrame:
         folders = self._files.folders

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import time_literal
+from txlake.operators.skew import join_null_safe
 from txlake.sources.batches import BatchTable, rows_with_keys
-from txlake.workspace import cached
+from txlake.workspace import cached, materialize
 
 Load = Callable[[DataFrame, str], None]
 
@@ -30,18 +31,40 @@ def run_limits(times: DataFrame, runs: int) -> list[datetime]:
     return sorted({last - (last - first) * later / runs for later in range(runs)})
 
 
+def undelivered(source: DataFrame, landed: DataFrame, period: Column) -> DataFrame | None:
+    """The rows of a growing ``source`` that ``landed`` lacks, repeats counted, or None if it lacks none.
+
+    Rows are counted per ``period`` on both sides, and compared one by one only in periods that have grown. So
+    nothing depends on a clock, and a row that arrives with an old stamp is found like any other.
+    """
+    sides = source.select(period.alias("_period"), F.lit(1).alias("step")).union(landed.select(period, F.lit(-1)))
+    counts = sides.groupBy("_period").agg(F.sum("step").alias("missing"), F.min("step").alias("least"))
+    grown = materialize(counts.where("missing > 0"), "grown-periods")
+    if grown.isEmpty():
+        return None
+
+    def within(rows: DataFrame, periods: DataFrame) -> DataFrame:
+        return rows_with_keys(rows.withColumn("_period", period), periods, ["_period"]).select(source.columns)
+
+    new, reopened = grown.where("least > 0"), grown.where("least < 0")
+    if reopened.isEmpty():
+        return within(source, new)
+    return within(source, new).union(within(source, reopened).exceptAll(within(landed, reopened)))
+
+
 class ExtractLedger:
     """The record of which extracts have reached a table.
 
     An extract is recorded only after its load. So a stopped run offers it again, and a load must tolerate
-    rows that it has seen before, as an upsert does. Extracts that turn up late are picked up like any other.
+    rows that it has seen before, as an upsert does. Extracts that turn up late are picked up like any other,
+    and one that has grown since it was recorded, because it came in parts, is offered again as a whole.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._loaded = BatchTable(spark, path)
 
     def read(self) -> DataFrame:
-        """The ``extracted_at`` of every loaded extract."""
+        """The ``extracted_at`` of every loaded extract, with its number of ``rows`` at each load."""
         return self._loaded.read()
 
     def load_pending(self, rows: DataFrame, load: Load, through: datetime | None = None) -> bool:
@@ -51,9 +74,9 @@ class ExtractLedger:
         """
         if through is not None:
             rows = rows.where(F.col("extracted_at") <= time_literal(through))
-        extracts = rows.select("extracted_at").distinct()
+        extracts = rows.groupBy("extracted_at").agg(F.count("*").alias("rows"))
         if self._loaded.batches:
-            extracts = extracts.join(self.read(), "extracted_at", "left_anti")
+            extracts = join_null_safe(extracts, self.read(), ["extracted_at", "rows"], "left_anti")
         with cached(extracts) as pending:
             if pending.count() == 0 and self._loaded.batches:
                 return False

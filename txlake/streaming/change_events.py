@@ -12,7 +12,7 @@ from txlake.functions.text import clean_code
 from txlake.operators.skew import lookup
 from txlake.plans.ingestion.changes import is_delete
 from txlake.plans.integration.codes import CODE_TABLES, SOURCE_CODE_COLUMNS, Mappings
-from txlake.sources.batches import BatchTable, KeyedTable
+from txlake.sources.batches import BatchTable, KeyedTable, rows_with_keys
 from txlake.streaming.job import FirstSeenLog, RunningTotals, StreamJob
 
 # F2's status code for a transaction that awaits a decision.
@@ -133,7 +133,8 @@ class PendingResolution(StreamJob):
         ).where(F.col("op").isin("I", "D") | ~F.col("status").eqNullSafe(PENDING))
         arrived = self._events.append(events.distinct(), batch)
         mentioned = arrived.select("transaction_id").distinct()
-        outcomes = resolutions(lookup(self._events.read(), mentioned, ["transaction_id"], "left_semi"))
+        self._events.compact(["transaction_id"])
+        outcomes = resolutions(rows_with_keys(self._events.read(), mentioned, ["transaction_id"]))
         revision = F.lit(len(self._outcomes.batches))
         self._outcomes.merge(outcomes.withColumn("revision", revision), batch, one_per_key=True)
 

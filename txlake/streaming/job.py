@@ -41,7 +41,12 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume everything that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
-        return self.read()
+        try:
+            return self.read()
+        except FileNotFoundError:
+            # The source has no file yet. A batch without rows creates the tables.
+            self.apply(self.spark.createDataFrame([], stream.schema), "start")
+            return self.read()
 
 
 class FirstSeenLog:
@@ -56,7 +61,9 @@ class FirstSeenLog:
         if self._table.batches and batch not in self._table.batches:
             known = rows_with_keys(self._table.read(), unseen, self._keys)
             unseen = join_null_safe(unseen, known.select(self._keys), self._keys, "left_anti")
-        return self._table.append(unseen, batch)
+        admitted = self._table.append(unseen, batch)
+        self._table.compact(self._keys)
+        return admitted
 
     def read(self) -> DataFrame:
         return self._table.read()
