@@ -6,11 +6,22 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, database, frame, physical_plan, records, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    deliver,
+    frame,
+    physical_plan,
+    records,
+    tuples,
+)
 from txlake.functions.text import WHITE_SPACE
+from txlake.plans.customers.queries import silver_customers
 from txlake.plans.ingestion import bronze, changes, crm_api, queries
-from txlake.plans.ingestion.audit import AuditedSource, AuditLog
+from txlake.plans.ingestion.audit import AuditedSource, AuditLog, audited_sources
 from txlake.plans.ingestion.raw_zone import IncrementalExtract
+from txlake.plans.privacy.queries import tokenize_pii
 from txlake.sources.tables import Sources
 
 
@@ -123,6 +134,50 @@ def test_audit_isolates_a_failing_batch_until_it_succeeds(spark, into):
     )
 
 
+def test_audit_records_a_truncated_file_as_failed(spark, tmp_path, into):
+    for table in ("crm_customers", "f3_transactions", "f3_transactions"):
+        deliver(tmp_path, table, [{"extracted_at": datetime(2022, 1, 1)}])
+    # Deliberately corrupted.
+    file = tmp_path / "f3_transactions.parquet" / "part-1.parquet"
+    file.write_bytes(file.read_bytes()[:100])
+    audited = queries.run_audit(spark, str(tmp_path), into).select("batch_id", "status", "rows_read")
+    assert_same_rows(audited, [("F1-20220101000000", "Success", 1), ("F3-unreadable", "Failed", None)])
+
+
+def test_audit_gives_up_on_a_fault_of_all_batches_after_a_few_passes(spark, tmp_path, into, caplog):
+    retyped = frame(
+        spark, [(datetime(2022, 1, day), "text") for day in range(1, 31)], "extracted_at timestamp_ntz, amount string"
+    )
+    deliver(tmp_path, "f3_transactions", retyped.toArrow())
+    audit = AuditLog(spark, into.folder, "team")
+    audit.audit_extracts(Sources(spark, str(tmp_path)).read("f3_transactions"), audited_sources()["f3_transactions"], 5)
+    assert tuples(audit.read().groupBy("status", "rows_read").count()) == [("Failed", 1, 30)]
+    assert caplog.text.count("Batches of f3_transactions failed") == 5
+
+
+def test_a_repeated_key_loses_no_record(spark, into):
+    body = '{"data": [{"customer_id": 1, "x": 1, "x": 2}, {"customer_id": 2}]}'
+    pages = frame(spark, [(1, datetime(2023, 1, 1), 200, body)], "crm_api_pages")
+    assert_same_rows(crm_api.ingest(pages, into.path("records")).records.select("customer_id"), [(1,), (2,)])
+    fields = crm_api.log_schema_changes(pages, into.path("log"), into.path("alerts"))
+    assert tuples(fields.where("field_name = 'customer_id'").select("records")) == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("load", "table", "key"),
+    [
+        (queries.incremental_upsert_load, "f3_transactions", "transaction_id"),
+        (silver_customers, "crm_customers", "customer_id"),
+        (tokenize_pii, "crm_customers", "customer_id"),
+    ],
+)
+def test_the_rest_of_an_extract_and_a_back_dated_one_arrive_once(spark, tmp_path, into, load, table, key):
+    deliver(tmp_path, table, [{key: 1, "extracted_at": datetime(2022, 1, 2)}])
+    load(spark, str(tmp_path), into)
+    deliver(tmp_path, table, [{key: at, "extracted_at": datetime(2022, 1, day)} for at, day in ((2, 2), (3, 1))])
+    assert_same_rows(load(spark, str(tmp_path), into).select(key), [(1,), (2,), (3,)])
+
+
 def test_column_profile(spark, odd_tables):
     tables = {name: database(odd_tables).table(name).to_arrow_table() for name in queries.PROFILED_TABLES}
     profile = records(queries.column_profile(spark, odd_tables))

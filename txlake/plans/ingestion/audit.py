@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,6 +21,10 @@ from txlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# How often a source is scanned to isolate failing batches. It singles one out of a few thousand.
+MAX_PASSES = 24
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 @dataclass(frozen=True)
 class AuditedSource:
@@ -49,7 +55,7 @@ def audit_records(counts: DataFrame, source: AuditedSource, status: str, seconds
         "extracted_at",
         F.lit(source.table).alias("source_table"),
         F.to_date("extracted_at").alias("ingestion_date"),
-        batch_id(source.system).alias("batch_id"),
+        F.coalesce(batch_id(source.system), F.lit(f"{source.system}-unreadable")).alias("batch_id"),
         read.alias("rows_read"),
         (read - rejected).alias("rows_processed"),
         rejected.alias("rows_rejected"),
@@ -80,34 +86,52 @@ class AuditLog:
         stamped = records.withColumns({"owner": F.lit(self._owner), "attempt": F.lit(attempt)})
         self._table.merge(stamped, name or f"attempt-{attempt}", one_per_key=True)
 
-    def audit_extracts(self, rows: DataFrame, source: AuditedSource) -> None:
-        """Check and record the extracts of a source that haven't succeeded before."""
+    def audit_extracts(self, rows: DataFrame, source: AuditedSource, max_passes: int = MAX_PASSES) -> None:
+        """Check and record the extracts of a source that haven't succeeded before.
+
+        All are checked in one pass, whose time they share by their rows. If it raises, the batches are halved
+        until those at fault stand alone or ``max_passes`` are spent; the rest is then recorded as Failed. If
+        not even the batches can be listed, one Failed record without ``extracted_at`` says so.
+        """
         if self._table.batches:
             done = self.read().where((F.col("source_table") == source.table) & (F.col("status") == "Success"))
             rows = rows.join(done.select("extracted_at"), "extracted_at", "left_anti")
-        self._audit(rows, source)
-
-    def _audit(self, rows: DataFrame, source: AuditedSource) -> None:
-        """Check all batches in one pass, sharing its time among them by their rows.
-
-        If the pass raises, the period is halved until the batches at fault stand alone.
-        """
         started = time.monotonic()
-        batches = rows.groupBy("extracted_at")
-        read = F.count("*").alias("rows_read")
+        if self._passes(rows, source):
+            return
+        try:
+            batches = materialize(rows.groupBy("extracted_at").agg(F.count("*").alias("rows_read")), "batches")
+        except _SPARK_ERRORS:
+            unknown = F.lit(None).cast("timestamp_ntz").alias("extracted_at"), F.lit(None).alias("rows_read")
+            self._record_failure(rows.sparkSession.range(1, numPartitions=1).select(*unknown), source, started)
+            return
+
+        def among(table: DataFrame, times: list[datetime]) -> DataFrame:
+            return table.where(F.col("extracted_at").between(time_literal(times[0]), time_literal(times[-1])))
+
+        # One value for each nightly batch.
+        suspects, passes = [sorted(stamp for stamp, _ in batches.dropna().collect())], 1
+        while suspects and passes + 2 <= max_passes and len(suspects[0]) > 1:
+            times = suspects.pop(0)
+            halves = times[: len(times) // 2], times[len(times) // 2 :]
+            failing = [half for half in halves if not self._passes(among(rows, half), source)]
+            suspects, passes = sorted([*suspects, *failing], key=len, reverse=True), passes + 2
+        failed = (among(batches, times) for times in suspects if times)
+        self._record_failure(reduce(DataFrame.union, failed, batches.where(F.isnull("extracted_at"))), source, started)
+
+    def _passes(self, rows: DataFrame, source: AuditedSource) -> bool:
+        """Record the batches in ``rows`` as successes, unless checking them raises."""
+        started = time.monotonic()
         try:
-            counts = materialize(batches.agg(read, F.count_if(source.rejected).alias("rows_rejected")), "audit")
-        except (PySparkException, Py4JJavaError):
-            seconds = time.monotonic() - started
-            first, last = rows.agg(F.min("extracted_at"), F.max("extracted_at")).first()
-            if first == last:
-                log.exception("The batch of %s extracted at %s failed", source.table, first)
-                counts = batches.agg(read).withColumn("rows_rejected", F.lit(None))
-                self.add(audit_records(counts, source, "Failed", F.lit(seconds)))
-                return
-            early = F.col("extracted_at") <= time_literal(first + (last - first) // 2)
-            self._audit(rows.where(early), source)
-            self._audit(rows.where(~early), source)
-        else:
-            share = F.col("rows_read") / counts.agg(F.sum("rows_read")).scalar()
-            self.add(audit_records(counts, source, "Success", share * (time.monotonic() - started)))
+            figures = F.count("*").alias("rows_read"), F.count_if(source.rejected).alias("rows_rejected")
+            counts = materialize(rows.groupBy("extracted_at").agg(*figures), "audit")
+        except _SPARK_ERRORS as error:
+            log.warning("Batches of %s failed: %s", source.table, str(error).partition("\n")[0])
+            return False
+        share = F.col("rows_read") / counts.agg(F.sum("rows_read")).scalar()
+        self.add(audit_records(counts, source, "Success", share * (time.monotonic() - started)))
+        return True
+
+    def _record_failure(self, batches: DataFrame, source: AuditedSource, started: float) -> None:
+        counts = batches.withColumn("rows_rejected", F.lit(None))
+        self.add(audit_records(counts, source, "Failed", F.lit(time.monotonic() - started)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txlake.sources.alerts import write_alerts
 from txlake.sources.parquet import replace_folder
+from txlake.workspace import session_setting
 
 # The fields of a customer record and their JSON types, as the CRM documents them.
 EXPECTED_FIELDS = {
@@ -30,6 +31,8 @@ EXPECTED_FIELDS = {
 }
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _END = "end of body"
+# Without this setting, one repeated key in one record would make its whole page unreadable. The last value counts.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys", "true"
 
 
 def _elements(pages: DataFrame) -> DataFrame:
@@ -104,7 +107,8 @@ def ingest(pages: DataFrame, path: str) -> IngestedPages:
     All three outcomes are written in one pass, so each body is parsed once.
     """
     fields = _customer_fields()
-    typed = _elements(pages).withColumns({"record_number": F.col("index") + 1, **fields})
+    with session_setting(pages.sparkSession, *_REPEATED_KEYS):
+        typed = _elements(pages).withColumns({"record_number": F.col("index") + 1, **fields})
     no_id = F.isnotnull("index") & F.isnull("customer_id")
     outcome = (
         F.when(F.isnotnull("problem"), "unusable_page")
@@ -120,7 +124,8 @@ def ingest(pages: DataFrame, path: str) -> IngestedPages:
         F.when(no_id, F.to_json("record")).alias("record_json"),
         outcome.alias("outcome"),
     )
-    stored = replace_folder(rows, path, partitioned_by="outcome")
+    with session_setting(pages.sparkSession, *_REPEATED_KEYS):
+        stored = replace_folder(rows, path, partitioned_by="outcome")
 
     def part(name: str, *columns: str) -> DataFrame:
         return stored.where(F.col("outcome") == name).select("page_id", *columns)
@@ -160,7 +165,8 @@ def observed_fields(pages: DataFrame) -> DataFrame:
 
 def log_schema_changes(pages: DataFrame, log_path: str, alerts_path: str) -> DataFrame:
     """Store ``observed_fields``, and alert on the findings that can break a reader: missing and retyped fields."""
-    findings = replace_folder(observed_fields(pages), log_path)
+    with session_setting(pages.sparkSession, *_REPEATED_KEYS):
+        findings = replace_folder(observed_fields(pages), log_path)
     since = F.col("first_seen").cast("string")
     message = F.format_string("Field %s is %s (%s) since %s", "field_name", "finding", "json_type", since)
     breaking = findings.where(F.col("finding").isin("missing", "retyped"))
