@@ -2,7 +2,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from itertools import combinations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows
 from txlake.plans.customers import identity, queries, records
 from txlake.sources.tables import Sources
+from txlake.workspace import shared_folder
 
 
 @pytest.mark.parametrize(
@@ -51,6 +54,18 @@ def test_a_contact_links_ten_customers_but_not_eleven(spark):
     assert_same_rows(unified.select("customer_id", "unified_customer_id", "group_size"), expected)
 
 
+def test_no_contact_reaches_the_scratch_folder(spark):
+    # Made-up contacts.
+    contacts = [(1, "ana@a.test", "5512345678"), (2, "ana@a.test", None)]
+    people = frame(spark, contacts, "customer_id long, email string, phone string")
+    earlier = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    assert_same_rows(identity.unify(people), [(1, 1, 2), (2, 1, 2)])
+    stored = str(
+        [pq.read_table(file).to_pylist() for file in set(Path(shared_folder(spark)).rglob("*.parquet")) - earlier]
+    )
+    assert "customer_id" in stored and "ana@" not in stored and "5512345678" not in stored
+
+
 def test_look_alike_records(spark, odd_tables):
     current = [row for row in sql_rows(odd_tables, "crm_values") if row["is_current"]]
     people = [(row["customer_id"], row["birth_date"], row["name_clean"]) for row in current]

@@ -1,16 +1,18 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, records
+from tests.support import assert_matches_sql, assert_same_rows, deliver, records, tuples
 from txlake.plans.graph.export import GraphTables
 from txlake.plans.lakehouse import daily_load, queries
 from txlake.plans.lakehouse.daily_load import Lakehouse
-from txlake.sources.tables import Sources
+from txlake.plans.marts.queries import kpi_mart
+from txlake.sources.tables import SCHEMAS, Sources
 
 
 def test_daily_load_resumes_after_a_failure_and_repeats_harmlessly(spark, odd_tables, into, monkeypatch):
@@ -31,6 +33,73 @@ def test_daily_load_resumes_after_a_failure_and_repeats_harmlessly(spark, odd_ta
     audited = lakehouse.audit.read().groupBy("source_table", "status").agg(F.sum("rows_read"))
     assert_same_rows(audited, [(table, "Success", sources.read(table).count()) for table in lakehouse.raw])
     assert_same_rows(lakehouse.raw["f2_changes"].read(), records(sources.read("f2_changes")))
+    published = spark.table(into.table(daily_load.SILVER)).drop("business_date")
+    assert_same_rows(published, records(lakehouse.silver.read()))
     assert_matches_sql(lakehouse.customers.read(), odd_tables, "silver_customers")
     GraphTables(lakehouse.graph_vertices.read(), lakehouse.graph_edges.read()).check()
     assert spark.read.parquet(into.path("features/customers")).count() > 0
+
+
+def january(day: int, hour: int = 12) -> datetime:
+    return datetime(2022, 1, day, hour)
+
+
+def f3_sale(transaction_id: int, day: int, extracted_at: datetime, currency: str = "MXN") -> dict:
+    values = {"customer_id": 1, "amount": Decimal(10), "currency": currency, "transaction_status": "settled"}
+    written = {"transaction_date": f"2022-01-{day:02d} 12:00:00Z", "updated_at": january(day)}
+    return {"transaction_id": transaction_id, "extracted_at": extracted_at, **values, **written}
+
+
+def f2_change(change_seq: int, op: str, day: int, captured_at: datetime) -> dict:
+    values = {"amount": Decimal(5), "currency": "MXN", "transaction_date": january(day)}
+    return {"change_seq": change_seq, "op": op, "captured_at": captured_at, "transaction_id": 9, **values}
+
+
+def test_late_rows_and_corrected_mappings_restate_only_their_dates(spark, tmp_path, into):
+    folder = tmp_path / "sources"
+    for table in SCHEMAS:
+        deliver(folder, table, [])
+
+    def run(through: datetime) -> list[tuple]:
+        mart = Lakehouse(spark, into, "team").run(Sources(spark, str(folder)), through)
+        assert_matches_sql(mart, folder, "daily_operations")
+        return sorted((row[0].day, *row[1:5], row[6]) for row in tuples(mart))
+
+    def silver_files() -> set[str]:
+        return set(Lakehouse(spark, into, "team").silver.read().inputFiles())
+
+    first_part = [f3_sale(1, 1, january(2, 2)), f3_sale(2, 2, january(3, 2), "USD")]
+    deliver(folder, "f3_transactions", first_part)
+    deliver(folder, "f2_changes", [f2_change(1, "I", 3, january(3, 1))])
+    deliver(folder, "dim_status_catalog", [(1, "F3", "settled", "pending")])
+    deliver(folder, "dim_customer_cross_reference", [(1, "F3", 1, 100)])
+    assert run(january(3, 6)) == [
+        (1, "F3", None, "pending", 1, 10), (2, "F3", None, "pending", 1, None), (3, "F2", None, None, 1, 5)
+    ]
+
+    # For the same time again: the rest of an extract with a repeated row, a back-dated extract, and a back-dated
+    # change that moves a transaction to another date.
+    before = silver_files()
+    deliver(folder, "f3_transactions", [f3_sale(3, 1, january(2, 2)), first_part[0], f3_sale(4, 1, january(1, 23))])
+    deliver(folder, "f2_changes", [f2_change(2, "U", 1, january(3, 0))])
+    assert run(january(3, 6)) == [
+        (1, "F2", None, None, 1, 5), (1, "F3", None, "pending", 3, 30), (2, "F3", None, "pending", 1, None)
+    ]
+    assert [Path(file).parent.name for file in before & silver_files()] == ["business_date=2022-01-02"]
+
+    deliver(folder, "dim_status_catalog", [(2, "F3", "settled", "completed")])
+    deliver(folder, "fx_rates", [(1, "USD", date(2022, 1, 1), Decimal(20))])
+    assert run(january(4))[1:] == [(1, "F3", None, "completed", 3, 30), (2, "F3", None, "completed", 1, 200)]
+
+    before = silver_files()
+    deliver(folder, "crm_customers", [{"customer_id": 100, "customer_segment": "Retail", "extracted_at": january(2)}])
+    assert run(january(5))[1:] == [(1, "F3", "retail", "completed", 3, 30), (2, "F3", "retail", "completed", 1, 200)]
+    assert silver_files() == before
+
+    for table in daily_load.FEEDS:
+        assert_same_rows(
+            Lakehouse(spark, into, "team").raw[table].read(), records(Sources(spark, str(folder)).read(table))
+        )
+    silver = into.table(daily_load.SILVER)
+    assert tuples(spark.sql(f"SELECT amount FROM {silver} WHERE business_date = '2022-01-02'")) == [(200,)]
+    assert_matches_sql(kpi_mart(spark, "unused", into, silver), folder, "monthly_kpis")

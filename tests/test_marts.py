@@ -15,6 +15,7 @@ from txlake.plans.marts.star import Star
     ("query", "statement"),
     [
         (queries.kpi_mart, "monthly_kpis"),
+        (queries.monthly_active_people, "monthly_people"),
         (queries.customer_overview, "customer_overview"),
         (queries.daily_kpi_trend, "daily_trend"),
         (queries.top_products, "best_sellers"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlake.functions.contacts import PLACEHOLDER_BIRTH_DATE, valid_email, valid_phone
+from txlake.functions.hashing import keyed_hasher
 from txlake.functions.text import clean_label, clean_name, is_blank
 from txlake.operators.components import describe_components
 from txlake.operators.edit_distance import near_matches
@@ -20,30 +23,31 @@ _MERGED_ATTRIBUTES = ("name", "birth_date", "email", "phone", "customer_segment"
 
 
 def unify(customers: DataFrame, max_per_contact: int = MAX_CUSTOMERS_PER_CONTACT) -> DataFrame:
-    """Add ``unified_customer_id`` and ``group_size`` to one row per customer.
+    """From one row per customer, each ``customer_id`` with its ``unified_customer_id`` and ``group_size``.
 
     Records are one group if shared e-mails or phones connect them. Each holder of a contact is linked to its
-    first holder only, which connects the same records as all pairs would.
+    first holder only, which connects the same records as all pairs would. Only ids, and hashes of the contacts
+    under a key that is then forgotten, pass through the shared scratch folder.
     """
-    customers = materialize(customers, "customers")
+    hashed = keyed_hasher(customers.sparkSession, secrets.token_hex())
     # Only e-mails hold an @, so the two kinds of contact can't be confused.
-    contact = F.explode(F.array(valid_email("email"), valid_phone("phone")))
-    contacts = customers.select(F.col("customer_id").alias("src"), contact.alias("contact")).dropna()
+    both = F.array(hashed(valid_email("email")), hashed(valid_phone("phone")))
+    holders = materialize(customers.select("customer_id", both.alias("contacts")), "contacts")
+    contacts = holders.select(F.col("customer_id").alias("src"), F.explode("contacts").alias("contact")).dropna()
     shared = (
         contacts.groupBy("contact")
         .agg(F.count("*").alias("holders"), F.min("src").alias("dst"))
         .where(F.col("holders").between(2, max_per_contact))
     )
     links = lookup(contacts, shared, ["contact"], "inner").select("src", "dst")
-    groups = describe_components(customers.withColumn("vertex", F.col("customer_id")), links)
-    return groups.select(
-        *customers.columns, F.col("component").alias("unified_customer_id"), F.col("component_size").alias("group_size")
-    )
+    groups = describe_components(holders.select(F.col("customer_id").alias("vertex")), links)
+    return groups.toDF("customer_id", "unified_customer_id", "group_size")
 
 
 def golden_records(exports: DataFrame) -> DataFrame:
     """One master record per group of ``unify``, each attribute from the freshest member that has it."""
-    members = unify(current(exports, *_MERGED_ATTRIBUTES, "customer_status", "created_at"))
+    records = current(exports, *_MERGED_ATTRIBUTES, "customer_status", "created_at")
+    members = records.join(unify(current(exports, "email", "phone")), "customer_id")
 
     def freshest(column: str) -> Column:
         known = ~is_blank(F.col(column).cast("string"))

@@ -52,8 +52,7 @@ def segment_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_customers(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
     """Publish the cross-reference from each CRM id to one id per person, following shared e-mails and phones."""
-    groups = identity.unify(records.current(_exports(spark, data_dir), "email", "phone"))
-    cross_reference = groups.select("customer_id", "unified_customer_id", "group_size")
+    cross_reference = identity.unify(records.current(_exports(spark, data_dir), "email", "phone"))
     return publish(cross_reference, into or Destination.scratch(spark), "unified_customers")
 
 

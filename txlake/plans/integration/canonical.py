@@ -20,21 +20,16 @@ from txlake.workspace import materialize
 # F2 stores the wall clock of this zone.
 F2_TIME_ZONE = "America/Mexico_City"
 KEY = ("source_system", "source_transaction_id")
-COLUMNS = (
-    "global_transaction_id",
-    "source_transaction_id",
-    "global_customer_id",
-    "source_customer_id",
-    "product_id",
-    "source_product_id",
-    "source_system",
-    "transaction_date",
-    "amount",
-    "currency",
-    "status",
-    "channel",
+SCHEMA = (
+    "global_transaction_id string, source_transaction_id bigint, global_customer_id bigint, "
+    "source_customer_id bigint, product_id string, source_product_id string, source_system string, "
+    "transaction_date timestamp_ntz, amount decimal(18,2), currency string, status string, channel string"
 )
-SOURCE_TABLES = ("f2_transactions", "f3_transactions", "fx_rates", *(spec.name for spec in CODE_TABLES.values()))
+COLUMNS = tuple(field.split()[0] for field in SCHEMA.split(", "))
+# The columns that depend on the mappings and rates.
+DERIVED = ("global_customer_id", "product_id", "status", "channel", "amount")
+REFERENCE_TABLES = ("fx_rates", *(spec.name for spec in CODE_TABLES.values()))
+SOURCE_TABLES = ("f2_transactions", "f3_transactions", *REFERENCE_TABLES)
 
 
 def align(rows: DataFrame, source_system: str, utc_time: Column, *keep: Column | str) -> DataFrame:
@@ -156,9 +151,12 @@ def conformed_transactions(sources: Sources) -> DataFrame:
     return conform(transactions.current(), Mappings.read(sources), rates, transactions.all_versions())
 
 
-def silver(sources: Sources) -> DataFrame:
-    """The twelve-field canonical model as a plan over the sources. Lookups that a query doesn't use drop out."""
-    return conformed_transactions(sources).select(*COLUMNS)
+def silver(sources: Sources, table: str | None = None) -> DataFrame:
+    """The twelve-field canonical model: a published ``table`` of it, or else a plan over the sources.
+
+    In the plan, lookups that a query doesn't use drop out.
+    """
+    return (sources.spark.table(table) if table else conformed_transactions(sources)).select(*COLUMNS)
 
 
 def completed(transactions: DataFrame) -> DataFrame:

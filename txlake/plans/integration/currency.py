@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.dates import month_number
 from txlake.functions.text import clean_code
-from txlake.operators.skew import is_small
+from txlake.operators.skew import is_small, task_count
 
 HOME_CURRENCY = "MXN"
 
@@ -37,7 +37,16 @@ def with_rates(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
         & (F.isnull("_until") | (F.col("_day") < F.col("_until")))
     )
     rate = F.when(F.col("currency") == HOME_CURRENCY, F.lit(1).cast("decimal(12,6)")).otherwise(F.col("rate"))
-    joined = dated.join(F.broadcast(periods) if is_small(rates) else periods, applies, "left")
+    if is_small(rates):
+        # There are no more periods than rates, plus one for each currency and month that they span.
+        joined = dated.join(F.broadcast(periods), applies, "left")
+    else:
+        # Most rows are in the home currency and stay out of the shuffle. The others share a few keys, so are salted.
+        foreign, salts = F.coalesce(F.col("currency") != HOME_CURRENCY, F.lit(False)), task_count(rows.sparkSession)
+        salted = dated.where(foreign).withColumn("_salt", F.spark_partition_id() % salts)
+        copies = periods.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        priced = salted.join(copies, applies & (F.col("_salt") == F.col("_copy")), "left")
+        joined = priced.unionByName(dated.where(~foreign), allowMissingColumns=True)
     return joined.select(*rows.columns, rate.alias("rate"), "rate_date")
 
 

@@ -1,40 +1,46 @@
 """The daily load: raw, bronze, silver, gold, features, graph and run metrics.
 
 Each layer stores one named batch per run and takes up whichever batches of the layer before it are missing.
-So a run that stopped at any point is finished by the next call, and a repeated run changes nothing.
+So a run that stopped at any point is finished by the next call, and a repeated run changes nothing. What is new
+follows from comparing the sources with the raw layer, never from a clock, so late rows arrive like any others.
 """
 
 from __future__ import annotations
 
 import time
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from txlake.functions.dates import offset_text_to_utc, time_literal
+from txlake.functions.dates import hour_start, offset_text_to_utc, time_literal
 from txlake.operators.dedup import latest_per_key
+from txlake.operators.skew import lookup
 from txlake.plans.customers.records import SilverCustomers
 from txlake.plans.graph.export import GraphTables
 from txlake.plans.ingestion.audit import AuditLog, audit_records, audited_sources
 from txlake.plans.ingestion.bronze import with_lineage
 from txlake.plans.ingestion.changes import change_versions, live, snapshot_versions
 from txlake.plans.integration import canonical
-from txlake.plans.integration.codes import CODE_TABLES, Mappings
+from txlake.plans.integration.codes import Mappings
 from txlake.plans.marts.indicators import daily_operations
 from txlake.plans.science.features import store_customer_features
 from txlake.sources.alerts import alert_on_failure
 from txlake.sources.batches import BatchTable, KeyedTable
 from txlake.sources.catalog import register_table
+from txlake.sources.dated import DatedTable, on_dates
+from txlake.sources.extracts import undelivered
 from txlake.sources.tables import Sources, check_schema
 from txlake.workspace import Destination, in_parallel
 
 # The column that tells when each row of a feed became available. F2's snapshot has none and is taken once.
 FEEDS = {"crm_customers": "extracted_at", "f2_changes": "captured_at", "f3_transactions": "extracted_at"}
 SNAPSHOT = "f2_transactions"
-MART = "daily_operations"
+SILVER, MART = "silver_transactions", "daily_operations"
 _VERSION = ["last_change_seq", "updated_at"]
+_DAY = "transaction_date"
 
 
 def _batch_name(through: datetime) -> str:
@@ -50,6 +56,20 @@ def _versions(table: str, bronze: DataFrame) -> DataFrame:
     return canonical.align(rows, "F2", canonical.f2_utc_time(), *ranking)
 
 
+class _Reference:
+    """The mappings and rates as one run sees them, and a ``revision`` that changes whenever they do."""
+
+    def __init__(self, sources: Sources):
+        sources.check(*canonical.REFERENCE_TABLES)
+        self.mappings, self.rates = Mappings.read(sources), sources.read("fx_rates")
+        tables = (self.rates, *self.mappings.tables.values())
+        hashes = reduce(DataFrame.union, (table.select(F.xxhash64("*").alias("hash")) for table in tables))
+        self.revision = str(hashes.agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()[0])
+
+    def conform(self, aligned: DataFrame, all_versions: DataFrame) -> DataFrame:
+        return canonical.conform(aligned, self.mappings, self.rates, all_versions)
+
+
 class Lakehouse:
     """The layers under a destination, and the run that advances them."""
 
@@ -59,57 +79,63 @@ class Lakehouse:
         self.raw = {table: BatchTable(spark, into.path(f"raw/{table}")) for table in tables}
         self.bronze = {table: BatchTable(spark, into.path(f"bronze/{table}")) for table in tables}
         self.customers = SilverCustomers(spark, into.path("silver/customers"))
-        self._transactions = KeyedTable(spark, into.path("silver/transactions"), canonical.KEY, _VERSION)
+        # Each transaction's latest version with its source values, and the canonical model by date for readers.
+        self._versions = KeyedTable(spark, into.path("silver/versions"), canonical.KEY, [*_VERSION, "merge"])
+        self._revisions = BatchTable(spark, into.path("silver/reference_revisions"))
+        self.silver = DatedTable(spark, into.path("silver/transactions"), _DAY, StructType.fromDDL(canonical.SCHEMA))
+        self._touched = BatchTable(spark, into.path("silver/touched_dates"))
         self._mart = BatchTable(spark, into.path(f"gold/{MART}"))
         self.graph_vertices = BatchTable(spark, into.path("graph/vertices"))
         self.graph_edges = BatchTable(spark, into.path("graph/edges"))
         self.audit = AuditLog(spark, into.path("run_audit"), owner)
 
-    def transactions(self) -> DataFrame:
-        """The current canonical transactions."""
-        return live(self._transactions.read()).select(*canonical.COLUMNS)
-
     def run(self, sources: Sources, through: datetime) -> DataFrame:
-        """Load what became available up to ``through``, and return the published operational mart.
+        """Load whatever is stamped up to ``through`` and not landed yet, and return the published operational mart.
 
-        The lakehouse never moves back: a time before that of an earlier run repeats the latest run. Rows are
-        conformed with the mappings and rates of the run that loads them.
+        The lakehouse never moves back: a time before that of an earlier run counts as the latest run's. If the
+        mappings or rates have changed, the stored transactions that they affect are conformed again.
         """
         landed = [datetime.fromisoformat(batch) for table in self.raw.values() for batch in table.batches]
         through, started = max([through, *landed]), time.monotonic()
-        batch = _batch_name(through)
         with alert_on_failure(self._spark, self._into.path("alerts"), "daily_lakehouse_load"):
-            if self.audit.has(batch):
-                return self._publish_mart()
             try:
-                in_parallel(self._spark, *(partial(self._ingest, sources, table, through) for table in self.raw))
-                in_parallel(self._spark, self._merge_customers, partial(self._merge_transactions, sources))
-                self._build_gold(through)
-                mart = self._publish_mart()
+                searches = (partial(self._new_rows, sources, table, through) for table in self.raw)
+                reference, *new_rows = in_parallel(self._spark, partial(_Reference, sources), *searches)
+                if through in landed and (self._outdated_by(reference) or any(rows is not None for rows in new_rows)):
+                    # A further run for the same time needs a name of its own.
+                    through += timedelta(microseconds=1)
+                batch = _batch_name(through)
+                if self.audit.has(batch):
+                    return self._publish()
+                loads = (partial(self._ingest, table, rows, batch) for table, rows in zip(self.raw, new_rows))
+                in_parallel(self._spark, *loads)
+                in_parallel(self._spark, self._merge_customers, partial(self._merge_transactions, reference, batch))
+                self._build_gold(through.date(), batch)
+                mart = self._publish()
             except Exception:
                 self.audit.add(self._failure_records(through, time.monotonic() - started))
                 raise
             self.audit.add(self._success_records(time.monotonic() - started), batch)
             return mart
 
-    def _ingest(self, sources: Sources, table: str, through: datetime) -> None:
-        """Land a source's new rows unmodified, then validate them into bronze, flagging the doubtful ones."""
-        raw, bronze = self.raw[table], self.bronze[table]
-        rows = sources.read_as_stored(table)
+    def _new_rows(self, sources: Sources, table: str, through: datetime) -> DataFrame | None:
+        """The rows of a source that the raw layer lacks, or None if it has them all."""
+        rows, raw = sources.read_as_stored(table), self.raw[table]
         check_schema(table, rows)
-        if table in FEEDS:
-            available = F.col(FEEDS[table])
-            if raw.batches:
-                rows = rows.where(available > time_literal(datetime.fromisoformat(raw.batches[-1])))
-            raw.append(rows.where(available <= time_literal(through)), _batch_name(through))
-        elif not raw.batches:
-            raw.append(rows, _batch_name(through))
-
-        source = audited_sources()[table]
-        for batch in raw.batches:
-            if batch not in bronze.batches:
-                checked = raw.read_batch(batch).withColumn("failed_validation", source.rejected)
-                bronze.append(with_lineage(checked, source.system, time_literal(datetime.fromisoformat(batch))), batch)
+        if table not in FEEDS:
+            return None if raw.batches else rows
+        due = rows.where(F.coalesce(F.col(FEEDS[table]) <= time_literal(through), F.lit(True)))
+        return undelivered(due, raw.read(), hour_start(FEEDS[table])) if raw.batches else due
+
+    def _ingest(self, table: str, rows: DataFrame | None, batch: str) -> None:
+        """Land a source's new rows unmodified, then validate them into bronze, flagging the doubtful ones."""
+        raw, bronze, source = self.raw[table], self.bronze[table], audited_sources()[table]
+        if rows is not None or table in FEEDS:
+            raw.append(raw.read().limit(0) if rows is None else rows, batch)
+        for name in raw.batches:
+            if name not in bronze.batches:
+                checked = raw.read_batch(name).withColumn("failed_validation", source.rejected)
+                bronze.append(with_lineage(checked, source.system, time_literal(datetime.fromisoformat(name))), name)
 
     def _merge_customers(self) -> None:
         exports = self.bronze["crm_customers"]
@@ -117,31 +143,75 @@ class Lakehouse:
             if batch not in self.customers.batches:
                 self.customers.load(exports.read_batch(batch), batch)
 
-    def _merge_transactions(self, sources: Sources) -> None:
+    def _outdated_by(self, reference: _Reference) -> bool:
+        return bool(self._revisions.batches) and self._revisions.batches[-1].rpartition("_")[2] != reference.revision
+
+    def _merge_transactions(self, reference: _Reference, run: str) -> None:
+        def merge(conformed: DataFrame, name: str) -> None:
+            numbered = conformed.withColumn("merge", F.lit(len(self._versions.batches)))
+            self._versions.merge(numbered, name, one_per_key=True)
+
+        if self._outdated_by(reference) and self._versions.batches:
+            stored = self._versions.read().drop("merge")
+            before = stored.withColumn("before", F.struct(*canonical.DERIVED)).drop(*canonical.DERIVED)
+            affected = reference.conform(before, stored).where(F.struct(*canonical.DERIVED) != F.col("before"))
+            merge(affected.select(stored.columns), f"{run}-restated")
+        if self._outdated_by(reference) or not self._revisions.batches:
+            self._revisions.replace(self._spark.range(0, numPartitions=1), f"{run}_{reference.revision}")
+
         bronze = {table: stored for table, stored in self.bronze.items() if table != "crm_customers"}
-        sources.check("fx_rates", *(spec.name for spec in CODE_TABLES.values()))
         landed = {batch for stored in bronze.values() for batch in stored.batches}
-        for batch in sorted(landed.difference(self._transactions.batches)):
+        for batch in sorted(landed.difference(self._versions.batches)):
             parts = {table: stored.read_batch(batch) for table, stored in bronze.items() if batch in stored.batches}
             versions = reduce(DataFrame.unionByName, (_versions(table, rows) for table, rows in parts.items()))
-            newest = latest_per_key(versions, canonical.KEY, _VERSION)
-            conformed = canonical.conform(newest, Mappings.read(sources), sources.read("fx_rates"), versions)
-            self._transactions.merge(conformed, batch, one_per_key=True)
-
-    def _build_gold(self, through: datetime) -> None:
-        """Derive the outputs from all of silver, since a late version or a new segment restates past days."""
-        batch, transactions = _batch_name(through), self.transactions()
+            merge(reference.conform(latest_per_key(versions, canonical.KEY, _VERSION), versions), batch)
+
+    def _restate_silver(self, batch: str, since: str) -> set[date | None]:
+        """Rewrite the dates that the transactions merged after the run ``since`` were or are on, and return them."""
+        merges = (self._versions.merged_in(name) for name in self._versions.batches if name.partition("-")[0] > since)
+        changed = reduce(DataFrame.unionByName, merges)
+        # The dates are stored first: once silver is restated, the ones that transactions left can't be looked up.
+        former = self.silver.read().join(changed, list(canonical.KEY), "left_semi")
+        days = changed.select(_DAY).union(former.select(_DAY)).select(F.to_date(_DAY).alias(_DAY)).distinct()
+        self._touched.append(days, batch)
+        earlier = (self._touched.read_batch(name) for name in self._touched.batches if name > since)
+        dates = self.silver.dates_of(reduce(DataFrame.union, earlier))
+        if batch not in self.silver.batches:
+            current = live(self._versions.rows_for(changed)).select(*canonical.COLUMNS)
+            untouched = self.silver.read(dates).join(changed, list(canonical.KEY), "left_anti")
+            self.silver.restate(untouched.unionByName(current).where(on_dates(F.to_date(_DAY), dates)), dates, batch)
+        return dates
+
+    def _build_gold(self, day: date, batch: str) -> None:
+        """Restate silver and the mart on the touched dates. Features and graph span all dates of stored silver."""
+        if batch in self._mart.batches:
+            return
+        since = max(self._mart.batches, default="")
+        dates = self._restate_silver(batch, since)
+        transactions = self.silver.read()
         graph = GraphTables.of_purchases(transactions)
         in_parallel(
             self._spark,
-            lambda: self._mart.replace(daily_operations(transactions, self.customers.read()), batch),
-            lambda: store_customer_features(transactions, through.date(), self._into.path("features/customers")),
+            lambda: store_customer_features(transactions, day, self._into.path("features/customers")),
             lambda: self.graph_vertices.replace(graph.vertices, batch),
             lambda: self.graph_edges.replace(graph.edges, batch),
         )
-
-    def _publish_mart(self) -> DataFrame:
-        return register_table(self._spark, self._into.table(MART), self._mart.folders[0], self._mart.read().schema)
+        if not since:
+            self._mart.replace(daily_operations(transactions, self.customers.read()), batch)
+            return
+        # An edited customer may have changed segment, which restates every date on which they bought.
+        exports = self.bronze["crm_customers"]
+        edited = reduce(DataFrame.union, (exports.read_batch(name) for name in exports.batches if name > since))
+        edited = edited.select(F.col("customer_id").alias("global_customer_id")).distinct()
+        dates |= self.silver.dates_of(lookup(transactions, edited, ["global_customer_id"], "left_semi"))
+        restated = daily_operations(self.silver.read(dates), self.customers.read())
+        unchanged = self._mart.read().where(~on_dates(F.col("business_date"), dates))
+        self._mart.replace(unchanged.unionByName(restated), batch)
+
+    def _publish(self) -> DataFrame:
+        mart = register_table(self._spark, self._into.table(MART), self._mart.folders[0], self._mart.read().schema)
+        self.silver.register(self._into.table(SILVER))
+        return mart
 
     def _success_records(self, seconds: float) -> DataFrame:
         """A record for each bronze batch since the last finished run."""

@@ -29,6 +29,33 @@ def monthly_kpis(transactions: DataFrame) -> DataFrame:
     )
 
 
+def monthly_people(transactions: DataFrame, people: DataFrame) -> DataFrame:
+    """Per month: count and total, the active CRM ids, the persons behind them, and how many used several ids.
+
+    ``people`` gives each ``customer_id`` its ``unified_customer_id``. An id that it lacks is a person of its own.
+    """
+    per_id = transactions.groupBy(month_start("transaction_date").alias("month_start"), "global_customer_id").agg(
+        F.count("*").alias("transactions"), total("amount").alias("amount")
+    )
+    known = people.select(F.col("customer_id").alias("global_customer_id"), "unified_customer_id")
+    per_person = (
+        per_id.join(known, "global_customer_id", "left")
+        .groupBy("month_start", F.coalesce("unified_customer_id", "global_customer_id").alias("person"))
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            total("amount").alias("amount"),
+            F.count("global_customer_id").alias("ids"),
+        )
+    )
+    return per_person.groupBy("month_start").agg(
+        F.sum("transactions").alias("transactions"),
+        total("amount").alias("total_amount"),
+        F.sum("ids").alias("active_customers"),
+        F.count("person").alias("active_people"),
+        F.count_if(F.col("ids") > 1).alias("people_with_several_ids"),
+    )
+
+
 def daily_operations(transactions: DataFrame, segments: DataFrame) -> DataFrame:
     """Count, active customers and total by day, source, the customer's current segment and status."""
     segments = segments.select(F.col("customer_id").alias("global_customer_id"), "customer_segment")

@@ -1,10 +1,15 @@
-"""Entry points for the gold layer."""
+"""Entry points for the gold layer.
+
+Those over the canonical model take the name of a published ``silver_table``, such as the daily load's. Without
+one they conform the sources themselves.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlake.plans.customers.records import current_labels
+from txlake.plans.customers.identity import unify
+from txlake.plans.customers.records import current, current_labels
 from txlake.plans.integration.canonical import completed, silver
 from txlake.plans.marts import activity, indicators, sketches
 from txlake.plans.marts.star import publish_star
@@ -13,20 +18,22 @@ from txlake.sources.tables import Sources
 from txlake.workspace import Destination
 
 
-def _completed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completed(silver(Sources(spark, data_dir)))
+def _completed(spark: SparkSession, data_dir: str, silver_table: str | None) -> DataFrame:
+    return completed(silver(Sources(spark, data_dir), silver_table))
 
 
 def _f2(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).read("f2_transactions")
 
 
-def star_schema(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+def star_schema(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, silver_table: str | None = None
+) -> DataFrame:
     """Publish the transaction fact and its three dimensions, and return the fact joined to them."""
     sources = Sources(spark, data_dir)
     customers = current_labels(sources.read("crm_customers"), "customer_segment")
     products = sources.read("dim_product_cross_reference")
-    star = publish_star(silver(sources), customers, products, into or Destination.scratch(spark))
+    star = publish_star(silver(sources, silver_table), customers, products, into or Destination.scratch(spark))
     return star.joined().select(
         "source_system",
         "source_transaction_id",
@@ -41,25 +48,34 @@ def star_schema(spark: SparkSession, data_dir: str, into: Destination | None = N
     )
 
 
-def kpi_mart(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+def kpi_mart(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, silver_table: str | None = None
+) -> DataFrame:
     """Publish the indicators of completed transactions by month, source and channel, with subtotals."""
-    return publish(indicators.monthly_kpis(_completed(spark, data_dir)), into or Destination.scratch(spark), "kpi_mart")
+    kpis = indicators.monthly_kpis(_completed(spark, data_dir, silver_table))
+    return publish(kpis, into or Destination.scratch(spark), "kpi_mart")
+
+
+def monthly_active_people(spark: SparkSession, data_dir: str, silver_table: str | None = None) -> DataFrame:
+    """Monthly completed volume per person, counting several CRM registrations of one person once."""
+    people = unify(current(Sources(spark, data_dir).read("crm_customers"), "email", "phone"))
+    return indicators.monthly_people(_completed(spark, data_dir, silver_table), people)
 
 
-def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_overview(spark: SparkSession, data_dir: str, silver_table: str | None = None) -> DataFrame:
     """Every CRM customer's segment and status, with their completed transactions in both sources."""
     customers = current_labels(Sources(spark, data_dir).read("crm_customers"), "customer_segment", "customer_status")
-    return indicators.customer_activity(_completed(spark, data_dir), customers)
+    return indicators.customer_activity(_completed(spark, data_dir, silver_table), customers)
 
 
-def daily_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_kpi_trend(spark: SparkSession, data_dir: str, silver_table: str | None = None) -> DataFrame:
     """Daily completed volume, with the last week's amount and the last 30 days' active customers."""
-    return indicators.daily_trend(_completed(spark, data_dir))
+    return indicators.daily_trend(_completed(spark, data_dir, silver_table))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, silver_table: str | None = None) -> DataFrame:
     """The five best-selling canonical products of each month and channel."""
-    return indicators.best_sellers(_completed(spark, data_dir))
+    return indicators.best_sellers(_completed(spark, data_dir, silver_table))
 
 
 def branch_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,24 +22,35 @@ def _f2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(
-    spark: SparkSession, data_dir: str, into: Destination | None = None, cutoff: date = FEATURE_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    into: Destination | None = None,
+    cutoff: date = FEATURE_CUTOFF,
+    silver_table: str | None = None,
 ) -> DataFrame:
     """Store every customer's clustering variables at a cut-off, over both sources."""
-    into = into or Destination.scratch(spark)
-    return features.store_customer_features(silver(Sources(spark, data_dir)), cutoff, into.path("customer_features"))
+    into, transactions = into or Destination.scratch(spark), silver(Sources(spark, data_dir), silver_table)
+    return features.store_customer_features(transactions, cutoff, into.path("customer_features"))
 
 
 def cluster_customers(
-    spark: SparkSession, data_dir: str, into: Destination | None = None, cutoff: date = FEATURE_CUTOFF, seed: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    into: Destination | None = None,
+    cutoff: date = FEATURE_CUTOFF,
+    seed: int = 7,
+    silver_table: str | None = None,
 ) -> DataFrame:
     """Divide the customers into five segments, and store the model and the assignments."""
-    variables = features.customer_features(silver(Sources(spark, data_dir)), cutoff)
+    variables = features.customer_features(silver(Sources(spark, data_dir), silver_table), cutoff)
     return segments.segment(variables, (into or Destination.scratch(spark)).path("segments"), seed=seed)
 
 
-def cluster_count_search(spark: SparkSession, data_dir: str, cutoff: date = FEATURE_CUTOFF, seed: int = 7) -> DataFrame:
+def cluster_count_search(
+    spark: SparkSession, data_dir: str, cutoff: date = FEATURE_CUTOFF, seed: int = 7, silver_table: str | None = None
+) -> DataFrame:
     """Describe segmentations with two to eight clusters, to help choose how many to use."""
-    variables = features.customer_features(silver(Sources(spark, data_dir)), cutoff)
+    variables = features.customer_features(silver(Sources(spark, data_dir), silver_table), cutoff)
     return segments.compare_cluster_counts(variables, seed=seed)
 
 
