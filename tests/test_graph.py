@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -11,9 +13,11 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, records,
 from txlake.errors import ReconciliationError
 from txlake.plans.graph import queries
 from txlake.plans.graph.export import GraphTables
+from txlake.plans.graph.network import CustomerNetwork
 from txlake.plans.graph.purchases import PurchaseGraph, StoredPurchaseEdges
 from txlake.sources.batches import KeyedTable
 from txlake.sources.tables import Sources
+from txlake.workspace import shared_folder
 
 
 @pytest.mark.parametrize(
@@ -81,6 +85,36 @@ def test_paths_are_shortest_chains_from_blocked_customers(spark, tables):
         assert all(b in linked[a] for a, b in zip(path, path[1:]))
 
 
+def test_busy_places_give_the_same_components_and_degrees(spark, odd_tables, as_if_large):
+    network = CustomerNetwork.build(Sources(spark, odd_tables).read("f2_transactions"))
+    assert_matches_sql(network.components(max_paired=3), odd_tables, "customer_components")
+
+
+def test_fifty_thousand_customers_of_two_places_are_never_paired(spark):
+    crowd = 50_000
+    shared = [(at, 1, product) for at in range(crowd) for product in ("a", "b", f"with-{at // 2}")]
+    tail = [
+        (0, 2, "x"), (-1, 2, "x"), (-1, 1, "a"), (-1, 3, "y"), (-1, 3, "z"), (-2, 3, "y"), (-2, 3, "z"), (-3, 1, "a")
+    ]
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("*.parquet"))
+    network = CustomerNetwork.build(frame(spark, shared + tail, "customer_id long, branch_id long, product_id string"))
+
+    expected = [(at, -2, crowd + 2, crowd - 1 + (at == 0)) for at in range(crowd)]
+    assert_same_rows(network.components(), [*expected, (-1, -2, crowd + 2, 2), (-2, -2, crowd + 2, 1), (-3, -3, 1, 0)])
+    paths = network.paths_from(frame(spark, [(-2,)], "customer_id long"), max_hops=6)
+    expected = [(at, 3, [-2, -1, 0, at]) for at in range(1, crowd)]
+    assert_same_rows(paths, [*expected, (-2, 0, [-2]), (-1, 1, [-2, -1]), (0, 2, [-2, -1, 0])])
+    assert sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - earlier) < 40 * crowd
+
+
+def test_vertex_numbers_do_not_depend_on_partitioning(spark):
+    purchases = [(at, str((at + step) % 12)) for at in range(12) for step in (0, 1)]
+    ring = frame(spark, purchases, "customer_id long, product_id string")
+    numbered = (records(PurchaseGraph.build(ring.repartition(parts)).vertices) for parts in (1, 5))
+    assert_same_rows([tuple(row.values()) for row in next(numbered)], next(numbered))
+
+
 def test_communities_beat_the_product_classes(spark, tables):
     found = records(queries.graph_communities(spark, tables))
     labels = {row["vertex_id"]: row["community_id"] for row in found}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, frame, physical_plan, records, settings, tuples
 from txlake.errors import NotConvergedError
+from txlake.operators import jaccard
 from txlake.operators.components import connected_components
 from txlake.operators.dedup import count_copies, expand_copies
 from txlake.operators.edit_distance import near_matches
@@ -208,22 +209,31 @@ def test_nearest_sets_are_found_through_crowded_buckets(spark, as_if_large):
     assert sum(value == best[at] for at, _, _, value in found) >= 0.95 * len(sets)
 
 
-def test_kmeans_recovers_planted_clusters_from_samples(spark):
+def test_nearest_sets_reach_their_recall_where_buckets_need_many_splits(spark):
+    rng = random.Random(4)
+    sets = {at: {*range(12), *rng.sample(range(12, 200), 4)} for at in range(150)}
+    sets |= {1_000 + at: {*sorted(items)[:-1], 500 + at} for at, items in sets.items()}
+    rows = frame(spark, [(at, sorted(items)) for at, items in sets.items()], "id long, items array<int>")
+    assert jaccard._small_buckets(rows.toDF("kind", "items"), range(1), 8).agg(F.max("hashes")).first()[0] > 12
+    found = tuples(nearest_sets(rows, 1, 0.3, bucket_size=8))
+    assert sum(value >= 15 / 17 - 0.1 for *_, value in found) >= 0.9 * len(sets)
+
+
+def test_kmeans_recovers_planted_clusters_among_many_points(spark):
     planted = np.array([[0.0, 0.0], [9.0, 0.0], [0.0, 9.0]])
-    noise = np.random.default_rng(1).normal(size=(900, 2))
-    points = np.tile(planted, (300, 1)) + noise
-    centres = fit_centres(
-        frame(spark, [(p.tolist(),) for p in points], "point array<double>"), [3], 1, sample_points=60
-    )[3]
+    points = np.tile(planted, (3_000, 1)) + np.random.default_rng(1).normal(size=(9_000, 2))
+    centres = fit_centres(frame(spark, [(p.tolist(),) for p in points], "point array<double>"), [3], 1)[3]
     means = [points[at::3].mean(axis=0) for at in range(3)]
     assert all(min(np.abs(mean - centre).max() for centre in centres) < 0.02 for mean in means)
 
 
-def test_kmeans_gives_a_heavy_point_its_own_centre(spark):
+def test_kmeans_gives_a_heavy_point_its_own_centre_or_says_that_it_is_unfinished(spark):
     spread = np.random.default_rng(2).normal(size=(2000, 2)).tolist()
     points = frame(spark, [(point,) for point in spread + [[4.0, 0.0]] * 1000], "point array<double>")
-    centres = fit_centres(points, [2], 1, max_passes=1, sample_points=40)[2]
+    centres = fit_centres(points, [2], 1)[2]
     assert min(np.abs(np.array([4.0, 0.0]) - centre).max() for centre in centres) < 0.2
+    with pytest.raises(NotConvergedError):
+        fit_centres(points, [2], 1, max_passes=1)
 
 
 def test_kmeans_gives_no_more_centres_than_distinct_points(spark):

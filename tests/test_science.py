@@ -100,6 +100,10 @@ def test_inactivity_model_with_one_class(spark, into, label):
     assert tuples(scored) == [(1, 1 - label, label)]
 
 
+def test_inactivity_model_with_nobody_to_score(spark, into):
+    assert tuples(inactivity.train_and_score(frame(spark, [], BEHAVIOUR), date(2022, 11, 1), into.folder)) == []
+
+
 def test_look_alikes_are_true_and_mostly_the_best(spark, tables):
     baskets = defaultdict(set)
     for row in sql_rows(tables, "purchase_counts"):

@@ -7,6 +7,8 @@ term, and lets one hub flood the graph with its label.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,21 @@ from txlake.operators.skew import lookup
 from txlake.workspace import materialize
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.01, max_levels: int = 20, sweeps: int = 1) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.01, sweeps: int = 1) -> DataFrame:
     """A ``label`` for every ``vertex`` of a stored graph that lists each weighted edge in both directions.
 
     Number a bipartite graph's many light vertices, such as customers, even and the others odd. The even ones join
     first: until they have, a hub is the strongest single tie of everything it touches. Communities then merge
-    until a level adds less than ``min_gain`` to the modularity. Last, ``sweeps`` times, each side in turn moves
-    to its best communities, so that no two neighbours move at once. Labels travel only along edges.
+    until a level adds less than ``min_gain`` to the modularity, which must happen because that is bounded. Last,
+    ``sweeps`` times, each side in turn moves to its best communities, so that no two neighbours move at once.
+    Labels travel only along edges.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     volumes = first_volumes = _volumes(edges)
     weight, quality = _modularity(volumes)
     graph, levels = edges, []
-    for level in range(max_levels):
+    for level in count():
         may_move = F.lit(True) if level else F.pmod("src", F.lit(2)) == 0
         merged = _merge_with_best_neighbour(graph, volumes, weight, may_move)
         graph = relabel(relabel(graph, merged, "src"), merged, "dst").groupBy("src", "dst")

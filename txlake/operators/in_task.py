@@ -44,7 +44,7 @@ def closest_sets(sizes: np.ndarray, items: np.ndarray, neighbours: int) -> tuple
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return sum((points[:, at, None] - centres[:, at]) ** 2 for at in range(points.shape[1]))
 
 
 def cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -53,23 +53,3 @@ def cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -
     figures = np.column_stack([np.ones(len(points)), distances.min(axis=1), points]) * weights[:, None]
     nearest = distances.argmin(axis=1)
     return np.column_stack([np.bincount(nearest, column, len(centres)) for column in figures.T])
-
-
-def sample_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: list[int], tolerance: float) -> np.ndarray:
-    """K-means on a sample of at least ``k`` distinct points, from a k-means++ start. No cluster ends up empty."""
-    random = np.random.default_rng(seed)
-    centres, chances = np.empty((0, points.shape[1])), weights
-    while len(centres) < k:
-        centres = np.vstack([centres, points[random.choice(len(points), p=chances / chances.sum())]])
-        chances = weights * _squared_distances(points, centres).min(axis=1)
-
-    sums = cluster_sums(points, weights, centres)
-    for _ in range(100):
-        means = sums[:, 2:] / sums[:, :1]
-        sums = cluster_sums(points, weights, means)
-        if not sums[:, 0].all():
-            break
-        centres, moved = means, np.abs(means - centres).max()
-        if moved <= tolerance:
-            break
-    return centres

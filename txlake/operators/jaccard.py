@@ -1,15 +1,17 @@
 """Approximate nearest neighbours of sets by Jaccard similarity.
 
-Two sets have the same MinHash with a probability equal to their similarity, so sets are bucketed by several
-independent MinHashes. A crowded bucket is never truncated or compared as a whole: it is split by further
-MinHashes until it is small. Splitting it in two independent ways makes up for the half of the pairs at
-similarity 0.5 that each way separates (after Christiani, Pagh and Sivertsen 2018).
+Two sets have the same MinHash with a probability equal to their similarity. A *tree* buckets the sets by one
+MinHash, and a crowded bucket is never truncated: its signature grows by half until it is small. So a set whose
+bucket took h hashes meets a neighbour of similarity s there with probability s^h. Trees are added until those
+probabilities show that the wanted recall is reached, whatever the size and shape of the input.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
-from itertools import count, pairwise
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,24 @@ from txlake.operators.in_task import closest_sets
 from txlake.operators.skew import lookup, task_count
 from txlake.workspace import materialize
 
-FIRST_HASHES = 12
+FIRST_TREES = 12
 BUCKET_SIZE = 256
-# A bucket still crowded at this depth holds sets that are all much alike, and is split one way only.
-_BRANCHING_DEPTH = 5
 # Buckets reach Python in packs of about this many sets, since most are too small to be worth a call.
 _PACK_SETS = 50_000
 
 
-def nearest_sets(sets: DataFrame, neighbours: int, min_similarity: float, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+@dataclass(frozen=True)
+class Recall:
+    """Of the sets with a neighbour as similar as ``close``, this ``share`` get one ``within`` that of the best."""
+
+    share: float = 0.95
+    close: float = 0.5
+    within: float = 0.1
+
+
+def nearest_sets(
+    sets: DataFrame, neighbours: int, min_similarity: float, bucket_size: int = BUCKET_SIZE, recall: Recall = Recall()
+) -> DataFrame:
     """Up to ``neighbours`` rows per ``id``: ``rank``, ``neighbour`` and their exact ``similarity``.
 
     ``sets`` has one row per 64-bit ``id`` with its ``items`` as a sorted, non-empty array without repeats. Ties take
@@ -41,7 +52,7 @@ def nearest_sets(sets: DataFrame, neighbours: int, min_similarity: float, bucket
     kinds = leading.groupBy("items").agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
     kinds = materialize(kinds, "distinct-sets")
 
-    matches = _best_in_buckets(_small_buckets(kinds.drop("ids"), bucket_size), neighbours, min_similarity)
+    matches = _search(kinds, neighbours, min_similarity, bucket_size, recall)
     equal = kinds.select("kind", F.col("kind").alias("other"), F.lit(1.0).alias("similarity"))
     # A kind has a few matches from each of its buckets, so its list is short whatever the input's size.
     best = F.sort_array(F.collect_set(F.struct((-F.col("similarity")).alias("order"), "other", "similarity")))
@@ -59,30 +70,53 @@ def nearest_sets(sets: DataFrame, neighbours: int, min_similarity: float, bucket
     return ranked.select("id", (F.col("at") + 1).alias("rank"), "entry.neighbour", "entry.similarity")
 
 
-def _min_hash(seed: Column) -> Column:
-    return F.array_min(F.transform("items", lambda item: F.xxhash64(seed, item)))
+def _search(kinds: DataFrame, neighbours: int, min_similarity: float, bucket_size: int, recall: Recall) -> DataFrame:
+    """The matches from as many trees as the recall needs. Each round doubles their number."""
+    buckets, matches, trees = [], [], range(FIRST_TREES)
+    while True:
+        buckets.append(_small_buckets(kinds.drop("ids"), trees, bucket_size))
+        matches.append(materialize(_best_in_buckets(buckets[-1], neighbours, min_similarity), "matches"))
+        found = reduce(DataFrame.union, matches)
+        if _recall_is_reached(kinds, reduce(DataFrame.union, buckets), found, recall):
+            return found
+        trees = range(trees.stop, 2 * trees.stop)
+
+
+def _recall_is_reached(kinds: DataFrame, buckets: DataFrame, matches: DataFrame, recall: Recall) -> bool:
+    """Whether few misses are expected, even if every set had an unseen neighbour just good enough to count as one."""
+    best = matches.groupBy("kind").agg(F.max("similarity").alias("best"))
+    with_copies = F.when(F.size("ids") > 1, 1.0).otherwise(F.col("best")).alias("best")
+    best = kinds.join(best, "kind", "left").select("kind", with_copies)
+    unseen = F.least(F.greatest(F.col("best") + recall.within, F.lit(recall.close)), F.lit(1.0))
+    in_every_tree = F.product(1 - unseen ** F.col("hashes")).alias("miss")
+    misses = buckets.join(best, "kind").groupBy("kind", "best").agg(in_every_tree)
+    expected, with_close = misses.agg(F.sum("miss"), F.count_if(F.col("best") >= recall.close)).first()
+    return (expected or 0) <= (1 - recall.share) * max(with_close, 1)
+
+
+def _split(entries: DataFrame, hashes: int, more: int) -> DataFrame:
+    """Move each entry, whose bucket took ``hashes``, into a finer one set by ``more`` MinHashes peculiar to it."""
 
+    def min_hash(number: Column) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.xxhash64("bucket", number, item)))
 
-def _split(entries: DataFrame, ways: int, hashes: int) -> DataFrame:
-    """Move each entry into ``ways`` finer buckets, each set by that many MinHashes peculiar to its bucket."""
-    seeded = entries.withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(ways))))
-    signature = F.transform(F.sequence(F.lit(1), F.lit(hashes)), lambda n: _min_hash(F.xxhash64("bucket", "way", n)))
-    return seeded.select("kind", "items", F.xxhash64("bucket", "way", signature).alias("bucket"))
+    bucket = F.xxhash64("bucket", F.transform(F.sequence(F.lit(1), F.lit(more)), min_hash))
+    return entries.select("kind", "items", bucket.alias("bucket"), F.lit(hashes + more).alias("hashes"))
 
 
-def _small_buckets(kinds: DataFrame, bucket_size: int) -> DataFrame:
-    """Every ``kind`` with its ``items`` in each ``bucket`` that it falls into. None holds more than ``bucket_size``."""
-    entries, settled = _split(kinds.withColumn("bucket", F.lit(0)), FIRST_HASHES, 1), []
-    for depth in count(1):
-        entries = materialize(entries, "buckets")
+def _small_buckets(kinds: DataFrame, trees: range, bucket_size: int) -> DataFrame:
+    """Every ``kind`` in its ``bucket`` of each tree, with the ``hashes`` that took. None holds over ``bucket_size``."""
+    entries = kinds.withColumn("bucket", F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1]))))
+    settled, hashes = [], 0
+    while True:
+        more = max(ceil(hashes / 2), 1)
+        entries, hashes = materialize(_split(entries, hashes, more), "buckets"), hashes + more
         crowded = entries.groupBy("bucket").count().where(F.col("count") > bucket_size)
         crowded = materialize(crowded.drop("count"), "crowded")
         if crowded.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, [entries, *settled])
         settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))
-        ways, hashes = (2, 1) if depth < _BRANCHING_DEPTH else (1, 2 ** (depth - _BRANCHING_DEPTH))
-        entries = _split(lookup(entries, crowded, ["bucket"], "left_semi"), ways, hashes)
-    return reduce(DataFrame.unionByName, [*settled, entries])
+        entries = lookup(entries, crowded, ["bucket"], "left_semi")
 
 
 def _best_in_buckets(entries: DataFrame, neighbours: int, min_similarity: float) -> DataFrame:
@@ -104,5 +138,5 @@ def _best_in_buckets(entries: DataFrame, neighbours: int, min_similarity: float)
 
     tasks = task_count(entries.sparkSession)
     packs = max(entries.count() // _PACK_SETS, 4 * tasks)
-    packed = entries.withColumn("pack", F.pmod("bucket", F.lit(packs))).repartition(tasks, "pack")
+    packed = entries.drop("hashes").withColumn("pack", F.pmod("bucket", F.lit(packs))).repartition(tasks, "pack")
     return packed.groupBy("pack").applyInArrow(compare, "kind long, other long, similarity double")

@@ -1,12 +1,13 @@
 """K-means for several numbers of clusters and several starts at once.
 
-MLlib would scan the points some twenty times for every number and every start. Here each start settles on a
-sample of its own, in a task of its own (Bradley and Fayyad 1998). Lloyd's iterations then run over all the
-points, and each pass serves all the models.
+MLlib would scan the points some twenty times for every number and every start. Here each pass serves all the
+models, both while k-means++ draws their centres (Arthur and Vassilvitskii 2007) and during Lloyd's iterations.
+Every pass covers all points, at any size.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,64 +15,61 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlake.operators.in_task import cluster_sums, sample_centres
+from txlake.errors import NotConvergedError
+from txlake.operators.in_task import cluster_sums
 from txlake.workspace import materialize
 
 STARTS = 8
-SAMPLE_POINTS = 4096
 
 
 def fit_centres(
-    points: DataFrame,
-    counts: Iterable[int],
-    seed: int,
-    tolerance: float = 0.01,
-    max_passes: int = 30,
-    sample_points: int = SAMPLE_POINTS,
+    points: DataFrame, counts: Iterable[int], seed: int, tolerance: float = 0.001, max_passes: int = 300
 ) -> dict[int, list[list[float]]]:
     """The centres for each number of clusters in ``counts``, over the array column ``point``.
 
-    Every centre is the nearest to some point. A number above that of the distinct points is cut down to it.
-    Iterations end when no coordinate of a centre moves by more than ``tolerance``.
+    Every centre is the nearest to some point. A number above that of the distinct points is cut down to it. Each
+    start runs until a pass lowers its cost by less than the share ``tolerance``, and the cheapest one wins.
+    Raises ``NotConvergedError`` if a start needs more than ``max_passes``.
     """
     weighted = materialize(points.groupBy("point").agg(F.count("*").cast("double").alias("weight")), "points")
-    distinct, total = weighted.agg(F.count("*"), F.sum("weight")).first()
+    distinct = weighted.count()
     counts = sorted({min(k, distinct) for k in counts} - {0})
     if not counts:
         return {}
-    # A point that stands for many rows is drawn more readily, so that no sample misses a heavy one.
-    chance = F.least(F.greatest(F.lit(1 / distinct), F.col("weight") / total) * sample_points, F.lit(1.0))
-    models = _starts(weighted, counts, seed, tolerance, chance)
+    models = [(np.inf, centres[:k]) for centres in _starts(weighted, counts[-1], seed) for k in counts]
 
     best: dict[int, tuple[float, np.ndarray]] = {}
     for _ in range(max_passes):
-        if not models:
-            break
-        moving = {}
-        for centres, sums in zip(models, _one_pass(weighted, models)):
+        moving = []
+        for (before, centres), sums in zip(models, _one_pass(weighted, [centres for _, centres in models])):
             k, cost = len(centres), sums[:, 1].sum()
-            if sums[:, 0].all() and (k not in best or cost < best[k][0]):
-                best[k], moving[k] = (cost, centres), sums[:, 2:] / sums[:, :1]
-        models = [means for k, means in moving.items() if np.abs(means - best[k][1]).max() > tolerance]
-    return {k: best[k][1].tolist() for k in counts}
-
-
-def _starts(weighted: DataFrame, counts: list[int], seed: int, tolerance: float, chance: Column) -> list[np.ndarray]:
-    def settle(sample: pd.DataFrame) -> pd.DataFrame:
-        # Sorted, so that a seed gives the same centres however the rows were partitioned.
-        sample = sample.sort_values("draw")
-        points, weights, start = np.stack(sample["point"]), sample["weight"].to_numpy(), int(sample["start"].iloc[0])
-        possible = (k for k in counts if k <= len(points))
-        found = (sample_centres(points, weights, k, [abs(seed), start, k], tolerance) for k in possible)
-        return pd.DataFrame({"start": start, "centres": [centres.tolist() for centres in found]})
-
-    drawn = weighted.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))).withColumn(
-        "draw", F.xxhash64(F.lit(seed), "start", "point")
-    )
-    kept = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= chance).withColumn("weight", F.col("weight") / chance)
-    samples = kept.repartition(STARTS, "start").groupBy("start")
-    found = samples.applyInPandas(settle, "start int, centres array<array<double>>").collect()
-    return [np.array(centres) for _, centres in sorted(found)]
+            if sums[:, 0].all():
+                if k not in best or cost < best[k][0]:
+                    best[k] = cost, centres
+                if cost < (1 - tolerance) * before:
+                    moving.append((cost, sums[:, 2:] / sums[:, :1]))
+        if not (models := moving):
+            return {k: best[k][1].tolist() for k in counts}
+    raise NotConvergedError(f"The centres were still moving after {max_passes} passes")
+
+
+def _starts(weighted: DataFrame, k: int, seed: int) -> list[np.ndarray]:
+    """``k`` centres for each start, each drawn by its weight times its squared distance from those before it.
+
+    Every point waits an exponential time at that rate, and the first wins. The times come from hashes, so a seed
+    gives the same centres however the rows are partitioned.
+    """
+    chosen: list[list[list[float]]] = [[] for _ in range(STARTS)]
+    for drawn in range(k):
+        rate = F.col("weight")
+        if drawn:
+            known = F.from_json(F.lit(json.dumps(chosen)), "array<array<array<double>>>")[F.col("start")]
+            rate *= nearest_centre(F.col("point"), known, len(chosen[0][0]))["cost"]
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(drawn), "start", "point"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        entrants = weighted.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))))
+        for start, point in entrants.groupBy("start").agg(F.max_by("point", rate / -F.log(uniform))).collect():
+            chosen[start].append(point)
+    return [np.array(centres) for centres in chosen]
 
 
 def _one_pass(weighted: DataFrame, models: list[np.ndarray]) -> list[np.ndarray]:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlake.operators.skew import SALT, find_hot_keys, lookup, task_count
+from txlake.operators.skew import SALT, find_hot_keys, is_small, lookup, task_count
 from txlake.workspace import cached, materialize
 
 # How many iterations share one plan before its result is stored to cut the lineage.
@@ -24,24 +24,41 @@ def breadth_first(
     seeds: DataFrame,
     max_hops: int,
     extend: Callable[[Column, Column], Column] = lambda trail, vertex: trail,
+    cliques: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``vertex`` within ``max_hops`` of the seeds, with its fewest ``hops`` and a ``trail``.
 
     ``seeds`` has one row per ``vertex`` with its own ``trail``. A newly reached vertex takes the least trail
     among its neighbours one hop closer, passed through ``extend``: the seed's id gives the nearest seed, and
-    an array to which ``extend`` appends gives a shortest path.
+    an array to which ``extend`` appends gives a shortest path. ``cliques`` may list each ``vertex`` of a
+    ``clique``, all of which are neighbours without an edge for every pair.
+
+    A small frontier is broadcast. For large ones the edges are partitioned once and kept.
     """
     hubs = find_hot_keys(edges, ["src"])
+    keys = ["src", SALT] if hubs else ["src"]
+    arranged = (hubs.spread(edges) if hubs else edges).repartition(task_count(edges.sparkSession), *keys)
+    least = F.min("trail").alias("trail")
+
+    def offers(frontier: DataFrame) -> DataFrame:
+        senders = frontier.select(F.col("vertex").alias("src"), "trail")
+        if is_small(frontier):
+            sent = edges.join(F.broadcast(senders), "src")
+        else:
+            sent = arranged.join((hubs.replicate(senders) if hubs else senders).hint("shuffle_hash"), keys)
+        sent = sent.select(F.col("dst").alias("vertex"), "trail")
+        if cliques is None:
+            return sent
+        entered = cliques.join(frontier, "vertex").groupBy("clique").agg(least)
+        return sent.unionByName(lookup(cliques, entered, ["clique"], "inner").select("vertex", "trail"))
+
     levels = [materialize(seeds.select("vertex", F.lit(0).alias("hops"), "trail"), "frontier")]
-    for hops in range(1, max_hops + 1):
-        if levels[-1].isEmpty():
-            break
-        frontier = levels[-1].select(F.col("vertex").alias("src"), "trail")
-        offered = lookup(edges, frontier, ["src"], "inner", hot=hubs).groupBy(F.col("dst").alias("vertex"))
-        visited = reduce(DataFrame.union, levels).select("vertex")
-        reached = offered.agg(F.min("trail").alias("trail")).join(visited, "vertex", "left_anti")
-        trail = extend(F.col("trail"), F.col("vertex")).alias("trail")
-        levels.append(materialize(reached.select("vertex", F.lit(hops).alias("hops"), trail), "frontier"))
+    with cached(arranged):
+        while len(levels) <= max_hops and not levels[-1].isEmpty():
+            visited = reduce(DataFrame.union, levels).select("vertex")
+            reached = offers(levels[-1]).groupBy("vertex").agg(least).join(visited, "vertex", "left_anti")
+            trail = extend(F.col("trail"), F.col("vertex")).alias("trail")
+            levels.append(materialize(reached.select("vertex", F.lit(len(levels)).alias("hops"), trail), "frontier"))
     return reduce(DataFrame.union, levels)
 
 

@@ -18,6 +18,8 @@ from txlake.workspace import materialize
 
 # An account on more than this share of all transactions is the walk-in account of the tills, not a person.
 MAX_PERSONAL_SHARE = 0.05
+# The customers of a place with more of them than this are never paired up. It changes the plan, not the result.
+MAX_PAIRED_CUSTOMERS = 128
 
 
 def blocked_customers(mappings: Mappings, exports: DataFrame) -> DataFrame:
@@ -28,12 +30,68 @@ def blocked_customers(mappings: Mappings, exports: DataFrame) -> DataFrame:
     return lookup(accounts, owners, ["global_customer_id"], "left_semi").select(F.col("_code").alias("customer_id"))
 
 
+@dataclass(frozen=True)
+class _CompactLinks:
+    """All links, in tables that grow with the customers and not with their pairs.
+
+    Customers who share two busy places are linked, so each such pair of places is a clique. ``busy`` lists the
+    ``places`` of every ``vertex`` with at least two. Any other link needs a quiet place, whose few customers can
+    be paired up: those are the ``edges``.
+    """
+
+    busy: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, places: DataFrame, max_paired: int) -> _CompactLinks:
+        sizes = places.groupBy("group").count().where("count > 1")
+        sized = materialize(lookup(places, sizes, ["group"], "inner"), "shared-places")
+        is_busy = F.col("count") > max_paired
+        busy = sized.where(is_busy).groupBy(F.col("member").alias("vertex"))
+        busy = materialize(busy.agg(F.sort_array(F.collect_list("group")).alias("places")), "busy-places")
+
+        quiet = sized.where(~is_busy).select("group", "member")
+        met = quiet.toDF("group", "src").join(quiet.toDF("group", "dst"), "group").where("src < dst")
+        pairs = met.groupBy("src", "dst").count()
+        for end in ("src", "dst"):
+            pairs = pairs.join(busy.toDF(end, f"{end}_places"), end, "left")
+        in_common = F.greatest(F.array_size(F.array_intersect("src_places", "dst_places")), F.lit(0))
+        edges = pairs.where((in_common < 2) & (F.col("count") + in_common >= 2)).select("src", "dst")
+        return cls(busy.where(F.size("places") > 1), materialize(edges, "customer-links"))
+
+    def cliques(self) -> DataFrame:
+        firsts = self.busy.select("vertex", "places", F.posexplode("places").alias("at", "first"))
+        seconds = firsts.withColumn("second", F.explode(F.slice("places", F.col("at") + 2, F.size("places"))))
+        return materialize(seconds.select("vertex", F.struct("first", "second").alias("clique")), "cliques")
+
+    def spanning_edges(self) -> DataFrame:
+        """Edges that connect the same customers as all links do: each clique becomes a star."""
+        cliques = self.cliques()
+        centres = cliques.groupBy("clique").agg(F.min("vertex").alias("dst"))
+        stars = lookup(cliques, centres, ["clique"], "inner").select(F.col("vertex").alias("src"), "dst")
+        return self.edges.unionByName(stars)
+
+    def degrees(self) -> DataFrame:
+        """Customers with the same busy places form a class, and links between classes count by their sizes."""
+        classes = self.busy.groupBy("places").agg(F.min("vertex").alias("member"), F.count("*").alias("size"))
+        classes = materialize(classes, "place-classes")
+        linked = overlapping_pairs(materialize(classes.select("member", F.explode("places").alias("group")), "places"))
+        linked = both_directions(linked.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        neighbours = linked.join(classes.select(F.col("member").alias("dst"), "size"), "dst")
+        others = neighbours.groupBy(F.col("src").alias("member")).agg(F.sum("size").alias("others"))
+        degree = (F.col("size") - 1 + F.coalesce("others", F.lit(0))).alias("degree")
+        per_class = classes.join(others, "member", "left").select("places", degree)
+        in_cliques = lookup(self.busy, per_class, ["places"], "inner").select("vertex", "degree")
+        on_edges = both_directions(self.edges).select("src", F.lit(1))
+        return in_cliques.union(on_edges).groupBy("vertex").agg(F.sum("degree").alias("degree"))
+
+
 @dataclass(frozen=True)
 class CustomerNetwork:
     """The customers, and a link between any two who share at least two places: pairs of branch and product."""
 
     customers: DataFrame
-    links: DataFrame
+    places: DataFrame
 
     @classmethod
     def build(cls, transactions: DataFrame, max_share: float = MAX_PERSONAL_SHARE) -> CustomerNetwork:
@@ -46,28 +104,29 @@ class CustomerNetwork:
             .join(walk_ins, "customer_id", "left_anti")
             .select(F.col("customer_id").alias("member"), F.struct("branch_id", "product_id").alias("group"))
         )
-        links = overlapping_pairs(materialize(places.distinct(), "places"), distinct=F.col("group.branch_id"))
         customers = accounts.where(personal).select("customer_id").dropna()
-        return cls(customers, links.toDF("customer_a", "customer_b", "shared_places", "shared_branches"))
+        return cls(customers, materialize(places.distinct(), "places"))
+
+    def links(self) -> DataFrame:
+        """Every linked pair, with the places and branches that it shares. Two busy places make this quadratic."""
+        pairs = overlapping_pairs(self.places, distinct=F.col("group.branch_id"))
+        return pairs.toDF("customer_a", "customer_b", "shared_places", "shared_branches")
 
-    def components(self) -> DataFrame:
+    def components(self, max_paired: int = MAX_PAIRED_CUSTOMERS) -> DataFrame:
         """Every customer's connected group, its size, and the customer's number of links."""
-        edges = self._edges()
-        degrees = both_directions(edges).groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
-        groups = describe_components(self.customers.toDF("vertex"), edges).join(degrees, "vertex", "left")
-        return groups.select(
+        links = _CompactLinks.of(self.places, max_paired)
+        groups = describe_components(self.customers.toDF("vertex"), links.spanning_edges())
+        return groups.join(links.degrees(), "vertex", "left").select(
             F.col("vertex").alias("customer_id"),
             F.col("component").alias("component_id"),
             "component_size",
             F.coalesce("degree", F.lit(0)).alias("degree"),
         )
 
-    def paths_from(self, seeds: DataFrame, max_hops: int) -> DataFrame:
+    def paths_from(self, seeds: DataFrame, max_hops: int, max_paired: int = MAX_PAIRED_CUSTOMERS) -> DataFrame:
         """A shortest chain of links from any ``customer_id`` in ``seeds`` to each customer within reach."""
         known_seeds = self.customers.join(seeds, "customer_id", "left_semi")
         start = known_seeds.toDF("vertex").withColumn("trail", F.array("vertex"))
-        reached = breadth_first(both_directions(self._edges()), start, max_hops, extend=F.array_append)
+        links = _CompactLinks.of(self.places, max_paired)
+        reached = breadth_first(both_directions(links.edges), start, max_hops, F.array_append, links.cliques())
         return reached.toDF("customer_id", "hops", "path")
-
-    def _edges(self) -> DataFrame:
-        return materialize(self.links.select("customer_a", "customer_b").toDF("src", "dst"), "customer-links")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.operators.communities import find_communities
@@ -18,6 +18,7 @@ from txlake.sources.batches import BatchTable, KeyedTable
 from txlake.workspace import cached, materialize
 
 EDGE = ["customer_id", "product_id"]
+_NUMBERING_BUCKETS = 1 << 20
 
 
 def purchase_counts(transactions: DataFrame) -> DataFrame:
@@ -54,8 +55,10 @@ class PurchaseGraph:
         purchases = materialize(purchase_counts(transactions), "purchases")
         sides = (purchases.groupBy(column).agg(F.count("*").alias("degree")) for column in EDGE)
         vertices = next(sides).unionByName(next(sides), allowMissingColumns=True)
-        number = F.monotonically_increasing_id() * 2 + F.isnull("customer_id").cast("long")
-        # The numbers depend on partitioning, so they are stored before anything uses them.
+        # Numbered within hash buckets, so that ties between vertices don't depend on partitioning.
+        bucket = F.pmod(F.xxhash64(*EDGE), F.lit(_NUMBERING_BUCKETS))
+        place = F.row_number().over(Window.partitionBy(bucket).orderBy(*EDGE)).cast("long")
+        number = (place * _NUMBERING_BUCKETS + bucket) * 2 + F.isnull("customer_id").cast("long")
         vertices = materialize(vertices.withColumn("vertex", number), "vertices")
         edges = purchases
         for column, end in zip(EDGE, ("src", "dst")):

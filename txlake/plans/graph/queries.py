@@ -22,10 +22,12 @@ def _blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked_customers(Mappings.read(sources, "customer"), sources.read("crm_customers"))
 
 
-def transaction_graph(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+def transaction_graph(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, silver_table: str | None = None
+) -> DataFrame:
     """Store the vertices and edges of the customer-product-transaction graph, and return the edges."""
-    into = into or Destination.scratch(spark)
-    return GraphTables.of_transactions(silver(Sources(spark, data_dir))).store(into.path("transaction_graph")).edges
+    into, transactions = into or Destination.scratch(spark), silver(Sources(spark, data_dir), silver_table)
+    return GraphTables.of_transactions(transactions).store(into.path("transaction_graph")).edges
 
 
 def graph_incremental_update(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
@@ -42,7 +44,7 @@ def co_purchase_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of customers who have at least two combinations of branch and product in common."""
-    return CustomerNetwork.build(_f2(spark, data_dir)).links
+    return CustomerNetwork.build(_f2(spark, data_dir)).links()
 
 
 def customer_components(spark: SparkSession, data_dir: str) -> DataFrame:

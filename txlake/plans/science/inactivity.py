@@ -59,8 +59,11 @@ def evaluate(scored: DataFrame) -> dict[str, float | None]:
 
 
 def train_and_score(dataset: DataFrame, scored_cutoff: date, folder: str) -> DataFrame:
-    """Learn from the cut-offs whose outcome was known by ``scored_cutoff``, and score the customers at it."""
+    """Learn from the cut-offs whose outcome was known by ``scored_cutoff``, and score the customers at it, if any."""
     dataset, cutoff = materialize(dataset, "model-dataset"), F.col("cutoff_date")
+    if dataset.where(cutoff == F.lit(scored_cutoff)).isEmpty():
+        nobody = dataset.limit(0).select("customer_id", "went_quiet", F.lit(None).cast("double").alias("probability"))
+        return replace_folder(nobody, f"{folder}/scores")
     train(dataset.where(cutoff <= F.lit(scored_cutoff - timedelta(days=QUIET_DAYS))), f"{folder}/model")
     scored = score(dataset.where(cutoff == F.lit(scored_cutoff)), f"{folder}/model")
     scored = replace_folder(scored.select("customer_id", "went_quiet", "probability"), f"{folder}/scores")
