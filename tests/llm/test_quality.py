@@ -22,6 +22,16 @@ def test_features_cover_words_pairs_and_characters():
     assert len(subword_features(b"", 18, 4)) > 0
 
 
+def test_repetition_is_learned_from_other_words():
+    def stutter(seed: int) -> bytes:
+        return " ".join(word for word in prose(seed, 10) for _ in range(8)).encode()
+
+    texts = [*(" ".join(prose(seed, 80)).encode() for seed in range(30)), *map(stutter, range(30, 40))]
+    model = quality.fit(texts, [1] * 30 + [0] * 10)
+    for text, label in ((stutter(99), 0), (" ".join(prose(99, 80)).encode(), 1)):
+        assert (model.embeddings[subword_features(text, 18, 4)].mean(axis=0) @ model.output).argmax() == label
+
+
 def test_unseen_texts_are_told_apart_despite_odd_rows(spark):
     rows = frame(
         spark, [*((n, made_up_text(n)) for n in range(100)), (1, made_up_text(1)), (None, "x"), (100, None)], DOCUMENTS

@@ -38,7 +38,7 @@ class Forest:
     """The trees over one shard's vectors, which are given in order of their ids."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
-        self._ids, self._vectors, self._search = ids, vectors, search
+        self._ids, self._vectors, self._search = ids, np.require(vectors, requirements="C"), search
         norms = np.linalg.norm(vectors, axis=1)
         self._reach = norms.max()
         # One more coordinate puts all vectors on a sphere, where the greatest inner product is the least angle.

@@ -19,6 +19,8 @@ from txlake.llm.scratch import Scratch
 from txlake.llm.tables import text_bytes
 from txlake.llm.windows import KEY_BASE, rows_of, word_symbols
 
+_REPEAT_KINDS, _NO_WORDS = word_symbols(b"<doubled-word> <repeated-triple>"), word_symbols(b"<no-words>")
+
 
 @dataclass(frozen=True)
 class Training:
@@ -36,13 +38,24 @@ class Training:
 
 
 def subword_features(content: bytes, bucket_bits: int, longest_ngram: int) -> np.ndarray:
-    """The table rows of a text's words, word pairs and character n-grams, with repeats. Never empty."""
-    base, words = np.uint64(KEY_BASE), word_symbols(content)
+    """The table rows of a text's words, word pairs and character n-grams, with repeats. Never empty.
+
+    A mean of vectors can't tell that unseen words repeat. So a pair of equal words, and a triple that the text has
+    had before, also count for a row of their kind, as heavily as a short word's n-grams.
+    """
+    base, shift, words = np.uint64(KEY_BASE), np.uint64(64 - bucket_bits), word_symbols(content)
+    if not len(words):
+        return (_NO_WORDS >> shift).view(np.int64)
+    pairs = (words[:-1] * base + words[1:]) * base
+    triples = np.sort(pairs[:-1] + words[2:])
+    repeats = np.count_nonzero(words[1:] == words[:-1]), np.count_nonzero(triples[1:] == triples[:-1])
+    kinds = np.repeat(_REPEAT_KINDS, np.multiply(repeats, 2 * longest_ngram))
+
     characters = np.frombuffer(f" {content.decode(errors='replace')} ".encode("utf-32-le"), "<u4").astype(np.uint64)
-    hashes = [words, (words[:-1] * base + words[1:]) * base, (characters + np.uint64(1)) * base]
+    hashes = [words, pairs, kinds, (characters + np.uint64(1)) * base]
     for length in range(1, longest_ngram):
         hashes.append((hashes[-1][:-1] + characters[length:]) * base)
-    return (np.concatenate(hashes) >> np.uint64(64 - bucket_bits)).view(np.int64)
+    return (np.concatenate(hashes) >> shift).view(np.int64)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -59,7 +72,10 @@ class QualityModel:
     training: Training
 
     def score(self, text: str = "text") -> Column:
-        """The probability of label 1, from the whole text in that column and nothing else. Null counts as empty."""
+        """The probability of label 1, from the whole text in that column and nothing else.
+
+        Null, empty and blank texts all get one score, which is near 0.5 unless such texts were labelled.
+        """
         # The layers are linear, so each bucket's vector can be turned into its log-odds beforehand.
         log_odds = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         shape = self.training.bucket_bits, self.training.longest_ngram
