@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables.
-All but the last return the columns they were given. Null and empty texts pass through like any other; each
-operator's docstring says how it treats them, and repeated rows. No documents give no rows.
+All but the last return the columns they were given, whatever their names. Texts of any length are taken whole,
+and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,20 +19,29 @@ from txlake.llm.tables import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, rejects. Without labels all stay."""
+    """Drop the documents that a classifier, trained on the labelled ones, rejects.
+
+    Without labels all stay, and so do null and empty texts unless the labels condemn such. Repeated rows share a fate.
+    """
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score() >= QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies, in one row."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and empty texts are copies of nothing and stay. Of rows that share an id, null being one, one stays.
+    """
     kept = keep_one_per_group(docs, near_duplicate_groups(docs))
     repeats_an_id = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept.dropDuplicates(["doc_id"]) if repeats_an_id else kept
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once. A document that loses all its words goes."""
+    """Cut out the passages that occur more than once, and correct ``n_chars``.
+
+    A document that loses all its words goes, as repeated rows do. Null, empty and short texts stay as they are.
+    """
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("given")))
     was_cut = F.col("n_removed") > 0
     columns = {name: F.col("given")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -43,12 +52,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item. Null and empty texts stay, and repeated rows share a fate."""
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every row, repeated or not, its place in a sequence. A null or empty text is one token."""
     return packed_layout(docs)
 
 
