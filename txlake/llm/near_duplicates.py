@@ -9,7 +9,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlake.llm.scratch import Scratch, join_by_id, stored
@@ -26,24 +26,29 @@ def _lowered_words(content: bytes, width: int) -> np.ndarray:
     return np.pad(words, (0, width - len(words))) if 0 < len(words) < width else words
 
 
-def _shingle_sets(texts: DataFrame, width: int, with_tokens: bool) -> DataFrame:
-    """For each text its number of windows, and the size, the 128-bit digest and, if wanted, the members of its set."""
+def _shingle_sets(texts: DataFrame, width: int, wanted: Column) -> DataFrame:
+    """For each text its number of windows and the size and 128-bit digest of its set.
+
+    The set's ``tokens`` are given only where that digest is the ``wanted`` one.
+    """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash(KEY_BASE)
         for rows in batched(rows_of(batches), 512):
-            windows = [np.sort(rolling(_lowered_words(content, width), width).view(np.int64)) for _, content in rows]
+            windows = [np.sort(rolling(_lowered_words(content, width), width).view(np.int64)) for _, content, _ in rows]
             sets = [hashes[np.r_[True, hashes[1:] != hashes[:-1]]] if len(hashes) else hashes for hashes in windows]
+            digests = [xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets]
+            given = [tokens if digest == row[2] else None for tokens, digest, row in zip(sets, digests, rows)]
             yield pa.record_batch({
-                "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
+                "doc_id": pa.array([row[0] for row in rows], pa.int64()),
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "digest": pa.array([xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets], pa.binary()),
+                "digest": pa.array(digests, pa.binary()),
                 "n_windows": pa.array(map(len, windows), pa.int64()),
-                "tokens": pa.array(sets if with_tokens else [None] * len(rows), pa.list_(pa.int64())),
+                "tokens": pa.array(given, pa.list_(pa.int64())),
             })
 
     schema = "doc_id long, n_shingles long, digest binary, n_windows long, tokens array<long>"
-    return texts.select("doc_id", "content").mapInArrow(shingle, schema)
+    return texts.select("doc_id", "content", wanted.cast("binary")).mapInArrow(shingle, schema)
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -62,19 +67,20 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     texts = contents(documents)
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         largest = F.max(F.struct("n_shingles", "digest", "n_windows")).alias("set")
-        sets = scratch.store(_shingle_sets(texts, width, False).groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
+        sets = _shingle_sets(texts, width, wanted=F.lit(None)).groupBy("doc_id").agg(largest)
+        sets = scratch.store(sets.select("doc_id", "set.*"))
         windows = sets.agg(F.sum("n_windows")).first()[0] or 0
-        repeats = repeated_windows(texts.withColumn("start", F.lit(0)), partial(_lowered_words, width=width), width, windows)
+        pieces = texts.withColumn("start", F.lit(0))
+        repeats = repeated_windows(pieces, partial(_lowered_words, width=width), width, windows)
 
         shared_at_most = F.col("n_shingles") - F.col("n_windows") + F.col("n_repeated")
         hopeful = sets.join(repeats, "doc_id").where(shared_at_most * 100 >= F.col("n_shingles") * percent)
         hopeful = scratch.store(hopeful.select("doc_id", "digest"))
         classes = scratch.store(hopeful.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
 
-        shingled = _shingle_sets(join_by_id(texts, classes.select("doc_id"), "left_semi"), width, True)
-        distinct = scratch.store(shingled.select("doc_id", "digest", "tokens"))
-        distinct = distinct.join(classes, ["doc_id", "digest"], "left_semi").select(F.col("doc_id").alias("set_id"), "tokens")
-        links = spanning_links(distinct, percent, scratch)
+        shingled = _shingle_sets(join_by_id(texts, classes, "inner"), width, wanted=F.col("digest"))
+        distinct = shingled.select(F.col("doc_id").alias("set_id"), "tokens").where(F.col("tokens").isNotNull())
+        links = spanning_links(scratch.store(distinct), percent, scratch)
 
         components = describe_components(classes.withColumnRenamed("doc_id", "vertex"), links)
         grouped = lookup(hopeful, components.select("digest", "component"), ["digest"], "inner").drop("digest")

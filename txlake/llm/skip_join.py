@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txlake.llm.scratch import Scratch
 from txlake.llm.windows import rows_of
-from txlake.operators.skew import lookup
+from txlake.operators.skew import HotKeys, lookup
 
 # About how many index entries, and how many tokens of differences, a task holds at a time.
 LIST_ENTRIES = 50_000
@@ -32,6 +32,7 @@ CHUNK_TOKENS = 100_000
 PIVOT_ROUNDS = 2
 
 _PAIR = "src long, dst long"
+_MEMBER = ("set_id", "size", "tokens", "pivot", "added", "removed")
 
 
 def _reaches(overlap: Column | int, sizes: Column | int, percent: int) -> Column | bool:
@@ -39,6 +40,11 @@ def _reaches(overlap: Column | int, sizes: Column | int, percent: int) -> Column
     return overlap * (100 + percent) >= sizes * percent
 
 
+def _by_set(sets: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join on ``set_id``, which has no hot values. While ``ids`` are few, the sets' tokens aren't shuffled."""
+    return lookup(sets, ids, ["set_id"], how, hot=HotKeys(("set_id",)))
+
+
 def _pair_batches(pairs: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
     while some := set(islice(pairs, 100_000)):
         yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], ["src", "dst"])
@@ -55,31 +61,30 @@ def _rarest_first(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
 
 def _families(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Every set with its ``pivot``, itself unless it follows another, and the tokens ``added`` to and ``removed`` from it.
+    """Every set with its ``pivot``, which may be itself, and the tokens ``added`` to and ``removed`` from that.
 
     Sets with the same least hash are offered the most central among them.
     """
-    settled, single = [], sets.select("set_id", "size", "tokens", "centrality")
+    followers, single = [], sets
     for attempt in range(PIVOT_ROUNDS):
         keyed = single.withColumn("key", F.array_min(F.transform("tokens", lambda t: F.xxhash64(F.lit(attempt), t))))
-        best = keyed.groupBy("key").agg(F.max_by("set_id", F.struct("centrality", "set_id")).alias("set_id"))
-        offers = best.join(sets, "set_id").select(
-            "key", F.col("set_id").alias("offered"), F.col("size").alias("its_size"), F.col("tokens").alias("its_tokens")
-        )
-        compared = lookup(keyed, scratch.store(offers), ["key"], "inner").withColumns(
+        central = F.max_by("set_id", F.struct("centrality", "set_id")).alias("set_id")
+        best = scratch.store(keyed.groupBy("key").agg(central, F.count("*").alias("sets")).where("sets > 1"))
+        offers = _by_set(sets, best, "inner").select("key", "set_id", "size", "tokens")
+        offers = scratch.store(offers.toDF("key", "pivot", "its_size", "its_tokens"))
+        compared = lookup(keyed, offers, ["key"], "inner").where(F.col("pivot") != F.col("set_id"))
+        compared = compared.withColumns(
             {"added": F.array_except("tokens", "its_tokens"), "removed": F.array_except("its_tokens", "tokens")}
         )
-        overlap = (F.size("tokens") - F.size("added")).cast("long")
-        follows = (F.col("offered") != F.col("set_id")) & _reaches(overlap, F.col("size") + F.col("its_size"), percent)
-        followers = compared.where(follows).select("set_id", F.col("offered").alias("pivot"), "added", "removed")
-        settled.append(scratch.store(followers))
-        taken = settled[-1].select(F.explode(F.array("set_id", "pivot")).alias("set_id")).distinct()
-        single = single.join(taken, "set_id", "left_anti")
+        linked = _reaches((F.size("tokens") - F.size("added")).cast("long"), F.col("size") + F.col("its_size"), percent)
+        followers.append(scratch.store(compared.where(linked).select(*_MEMBER)))
+        taken = followers[-1].select(F.explode(F.array("set_id", "pivot")).alias("set_id"))
+        single = _by_set(single, scratch.store(taken.distinct()), "left_anti")
 
-    nothing = F.array().cast("array<long>")
-    members = sets.drop("centrality").join(reduce(DataFrame.unionByName, settled), "set_id", "left")
-    defaults = {"pivot": F.col("set_id"), "added": nothing, "removed": nothing}
-    return scratch.store(members.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()}))
+    followers, nothing = reduce(DataFrame.union, followers), F.array().cast("array<long>")
+    pivots = _by_set(sets, followers.select("set_id"), "left_anti")
+    pivots = pivots.withColumns({"pivot": F.col("set_id"), "added": nothing, "removed": nothing})
+    return followers.union(scratch.store(pivots.select(*_MEMBER)))
 
 
 def probe_list(entries: Iterable[tuple[bool, int, int, int]], percent: int) -> Iterator[tuple[int, int]]:
@@ -162,10 +167,11 @@ def first_link(
 
 def _verified(candidates: DataFrame, members: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Links between the candidate families: of their pivots if these are linked, else of any two members."""
+    involved = scratch.store(candidates.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct())
+    pivots = scratch.store(_by_set(members.select("set_id", "size", "tokens"), involved, "left_semi"))
     pairs = candidates
     for end in ("src", "dst"):
-        pivots = members.where("set_id = pivot").select("set_id", "size", "tokens").toDF(end, f"{end}_size", f"{end}_tokens")
-        pairs = lookup(pairs, pivots, [end], "inner", hot=candidates)
+        pairs = lookup(pairs, pivots.toDF(end, f"{end}_size", f"{end}_tokens"), [end], "inner", hot=candidates)
     overlap = F.size(F.array_intersect("src_tokens", "dst_tokens")).cast("long")
     pairs = scratch.store(pairs.withColumn("linked", _reaches(overlap, F.col("src_size") + F.col("dst_size"), percent)))
 
@@ -177,7 +183,9 @@ def _verified(candidates: DataFrame, members: DataFrame, percent: int, scratch:
         .agg(F.sort_array(F.collect_list(F.struct("set_id", "size", "added", "removed"))).alias("family"))
         .select("pivot", "family")
     )
-    undecided = pairs.where("NOT linked").join(chunks.toDF("src", "src_family"), "src").join(chunks.toDF("dst", "dst_family"), "dst")
+    undecided = pairs.where("NOT linked")
+    for end in ("src", "dst"):
+        undecided = undecided.join(chunks.toDF(end, f"{end}_family"), end)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (first_link(set(a), family, set(b), others, percent) for a, family, b, others in rows_of(batches, 8))
