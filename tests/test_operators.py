@@ -47,6 +47,12 @@ def test_hot_keys_are_found_and_spread(spark, as_if_large):
     assert hot.spread(rows).groupBy("key", SALT).count().agg(F.max("count")).first()[0] == 750
 
 
+def test_a_hot_key_within_one_partition_is_spread(spark, as_if_large):
+    rows = spark.range(4000, numPartitions=1).withColumn("key", F.lit(7))
+    spread = find_hot_keys(rows, ["key"]).spread(rows)
+    assert spread.groupBy(SALT).count().agg(F.max("count")).first()[0] < 1200
+
+
 def test_small_dimensions_are_broadcast_and_others_salted(spark, tables, request):
     rows = spark.read.parquet(f"{tables}/f2_transactions.parquet")
     currencies = rows.groupBy("currency").count()
@@ -214,7 +220,8 @@ def test_nearest_sets_reach_their_recall_where_buckets_need_many_splits(spark):
     sets = {at: {*range(12), *rng.sample(range(12, 200), 4)} for at in range(150)}
     sets |= {1_000 + at: {*sorted(items)[:-1], 500 + at} for at, items in sets.items()}
     rows = frame(spark, [(at, sorted(items)) for at, items in sets.items()], "id long, items array<int>")
-    assert jaccard._small_buckets(rows.toDF("kind", "items"), range(1), 8).agg(F.max("hashes")).first()[0] > 12
+    # Five splits take 1, 2, 3, 5 and 8 hashes.
+    assert jaccard._small_buckets(rows.toDF("kind", "items"), range(1), 8).agg(F.max("hashes")).first()[0] > 8
     found = tuples(nearest_sets(rows, 1, 0.3, bucket_size=8))
     assert sum(value >= 15 / 17 - 0.1 for *_, value in found) >= 0.9 * len(sets)
 

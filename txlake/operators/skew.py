@@ -61,10 +61,12 @@ class HotKeys:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add a salt that deals the rows of hot keys over many tasks.
 
-        The salt is the input partition: unlike a hash of the row it separates exact copies, and unlike a
-        random number it is the same when a lost task runs again.
+        The input partition separates exact copies, and a hash of the row's first other whole number, usually its
+        id, separates the rows of one partition. Unlike a random number, both are the same when a lost task runs again.
         """
-        return rows.withColumn(SALT, F.when(self.matches(), F.spark_partition_id() % self.salts).otherwise(0))
+        numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint") and name not in self.keys]
+        salt = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *numbers[:1]).cast("long"), F.lit(self.salts))
+        return rows.withColumn(SALT, F.when(self.matches(), salt.cast("int")).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once for every salt that ``spread`` may give."""

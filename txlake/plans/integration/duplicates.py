@@ -14,9 +14,9 @@ _ALIKE = ["customer_id", "product_id", "amount", "currency"]
 
 def latest_versions(extracts: DataFrame) -> DataFrame:
     """Each transaction's latest row, with its number of ``versions`` and of ``rows_dropped`` in its favour."""
-    newest = latest_per_key(extracts, ["transaction_id"], ["updated_at"], rows_dropped=F.count("*") - 1)
-    versions = extracts.groupBy("transaction_id").agg(F.count_distinct("updated_at").alias("versions"))
-    return newest.join(versions, "transaction_id").select(*extracts.columns, "versions", "rows_dropped")
+    versions = latest_per_key(extracts, ["transaction_id", "updated_at"], ["updated_at"], _copies=F.count("*"))
+    figures = {"versions": F.count("updated_at"), "rows_dropped": F.sum("_copies") - 1}
+    return latest_per_key(versions, ["transaction_id"], ["updated_at"], **figures).drop("_copies")
 
 
 def double_entries(transactions: DataFrame, within_seconds: int = 120) -> DataFrame:
