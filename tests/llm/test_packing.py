@@ -108,7 +108,7 @@ def test_repeated_rows_null_ids_empty_tables_and_overlong_pieces(spark, tokenize
     rows = frame(spark, [(1, "same text")] * 5 + [(None, None)], DOCUMENTS)
     packed = records(pack_pieces(tokenize_pieces(rows, tokenizer_path, 8), 8))
     assert len(packed) == 6 and assert_gapless(packed, 8) == 3
-    assert records(queries.packed_layout(rows.limit(0))) == []
+    assert records(pack_pieces(queries.token_pieces(rows.limit(0)))) == []
     with pytest.raises(ValueError):
         pack_pieces(tokenize_pieces(rows, tokenizer_path, 8), 2)
 

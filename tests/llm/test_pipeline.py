@@ -40,7 +40,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert removed == [list(range(40, 60)), [60, 61], [64], [65]]
     assert all(after[n] == given[n] for n in range(40))
     assert after[63]["text"] == " ".join(prose(63, 90)) and after[63]["n_chars"] == len(after[63]["text"])
-    assert {row["doc_id"] for row in records(corpus_pipeline.run(spark, folder))} == after.keys()
+    packed = records(corpus_pipeline.run(spark, folder))
+    assert {row["doc_id"] for row in packed} == after.keys()
+    assert all(len(row["ids"]) == 4 * row["length"] for row in packed)
 
 
 def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):

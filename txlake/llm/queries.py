@@ -32,16 +32,15 @@ SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
 
-def packed_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with the checksum of its ids. The folder defaults to TOKENIZER_DIR."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of each document with their ids and a checksum of these. The folder defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(documents, tokenizer, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return tokenize_pieces(documents, tokenizer, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens: one row per piece."""
-    return packed_layout(read_table(spark, sf_dir, "documents"))
+    return pack_pieces(token_pieces(read_table(spark, sf_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
