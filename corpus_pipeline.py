@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from txlake.llm.decontamination import drop_contaminated, find_contamination
 from txlake.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
-from txlake.llm.queries import QUALITY_THRESHOLD, packed_layout, quality_model
+from txlake.llm.packing import pack_pieces
+from txlake.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, quality_model, token_pieces
 from txlake.llm.scratch import Scratch, stored
 from txlake.llm.substring_dedup import remove_repeated_passages
 from txlake.llm.tables import read_table
@@ -57,8 +58,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated or not, its place in a sequence. A null or empty text is one token."""
-    return packed_layout(docs)
+    """Every piece with its token ``ids`` and its place in a sequence; ``assemble_sequences`` joins them up.
+
+    Each row is packed, repeated or not, and a null or empty text is one token.
+    """
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
