@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txlake.functions.dates import hour_start, offset_text_to_utc, time_literal
+from txlake.functions.dates import offset_text_to_utc, time_literal
 from txlake.operators.dedup import latest_per_key
 from txlake.operators.skew import lookup
 from txlake.plans.customers.records import SilverCustomers
@@ -41,6 +41,8 @@ SNAPSHOT = "f2_transactions"
 SILVER, MART = "silver_transactions", "daily_operations"
 _VERSION = ["last_change_seq", "updated_at"]
 _DAY = "transaction_date"
+# Scans skip files by the first key, which the id narrows far better than the source system.
+_ID_FIRST = canonical.KEY[::-1]
 
 
 def _batch_name(through: datetime) -> str:
@@ -56,7 +58,7 @@ def _versions(table: str, bronze: DataFrame) -> DataFrame:
     return canonical.align(rows, "F2", canonical.f2_utc_time(), *ranking)
 
 
-class _Reference:
+class _Conversions:
     """The mappings and rates as one run sees them, and a ``revision`` that changes whenever they do."""
 
     def __init__(self, sources: Sources):
@@ -80,8 +82,8 @@ class Lakehouse:
         self.bronze = {table: BatchTable(spark, into.path(f"bronze/{table}")) for table in tables}
         self.customers = SilverCustomers(spark, into.path("silver/customers"))
         # Each transaction's latest version with its source values, and the canonical model by date for readers.
-        self._versions = KeyedTable(spark, into.path("silver/versions"), canonical.KEY, [*_VERSION, "merge"])
-        self._revisions = BatchTable(spark, into.path("silver/reference_revisions"))
+        self._versions = KeyedTable(spark, into.path("silver/versions"), _ID_FIRST, [*_VERSION, "merge"])
+        self._revisions = BatchTable(spark, into.path("silver/conversion_revisions"))
         self.silver = DatedTable(spark, into.path("silver/transactions"), _DAY, StructType.fromDDL(canonical.SCHEMA))
         self._touched = BatchTable(spark, into.path("silver/touched_dates"))
         self._mart = BatchTable(spark, into.path(f"gold/{MART}"))
@@ -100,8 +102,9 @@ class Lakehouse:
         with alert_on_failure(self._spark, self._into.path("alerts"), "daily_lakehouse_load"):
             try:
                 searches = (partial(self._new_rows, sources, table, through) for table in self.raw)
-                reference, *new_rows = in_parallel(self._spark, partial(_Reference, sources), *searches)
-                if through in landed and (self._outdated_by(reference) or any(rows is not None for rows in new_rows)):
+                conversions, *new_rows = in_parallel(self._spark, partial(_Conversions, sources), *searches)
+                has_work = self._outdated_by(conversions) or any(rows is not None for rows in new_rows)
+                if has_work and through in landed:
                     # A further run for the same time needs a name of its own.
                     through += timedelta(microseconds=1)
                 batch = _batch_name(through)
@@ -109,7 +112,7 @@ class Lakehouse:
                     return self._publish()
                 loads = (partial(self._ingest, table, rows, batch) for table, rows in zip(self.raw, new_rows))
                 in_parallel(self._spark, *loads)
-                in_parallel(self._spark, self._merge_customers, partial(self._merge_transactions, reference, batch))
+                in_parallel(self._spark, self._merge_customers, partial(self._merge_transactions, conversions, batch))
                 self._build_gold(through.date(), batch)
                 mart = self._publish()
             except Exception:
@@ -125,7 +128,7 @@ class Lakehouse:
         if table not in FEEDS:
             return None if raw.batches else rows
         due = rows.where(F.coalesce(F.col(FEEDS[table]) <= time_literal(through), F.lit(True)))
-        return undelivered(due, raw.read(), hour_start(FEEDS[table])) if raw.batches else due
+        return undelivered(due, raw.read(), FEEDS[table]) if raw.batches else due
 
     def _ingest(self, table: str, rows: DataFrame | None, batch: str) -> None:
         """Land a source's new rows unmodified, then validate them into bronze, flagging the doubtful ones."""
@@ -143,28 +146,28 @@ class Lakehouse:
             if batch not in self.customers.batches:
                 self.customers.load(exports.read_batch(batch), batch)
 
-    def _outdated_by(self, reference: _Reference) -> bool:
-        return bool(self._revisions.batches) and self._revisions.batches[-1].rpartition("_")[2] != reference.revision
+    def _outdated_by(self, conversions: _Conversions) -> bool:
+        return any(last.rpartition("_")[2] != conversions.revision for last in self._revisions.batches[-1:])
 
-    def _merge_transactions(self, reference: _Reference, run: str) -> None:
+    def _merge_transactions(self, conversions: _Conversions, run: str) -> None:
         def merge(conformed: DataFrame, name: str) -> None:
             numbered = conformed.withColumn("merge", F.lit(len(self._versions.batches)))
             self._versions.merge(numbered, name, one_per_key=True)
 
-        if self._outdated_by(reference) and self._versions.batches:
+        if self._outdated_by(conversions) and self._versions.batches:
             stored = self._versions.read().drop("merge")
             before = stored.withColumn("before", F.struct(*canonical.DERIVED)).drop(*canonical.DERIVED)
-            affected = reference.conform(before, stored).where(F.struct(*canonical.DERIVED) != F.col("before"))
+            affected = conversions.conform(before, stored).where(F.struct(*canonical.DERIVED) != F.col("before"))
             merge(affected.select(stored.columns), f"{run}-restated")
-        if self._outdated_by(reference) or not self._revisions.batches:
-            self._revisions.replace(self._spark.range(0, numPartitions=1), f"{run}_{reference.revision}")
+        if self._outdated_by(conversions) or not self._revisions.batches:
+            self._revisions.replace(self._spark.range(0, numPartitions=1), f"{run}_{conversions.revision}")
 
         bronze = {table: stored for table, stored in self.bronze.items() if table != "crm_customers"}
         landed = {batch for stored in bronze.values() for batch in stored.batches}
         for batch in sorted(landed.difference(self._versions.batches)):
             parts = {table: stored.read_batch(batch) for table, stored in bronze.items() if batch in stored.batches}
             versions = reduce(DataFrame.unionByName, (_versions(table, rows) for table, rows in parts.items()))
-            merge(reference.conform(latest_per_key(versions, canonical.KEY, _VERSION), versions), batch)
+            merge(conversions.conform(latest_per_key(versions, canonical.KEY, _VERSION), versions), batch)
 
     def _restate_silver(self, batch: str, since: str) -> set[date | None]:
         """Rewrite the dates that the transactions merged after the run ``since`` were or are on, and return them."""

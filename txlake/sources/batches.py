@@ -14,7 +14,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.operators.dedup import latest_per_key
@@ -107,20 +107,25 @@ class BatchTable:
         return self.read_batch(batch)
 
 
+def occupied_ranges(rows: DataFrame, column: str) -> list[tuple[Column, Column]]:
+    """The first and last values of a few ranges that hold all of a column. A stray value gets a range of its own."""
+    value, kind = F.col(column), rows.schema[column].dataType
+    day = F.unix_date(F.to_date(value))
+    place = {"int": value, "bigint": value, "date": day, "timestamp_ntz": day}.get(kind.simpleString(), F.lit(0))
+    low, high = (bound or 0 for bound in rows.agg(F.min(place), F.max(place)).first())
+    cell = F.floor((place.cast("double") - low) * _KEY_RANGES / float(high - low + 1)).alias("cell")
+    cells = rows.groupBy(cell).agg(F.min(value).cast("string"), F.max(value).cast("string")).collect()
+    return [(F.lit(first).cast(kind), F.lit(last).cast(kind)) for _, first, last in cells]
+
+
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys occur in a batch.
 
-    Restricting the first key to the few ranges that the batch occupies lets the scan skip all other files. A
-    late key gets a range of its own instead of widening the others.
+    Restricting the first key to the ranges that the batch occupies lets the scan skip all other files.
     """
     if not is_small(stored):
-        lead, kind = F.col(keys[0]), stored.schema[keys[0]].dataType
-        numbers = {"date": F.unix_date(lead), "int": lead, "bigint": lead}
-        place = numbers.get(kind.simpleString(), F.lit(0)).cast("double")
-        low, high = wanted.agg(F.min(place), F.max(place)).first()
-        cell = F.floor((place - (low or 0)) * _KEY_RANGES / ((high or 0) - (low or 0) + 1)).alias("cell")
-        cells = wanted.groupBy(cell).agg(F.min(lead).cast("string"), F.max(lead).cast("string")).collect()
-        ranges = (lead.between(F.lit(first).cast(kind), F.lit(last).cast(kind)) for _, first, last in cells)
+        lead = F.col(keys[0])
+        ranges = (lead.between(first, last) for first, last in occupied_ranges(wanted, keys[0]))
         stored = stored.where(reduce(or_, ranges, lead.isNull()))
     return join_null_safe(stored, wanted.select(*keys), keys, "left_semi")
 

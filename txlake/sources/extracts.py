@@ -5,13 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.functions.dates import time_literal
+from txlake.functions.dates import hour_start, time_literal
 from txlake.operators.skew import join_null_safe
-from txlake.sources.batches import BatchTable, rows_with_keys
+from txlake.sources.batches import BatchTable, occupied_ranges, rows_with_keys
 from txlake.workspace import cached, materialize
 
 Load = Callable[[DataFrame, str], None]
@@ -31,12 +33,13 @@ def run_limits(times: DataFrame, runs: int) -> list[datetime]:
     return sorted({last - (last - first) * later / runs for later in range(runs)})
 
 
-def undelivered(source: DataFrame, landed: DataFrame, period: Column) -> DataFrame | None:
+def undelivered(source: DataFrame, landed: DataFrame, time: str) -> DataFrame | None:
     """The rows of a growing ``source`` that ``landed`` lacks, repeats counted, or None if it lacks none.
 
-    Rows are counted per ``period`` on both sides, and compared one by one only in periods that have grown. So
-    nothing depends on a clock, and a row that arrives with an old stamp is found like any other.
+    Rows are counted per hour of their ``time`` on both sides, and only the hours that have grown are read whole.
+    So nothing depends on a clock, and a row that arrives with an old stamp is found like any other.
     """
+    stamp, period = F.col(time), hour_start(time)
     sides = source.select(period.alias("_period"), F.lit(1).alias("step")).union(landed.select(period, F.lit(-1)))
     counts = sides.groupBy("_period").agg(F.sum("step").alias("missing"), F.min("step").alias("least"))
     grown = materialize(counts.where("missing > 0"), "grown-periods")
@@ -44,7 +47,10 @@ def undelivered(source: DataFrame, landed: DataFrame, period: Column) -> DataFra
         return None
 
     def within(rows: DataFrame, periods: DataFrame) -> DataFrame:
-        return rows_with_keys(rows.withColumn("_period", period), periods, ["_period"]).select(source.columns)
+        hour = F.expr("INTERVAL 1 HOUR")
+        ranges = (stamp.between(first, last + hour) for first, last in occupied_ranges(periods, "_period"))
+        near = rows.where(reduce(or_, ranges, stamp.isNull())).withColumn("_period", period)
+        return join_null_safe(near, periods.select("_period"), ["_period"], "left_semi").select(source.columns)
 
     new, reopened = grown.where("least > 0"), grown.where("least < 0")
     if reopened.isEmpty():
