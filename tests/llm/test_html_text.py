@@ -36,6 +36,12 @@ def test_an_unnamed_article_keeps_its_short_ends_and_loses_the_prose_around_it(a
     assert main_text(page.replace("main>", "div>").replace("form>", "div>")).split("\n") == article
 
 
+def test_a_layout_named_after_its_sidebar_does_not_hide_the_article():
+    page = f"""<div class="layout sidebar-left"><article><h1>Boats</h1><p>So.&#{"9" * 5_000};</article>
+        <aside><article>{LONG}</article></aside></div>"""
+    assert main_text(page) == "Boats\nSo.\ufffd"
+
+
 def test_an_article_in_sections_stays_whole():
     page = f"{MENU}<div><section><p>{LONG}<p>One.</section><section><h2>More</h2><p>{MEDIUM}</section></div><p>Top"
     assert main_text(page).split("\n") == [LONG, "One.", "More", MEDIUM]

@@ -70,6 +70,9 @@ _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 # How much more text counts in an element that holds the title, and again in one with an article's name.
 _HINT_WEIGHT = 10
 
+# How a page marks an element as its article.
+_BY_NAME, _BY_TAG = 1, 2
+
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near-good", "short", "bad"
 
 
@@ -97,13 +100,13 @@ class Box:
 
 
 class Place(NamedTuple):
-    """What the elements around a piece of text say about it. ``article`` is 2 if by tag, 1 if only by name."""
+    """What the elements around a piece of text say about it. ``furniture`` counts those that are furniture."""
 
     tag: str = ""
     box: Box | None = None
     prose: bool = False
     hidden: bool = False
-    furniture: bool = False
+    furniture: int = 0
     link: bool = False
     heading: bool = False
     article: int = 0
@@ -183,19 +186,17 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], blocks: in
         hidden |= "hidden" in attributes or "display:none" in style or attributes.get("aria-hidden") == "true"
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).lower().split()
         words = {word for name in names if not name.startswith(_STATE_PREFIXES) for word in re.findall("[a-z]+", name)}
-    named = words & _FURNITURE_NAMES
+    signs = words & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
     # An article's own header holds its title.
-    if outer.article == 2:
-        named -= {"header"}
-    furniture = bool(named) or (tag in _FURNITURE_TAGS and not (tag == "header" and outer.article == 2))
-    article = 2 if tag == "article" else int(tag == "main" or bool(words & _ARTICLE_NAMES))
+    furniture = bool(signs - {"header"} if outer.article == _BY_TAG else signs)
+    article = _BY_TAG if tag == "article" else _BY_NAME if tag == "main" or words & _ARTICLE_NAMES else 0
     return Place(
         tag,
         Box(f"{tag} {attributes.get('class') or ''}".strip(), outer.box, blocks) if tag in _BOX_TAGS else outer.box,
         tag in _PROSE_TAGS or (outer.prose and tag not in _BOX_TAGS),
         outer.hidden or hidden or (furniture and tag not in _BLOCK_TAGS),
         # A form or a layout element may wrap the whole page.
-        tag != "main" and (outer.furniture or furniture),
+        0 if tag == "main" else outer.furniture + furniture,
         outer.link or (tag == "a" and "href" in attributes),
         outer.heading or tag in _HEADINGS,
         max(outer.article, article),
@@ -283,13 +284,23 @@ def _kept_in_page(blocks: Sequence[Block], rules: Rules) -> list[bool]:
     return kept
 
 
+def _tagged_article(blocks: Sequence[Block]) -> list[Block]:
+    """The blocks of article elements. What encloses the only titled article is layout, whatever it is called."""
+    tagged = [block for block in blocks if block.place.article == _BY_TAG]
+    free = [block for block in tagged if not block.place.furniture]
+    layout = min((block.place.furniture for block in tagged if block.place.tag == "h1"), default=0)
+    wrapped = (block for block in tagged if block.place.furniture == layout)
+    return free or [block._replace(place=block.place._replace(furniture=0)) for block in wrapped]
+
+
 def main_text(html: str | None, rules: Rules = Rules()) -> str:
     """The main blocks of one page, a line each."""
     segmenter = _Segmenter()
-    segmenter.feed(html or "")
+    # Python refuses to read a number of thousands of digits.
+    segmenter.feed(re.sub(r"&#\d{4000,};?", "\ufffd", html or ""))
     segmenter.close()
     segmenter.end_block()
-    article = [block for block in segmenter.blocks if block.place.article == 2 and not block.place.furniture]
+    article = _tagged_article(segmenter.blocks)
     blocks = article or segmenter.blocks
     kept = _kept_in_article(blocks, rules) if article else _kept_in_page(blocks, rules)
     return "\n".join(block.text for block in compress(blocks, kept))
