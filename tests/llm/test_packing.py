@@ -50,11 +50,9 @@ def test_the_reduction_keeps_an_optimum(lengths):
 
 
 def test_the_reduction_saves_a_bin_that_best_fit_alone_wastes():
-    lengths = Counter({44: 1, 35: 1, 34: 2, 27: 1, 26: 1})
+    lengths = Counter([20, 24, 31, 34, 42, 43])
+    assert [sum(bins for _, bins in pack(lengths, 100)) for pack in (plan_bins, best_fit_decreasing)] == [2, 3]
     assert reduce_by_dominance({70: 5, 30: 3, 100: 2}, 100)[1] == {}
-    assert sum(bins for _, bins in plan_bins(lengths, 100)) <= sum(
-        bins for _, bins in best_fit_decreasing(lengths, 100)
-    )
 
 
 @given(st.lists(st.integers(1, 50), max_size=80))

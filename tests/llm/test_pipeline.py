@@ -55,3 +55,11 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):
         assert records(stage(spark, odd.limit(0), folder)) == []
     # The repeated row goes as a duplicate, and the text of one repeated word as a repeated passage.
     assert counts == [10, 9, 9, 10, 10]
+
+
+def test_the_command_writes_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    corpus_pipeline.main([write_tables(tmp_path), str(tmp_path / "sequences")])
+    sequences = records(spark.read.parquet(str(tmp_path / "sequences")))
+    assert sorted(doc_id for row in sequences for doc_id in row["doc_ids"]) == list(range(65))
+    assert all(len(row["ids"]) == 4 * sum(row["lengths"]) <= 4 * 2048 for row in sequences)
