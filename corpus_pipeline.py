@@ -7,16 +7,20 @@ and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.llm.decontamination import drop_contaminated, find_contamination
 from txlake.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
-from txlake.llm.packing import pack_pieces
+from txlake.llm.packing import assemble_sequences, pack_pieces
 from txlake.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, quality_model, token_pieces
 from txlake.llm.scratch import Scratch, stored
 from txlake.llm.substring_dedup import remove_repeated_passages
 from txlake.llm.tables import read_table
+from txlake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +86,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), "corpus")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine rather than under spark-submit")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(options.local)
+    assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
