@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         local_cores=4,
         settings={
             "spark.driver.memory": "4g",
+            # Jobs this short end before optimised machine code would pay for its compilation.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.session.timeZone": "America/Mexico_City",
