@@ -80,6 +80,7 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 def test_encoding_by_word_equals_encoding_whole_texts(name):
     path, chance = Path(os.environ["TOKENIZER_DIR"]) / name, random.Random(0)
     parts = [" ", " ", "\n", "\t", " ", " ", "\x1c", "\x85", "a", "It", "'s", "'", "é", "12", "?!", "<|endoftext|>"]
+    parts += [",", ".", "\U0001f600"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5_000)]
     expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
     found = Encoder(path.read_text(encoding="utf-8")).encode([text.encode() for text in texts])

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,25 +14,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from txlake.llm.tables import text_bytes
 from txlake.llm.windows import ranges, rows_of
 
 # How many bytes of text a task encodes at a time, and how many encoded words it remembers.
 SLAB_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 def _encodes_by_word(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, whose tokens never reach from a word into the white space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether this is plain byte-level BPE, whose tokens cover every byte and never reach past the end of a word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1 for token in added)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"]) for token in added)
     )
 
 
@@ -37,16 +41,25 @@ class Encoder:
     """Gives the ids of a ``tokenizers`` definition, several times faster by encoding each distinct word once."""
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_by_word(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
+        # A byte-level token is written with one character for each of its bytes.
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        lengths |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.zeros(max(lengths) + 1, np.int64)
+        self._token_bytes[list(lengths)] = list(lengths.values())
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each text, which must be valid UTF-8."""
         data = b"".join(texts)
         if not self._by_word or not data:
-            return [np.frombuffer(self._ids(text), "<u4") for text in texts]
+            encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+            return [np.array(encoding.ids, np.uint32) for encoding in encodings]
         text_edges = np.cumsum([0, *map(len, texts)])
         edges = self._word_edges(np.frombuffer(data, np.uint8), text_edges)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
@@ -54,25 +67,33 @@ class Encoder:
 
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        known = self._known
-        encoded = [known.get(word) or known.setdefault(word, self._ids(word)) for word in words.dictionary.to_pylist()]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for new in batched([word for word in distinct if word not in self._known], 256):
+            self._learn(new)
+        encoded = list(map(self._known.__getitem__, distinct))
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         which = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges((np.cumsum(counts) - counts)[which], counts[which])]
+        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges((np.cumsum(counts) - counts)[which], counts[which])]
         before = np.r_[0, np.cumsum(counts[which])]
         return np.split(ids, before[np.searchsorted(edges, text_edges[1:-1])])
 
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+    def _learn(self, words: Sequence[bytes]) -> None:
+        """Encode many words in one call, and tell their ids apart by the bytes that these cover."""
+        split = [[word.decode() for word in words]]
+        [encoding] = self._tokenizer.encode_batch_fast(split, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([*map(len, words)]), "right") * 4
+        packed = ids.tobytes()
+        self._known.update(zip(words, [packed[begin:end] for begin, end in pairwise([0, *ends.tolist()])]))
 
     @staticmethod
     def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-        """Where no token can span: at white space after visible ASCII, and at a space before an ASCII letter."""
-        space, visible = data == 0x20, (data > 0x20) & (data < 0x7F)
+        """Where no token can span: before white space or a stop that ends a word, and before a word's own space."""
+        space, visible = data == ord(" "), (data > 0x20) & (data < 0x7F)
         letter = (data | 0x20) - np.uint8(ord("a")) < 26
         edge = np.zeros(len(data) + 1, bool)
-        edge[1:-1] = (space | (data == 0x0A))[1:] & visible[:-1]
+        edge[1:-1] = (space | (data == ord("\n")))[1:] & visible[:-1]
+        edge[1:-1] |= ((data == ord(",")) | (data == ord(".")))[1:] & letter[:-1]
         edge[:-2] |= space[:-1] & letter[1:]
         edge[text_edges] = True
         return np.flatnonzero(edge)
@@ -110,12 +131,13 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2
         for slab in _in_slabs(rows_of(batches)):
             pieces = []
             for (doc_id, _), ids in zip(slab, encoder.encode([text for _, text in slab])):
-                packed, total = ids.tobytes() + ending, len(ids) + 1
+                packed, total = ids.astype("<u4").tobytes() + ending, len(ids) + 1
                 for piece, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
                     start = max(end - capacity, 0)
                     pieces.append((doc_id, piece, start, end - start, packed[4 * start : 4 * end]))
             columns = [pa.array(values, kind) for values, kind in zip(zip(*pieces), types)]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("content"))
+    content = F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")
+    texts = documents.select(F.col("doc_id").cast("long"), content.alias("content"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
