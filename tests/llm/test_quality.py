@@ -8,6 +8,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table_rows,
 from tests.support import frame, records
 from txlake.llm import quality, queries
 from txlake.llm.quality import Training, subword_features, train_classifier
+from txlake.llm.scratch import Scratch
 
 LABELS = "doc_id bigint, label int"
 
@@ -53,11 +54,12 @@ def test_without_labels_every_score_is_a_half(spark):
     assert records(rows.limit(0).select(model.score())) == []
 
 
-def test_the_sample_keeps_its_bounds_and_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr(quality, "fit", lambda texts, *_: texts)
+def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
     rows, labels = documents(spark, ["x" * 100] * 50), frame(spark, [(n, n % 2) for n in range(50)], LABELS)
-    assert train_classifier(rows, labels, Training(max_rows=20)) == [b"x" * 100] * 20
-    assert train_classifier(rows, labels, Training(max_bytes=750)) == [b"x" * 100] * 7
+    with Scratch(spark, "test") as scratch:
+        for training, texts in ((Training(max_rows=20), 20), (Training(max_bytes=750), 7)):
+            sample = records(quality.training_sample(rows, labels, training, scratch))
+            assert [row["content"] for row in sample] == [b"x" * 100] * texts
 
 
 def test_query_is_accurate_on_held_out_labels(spark, tables):

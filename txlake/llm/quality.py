@@ -118,24 +118,39 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], training: Training = Trai
     return QualityModel(embeddings, output, training)
 
 
+def training_sample(documents: DataFrame, labels: DataFrame, training: Training, scratch: Scratch) -> DataFrame:
+    """Whole labelled texts within the bounds, drawn by the hash of their id: ``doc_id``, ``label`` and ``content``."""
+    usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
+    order = F.xxhash64("doc_id"), "doc_id", "label"
+    chosen = usable.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
+    chosen = F.broadcast(chosen.orderBy(*order).limit(training.max_rows))
+    texts = documents.select("doc_id", text_bytes().alias("content")).join(chosen, "doc_id")
+    sample = scratch.store(texts.where(F.length("content") <= training.max_bytes).distinct())
+
+    # Only the sizes of at most max_rows texts meet in one task.
+    sizes = sample.groupBy("doc_id", "label").agg(F.sum(F.length("content")).alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(*order))
+    affordable = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= training.max_bytes)
+    return sample.join(F.broadcast(affordable), ["doc_id", "label"], "left_semi").select("doc_id", "label", "content")
+
+
 def train_classifier(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
-    """Fit a model to ``labels`` (``doc_id``, ``label``) on a sample of ``documents`` drawn by the hash of the id.
+    """Fit a model to ``labels`` (``doc_id``, ``label``) on a ``training_sample`` of ``documents``.
 
-    Labels other than 0 and 1, and labels of absent or null ids, are ignored. Repeated rows count once, and
-    contradicting labels both count. A null text is empty. Other columns are ignored.
+    The descent runs in a task, and only the weights are collected. Labels other than 0 and 1, and labels of absent
+    or null ids, are ignored. Repeated rows count once, and contradicting labels both count. A null text is empty.
+    Other columns are ignored.
     """
-    usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
-    order = F.xxhash64("doc_id"), "doc_id", "label"
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(rows_of(batches))
+        model = fit([content for _, _, content in rows], [label for _, label, _ in rows], training)
+        yield pa.record_batch({"embeddings": [model.embeddings.tobytes()], "output": [model.output.tobytes()]})
+
     with Scratch(documents.sparkSession, "training-sample") as scratch:
-        chosen = usable.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
-        chosen = F.broadcast(chosen.orderBy(*order).limit(training.max_rows))
-        texts = documents.select("doc_id", text_bytes().alias("content")).join(chosen, "doc_id")
-        sample = scratch.store(texts.where(F.length("content") <= training.max_bytes).distinct())
-
-        # Only the sizes of at most max_rows texts meet in one task.
-        sizes = sample.groupBy("doc_id", "label").agg(F.sum(F.length("content")).alias("size"))
-        so_far = F.sum("size").over(Window.orderBy(*order))
-        affordable = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= training.max_bytes)
-        rows = sample.join(F.broadcast(affordable), ["doc_id", "label"], "left_semi").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending"), ("content", "ascending")])
-    return fit(rows["content"].to_pylist(), rows["label"].to_pylist(), training)
+        sample = training_sample(documents, labels, training, scratch).coalesce(1)
+        fitted = sample.mapInArrow(descend, "embeddings binary, output binary").collect()
+    if not fitted:
+        return fit([], [], training)
+    embeddings, output = (np.frombuffer(weights, np.float32) for weights in fitted[0])
+    return QualityModel(embeddings.reshape(-1, training.dimensions), output.reshape(-1, 2), training)
