@@ -75,3 +75,18 @@ def test_tied_and_missing_numbers_and_empty_tables(spark):
     [row] = records(format_preferences(frame(spark, rows, TURNS)))
     assert row["chosen"] == rendered([("user", "a"), ("user", "b"), ("user", "last")])
     assert records(format_preferences(frame(spark, [], TURNS))) == []
+
+
+def test_a_pair_reads_the_same_whether_it_is_gathered_whole_or_aligned_by_position(spark):
+    question, yes, no = ("user", "q"), ("assistant", "yes"), ("assistant", "no")
+    rows = [
+        *rows_of(None, [question, yes], [question, no]),
+        *rows_of(1, [question, yes], [question, yes]),
+        *rows_of(2, [question], [question, no]),
+        *rows_of(3, [], [yes]),
+        *((4, "chosen", turn, "assistant", text) for turn, text in [(None, "last"), (0, "b"), (0, None)]),
+    ]
+    whole, aligned = (format_preferences(frame(spark, rows * copies, TURNS), part_turns=4) for copies in (1, 5))
+    assert "aligned-turns" not in str(whole.inputFiles()) and "aligned-turns" in str(aligned.inputFiles())
+    by_id = [{row["pair_id"]: row for row in records(formatted)} for formatted in (whole, aligned)]
+    assert by_id[0] == by_id[1] and [pair_id for pair_id, row in by_id[0].items() if row["usable"]] == [None]

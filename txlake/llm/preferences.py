@@ -49,33 +49,43 @@ class Template:
         return F.aggregate(turns, start, advance)["spans"]
 
 
+def _whole_pairs(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Pairs of a bounded number of rows, each gathered into one and cut into ``common`` turns and the sides' own."""
+
+    def in_order(side: str) -> Column:
+        numbered = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", F.struct("role", "text").alias("said"))
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, numbered)))["said"].alias(side)
+
+    agreeing = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
+    pairs = turns.groupBy("pair_id").agg(*map(in_order, SIDES))
+    pairs = pairs.withColumn("prompt_turns", F.array_position(F.array_append(agreeing, False), False) - 1)
+    fork = F.col("prompt_turns").cast("int")
+    completions = {side: F.slice(side, fork + 1, F.size(side)) for side in SIDES}
+    chosen_trains, rejected_trains = (F.array_contains(own["role"], trained_role) for own in completions.values())
+    return pairs.select(
+        "pair_id",
+        F.lit(0).alias("part"),
+        F.slice("chosen", 1, fork).alias("common"),
+        *(own.alias(side) for side, own in completions.items()),
+        "prompt_turns",
+        (chosen_trains & rejected_trains).alias("usable"),
+    )
+
+
 def _aligned(turns: DataFrame) -> DataFrame:
     """One row for each pair and ``position``, with the turn that either side has there."""
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    known = turns.where(F.col("side").isin(*SIDES)).select("pair_id", "side", "turn", role, text)
-    distinct = stored(known.distinct().withColumn("unnumbered", F.col("turn").isNull()), "turns")
+    distinct = stored(turns.distinct().withColumn("unnumbered", F.col("turn").isNull()), "turns")
     in_order = OrderedGroups(distinct, ["pair_id", "side"], ["unnumbered", "turn", "role", "text"])
     numbered = in_order.running_sum("count", F.lit(1)).rows
     at = (F.max(F.when(F.col("side") == side, F.struct("role", "text"))).alias(side) for side in SIDES)
     return stored(numbered.groupBy("pair_id", (F.col("count") - 1).alias("position")).agg(*at), "aligned-turns")
 
 
-def format_preferences(turns: DataFrame, template: Template = Template(), part_turns: int = 512) -> DataFrame:
-    """From rows of ``pair_id``, ``side`` (chosen or rejected), ``turn``, ``role`` and ``text``, one row per pair.
-
-    The turns on which both sides agree from the start are rendered once as ``prompt``, and the rest as
-    ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` are the spans of those two, in code points,
-    to train on. ``prompt_turns`` counts the common turns, and ``usable`` says that both sides have something to
-    train on. A pair of over ``part_turns`` turns continues in rows with a higher ``part``, whose texts follow
-    one another, so that no conversation has to fit one task.
-
-    A null role or text is empty. Repeated rows count once. Turns of equal number go by role and text, and those
-    without one go last. Equal sides are all prompt, and a missing side is empty; neither is usable. A null
-    ``pair_id`` is an id like any other. Other sides and other columns are ignored. No rows give no rows.
-    """
+def _pairs_in_parts(turns: DataFrame, trained_role: str, part_turns: int) -> DataFrame:
+    """The columns of ``_whole_pairs`` for pairs of any length, with ``part_turns`` positions to a row."""
     aligned = _aligned(turns)
     fork = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("position")))
-    last_trained = (F.max(F.when(F.col(side)["role"] == template.trained_role, F.col("position"))) for side in SIDES)
+    last_trained = (F.max(F.when(F.col(side)["role"] == trained_role, F.col("position"))) for side in SIDES)
     chosen_trains, rejected_trains = (F.coalesce(last >= fork, F.lit(False)) for last in last_trained)
     forks = aligned.groupBy("pair_id").agg(
         F.coalesce(fork, F.count("*")).alias("prompt_turns"), (chosen_trains & rejected_trains).alias("usable")
@@ -85,15 +95,42 @@ def format_preferences(turns: DataFrame, template: Template = Template(), part_t
         .groupBy("pair_id", F.floor(F.col("position") / part_turns).cast("int").alias("part"), "prompt_turns", "usable")
         .agg(F.sort_array(F.collect_list(F.struct("position", *SIDES))).alias("turns"))
     )
-    common = F.filter("turns", lambda both: both["position"] < F.col("prompt_turns"))["chosen"]
+    common = F.filter("turns", lambda both: both["position"] < F.col("prompt_turns"))["chosen"].alias("common")
     later = F.filter("turns", lambda both: both["position"] >= F.col("prompt_turns"))
-    completions = {side: F.array_compact(later[side]) for side in SIDES}
-    return parts.select(
+    completions = (F.array_compact(later[side]).alias(side) for side in SIDES)
+    return parts.select("pair_id", "part", common, *completions, "prompt_turns", "usable")
+
+
+def format_preferences(turns: DataFrame, template: Template = Template(), part_turns: int = 512) -> DataFrame:
+    """From rows of ``pair_id``, ``side`` (chosen or rejected), ``turn``, ``role`` and ``text``, one row per pair.
+
+    The turns on which both sides agree from the start are rendered once as ``prompt``, and the rest as
+    ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` are the spans of those two, in code points,
+    to train on. ``prompt_turns`` counts the common turns, and ``usable`` says that both sides have something to
+    train on. A pair of over ``part_turns`` turns continues in rows with a higher ``part``, whose texts follow
+    one another, so that no conversation has to fit one task. All shorter pairs take a single shuffle.
+
+    A null role or text is empty. Repeated rows count once. Turns of equal number go by role and text, and those
+    without one go last. Equal sides are all prompt, and a missing side is empty; neither is usable. A null
+    ``pair_id`` is an id like any other. Other sides and other columns are ignored. No rows give no rows.
+    """
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn")
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    known = turns.where(F.col("side").isin(*SIDES)).select("pair_id", "side", "turn", role, text)
+    long_ids = stored(known.groupBy("pair_id").count().where(F.col("count") > part_turns).drop("count"), "long-pairs")
+    if long_ids.isEmpty():
+        pairs = _whole_pairs(known, template.trained_role)
+    else:
+        short, long = (lookup(known, long_ids, ["pair_id"], how, null_safe=True) for how in ("left_anti", "left_semi"))
+        in_parts = _pairs_in_parts(long, template.trained_role, part_turns)
+        pairs = _whole_pairs(short, template.trained_role).unionByName(in_parts)
+    return pairs.select(
         "pair_id",
         "part",
-        template.render(common).alias("prompt"),
-        *(template.render(own).alias(side) for side, own in completions.items()),
-        *(template.mask(own).alias(f"{side}_mask") for side, own in completions.items()),
+        template.render(F.col("common")).alias("prompt"),
+        *(template.render(F.col(side)).alias(side) for side in SIDES),
+        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
         "prompt_turns",
         "usable",
     )
