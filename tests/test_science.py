@@ -12,6 +12,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, frame, records, sql_rows, tuples
 from txlake.plans.science import anomalies, inactivity, queries, segments
+from txlake.plans.science.baskets import association_rules
 
 BEHAVIOUR = (
     "customer_id long, cutoff_date date, recency_days int, transactions_30d long, transactions_90d long, "
@@ -30,6 +31,22 @@ def test_matches_plain_sql(spark, odd_tables, query, statement):
     assert_matches_sql(query(spark, odd_tables), odd_tables, statement)
 
 
+def test_a_basket_with_every_product_counts_once_for_each_rule(spark, as_if_large):
+    bought = {0: range(300), 1: (0, 7, 299), 2: (0, 7, 299), 3: (0, 7)}
+    rows = [
+        {"customer_id": customer, "product_id": f"P{product:03}"}
+        for customer, products in bought.items()
+        for product in products
+    ]
+    rules = records(association_rules(frame(spark, rows, "f2_transactions"), min_customers=2))
+    of_two = {(*rule["antecedent"], rule["consequent"]): rule for rule in rules if len(rule["antecedent"]) == 2}
+    assert {items: (rule["customers"], rule["confidence"]) for items, rule in of_two.items()} == {
+        ("P000", "P007", "P299"): (3, 0.75),
+        ("P000", "P299", "P007"): (3, 1.0),
+        ("P007", "P299", "P000"): (3, 1.0),
+    }
+
+
 def test_features_are_stored_per_cutoff(spark, odd_tables, into):
     assert_matches_sql(queries.customer_features(spark, odd_tables, into), odd_tables, "customer_features")
     queries.customer_features(spark, odd_tables, into, cutoff=date(2022, 6, 1))

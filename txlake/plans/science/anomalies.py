@@ -36,7 +36,8 @@ def _traits(transactions: DataFrame) -> DataFrame:
 
 
 def _category_surprise(kind: str) -> Column:
-    others_alike = F.coalesce(F.try_element_at("habits", kind)["n"] - 1, F.lit(0))
+    alike = F.col("same_product") if kind == "product" else F.try_element_at("habits", kind)["n"]
+    others_alike = F.coalesce(alike - 1, F.lit(0))
     usual_share = F.col(f"usual_{kind}.n") / F.col("everyone")
     return -F.log2((others_alike + PRIOR_WEIGHT * usual_share) / (F.col("history") + PRIOR_WEIGHT))
 
@@ -59,8 +60,8 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     """Every transaction's four surprises, their sum as ``score``, and the largest as ``main_reason``.
 
     ``history`` is the number of the customer's other transactions. An unknown value surprises nobody, and a
-    transaction without a customer is judged by everyone's habits. A customer's habits are one row, at most as
-    long as the catalogues, so the transactions are shuffled once at most.
+    transaction without a customer is judged by everyone's habits. A customer's few channels, hours and currencies
+    are one row. Products are looked up singly, since a walk-in account has the whole catalogue.
     """
     rows, kinds = _traits(transactions), (*_CATEGORIES, "amount")
     counted = rows.select("customer_id", "size", F.explode(F.array(F.lit("all"), *kinds)).alias("trait"))
@@ -69,11 +70,12 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     )
     counts, figures = materialize(counts, "habits"), ("n", "total", "squares")
     usual = materialize(counts.groupBy("trait").agg(F.struct(*(F.sum(f).alias(f) for f in figures))), "usual-habits")
-    # Maps are searched from the front, and sorting puts the many products behind the few other traits.
-    habits = F.map_from_entries(F.sort_array(F.collect_list(F.struct("trait", F.struct(*figures))))).alias("habits")
-    profiles = counts.dropna(subset="customer_id").groupBy("customer_id").agg(habits)
+    own, is_product = counts.dropna(subset="customer_id"), F.col("trait").startswith("product:")
+    products = own.where(is_product).select("customer_id", "trait", "n").toDF("customer_id", "product", "same_product")
+    habits = F.map_from_entries(F.collect_list(F.struct("trait", F.struct(*figures)))).alias("habits")
+    profiles = own.where(~is_product).groupBy("customer_id").agg(habits)
 
-    described = rows
+    described = lookup(rows, products, ["customer_id", "product"])
     for kind in kinds:
         described = lookup(described, usual.toDF(kind, f"usual_{kind}"), [kind], hot=rows)
     described = lookup(described, profiles, ["customer_id"], hot=rows).withColumns(

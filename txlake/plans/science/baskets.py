@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.operators.jaccard import nearest_sets
-from txlake.operators.skew import lookup
+from txlake.operators.skew import lookup, task_count
 from txlake.plans.graph.purchases import EDGE, product_pairs, purchase_counts
 from txlake.workspace import materialize
 
@@ -27,6 +27,13 @@ def look_alikes(
     return nearest.toDF("customer_id", "neighbour_rank", "neighbour_id", "similarity")
 
 
+def _each_with_later(sets: DataFrame, name: str, least: int) -> DataFrame:
+    """A row for each of the sorted ``items`` that ``least`` others follow, as ``name``, with those as ``items``."""
+    each = sets.select("*", F.posexplode(F.slice("items", 1, F.greatest(F.size("items") - least, F.lit(0)))))
+    later = F.slice("items", F.col("pos") + 2, F.size("items"))
+    return each.withColumn("items", later).withColumnRenamed("col", name).drop("pos")
+
+
 def _frequent_triples(purchases: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:
     """Count ``a`` < ``b`` < ``c``. A basket is searched only for triples whose three pairs are frequent (Apriori)."""
     partners = materialize(pairs.groupBy("a").agg(F.collect_set("b").alias("seconds")), "partners")
@@ -37,10 +44,11 @@ def _frequent_triples(purchases: DataFrame, pairs: DataFrame, min_count: int) ->
     )
     thirds = materialize(thirds.where(F.size("thirds") > 0), "triple-candidates")
 
-    firsts = _baskets(purchases).where(F.size("items") > 2).select("items", F.explode("items").alias("a"))
-    seconds = lookup(firsts, partners, ["a"], "inner").select(
-        "items", "a", F.explode(F.array_intersect("seconds", "items")).alias("b")
-    )
+    firsts = lookup(_each_with_later(_baskets(purchases), "a", least=2), partners, ["a"], "inner")
+    firsts = firsts.select("customer_id", "a", F.sort_array(F.array_intersect("items", "seconds")).alias("items"))
+    # Dealt out before it is expanded again, so that many tasks share the triples of one very large basket.
+    firsts = firsts.where(F.size("items") > 1).repartition(task_count(purchases.sparkSession), "customer_id", "a")
+    seconds = _each_with_later(firsts, "b", least=1)
     triples = lookup(seconds, thirds, ["a", "b"], "inner").select(
         "a", "b", F.explode(F.array_intersect("thirds", "items")).alias("c")
     )
