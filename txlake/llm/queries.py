@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 
 from txlake.llm.decontamination import find_contamination
 from txlake.llm.forest import nearest_neighbours
+from txlake.llm.hard_negatives import mine_hard_negatives
 from txlake.llm.html_text import extract_main_text
 from txlake.llm.near_duplicates import near_duplicate_groups
 from txlake.llm.packing import pack_pieces
+from txlake.llm.pii import find_personal_data, train_detector
+from txlake.llm.pii_candidates import KINDS
+from txlake.llm.pii_examples import planted_examples
 from txlake.llm.quality import QualityModel, train_classifier
 from txlake.llm.scratch import stored
 from txlake.llm.sharding import assign_shards
 from txlake.llm.substring_dedup import WHITE_SPACE, remove_repeated_passages
 from txlake.llm.suffix_dedup import remove_repeated_bytes
 from txlake.llm.tables import read_table, text_bytes
+from txlake.llm.token_alignment import align_tokens, score_links
 from txlake.llm.tokens import tokenize_pieces
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 SHARDS = 24
 
@@ -116,3 +122,44 @@ def splitter_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
     assigned = assign_shards(stored(records, "records"), SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def cross_tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = (os.path.join(folder, name) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), *tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negative_mining(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every 50th vector, with every seventh label shifted."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    shifted = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    return mine_hard_negatives(read_table(spark, sf_dir, "embeddings").withColumn("label", shifted), vec_id % 50 == 0)
+
+
+def pii_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's e-mail addresses, IP addresses, card numbers and phone numbers, as ``kind:start:end``.
+
+    The counts and the digest cover the standard forms, and ``n_added`` counts what the trees found besides.
+    """
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(documents, train_detector(planted_examples(documents)))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_added"),
+    )
