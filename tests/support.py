@@ -113,3 +113,13 @@ def assert_matches_sql(rows: DataFrame, data_dir: str | Path, name: str) -> None
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(spark: SparkSession, last_stages: int = 40) -> dict[int, int]:
+    """The rows that each of the latest stages read from files or caches, by its id, from Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).take(last_stages)
+    stages = map(newest_first.apply, range(newest_first.size()))
+    return {stage.stageId(): stage.inputRecords() for stage in stages}

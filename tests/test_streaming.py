@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, database, deliver, frame, tuples
+from tests.support import assert_matches_sql, database, deliver, rows_scanned, tuples
 from txlake.sources.batches import MOST_ADDITIONS, BatchTable
-from txlake.sources.tables import SCHEMAS
+from txlake.sources.tables import SCHEMAS, Sources
 from txlake.streaming import queries
-from txlake.streaming.job import FirstSeenLog, RunningTotals
+from txlake.streaming.change_events import HourlyActivity
+from txlake.streaming.current_state import StatusTotals
 
 
 @pytest.mark.parametrize(
@@ -62,13 +64,33 @@ def test_a_source_without_files_gives_an_empty_table(spark, tmp_path, into, quer
     assert result.count() == 0 and len(result.columns) > 4
 
 
-def test_state_stays_in_few_files_and_late_rows_count_once(spark, into):
-    seen, totals = FirstSeenLog(spark, into.path("seen"), ["id"]), RunningTotals(spark, into.path("sums"), ["parity"])
-    seen.admit(spark.range(-200_000, 0, numPartitions=1), "history")
-    files = []
-    for batch in range(30):
-        rows = frame(spark, [(batch,), (batch // 2,), (-7,)], "id long")
-        totals.add(seen.admit(rows, f"b{batch}").selectExpr("id % 2 AS parity", "1 AS rows"), f"b{batch}")
-        files.append(max(len(BatchTable(spark, into.path(name)).read().inputFiles()) for name in ("seen", "sums")))
-    assert max(files) <= MOST_ADDITIONS + 1
-    assert sorted(tuples(totals.read())) == [(0, 15), (1, 15)] and seen.read().count() == 200_030
+def test_results_stay_in_few_folders_and_late_rows_count_once(spark, tmp_path, into):
+    batches = MOST_ADDITIONS + 4
+    for batch in range(batches):
+        numbers = batch, batch // 2, 0
+        inserts = [{"change_seq": n, "op": "I", "committed_at": datetime(2022, 1, 1, n % 2)} for n in numbers]
+        deliver(tmp_path, "f2_changes", inserts)
+    file_by_file = Sources(spark, str(tmp_path)).stream("f2_changes", batch_bytes=1)
+    hours = HourlyActivity(spark, into.folder).catch_up(file_by_file)
+    assert sorted((row[0].hour, row[3]) for row in tuples(hours)) == [(0, batches // 2), (1, batches // 2)]
+    results = BatchTable(spark, into.path("results"))
+    assert len(results.batches) == batches and len(results.folders) <= MOST_ADDITIONS + 1
+
+
+def test_a_batch_reads_as_few_rows_when_the_state_is_ten_times_as_large(spark, tmp_path):
+    figures = []
+    for size in (20_000, 200_000):
+        folder, sources = tmp_path / str(size), Sources(spark, str(tmp_path / str(size)))
+        deliver(folder, "f2_transactions", spark.range(size).toDF("transaction_id").toArrow())
+        deliver(folder, "f2_changes", [])
+        job = StatusTotals(spark, str(folder / "totals"), sources.stream("f2_transactions"))
+        job.catch_up(sources.stream("f2_changes"))
+
+        scattered = range(0, size, size // 100)
+        deliver(folder, "f2_changes", [{"change_seq": at, "op": "D", "transaction_id": at} for at in scattered])
+        before, query = rows_scanned(spark), job.start(sources.stream("f2_changes"))
+        query.awaitTermination()
+        updated = sum(step.numRowsUpdated for step in query.lastProgress.stateOperators)
+        figures.append((sum(rows for stage, rows in rows_scanned(spark).items() if stage > max(before)), updated))
+        assert tuples(job.read()) == [(None, None, None, size - 100, None)]
+    assert figures[0] == figures[1] and 100 <= figures[0][0] < 200

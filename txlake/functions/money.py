@@ -33,6 +33,11 @@ def total(amount: Column | str, scale: int = 2) -> Column:
     return F.sum(amount.cast(f"decimal(38,{scale})"))
 
 
+def signed(amount: str, scale: int = 2) -> Column:
+    """A money column at full precision, negated on the rows whose ``sign`` says that they are taken back."""
+    return F.when(F.col("sign") < 0, -F.col(amount)).otherwise(F.col(amount)).cast(f"decimal(38,{scale})")
+
+
 def total_or_zero(amount: Column | str) -> Column:
     """``total``, with zero for a group without amounts."""
     return F.coalesce(total(amount), F.lit(0)).cast("decimal(38,2)")

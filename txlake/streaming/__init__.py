@@ -1,5 +1,5 @@
 """Tables kept current from streams.
 
-No row is ever too late for these jobs, so no watermark could bound a state store. They keep what they must
-remember in Parquet tables instead, and each micro-batch writes only the keys that it touches.
+What a job must remember lies in Spark's keyed state store, on RocksDB, so a micro-batch costs as much as its own
+rows however large the state has grown. No row is ever too late for these jobs, so no watermark expires that state.
 """

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import hour_start, seconds_between
+from txlake.functions.money import total
 from txlake.functions.text import clean_code
-from txlake.operators.skew import lookup
+from txlake.operators.skew import join_null_safe, lookup
 from txlake.plans.ingestion.changes import is_delete
 from txlake.plans.integration.codes import CODE_TABLES, SOURCE_CODE_COLUMNS, Mappings
 from txlake.sources.batches import BatchTable, KeyedTable, rows_with_keys
-from txlake.streaming.job import FirstSeenLog, RunningTotals, StreamJob
+from txlake.streaming.job import StreamJob, UpsertJob
+from txlake.streaming.state import first_deliveries
 
 # F2's status code for a transaction that awaits a decision.
 PENDING = "PE"
@@ -21,27 +23,19 @@ PENDING = "PE"
 REQUIRED_VALUES = ("customer_id", "product_id", "amount", "currency", "transaction_date")
 
 
-class HourlyActivity(StreamJob):
+class HourlyActivity(UpsertJob):
     """The number and total of new transactions per hour, channel and currency."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._inserts = FirstSeenLog(spark, f"{folder}/inserts", ["change_seq"])
-        self._totals = RunningTotals(spark, f"{folder}/hours", ["hour_start", "channel", "currency"])
+    _GROUP = ("hour_start", "channel", "currency")
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        inserts = rows.where(F.col("op") == "I").select(
-            "change_seq",
-            hour_start("committed_at").alias("hour_start"),
-            clean_code("channel").alias("channel"),
-            clean_code("currency").alias("currency"),
-            F.lit(1).alias("inserts"),
-            F.col("amount").cast("decimal(38,4)").alias("total_amount"),
-        )
-        self._totals.add(self._inserts.admit(inserts, batch).drop("change_seq"), batch)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, self._GROUP)
 
-    def read(self) -> DataFrame:
-        return self._totals.read()
+    def updates(self, stream: DataFrame) -> DataFrame:
+        group = hour_start("committed_at"), clean_code("channel"), clean_code("currency")
+        inserts = stream.where(F.col("op") == "I").withColumns(dict(zip(self._GROUP, group)))
+        once = first_deliveries(inserts.select("change_seq", "amount", *self._GROUP), ["change_seq"])
+        return once.groupBy(*self._GROUP).agg(F.count("*").alias("inserts"), total("amount", 4).alias("total_amount"))
 
 
 class QualityAlerts(StreamJob):
@@ -52,22 +46,22 @@ class QualityAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_invalid_share: float = 0.1):
         super().__init__(spark, folder)
-        self._limit = max_invalid_share
-        self._checked = FirstSeenLog(spark, f"{folder}/checked", ["change_seq"])
-        self._totals = RunningTotals(spark, f"{folder}/hours", ["hour_start"])
-        self._alerts = BatchTable(spark, f"{folder}/alerts")
+        self._limit, self._alerts = max_invalid_share, BatchTable(spark, f"{folder}/alerts")
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        invalid = F.greatest(*map(F.isnull, REQUIRED_VALUES), F.col("amount") < 0).alias("invalid")
+        hour = hour_start("committed_at").alias("hour_start")
+        checked = stream.where(~is_delete()).select("change_seq", hour, invalid)
+        hours = first_deliveries(checked, ["change_seq"]).groupBy("hour_start")
+        counts = hours.agg(F.count("*").alias("changes"), F.count_if("invalid").alias("invalid_changes"))
+        return counts.withColumn("failure_rate", F.col("invalid_changes") / F.col("changes"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        invalid = F.greatest(*map(F.isnull, REQUIRED_VALUES), F.col("amount") < 0)
-        checked = rows.where(~is_delete()).select(
-            "change_seq",
-            hour_start("committed_at").alias("hour_start"),
-            F.lit(1).alias("changes"),
-            invalid.cast("int").alias("invalid_changes"),
-        )
-        self._totals.add(self._checked.admit(checked, batch).drop("change_seq"), batch)
-        rated = self._totals.read().withColumn("failure_rate", F.col("invalid_changes") / F.col("changes"))
-        self._alerts.replace(rated.where(F.col("failure_rate") > self._limit), batch)
+        alerts = rows.where(F.col("failure_rate") > self._limit)
+        if self._alerts.batches:
+            standing = join_null_safe(self.read(), rows.select("hour_start"), ["hour_start"], "left_anti")
+            alerts = alerts.unionByName(standing)
+        self._alerts.replace(alerts, batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -76,16 +70,20 @@ class QualityAlerts(StreamJob):
 class CanonicalChangeLog(StreamJob):
     """Every change once, with canonical codes from the mappings in force when it first arrived."""
 
+    _KEPT = ("change_seq", "op", "committed_at", "transaction_id")
+
     def __init__(self, spark: SparkSession, folder: str, mappings: Callable[[], Mappings]):
         super().__init__(spark, folder)
-        self._mappings = mappings
-        self._log = FirstSeenLog(spark, f"{folder}/log", ["change_seq"])
+        self._mappings, self._log = mappings, BatchTable(spark, f"{folder}/log")
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream.select(*self._KEPT, *SOURCE_CODE_COLUMNS), ["change_seq"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        kept = ["change_seq", "op", "committed_at", "transaction_id"]
         coded = rows.withColumnsRenamed(SOURCE_CODE_COLUMNS).withColumn("source_system", F.lit("F2"))
         translated = self._mappings().translate(coded)
-        self._log.admit(translated.select(*kept, *(spec.result for spec in CODE_TABLES.values())), batch)
+        self._log.append(translated.select(*self._KEPT, *(spec.result for spec in CODE_TABLES.values())), batch)
+        self._log.compact(["change_seq"])
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -118,8 +116,9 @@ def resolutions(events: DataFrame) -> DataFrame:
 class PendingResolution(StreamJob):
     """How and when each transaction that was inserted as pending was resolved, or that it is still open.
 
-    A resolution may arrive before its insert, so the changes that could matter are logged, and each batch
-    works out afresh the transactions that it mentions.
+    A resolution may arrive before its insert, so every change that could matter must be kept. One transaction can have
+    more of them than an entry of the state store should hold, so they are logged in a table, and each batch works
+    out afresh the transactions that it mentions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -127,11 +126,14 @@ class PendingResolution(StreamJob):
         self._events = BatchTable(spark, f"{folder}/events")
         self._outcomes = KeyedTable(spark, f"{folder}/outcomes", ["transaction_id"], ["revision"])
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        events = rows.select(
+    def updates(self, stream: DataFrame) -> DataFrame:
+        events = stream.select(
             "transaction_id", "change_seq", "committed_at", "op", clean_code("transaction_status").alias("status")
         ).where(F.col("op").isin("I", "D") | ~F.col("status").eqNullSafe(PENDING))
-        arrived = self._events.append(events.distinct(), batch)
+        return first_deliveries(events, ["change_seq"])
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        arrived = self._events.append(rows, batch)
         mentioned = arrived.select("transaction_id").distinct()
         self._events.compact(["transaction_id"])
         outcomes = resolutions(rows_with_keys(self._events.read(), mentioned, ["transaction_id"]))

@@ -5,66 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.functions.money import signed
 from txlake.functions.text import clean_code
-from txlake.operators.dedup import latest_per_key
-from txlake.plans.ingestion.changes import deciding_changes, live, snapshot_versions
-from txlake.sources.batches import KeyedTable
-from txlake.streaming.job import RunningTotals, StreamJob
-from txlake.workspace import cached
+from txlake.plans.ingestion.changes import change_versions, deciding_changes, live, snapshot_versions
+from txlake.streaming.job import UpsertJob
+from txlake.streaming.state import retractions
 
-_SNAPSHOT = "snapshot"
-_KEY, _ORDER = ["transaction_id"], ["last_change_seq"]
 
-
-class TransactionMirror(StreamJob):
-    """A copy of the transaction table. Deletes are kept as markers, so an older update can't revive a row."""
+class TransactionMirror(UpsertJob):
+    """A copy of the transaction table. The state keeps each deciding change, so an older one can't revive a row."""
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, ["transaction_id"])
         self._columns = snapshot.columns
-        self._table = KeyedTable(spark, f"{folder}/transactions", _KEY, _ORDER)
-        self._table.merge(snapshot_versions(snapshot), _SNAPSHOT, one_per_key=True)
+        self.apply(snapshot_versions(snapshot), "snapshot")
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        self._table.merge(deciding_changes(rows, self._columns), batch, one_per_key=True)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        return deciding_changes(stream, self._columns)
 
     def read(self) -> DataFrame:
-        return live(self._table.read())
+        return live(super().read())
+
 
+class StatusTotals(UpsertJob):
+    """Count and amount per day, status and currency. A change moves its transaction from one group to another.
 
-class StatusTotals(StreamJob):
-    """Count and amount per day, status and currency. A change moves its transaction from one group to another."""
+    The ``snapshot`` is a stream too, so that its rows enter the state once, in as many batches as they need.
+    """
 
     _GROUP = ("business_date", "transaction_status", "currency")
-    _COLUMNS = ("transaction_id", "transaction_date", "transaction_status", "currency", "amount")
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame):
-        super().__init__(spark, folder)
-        self._versions = KeyedTable(spark, f"{folder}/transactions", _KEY, _ORDER)
-        self._totals = RunningTotals(spark, f"{folder}/totals", self._GROUP)
-        start = snapshot_versions(snapshot.select(*self._COLUMNS))
-        self._totals.add(self._contributions(start, 1), _SNAPSHOT)
-        self._versions.merge(start, _SNAPSHOT, one_per_key=True)
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        changed = deciding_changes(rows, list(self._COLUMNS))
-        with cached(changed), cached(self._versions.rows_for(changed)) as before:
-            after = latest_per_key(before.unionByName(changed), _KEY, _ORDER)
-            # The totals go first: once the versions are stored, what they replaced can't be looked up.
-            self._totals.add(self._contributions(after, 1).unionByName(self._contributions(before, -1)), batch)
-            self._versions.merge(changed, batch, one_per_key=True)
+        super().__init__(spark, folder, self._GROUP)
+        self._snapshot = snapshot
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        versions = snapshot_versions(self._snapshot).unionByName(change_versions(stream, self._snapshot.columns))
+        group = F.to_date("transaction_date"), clean_code("transaction_status"), clean_code("currency")
+        grouped = versions.withColumns(dict(zip(self._GROUP, group)))
+        needed = grouped.select("transaction_id", "last_change_seq", "deleted", "amount", *self._GROUP)
+        sign = F.col("sign")
+        return (
+            live(retractions(needed, "transaction_id", "last_change_seq"))
+            .groupBy(*self._GROUP)
+            .agg(
+                F.sum(sign).alias("transactions"),
+                F.sum(F.when(F.isnotnull("amount"), sign)).alias("amounts"),
+                F.sum(signed("amount", scale=4)).alias("amount"),
+            )
+        )
 
     def read(self) -> DataFrame:
         amount = F.when(F.col("amounts") > 0, F.col("amount")).alias("total_amount")
-        return self._totals.read().where(F.col("transactions") > 0).select(*self._GROUP, "transactions", amount)
-
-    @staticmethod
-    def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-        return live(versions).select(
-            F.to_date("transaction_date").alias("business_date"),
-            clean_code("transaction_status").alias("transaction_status"),
-            clean_code("currency").alias("currency"),
-            F.lit(sign).alias("transactions"),
-            F.when(F.isnotnull("amount"), sign).alias("amounts"),
-            (F.col("amount") * sign).cast("decimal(38,4)").alias("amount"),
-        )
+        return super().read().where(F.col("transactions") > 0).select(*self._GROUP, "transactions", amount)

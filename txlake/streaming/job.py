@@ -1,4 +1,4 @@
-"""What the streaming jobs share: the query that feeds them, and state that is safe to update twice."""
+"""What the streaming jobs share: the query that feeds them, and the table that takes its updates."""
 
 from __future__ import annotations
 
@@ -9,24 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txlake.operators.skew import join_null_safe
-from txlake.sources.batches import BatchTable, KeyedTable, rows_with_keys
+from txlake.sources.batches import KeyedTable
+from txlake.streaming.state import state_store_defaults
+from txlake.workspace import cached, run_through
 
 
 class StreamJob(ABC):
     """A job that folds micro-batches into tables under ``folder``.
 
-    After a stop Spark offers the unfinished batch again under the same number. Every table ignores a batch
-    that it already holds, so each row counts exactly once. The checkpoint lies in the same folder because
-    batch numbers mean nothing without it.
+    After a stop Spark restores the state and offers the unfinished batch again under the same number. Every table
+    ignores a batch that it already holds, so each row counts exactly once. The checkpoint, with the state, lies in
+    the same folder because batch numbers mean nothing without it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    @abstractmethod
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan, which runs in update mode."""
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: str) -> None:
-        """Fold in one batch. ``rows`` may be read more than once."""
+        """Store one batch of ``updates``. ``rows`` may be read more than once."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -35,8 +40,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume ``stream`` at an interval such as ``"1 minute"``, or by default until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"batch-{number}"))
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        writer = self.updates(stream).writeStream.outputMode("update").foreachBatch(self._take).trigger(**trigger)
+        with state_store_defaults(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume everything that has arrived since the last run, and return the result."""
@@ -45,45 +51,30 @@ class StreamJob(ABC):
             return self.read()
         except FileNotFoundError:
             # The source has no file yet. A batch without rows creates the tables.
-            self.apply(self.spark.createDataFrame([], stream.schema), "start")
+            self.apply(self.spark.createDataFrame([], self.updates(stream).schema), "start")
             return self.read()
 
+    def _take(self, rows: DataFrame, number: int) -> None:
+        # Computing the rows is what advances the state, so it must happen once, even for a batch that is stored.
+        with cached(rows):
+            run_through(rows)
+            self.apply(rows, f"batch-{number}")
 
-class FirstSeenLog:
-    """An append-only table that takes each key once, however late and often it is delivered."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._table, self._keys = BatchTable(spark, path), list(keys)
 
-    def admit(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Store and return the distinct rows whose keys are new. Rows with equal keys must be copies."""
-        unseen = rows.distinct()
-        if self._table.batches and batch not in self._table.batches:
-            known = rows_with_keys(self._table.read(), unseen, self._keys)
-            unseen = join_null_safe(unseen, known.select(self._keys), self._keys, "left_anti")
-        admitted = self._table.append(unseen, batch)
-        self._table.compact(self._keys)
-        return admitted
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+class UpsertJob(StreamJob):
+    """A job whose ``updates`` each replace the stored row with the same ``keys``. Storing them looks nothing up."""
 
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        super().__init__(spark, folder)
+        self._results = KeyedTable(spark, f"{folder}/results", keys, ["revision"])
 
-class RunningTotals:
-    """Sums per group, to which each batch adds. Only the groups that a batch touches are written."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._table, self._keys = KeyedTable(spark, path, keys, ["revision"]), list(keys)
-
-    def add(self, increments: DataFrame, batch: str) -> None:
-        """Add all columns other than the keys to their groups' totals. A group may occur many times."""
-        if batch in self._table.batches:
-            return
-        sums = [F.sum(column).alias(column) for column in increments.columns if column not in self._keys]
-        totals = increments.groupBy(self._keys).agg(*sums)
-        if self._table.batches:
-            totals = self._table.rows_for(totals).drop("revision").unionByName(totals).groupBy(self._keys).agg(*sums)
-        self._table.merge(totals.withColumn("revision", F.lit(len(self._table.batches))), batch, one_per_key=True)
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        self._results.merge(rows.withColumn("revision", F.lit(len(self._results.batches))), batch, one_per_key=True)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("revision")
+        return self._results.read().drop("revision")
+
+    def _take(self, rows: DataFrame, number: int) -> None:
+        if (batch := f"batch-{number}") in self._results.batches:
+            run_through(rows)
+        self.apply(rows, batch)

@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.plans.landing.summary import GROUP, company_days, summarize_company_days
-from txlake.streaming.job import FirstSeenLog, RunningTotals, StreamJob
-from txlake.workspace import cached
+from txlake.plans.landing.cleaning import clean
+from txlake.plans.landing.summary import GROUP, STORED_ORDER
+from txlake.streaming.job import UpsertJob
+from txlake.streaming.state import first_deliveries
 
 
-class StreamingSummary(StreamJob):
+class StreamingSummary(UpsertJob):
     """Four of the summary's figures add up across batches. A company counts only where its group first sees it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._companies = FirstSeenLog(spark, f"{folder}/companies_seen", ["created_date", "name", "company_id"])
-        self._totals = RunningTotals(spark, f"{folder}/summary", ["created_date", "name"])
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(company_days(rows)) as days:
-            new = self._companies.admit(days.select(*GROUP, "company_id").dropna(subset="company_id"), batch)
-            counts = summarize_company_days(days).withColumn("companies_distinct", F.lit(0))
-            newcomers = new.select(*GROUP, F.lit(1).alias("companies_distinct"))
-            self._totals.add(counts.unionByName(newcomers, allowMissingColumns=True), batch)
-
-    def read(self) -> DataFrame:
-        totals = self._totals.read()
-        return totals.select(*GROUP, *(column for column in totals.columns if column not in GROUP))
+        super().__init__(spark, folder, STORED_ORDER)
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        keys = [*GROUP, "company_id"]
+        rows = clean(stream).select("name_clean", "created_date", "company_id_clean", "id_is_null", F.lit(True))
+        rows = rows.toDF(*keys, "id_is_null", "is_row")
+        newcomers = first_deliveries(rows.select(keys).dropna(subset="company_id"), keys)
+        return (
+            rows.unionByName(newcomers, allowMissingColumns=True)
+            .groupBy(*GROUP)
+            .agg(
+                F.count("is_row").alias("total_records"),
+                F.count_if("id_is_null").alias("ids_nulls"),
+                F.count_if(F.isnull("is_row")).alias("companies_distinct"),
+                F.count_if(F.isnull("company_id")).alias("company_id_invalids"),
+                F.count_if(F.col("is_row") & F.isnull("created_date")).alias("created_at_invalids"),
+            )
+        )

@@ -36,7 +36,7 @@ def stream_changes(spark: SparkSession, data_dir: str, into: Destination | None
 def stream_status_totals(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
     """Keep daily totals per status and currency right as changes add, move and delete transactions."""
     sources = Sources(spark, data_dir)
-    job = StatusTotals(spark, _folder(spark, into, "status_totals"), sources.read("f2_transactions"))
+    job = StatusTotals(spark, _folder(spark, into, "status_totals"), sources.stream("f2_transactions"))
     return job.catch_up(sources.stream("f2_changes"))
 
 

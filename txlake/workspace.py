@@ -46,6 +46,11 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def run_through(rows: DataFrame) -> None:
+    """Compute every column of every row, and keep nothing."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions inside the block, and release them afterwards."""
@@ -67,12 +72,13 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list[Any]:
     """Submit independent steps together, so that one's tail doesn't leave the cluster idle.
 
-    Returns their results in order. If a step fails, the others finish before its error is raised.
+    At most ``at_most`` run at a time. Returns their results in order.
+    If a step fails, the others finish before its error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most or max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
