@@ -31,15 +31,8 @@ def near_matches(
     """Pairs ``text_a`` < ``text_b`` at most ``max_distance`` edits apart, with their ``distance``.
 
     ``texts`` holds distinct, non-null values of ``text`` and the ``within`` columns, on which a pair must agree.
-
-    Each text enters once as the shorter side of a pair, with a null ``longer_by``, and once as the longer side
-    for every possible difference in length.
     """
-    roles = F.array(F.lit(None).cast("int"), *(F.lit(extra) for extra in range(max_distance + 1)))
-    entries = texts.select(*within, "text", F.explode(roles).alias("longer_by"), F.col("text").alias("rest"))
-    entries = entries.withColumn("bucket", F.xxhash64(*within, _shorter_length()))
-
-    settled = []
+    entries, settled = first_entries(texts.select(*within, "text"), max_distance, within), []
     while True:
         entries = materialize(entries, "segments")
         crowded = materialize(_crowded_buckets(entries, max_distance, comparisons_per_entry), "crowded")
@@ -47,10 +40,21 @@ def near_matches(
             settled.append(entries)
             break
         settled.append(lookup(entries, crowded.select("bucket"), ["bucket"], "left_anti"))
-        entries = _cut(lookup(entries, crowded, ["bucket"], "inner"), max_distance).select(entries.columns)
+        entries = cut_buckets(lookup(entries, crowded, ["bucket"], "inner"), max_distance).select(entries.columns)
     return _compare(reduce(DataFrame.unionByName, settled), max_distance, within)
 
 
+def first_entries(texts: DataFrame, max_distance: int, within: Sequence[str] = ()) -> DataFrame:
+    """Put the texts in a ``bucket`` by length, with all of each as its ``rest``.
+
+    Each text enters once as the shorter side of a pair, with a null ``longer_by``, and once as the longer side
+    for every possible difference in length.
+    """
+    roles = F.array(F.lit(None).cast("int"), *(F.lit(extra) for extra in range(max_distance + 1)))
+    entries = texts.select("*", F.explode(roles).alias("longer_by"), F.col("text").alias("rest"))
+    return entries.withColumn("bucket", F.xxhash64(*within, _shorter_length()))
+
+
 def _shorter_length() -> Column:
     return F.length("rest") - F.coalesce("longer_by", F.lit(0))
 
@@ -60,6 +64,24 @@ def _common_prefix_length(first: Column, second: Column) -> Column:
     return F.when(first == second, F.length(first)).otherwise(F.array_position(same, False) - 1).cast("int")
 
 
+def rest_bounds() -> list[Column]:
+    """Aggregates over a bucket's entries: the ``width`` of its shortest rest, and what ``shared_ends`` needs."""
+    return [
+        F.min(F.length("rest")).alias("width"),
+        F.min("rest").alias("first"),
+        F.max("rest").alias("last"),
+        F.min(F.reverse("rest")).alias("first_reversed"),
+        F.max(F.reverse("rest")).alias("last_reversed"),
+    ]
+
+
+def shared_ends(buckets: DataFrame) -> DataFrame:
+    """From their ``rest_bounds``, add the lengths of the ``prefix`` and ``suffix`` that all a bucket's rests share."""
+    prefix = _common_prefix_length(F.col("first"), F.col("last"))
+    suffix = _common_prefix_length(F.col("first_reversed"), F.col("last_reversed"))
+    return buckets.withColumn("prefix", prefix).withColumn("suffix", F.least(suffix, F.col("width") - F.col("prefix")))
+
+
 def _crowded_buckets(entries: DataFrame, max_distance: int, comparisons_per_entry: int) -> DataFrame:
     """The buckets worth cutting, with the lengths of the prefix and suffix that all their rests share.
 
@@ -69,22 +91,13 @@ def _crowded_buckets(entries: DataFrame, max_distance: int, comparisons_per_entr
     buckets = entries.groupBy("bucket").agg(
         F.count_if(F.col("longer_by").isNull()).cast("double").alias("shorter"),
         F.count("longer_by").alias("longer"),
-        F.min(F.length("rest")).alias("width"),
-        F.min("rest").alias("first"),
-        F.max("rest").alias("last"),
-        F.min(F.reverse("rest")).alias("first_reversed"),
-        F.max(F.reverse("rest")).alias("last_reversed"),
-    )
-    prefix = _common_prefix_length(F.col("first"), F.col("last"))
-    suffix = _common_prefix_length(F.col("first_reversed"), F.col("last_reversed"))
-    return (
-        buckets.where((shorter * longer > comparisons_per_entry * (shorter + longer)) & (width > max_distance))
-        .withColumn("prefix", prefix)
-        .select("bucket", "prefix", F.least(suffix, width - F.col("prefix")).alias("suffix"))
+        *rest_bounds(),
     )
+    crowded = buckets.where((shorter * longer > comparisons_per_entry * (shorter + longer)) & (width > max_distance))
+    return shared_ends(crowded).select("bucket", "prefix", "suffix")
 
 
-def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
+def cut_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
     """Move every entry into one finer bucket per segment that it may share, and remove that segment."""
     rest, part, shift, extra = F.col("rest"), F.col("part"), F.col("shift"), F.col("longer_by")
     core = rest.substr(F.col("prefix") + 1, F.length(rest) - F.col("prefix") - F.col("suffix"))

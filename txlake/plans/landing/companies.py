@@ -11,6 +11,7 @@ from txlake.functions.text import clean_label, clean_name, clean_text, strip
 from txlake.operators.components import describe_components
 from txlake.operators.edit_distance import near_matches
 from txlake.operators.skew import lookup
+from txlake.operators.spelling_groups import spanning_links
 from txlake.workspace import materialize
 
 # Names this many edits apart, or fewer, count as spellings of one name.
@@ -63,14 +64,11 @@ def _name_records(landing: DataFrame) -> DataFrame:
     return materialize(names, "names")
 
 
-def _near_names(names: DataFrame) -> DataFrame:
-    return near_matches(names.select(F.col("name").alias("text")), MAX_EDITS)
-
-
 def similar_names(landing: DataFrame) -> DataFrame:
     """Every pair of clean names one or two edits apart, with the rows that each has."""
     names = _name_records(landing)
-    pairs = _near_names(names).withColumnsRenamed({"text_a": "name_a", "text_b": "name_b"})
+    pairs = near_matches(names.select(F.col("name").alias("text")), MAX_EDITS)
+    pairs = pairs.withColumnsRenamed({"text_a": "name_a", "text_b": "name_b"})
     for side in "ab":
         pairs = pairs.join(names.toDF(f"name_{side}", f"records_{side}"), f"name_{side}")
     return pairs.select("name_a", "name_b", "distance", "records_a", "records_b")
@@ -79,7 +77,7 @@ def similar_names(landing: DataFrame) -> DataFrame:
 def name_groups(landing: DataFrame) -> DataFrame:
     """Group the names that chains of ``similar_names`` connect, under the group's commonest spelling."""
     names = _name_records(landing)
-    links = _near_names(names).select(F.col("text_a").alias("src"), F.col("text_b").alias("dst"))
+    links = spanning_links(names.select(F.col("name").alias("text")), MAX_EDITS)
     grouped = describe_components(names.withColumn("vertex", F.col("name")), links)
     grouped = materialize(grouped.select("name", "records", "component"), "name-groups")
     groups = grouped.groupBy("component").agg(
