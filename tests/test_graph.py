@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 
@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, frame, records, sql_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, database, frame, records, sql_rows, tuples
 from txlake.errors import ReconciliationError
 from txlake.plans.graph import queries
 from txlake.plans.graph.export import GraphTables
+from txlake.plans.graph.link_prediction import likeliest_products
 from txlake.plans.graph.network import CustomerNetwork
 from txlake.plans.graph.purchases import PurchaseGraph, StoredPurchaseEdges
 from txlake.sources.batches import KeyedTable
@@ -152,3 +153,34 @@ def test_an_account_that_buys_everything_does_not_merge_the_communities(spark):
     edges = [(str(customer), product, weight) for (customer, product), weight in Counter(purchases).items()]
     planted = {**{str(at): str(at % 4) for at in range(walk_in, 800)}, **{p: p[0] for c in circles for p in c}}
     assert brute_force.modularity(edges, labels) > 0.9 * brute_force.modularity(edges, planted)
+
+
+def test_predicted_links_are_new_ranked_and_as_good_as_counting_co_purchases(spark, tables):
+    dated = "customer_id IS NOT NULL AND product_id IS NOT NULL AND transaction_date IS NOT NULL"
+    rows = f"SELECT customer_id, product_id, transaction_date < '2022-10-01' FROM f2_transactions WHERE {dated}"
+    history, later, together = defaultdict(set), set(), defaultdict(Counter)
+    for customer, product, is_history in database(tables).sql(rows).fetchall():
+        history[customer].add(product) if is_history else later.add((customer, product))
+    for basket in history.values():
+        for product in basket:
+            together[product].update(basket)
+
+    picks, counted_hits = defaultdict(list), 0
+    for customer, *pick in sorted(tuples(queries.product_link_prediction(spark, tables))):
+        picks[customer].append(pick)
+    for customer, basket in history.items():
+        scores, candidates = sum(map(together.get, basket), Counter()), together.keys() - basket
+        counted_hits += sum((customer, p) in later for p in sorted(candidates, key=lambda p: (-scores[p], p))[:10])
+        own = picks[customer]
+        assert [rank for rank, *_ in own] == list(range(1, min(10, len(candidates)) + 1))
+        assert own == sorted(own, key=lambda pick: (-pick[2], pick[1]))
+        assert all(product in candidates and bought == ((customer, product) in later) for _, product, _, bought in own)
+    assert sum(pick[3] for own in picks.values() for pick in own) >= 0.9 * counted_hits > 50
+
+
+def test_best_sellers_fill_in_where_nothing_is_bought_together(spark, as_if_large):
+    rows = [*enumerate("abcc", 1), *((5, product) for product in "abcd")]
+    purchases = frame(spark, rows, "customer_id long, product_id string")
+    picks = likeliest_products(purchases, 5)
+    expected = [(customer, product) for customer, own in enumerate("abcc", 1) for product in "abcd" if product != own]
+    assert_same_rows(picks.select("customer_id", "product_id"), expected)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.plans.graph.export import GraphTables
+from txlake.plans.graph.link_prediction import predict_and_check
 from txlake.plans.graph.network import CustomerNetwork, blocked_customers
 from txlake.plans.graph.purchases import PurchaseGraph, StoredPurchaseEdges, product_network
 from txlake.plans.integration.canonical import silver
@@ -70,3 +73,10 @@ def graph_pagerank(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customers and products that trade mostly with each other."""
     return PurchaseGraph.build(_f2(spark, data_dir)).communities()
+
+
+def product_link_prediction(
+    spark: SparkSession, data_dir: str, history_before: datetime = datetime(2022, 10, 1), products: int = 10
+) -> DataFrame:
+    """The products that each customer is likeliest to buy for the first time, and whether they later did."""
+    return predict_and_check(_f2(spark, data_dir), history_before, products)
