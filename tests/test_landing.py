@@ -2,10 +2,10 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from itertools import compress
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -21,9 +21,12 @@ from tests.support import (
     sql_rows,
     tuples,
 )
+from txlake import cli
 from txlake.errors import MalformedFileError, ReconciliationError
 from txlake.functions.text import WHITE_SPACE
 from txlake.plans.landing import cleaning, drops, quality, queries, refresh, summary
+from txlake.plans.landing.drop_folder import DropFolderJob
+from txlake.sources.parquet import Version
 from txlake.sources.tables import LANDING_COLUMNS, REQUIRED_LANDING_COLUMNS, Sources
 from txlake.sources.text_formats import WRITE_OPTIONS, read_csv
 
@@ -117,7 +120,8 @@ def test_summary_job_keeps_the_old_result_when_rows_go_missing(spark, tmp_path,
     monkeypatch.setattr(summary, "clean", lambda rows: cleaning.clean(rows.dropna(subset="id")))
     with pytest.raises(ReconciliationError, match="expected 12, found 10"):
         summary.run_summary_job(*job)
-    assert_same_rows(spark.read.parquet(into.path("summary")), SUMMARY)
+    assert_same_rows(Version.current(spark, into.path("summary")).rows, SUMMARY)
+    assert_same_rows(spark.table(into.table("tbl_data")), [row[:5] for row in SUMMARY])
 
 
 @pytest.mark.parametrize(
@@ -134,7 +138,7 @@ def test_summary_job_keeps_the_old_result_when_rows_go_missing(spark, tmp_path,
 def test_summary_job_refuses_a_malformed_file_and_alerts(spark, tmp_path, into, lines, multi_line):
     # Deliberately corrupted lines after a good one.
     (tmp_path / "feed.csv").write_text(f"id,name,company_id,created_at\nu0,Acme,c0,2019-03-16\n\n{lines}\n")
-    with pytest.raises((MalformedFileError, Py4JJavaError), match="feed.csv") as raised:
+    with pytest.raises(MalformedFileError, match="feed.csv") as raised:
         summary.run_summary_job(
             spark, str(tmp_path / "feed.csv"), into.path("summary"), into.table("t"), None, multi_line
         )
@@ -259,6 +263,53 @@ def test_dropped_files_are_checked_and_critical_ones_alerted(spark, odd_tables,
     assert spark.read.parquet(into.path("alerts")).count() == sum(file[1] for file in decoded.values())
 
 
+def test_a_drop_folder_is_loaded_once_through_two_deliveries_a_failure_and_a_rerun(
+    spark, odd_tables, tmp_path, into, decoded, dropped_rows, monkeypatch
+):
+    folder, table = tmp_path / "the feed's drops", into.table("tbl_data")
+    files = database(odd_tables).sql("SELECT file_id, content FROM landing_files").fetchall()
+
+    def run(delivery=()):
+        for file_id, content in delivery:
+            (folder / f"{file_id}.csv").write_bytes((content or "").encode())
+        return DropFolderJob(spark, into.folder, table).run(str(folder))
+
+    with pytest.raises(FileNotFoundError, match="feed's drops"):
+        run()
+    folder.mkdir()
+    assert tuples(run()) == []
+    run(files[::2])
+    published = records(spark.table(table))
+    with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
+        roll_up = summary.summarize_company_days
+        patch.setattr(summary, "summarize_company_days", lambda days: roll_up(days).limit(1))
+        run(files[1::2])
+    assert_same_rows(spark.table(table), published)
+    load_log = run()
+
+    deliver(tmp_path, "landing_transactions", [row[1:] for row in dropped_rows])
+    assert_matches_sql(spark.table(table), tmp_path, "published_summary")
+    flagged = (any(value is True for value in row.values()) for row in sql_rows(tmp_path, "clean_transactions"))
+    invalid, groups = Counter(row[0] for row in compress(dropped_rows, flagged)), spark.table(table).count()
+    expected = []
+    for at, (_, refused, lines) in decoded.items():
+        aside = lines.count(None)
+        alert = "too_many_invalid" if 5 * (aside + invalid[at]) > len(lines) else None
+        loaded = "Success", len(lines) - aside, aside, invalid[at], alert
+        expected.append((at, *(("Failed", 0, 0, 0, "file_refused") if refused else loaded), groups))
+    assert_same_rows(load_log, expected)
+    job = DropFolderJob(spark, into.folder, table)
+    assert job.malformed_lines.read().count() == sum(row[3] for row in expected)
+    assert job.refused_files.read().count() == sum(row[1] == "Failed" for row in expected)
+    alerts = Counter(row["kind"] for row in records(spark.read.parquet(into.path("alerts"))))
+    assert alerts == Counter(filter(None, (row[5] for row in expected)), run_failed=2)
+
+    stored = set(Path(into.folder).rglob("*"))
+    spark.sql(f"DROP TABLE {table}")
+    cli.main(["drop_folder_etl", str(folder), into.folder, table])
+    assert set(Path(into.folder).rglob("*")) == stored and spark.table(table).count() == groups
+
+
 def test_refresh_equals_a_full_summary(spark, odd_tables, dropped_rows, tmp_path):
     deliver(tmp_path, "landing_transactions", database(odd_tables).sql("FROM landing_transactions").fetchall())
     deliver(tmp_path, "landing_transactions", [row[1:] for row in dropped_rows])

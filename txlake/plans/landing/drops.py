@@ -18,19 +18,27 @@ from txlake.sources.tables import LANDING_COLUMNS, REQUIRED_LANDING_COLUMNS
 from txlake.workspace import in_parallel
 
 
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files under a folder, as Spark's binary file source gives them."""
+    return spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+
+
+def text_of(content: str) -> Column:
+    """A column of file contents as UTF-8 text, without its byte order mark."""
+    return F.regexp_replace(F.make_valid_utf8(F.col(content).cast("string")), "\\A\ufeff", "").alias(content)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder, one row each like ``landing_files``. A file's id is the hash of its path.
 
-    Text is read as UTF-8 without its byte order mark. Each file must fit a task; ``read_csv`` takes larger ones.
+    Each file must fit a task; ``read_csv`` takes larger ones.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
-    return files.select(
+    return scan_folder(spark, folder).select(
         F.xxhash64("path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         in_utc.alias("landed_at"),
-        F.regexp_replace(text, "\\A\ufeff", "").alias("content"),
+        text_of("content"),
     )
 
 
@@ -86,6 +94,14 @@ def _parsed_lines(headed: DataFrame, keep: list[str], every_file: bool = False)
     return lines.select(*keep, (F.col("_index") + 1).alias("line_number"), "line", problem.alias("problem"), *values)
 
 
+def decode(files: DataFrame, keep: list[str]) -> DataFrame:
+    """Every outcome in one table: each data ``line`` with its values or its ``problem``, and each file's ``refusal``.
+
+    A file that is refused or has no data lines gives one row without a ``line``.
+    """
+    return _parsed_lines(_with_headers(files), [*keep, "refusal"], every_file=True)
+
+
 def readable_rows(files: DataFrame) -> DataFrame:
     """The well-formed lines of the accepted files, as ``file_id`` and the landing columns."""
     lines = _parsed_lines(_with_headers(files), ["file_id"])

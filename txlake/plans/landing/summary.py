@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from txlake.errors import require_equal
 from txlake.plans.landing.cleaning import clean
 from txlake.sources.alerts import alert_on_failure
-from txlake.sources.catalog import count_with_sql, register_table
+from txlake.sources.catalog import count_with_sql, switch_to
 from txlake.sources.files import require_apart
-from txlake.sources.parquet import replace_folder
+from txlake.sources.parquet import Version
 from txlake.sources.tables import REQUIRED_LANDING_COLUMNS
-from txlake.sources.text_formats import check_csv_quotes, count_csv_lines, read_csv
-from txlake.workspace import cached, materialize
+from txlake.sources.text_formats import count_csv_lines, read_csv, read_multi_line_csv
+from txlake.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -93,21 +93,26 @@ def store_and_publish(landing: DataFrame, output_path: str, table: str, input_ro
     The summary must account for every input row before anything is written; ``input_rows`` may give their number
     from an independent count. A failed check or write leaves the previous result in place.
     """
-    spark = landing.sparkSession
-    with cached(summarize(landing)) as summary:
+    expected = landing.count() if input_rows is None else input_rows
+    return publish_summary(summarize(landing), expected, output_path, table)
+
+
+def publish_summary(summary: DataFrame, input_rows: int, output_path: str, table: str) -> SummaryRun:
+    """Check that a summary accounts for all ``input_rows``, store it as the next version, and point ``table`` at it."""
+    spark = summary.sparkSession
+    with cached(summary):
         totals = defect_totals(summary)
         log.info("Daily summary: %s", totals)
-        expected = landing.count() if input_rows is None else input_rows
-        require_equal("Rows accounted for by the summary", expected, totals["rows"])
+        require_equal("Rows accounted for by the summary", input_rows, totals["rows"])
         if log.isEnabledFor(logging.INFO):
             log.info("First groups: %s", preview(summary).collect())
-        stored = replace_folder(summary.orderBy(*STORED_ORDER), output_path)
+        version = Version.write(summary.orderBy(*STORED_ORDER), output_path)
 
-    published = register_table(spark, table, output_path, stored.select(*PUBLISHED_COLUMNS).schema)
+    published = switch_to(version, table, PUBLISHED_COLUMNS)
     published_rows = count_with_sql(spark, table)
     log.info("%s holds %d rows", table, published_rows)
     require_equal(f"Rows of {table}", totals["groups"], published_rows)
-    return SummaryRun(stored, published, totals)
+    return SummaryRun(version.rows, published, totals)
 
 
 def run_summary_job(
@@ -118,20 +123,21 @@ def run_summary_job(
     line_end: str | None = None,
     multi_line: bool = False,
     alerts_path: str | None = None,
+    trust_quotes: bool = False,
 ) -> SummaryRun:
     """The whole batch job: landing CSV in, reconciled summary out as Parquet and as a SQL table.
 
-    ``line_end`` and ``multi_line`` describe the CSV, as in ``read_csv``. A malformed file is refused rather than
-    guessed at. A failed run leaves an alert in ``alerts_path``, by default ``<output_path>_alerts``.
+    ``line_end`` is as in ``read_csv``; with ``multi_line`` the files go to ``read_multi_line_csv``, with
+    ``trust_quotes``. A malformed file is refused rather than guessed at. Each result is a ``Version`` under
+    ``output_path``. A failed run leaves an alert in ``alerts_path``, by default ``<output_path>_alerts``.
     """
     alerts_path = alerts_path or f"{output_path.rstrip('/')}_alerts"
     require_apart(spark, input_path, output_path, alerts_path)
     with alert_on_failure(spark, alerts_path, "daily_summary_etl"):
-        landing = read_csv(spark, input_path, REQUIRED_LANDING_COLUMNS, line_end, multi_line)
+        if multi_line:
+            landing, records = read_multi_line_csv(spark, input_path, REQUIRED_LANDING_COLUMNS, trust_quotes)
+        else:
+            landing = read_csv(spark, input_path, REQUIRED_LANDING_COLUMNS, line_end)
+            records = count_csv_lines(spark, input_path, len(landing.columns), line_end)
         log.info("Columns of %s: %s", input_path, landing.columns)
-        if not multi_line:
-            lines = count_csv_lines(spark, input_path, len(landing.columns), line_end)
-            return store_and_publish(landing, output_path, table, lines)
-        # Such files can't be split, so they are decoded only once.
-        check_csv_quotes(spark, input_path)
-        return store_and_publish(materialize(landing.select(*REQUIRED_LANDING_COLUMNS), "landing"), output_path, table)
+        return store_and_publish(landing, output_path, table, records)

@@ -12,8 +12,8 @@ from txlake.errors import require_equal
 from txlake.functions.dates import month_start
 from txlake.functions.money import total
 from txlake.operators.skew import lookup
-from txlake.sources.catalog import register_table
-from txlake.sources.parquet import Draft
+from txlake.sources.catalog import switch_to
+from txlake.sources.parquet import Version
 from txlake.workspace import Destination, in_parallel, materialize
 
 # The keys of the members that stand for "unknown". No id or hash in use is the least 64-bit integer.
@@ -104,18 +104,18 @@ class Star:
 
 
 def publish_star(silver: DataFrame, customers: DataFrame, products: DataFrame, into: Destination) -> Star:
-    """Write the four tables, check them, and only then put them in place and register them for SQL."""
+    """Write the four tables, check them, and only then show them to SQL users."""
     spark = silver.sparkSession
     silver = materialize(silver, "silver")
     planned = Star.build(silver, customers, products)
     tables = {"fact_transaction": planned.fact, **planned.dimensions}
-    drafts = in_parallel(spark, *(partial(Draft.write, rows, into.path(name)) for name, rows in tables.items()))
+    versions = in_parallel(spark, *(partial(Version.write, rows, into.path(name)) for name, rows in tables.items()))
 
     def star_of(fact: DataFrame, *dimensions: DataFrame) -> Star:
         return Star(fact, dict(zip(planned.dimensions, dimensions)))
 
-    star_of(*(draft.rows for draft in drafts)).check(silver)
-    stored = star_of(*(draft.commit() for draft in drafts))
-    for name, rows in tables.items():
-        register_table(spark, into.table(name), into.path(name), rows.schema)
-    return stored
+    star_of(*(version.rows for version in versions)).check(silver)
+    # The fact goes last, so that it never refers to members that the dimensions don't show yet.
+    for name, version in reversed([*zip(tables, versions)]):
+        switch_to(version, into.table(name))
+    return star_of(*(version.rows for version in versions))

@@ -8,15 +8,17 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.sources.files import exists
 
-def write_alerts(findings: DataFrame, path: str, job: str, kind: str, message: Column) -> None:
-    """Append one alert for each row of ``findings``."""
-    findings.select(
-        F.current_timestamp().alias("raised_at"),
-        F.lit(job).alias("job"),
-        F.lit(kind).alias("kind"),
-        message.alias("message"),
-    ).write.mode("append").parquet(path)
+
+def write_alerts(
+    findings: DataFrame, path: str, job: str, kind: Column | str, message: Column, once: bool = False
+) -> None:
+    """Append one alert for each row of ``findings``. With ``once``, leave out those that the table already holds."""
+    alerts = findings.select(F.lit(job).alias("job"), F.lit(kind).alias("kind"), message.alias("message"))
+    if once and exists(findings.sparkSession, path):
+        alerts = alerts.subtract(findings.sparkSession.read.schema(alerts.schema).parquet(path))
+    alerts.select(F.current_timestamp().alias("raised_at"), "*").write.mode("append").parquet(path)
 
 
 def write_alert(spark: SparkSession, path: str, job: str, kind: str, message: str) -> None:

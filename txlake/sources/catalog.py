@@ -1,15 +1,15 @@
-"""Publishing stored folders to SQL users."""
+"""Publishing stored folders to SQL users, who see the previous table until one change shows them the whole new one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txlake.sources.files import full_uri
-from txlake.sources.parquet import Draft
+from txlake.sources.parquet import Version
 from txlake.workspace import Destination
 
 
@@ -22,57 +22,104 @@ def _quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_table(
-    spark: SparkSession,
-    table: str,
-    path: str,
-    columns: StructType,
-    partitioned_by: str | None = None,
-    recover: bool = True,
-) -> DataFrame:
-    """(Re)create ``table`` as an external table over a Parquet folder, creating its schema if absent.
+def _declared(columns: StructType) -> list[str]:
+    return [f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in columns]
 
-    ``columns`` may be fewer than the files hold. No file is touched: a managed table of the same name, whose
-    files would be dropped with it, is refused. Without ``recover``, partitions are left for the caller to add.
-    """
-    # The catalogue would look for a relative path under the warehouse folder, not where the files were written.
-    path = full_uri(spark, path)
+
+def _is_registered(spark: SparkSession, table: str) -> bool:
+    """Whether the external table exists. A managed one, whose files would be dropped with it, is refused."""
+    if not spark.catalog.tableExists(quote_name(table)):
+        return False
+    if spark.catalog.getTable(quote_name(table)).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+    return True
+
+
+def _recreate(spark: SparkSession, table: str, uri: str, columns: StructType, partitioned_by: str | None) -> None:
     schema, name = table.rpartition(".")[0], quote_name(table)
     if schema:
-        parent = path.rpartition("/")[0] + "/"
+        parent = uri.rpartition("/")[0] + "/"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {_quote_text(parent)}")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
+    if _is_registered(spark, table):
         spark.sql(f"DROP TABLE {name}")
-    declared = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in columns)
+    declared = ", ".join(_declared(columns))
     partitioning = f"PARTITIONED BY ({quote_name(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE {name} ({declared}) USING PARQUET {partitioning} LOCATION {_quote_text(path)}")
-    if partitioned_by and recover:
-        spark.catalog.recoverPartitions(name)
+    spark.sql(f"CREATE TABLE {name} ({declared}) USING PARQUET {partitioning} LOCATION {_quote_text(uri)}")
+
+
+def register_table(
+    spark: SparkSession, table: str, path: str, columns: StructType, partitioned_by: str | None = None
+) -> DataFrame:
+    """Point the external ``table`` at a Parquet folder, creating it and its schema if absent. No file is touched.
+
+    ``columns`` may be fewer than the files hold. An existing table is moved by one ``SET LOCATION``, after gaining
+    any columns added at its end, so it never stops answering. Only if columns were dropped, retyped or reordered,
+    or a partitioned table moves to another folder, is it dropped and created again.
+    """
+    # The catalogue would look for a relative path under the warehouse folder, not where the files were written.
+    uri, name = full_uri(spark, path), quote_name(table)
+    wanted = _declared(StructType(sorted(columns, key=lambda field: field.name == partitioned_by)))
+    held = _declared(spark.table(name).schema) if _is_registered(spark, table) else []
+    details = {key: value for key, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()} if held else {}
+    was_partitioned, is_parquet = "# Partition Information" in details, details.get("Provider", "").lower() == "parquet"
+    if is_parquet and was_partitioned and partitioned_by and held == wanted and details["Location"] == uri:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    elif is_parquet and not (was_partitioned or partitioned_by) and held == wanted[: len(held)]:
+        if added := wanted[len(held) :]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote_text(uri)}")
+    else:
+        _recreate(spark, table, uri, columns, partitioned_by)
+        if partitioned_by:
+            spark.catalog.recoverPartitions(name)
     return spark.table(name).select(columns.names)
 
 
-def add_date_partitions(spark: SparkSession, table: str, column: str, folders: Mapping[date | None, str]) -> None:
-    """Point each date of a partitioned table at the folder that holds it."""
+def register_dates(
+    spark: SparkSession,
+    view: str,
+    path: str,
+    columns: StructType,
+    folders: Mapping[date | None, str],
+    shown: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Publish one folder for each date, the last of the ``columns``, as a view of the SQL expressions ``shown``.
+
+    Partitions can only be moved one at a time. So two tables take turns behind the view: the idle one is rebuilt,
+    and one ``ALTER VIEW`` switches all dates together. Filters on the date still prune folders.
+    """
+    name, by = quote_name(view), columns.names[-1]
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    is_new = not spark.catalog.tableExists(name)
+    in_use = "" if is_new else spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+    idle = f"{view}__b" if quote_name(f"{view}__a") in in_use else f"{view}__a"
+    _recreate(spark, idle, full_uri(spark, path), columns, by)
     values = ("NULL" if day is None else f"'{day}'" for day in folders)
-    places = (f"LOCATION {_quote_text(full_uri(spark, folder))}" for folder in folders.values())
-    partitions = " ".join(f"PARTITION ({quote_name(column)} = {value}) {place}" for value, place in zip(values, places))
+    places = map(_quote_text, folders.values())
+    partitions = [f"PARTITION ({quote_name(by)} = {value}) LOCATION {place}" for value, place in zip(values, places)]
     if partitions:
-        spark.sql(f"ALTER TABLE {quote_name(table)} ADD {partitions}")
+        spark.sql(f"ALTER TABLE {quote_name(idle)} ADD {' '.join(partitions)}")
+    spark.sql(f"{'CREATE' if is_new else 'ALTER'} VIEW {name} AS SELECT {', '.join(shown)} FROM {quote_name(idle)}")
+    return spark.table(name)
+
+
+def switch_to(version: Version, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Accept a written version, and point ``table`` at it, showing only the given ``columns``."""
+    version.accept()
+    return register_table(version.rows.sparkSession, table, version.folder, version.rows.select(*columns).schema)
 
 
 def publish(
     rows: DataFrame, into: Destination, name: str, check: Callable[[DataFrame], None] = lambda stored: None
 ) -> DataFrame:
-    """Replace the folder ``name`` of a destination with ``rows``, and return the table registered over it.
+    """Store ``rows`` as the next version of a destination's table ``name``, and return that table.
 
-    ``check`` gets the rows as they were written. If it or the write raises, the previous table stays.
+    ``check`` gets the rows as they were written. Wherever this raises or stops, SQL users find the old or the new rows.
     """
-    draft = Draft.write(rows, into.path(name))
-    check(draft.rows)
-    draft.commit()
-    return register_table(rows.sparkSession, into.table(name), into.path(name), rows.schema)
+    version = Version.write(rows, into.path(name))
+    check(version.rows)
+    return switch_to(version, into.table(name))
 
 
 def count_with_sql(spark: SparkSession, table: str) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from txlake.sources.batches import BatchTable
-from txlake.sources.catalog import add_date_partitions, register_table
+from txlake.sources.catalog import register_dates
 from txlake.sources.files import matching_paths
 from txlake.sources.parquet import arranged_by
 
@@ -67,8 +67,7 @@ class DatedTable:
         self._lists.replace(self._spark.createDataFrame(pa.table(listing)).coalesce(1), batch)
         self._folders = folders
 
-    def register(self, table: str) -> None:
+    def register(self, name: str, shown: Sequence[str] = ("*",)) -> DataFrame:
         """Publish the table for SQL, partitioned by ``business_date``."""
         columns = StructType(list(self._schema)).add(PARTITION, DateType())
-        register_table(self._spark, table, f"{self._path}/rows", columns, PARTITION, recover=False)
-        add_date_partitions(self._spark, table, PARTITION, self._folders)
+        return register_dates(self._spark, name, f"{self._path}/rows", columns, self._folders, shown)

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Listings and scans spell the start of a URI differently.
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/+"
 
 
 def _open(spark: SparkSession, path: str):
@@ -29,6 +36,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be moved to {target}")
 
 
+def file_key(uri: str) -> str:
+    """How ``scanned_file`` names one of a DataFrame's ``inputFiles``."""
+    return re.sub(_SCHEME, "", uri)
+
+
+def scanned_file() -> Column:
+    """On rows that come straight from files, the URI of each one's file without its scheme."""
+    return F.regexp_replace("_metadata.file_path", _SCHEME, "")
+
+
+def in_files(keys: Iterable[str]) -> Column:
+    """Whether the ``scanned_file`` is among these. Spark applies this to its listing and opens no other file."""
+    # As SQL text, because a long list of Python values would cross to the JVM one by one.
+    listed = ", ".join("'" + key.replace("'", r"\'") + "'" for key in ("", *keys))
+    return F.expr(f"regexp_replace(_metadata.file_path, '{_SCHEME}', '') IN ({listed})")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, location = _open(spark, path)
+    file_system.createNewFile(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted paths of what a folder holds. A file holds itself, and a missing path nothing."""
+    file_system, location = _open(spark, path)
+    found = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(status.getPath().toString() for status in found)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _open(spark, path)
     return file_system.exists(location)

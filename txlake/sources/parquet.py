@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from txlake.operators.skew import is_small
-from txlake.sources.files import exists, full_uri, move, require_replaceable
+from txlake.sources.files import children, exists, full_uri, move, require_replaceable, touch
 
 # Beside each replaced folder, this one holds its unfinished and superseded versions. Readers skip such names.
 VERSIONS = "_versions"
+_VERSION = re.compile(r"/version-(\d{8})-[0-9a-f]{8}\Z")
+_ACCEPTED = "_ACCEPTED"
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -19,9 +22,40 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+@dataclass(frozen=True)
+class Version:
+    """One complete state of a published result, in a folder of its own that is never moved or changed.
+
+    So publishing copies nothing on an object store, and a query that began on the previous version can finish.
+    """
+
+    rows: DataFrame
+    folder: str
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str) -> Version:
+        """Write the next version under ``path``, which may hold nothing but versions. It counts once accepted."""
+        earlier = [_VERSION.search(child) for child in children(rows.sparkSession, path)]
+        if not all(earlier):
+            raise FileExistsError(f"{path} holds files that are no versions of a published result")
+        number = max((int(version[1]) for version in earlier), default=0) + 1
+        folder = f"{path.rstrip('/')}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(folder)
+        return cls(_read_back(rows, folder), folder)
+
+    @classmethod
+    def current(cls, spark: SparkSession, path: str) -> Version | None:
+        """The last accepted version under ``path``, for readers without the catalogue."""
+        accepted = (folder for folder in reversed(children(spark, path)) if exists(spark, f"{folder}/{_ACCEPTED}"))
+        return next((cls(spark.read.parquet(folder), folder) for folder in accepted), None)
+
+    def accept(self) -> None:
+        touch(self.rows.sparkSession, f"{self.folder}/{_ACCEPTED}")
+
+
 @dataclass(frozen=True)
 class Draft:
-    """A new version of the folder ``path``, fully written beside it. Its ``rows`` can be checked before it counts."""
+    """New contents for a folder that is read by its fixed ``path``. The ``rows`` can be checked before they count."""
 
     rows: DataFrame
     folder: str
@@ -37,11 +71,15 @@ class Draft:
         return cls(_read_back(rows, folder), folder, path)
 
     def commit(self) -> DataFrame:
-        """Swap this version in by two renames. The previous one is kept among the versions."""
-        spark = self.rows.sparkSession
+        """Swap this version in by two renames. The previous one is kept, and put back if the second fails."""
+        spark, superseded = self.rows.sparkSession, f"{self.folder}-superseded"
         if exists(spark, self.path):
-            move(spark, self.path, f"{self.folder}-superseded")
-        move(spark, self.folder, self.path)
+            move(spark, self.path, superseded)
+        try:
+            move(spark, self.folder, self.path)
+        finally:
+            if not exists(spark, self.path) and exists(spark, superseded):
+                move(spark, superseded, self.path)
         spark.catalog.refreshByPath(self.path)
         return _read_back(self.rows, self.path)
 

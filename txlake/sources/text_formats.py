@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.errors import MalformedFileError, SchemaError
-from txlake.functions.text import WHITE_SPACE
+from txlake.functions.csv_text import field_value
+from txlake.functions.text import WHITE_SPACE, strip
+from txlake.sources.csv_records import FIELD, OPEN_VALUE, find_records, refuse_problems
 
 # Spark's default for timestamps stops at milliseconds.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -25,8 +28,6 @@ _CSV = {
 }
 # By default the reader takes a quoted empty field for null too. Naming a text that can't occur keeps them apart.
 _NEVER_A_VALUE = "\uffff\x01null\x01\uffff"
-# A field that is quoted, with inner quotes doubled, or that doesn't start with a quote.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 WRITE_OPTIONS = {"csv": {**_CSV, **_MICROSECONDS, "lineSep": "\n"}, "json": _MICROSECONDS, "parquet": {}}
 READ_OPTIONS = {
@@ -36,28 +37,17 @@ READ_OPTIONS = {
 }
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[str] = (),
-    line_end: str | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read CSV files by their header, with all columns as text and white space stripped from their names.
-
-    Text keeps bad values countable and leading zeros intact. Files whose headers disagree fail the read, and so
-    does a record with too few or too many fields. ``count_csv_lines`` and ``check_csv_quotes`` find open quotes.
-    By default lines may end in any mix of CR and LF. Pass ``line_end="\\n"`` if quoted values hold carriage
-    returns, and ``multi_line`` if they hold line feeds; the latter leaves each file to a single task.
-    """
-    reader = spark.read.options(**_CSV, nullValue=_NEVER_A_VALUE, enforceSchema=False, multiLine=multi_line)
+@contextmanager
+def _naming_a_missing(path: str) -> Iterator[None]:
     try:
-        # With pruning, the parser wouldn't count a record's fields.
-        rows = reader.option("columnPruning", False).csv(path, lineSep=line_end, mode="FAILFAST")
+        yield
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No CSV file at {path}") from error
         raise
+
+
+def _with_clean_names(rows: DataFrame, path: str, required: Sequence[str]) -> DataFrame:
     rows = rename_columns(rows, lambda name: name.strip(WHITE_SPACE))
     missing = [column for column in required if column not in rows.columns]
     if missing:
@@ -65,9 +55,23 @@ def read_csv(
     return rows
 
 
-def _lines_by_file(spark: SparkSession, path: str, line_end: str | None) -> GroupedData:
-    lines = spark.read.text(path, lineSep=line_end).where(F.col("value").rlike("[^ ]"))
-    return lines.groupBy(F.col("_metadata.file_path").alias("file"))
+def _holds(text: Column, fields: int, field: str = FIELD) -> Column:
+    return text.rlike(rf"\A{field}(?:,{field}){{{fields - 1}}}+\r*+\z")
+
+
+def read_csv(spark: SparkSession, path: str, required: Sequence[str] = (), line_end: str | None = None) -> DataFrame:
+    """Read CSV files by their header, with all columns as text and white space stripped from their names.
+
+    Text keeps bad values countable and leading zeros intact. Files whose headers disagree fail the read, and so
+    does a record with too few or too many fields. ``count_csv_lines`` finds open quotes.
+    By default lines may end in any mix of CR and LF. Pass ``line_end="\\n"`` if quoted values hold carriage
+    returns, and use ``read_multi_line_csv`` if they hold line feeds.
+    """
+    reader = spark.read.options(**_CSV, nullValue=_NEVER_A_VALUE, enforceSchema=False)
+    with _naming_a_missing(path):
+        # With pruning, the parser wouldn't count a record's fields.
+        rows = reader.option("columnPruning", False).csv(path, lineSep=line_end, mode="FAILFAST")
+    return _with_clean_names(rows, path, required)
 
 
 def count_csv_lines(spark: SparkSession, path: str, fields: int, line_end: str | None = None) -> int:
@@ -75,9 +79,9 @@ def count_csv_lines(spark: SparkSession, path: str, fields: int, line_end: str |
 
     Raises ``MalformedFileError``, naming a file, if a line leaves a quote open or hasn't that many ``fields``.
     """
-    well_formed = F.col("value").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\r*+\z")
-    figures = F.count("*").alias("lines"), F.count_if(~well_formed).alias("bad")
-    files = _lines_by_file(spark, path, line_end).agg(*figures)
+    filled = spark.read.text(path, lineSep=line_end).where(F.col("value").rlike("[^ ]"))
+    figures = F.count("*").alias("lines"), F.count_if(~_holds(F.col("value"), fields)).alias("bad")
+    files = filled.groupBy(F.col("_metadata.file_path").alias("file")).agg(*figures)
     lines, bad, example = files.agg(F.sum(F.col("lines") - 1), F.sum("bad"), F.max_by("file", "bad")).first()
     if bad:
         raise MalformedFileError(
@@ -87,12 +91,45 @@ def count_csv_lines(spark: SparkSession, path: str, fields: int, line_end: str |
     return lines or 0
 
 
-def check_csv_quotes(spark: SparkSession, path: str) -> None:
-    """Raise ``MalformedFileError`` for a multi-line file that leaves a quote open, which would swallow its records."""
-    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes")
-    unclosed = _lines_by_file(spark, path, "\n").agg(quotes).where(F.col("quotes") % 2 == 1).first()
-    if unclosed:
-        raise MalformedFileError(f"{unclosed['file']} leaves a quote open")
+def _header_names(headers: DataFrame) -> tuple[list[str], int]:
+    """The column names on which all the files agree, and the number of files."""
+    fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    names = F.transform(fields, lambda field: strip(F.coalesce(field_value(field), F.lit(""))))
+    layouts = headers.select(names.alias("names"), "file").groupBy("names").agg(F.count("*"), F.min("file")).take(2)
+    if len(layouts) > 1:
+        raise SchemaError(f"The headers of {layouts[0][2]} and {layouts[1][2]} disagree")
+    return layouts[0][:2] if layouts else ([], 0)
+
+
+def read_multi_line_csv(
+    spark: SparkSession, path: str, required: Sequence[str] = (), trust_quotes: bool = False
+) -> tuple[DataFrame, int]:
+    """Like ``read_csv``, for files whose quoted values hold line feeds. Each file is read by many tasks.
+
+    Returns the rows, and the number of records as counted without the CSV parser. ``MalformedFileError`` names the
+    first line with a stray quote or the wrong number of fields. Two stray quotes can also pair up into what looks
+    like one long value. So a record is refused if each of its lines would be a whole record by itself, unless
+    ``trust_quotes`` says that the files' writer quotes correctly.
+    """
+    with _naming_a_missing(path):
+        records = find_records(spark.read.text(path, lineSep="\n"))
+    (names, files), text = _header_names(records.where("is_header")), F.col("text")
+    if not files:
+        raise SchemaError(f"{path} has no header")
+
+    def passes_for_a_record(line: Column) -> Column:
+        return ~line.rlike(r"[^ \r]") | _holds(line, len(names), rf'(?>{OPEN_VALUE}"(?=,|\r*+\z)|[^,]*+)')
+
+    problem = F.when(~_holds(text, len(names)), f"the record doesn't hold {len(names)} fields")
+    if not trust_quotes and len(names) > 1:
+        swallows = text.contains("\n") & F.forall(F.split(text, "\n"), passes_for_a_record)
+        problem = problem.when(swallows, "a quoted value swallows lines that are whole records, so quotes are astray")
+    count = refuse_problems(records, problem) - files
+
+    layout = ", ".join(f"_{place} string" for place in range(len(names)))
+    options = {**_CSV, "nullValue": _NEVER_A_VALUE, "multiLine": "true", "mode": "FAILFAST"}
+    rows = records.where(~F.col("is_header")).select(F.inline(F.array(F.from_csv(text, layout, options))))
+    return _with_clean_names(rows.toDF(*names), path, required), count
 
 
 def rename_columns(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
