@@ -19,7 +19,8 @@ from tests.support import (
 from txlake.functions.text import WHITE_SPACE
 from txlake.plans.customers.queries import silver_customers
 from txlake.plans.ingestion import bronze, changes, crm_api, queries
-from txlake.plans.ingestion.audit import AuditedSource, AuditLog, audited_sources
+from txlake.plans.ingestion.audit import AuditLog
+from txlake.plans.ingestion.batch_checks import AuditedSource, audited_sources
 from txlake.plans.ingestion.raw_zone import IncrementalExtract
 from txlake.plans.privacy.queries import tokenize_pii
 from txlake.sources.tables import Sources
@@ -141,18 +142,19 @@ def test_audit_records_a_truncated_file_as_failed(spark, tmp_path, into):
     file = tmp_path / "f3_transactions.parquet" / "part-1.parquet"
     file.write_bytes(file.read_bytes()[:100])
     audited = queries.run_audit(spark, str(tmp_path), into).select("batch_id", "status", "rows_read")
-    assert_same_rows(audited, [("F1-20220101000000", "Success", 1), ("F3-unreadable", "Failed", None)])
+    intact = [(f"{system}-20220101000000", "Success", 1) for system in ("F1", "F3")]
+    assert_same_rows(audited, [*intact, ("F3-unreadable", "Failed", None)])
 
 
-def test_audit_gives_up_on_a_fault_of_all_batches_after_a_few_passes(spark, tmp_path, into, caplog):
+def test_audit_fails_all_batches_of_a_retyped_file_at_once(spark, tmp_path, into, caplog):
     retyped = frame(
         spark, [(datetime(2022, 1, day), "text") for day in range(1, 31)], "extracted_at timestamp_ntz, amount string"
     )
     deliver(tmp_path, "f3_transactions", retyped.toArrow())
     audit = AuditLog(spark, into.folder, "team")
-    audit.audit_extracts(Sources(spark, str(tmp_path)).read("f3_transactions"), audited_sources()["f3_transactions"], 5)
+    audit.audit_extracts(Sources(spark, str(tmp_path)).read("f3_transactions"), audited_sources()["f3_transactions"])
     assert tuples(audit.read().groupBy("status", "rows_read").count()) == [("Failed", 1, 30)]
-    assert caplog.text.count("Batches of f3_transactions failed") == 5
+    assert caplog.text.count("part-0.parquet can't be read") == 1
 
 
 def test_a_repeated_key_loses_no_record(spark, into):

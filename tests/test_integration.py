@@ -51,3 +51,8 @@ def test_lost_or_multiplied_transactions_stop_the_job(spark, odd_tables):
     )
     with pytest.raises(ReconciliationError, match="Silver rows per source"):
         transactions.reconcile(short)
+
+
+def test_lineage_matches_plain_sql_and_is_published(spark, odd_tables, into, as_if_large):
+    queries.transaction_lineage(spark, odd_tables, into)
+    assert_matches_sql(spark.table(into.table("transaction_lineage")), odd_tables, "transaction_lineage")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, deliver, records, tuples
 from txlake.plans.graph.export import GraphTables
+from txlake.plans.integration.lineage import Conversions
 from txlake.plans.lakehouse import daily_load, queries
 from txlake.plans.lakehouse.daily_load import Lakehouse
 from txlake.plans.marts.queries import kpi_mart
+from txlake.plans.science.features import customer_features
 from txlake.sources.tables import SCHEMAS, Sources
 
 
@@ -36,8 +38,12 @@ def test_daily_load_resumes_after_a_failure_and_repeats_harmlessly(spark, odd_ta
     published = spark.table(into.table(daily_load.SILVER)).drop("business_date")
     assert_same_rows(published, records(lakehouse.silver.read()))
     assert_matches_sql(lakehouse.customers.read(), odd_tables, "silver_customers")
-    GraphTables(lakehouse.graph_vertices.read(), lakehouse.graph_edges.read()).check()
-    assert spark.read.parquet(into.path("features/customers")).count() > 0
+    graph, rebuilt, cutoff = lakehouse.graph.read(), GraphTables.of_purchases(published), lakehouse.features.cutoff
+    graph.check()
+    assert_same_rows(graph.vertices, records(rebuilt.vertices))
+    assert_same_rows(graph.edges, records(rebuilt.edges))
+    features = spark.read.parquet(into.path(f"features/customers/cutoff_date={cutoff}"))
+    assert_same_rows(features, records(customer_features(published, cutoff)))
 
 
 def january(day: int, hour: int = 12) -> datetime:
@@ -55,7 +61,7 @@ def f2_change(change_seq: int, op: str, day: int, captured_at: datetime) -> dict
     return {"change_seq": change_seq, "op": op, "captured_at": captured_at, "transaction_id": 9, **values}
 
 
-def test_late_rows_and_corrected_mappings_restate_only_their_dates(spark, tmp_path, into):
+def test_late_rows_and_corrected_mappings_restate_only_their_dates(spark, tmp_path, into, monkeypatch):
     folder = tmp_path / "sources"
     for table in SCHEMAS:
         deliver(folder, table, [])
@@ -96,6 +102,15 @@ def test_late_rows_and_corrected_mappings_restate_only_their_dates(spark, tmp_pa
     assert run(january(5))[1:] == [(1, "F3", "retail", "completed", 3, 30), (2, "F3", "retail", "completed", 1, 200)]
     assert silver_files() == before
 
+    # A day with a new customer and their mapping conforms one transaction, and rewrites one date of silver and gold.
+    before, conformed, conform = set(Path(into.folder).rglob("business_date=*")), [], Conversions.conform
+    monkeypatch.setattr(Conversions, "conform", lambda *given: conformed.append(given[1].count()) or conform(*given))
+    deliver(folder, "f3_transactions", [{**f3_sale(5, 5, january(6, 2)), "customer_id": 2}])
+    deliver(folder, "dim_customer_cross_reference", [(2, "F3", 2, 200)])
+    assert run(january(6))[-1] == (5, "F3", None, "completed", 1, 10) and conformed == [1]
+    written = set(Path(into.folder).rglob("business_date=*")) - before
+    assert [path.name for path in written] == ["business_date=2022-01-05"] * 2
+
     for table in daily_load.FEEDS:
         assert_same_rows(
             Lakehouse(spark, into, "team").raw[table].read(), records(Sources(spark, str(folder)).read(table))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.errors import require_equal
-from txlake.functions.money import total
+from txlake.functions.money import signed, total
+from txlake.plans.integration.store import TransactionStore
 from txlake.sources.parquet import Draft
+from txlake.sources.tallies import Tally
 from txlake.workspace import in_parallel, materialize
 
 
@@ -18,12 +20,13 @@ def _vertex(kind: str, name: Column) -> Column:
     return F.concat(F.lit(f"{kind}:"), name.cast("string"))
 
 
-def _ends(silver: DataFrame) -> DataFrame:
+def _ends(silver: DataFrame, *keep: str) -> DataFrame:
     return silver.select(
         _vertex("customer", F.col("global_customer_id")).alias("customer"),
         _vertex("product", F.col("product_id")).alias("product"),
         _vertex("transaction", F.col("global_transaction_id")).alias("transaction"),
         F.col("amount").cast("decimal(38,2)").alias("amount"),
+        *keep,
     )
 
 
@@ -84,3 +87,25 @@ class GraphTables:
         ids = self.vertices.select("id", F.lit(1).alias("vertices")).union(ends).groupBy("id")
         faults = ids.agg(F.sum("vertices").alias("vertices")).where(F.col("vertices") != 1)
         require_equal("Ids with no vertex or several", 0, faults.count())
+
+
+class StoredGraph:
+    """``GraphTables.of_purchases`` of a transaction store, kept current from its changes alone."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._vertices = Tally(spark, f"{folder}/vertices", ["id", "vertex_type"])
+        self._edges = Tally(spark, f"{folder}/edges", ["src", "dst"])
+
+    def read(self) -> GraphTables:
+        amount = F.when(F.col("amounts") > 0, F.col("amount")).alias("amount")
+        edges = self._edges.read().select(F.lit("bought").alias("edge_type"), "src", "dst", "weight", amount)
+        return GraphTables(self._vertices.read().drop("sign"), edges)
+
+    def catch_up(self, store: TransactionStore) -> None:
+        """Apply the store's batches that the graph doesn't show yet. A vertex goes with its last transaction."""
+        for batch in store.batches_after(self._edges.batches):
+            ends, parties = _ends(store.signed_rows(batch), "sign"), ["customer", "product"]
+            self._vertices.add(ends.unpivot("sign", parties, "vertex_type", "id").dropna(), batch)
+            amounts = F.when(F.isnotnull("amount"), F.col("sign"))
+            edges = ends.dropna(subset=parties).select(*parties, "sign", amounts, signed("amount"))
+            self._edges.add(edges.toDF("src", "dst", "weight", "amounts", "amount"), batch)

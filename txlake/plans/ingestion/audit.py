@@ -2,53 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-import time
-from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.functions.dates import time_literal
-from txlake.functions.text import is_blank
+from txlake.operators.skew import join_null_safe
+from txlake.plans.ingestion.batch_checks import AuditedSource, check_batches
 from txlake.sources.batches import KeyedTable
 from txlake.sources.extracts import batch_id
 from txlake.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-# How often a source is scanned to isolate failing batches. It singles one out of a few thousand.
-MAX_PASSES = 24
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
-
-
-@dataclass(frozen=True)
-class AuditedSource:
-    """A source table, and the condition under which one of its rows counts as rejected."""
-
-    system: str
-    table: str
-    rejected: Column
-
-
-def audited_sources() -> dict[str, AuditedSource]:
-    """A customer needs a name; a transaction needs a customer, a product and an amount."""
-    incomplete = F.isnull("customer_id") | F.isnull("product_id") | F.isnull("amount")
-    sources = (
-        AuditedSource("F1", "crm_customers", is_blank("name")),
-        AuditedSource("F2", "f2_transactions", incomplete),
-        AuditedSource("F2", "f2_changes", incomplete & (F.col("op") != "D")),
-        AuditedSource("F3", "f3_transactions", incomplete),
-    )
-    return {source.table: source for source in sources}
+# The stored status of a record about unopenable files once they have been mended or removed.
+_WITHDRAWN = "Withdrawn"
 
 
-def audit_records(counts: DataFrame, source: AuditedSource, status: str, seconds: Column) -> DataFrame:
-    """Audit rows for the batches in ``counts``: ``extracted_at``, ``rows_read`` and ``rows_rejected``."""
+def audit_records(counts: DataFrame, source: AuditedSource, status: Column | str, seconds: Column) -> DataFrame:
+    """Audit rows for the batches in ``counts``: ``extracted_at``, ``rows_read``, ``rows_rejected``, any ``error``."""
     read, rejected = F.col("rows_read").cast("long"), F.col("rows_rejected").cast("long")
     return counts.select(
         F.lit(source.system).alias("source_system"),
@@ -61,6 +29,7 @@ def audit_records(counts: DataFrame, source: AuditedSource, status: str, seconds
         rejected.alias("rows_rejected"),
         F.lit(status).alias("status"),
         seconds.cast("double").alias("duration_s"),
+        "error" if "error" in counts.columns else F.lit(None).cast("string").alias("error"),
     )
 
 
@@ -74,7 +43,11 @@ class AuditLog:
         self._table = KeyedTable(spark, path, ["source_table", "extracted_at"], ["attempt"])
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("attempt")
+        return self._table.read().where(F.col("status") != _WITHDRAWN).drop("attempt", "error")
+
+    def failures(self) -> DataFrame:
+        """The records of the batches that stand as Failed, each with its ``error``."""
+        return self._table.read().where(F.col("status") == "Failed").drop("attempt")
 
     def has(self, name: str) -> bool:
         """Whether records were added under this name."""
@@ -86,52 +59,25 @@ class AuditLog:
         stamped = records.withColumns({"owner": F.lit(self._owner), "attempt": F.lit(attempt)})
         self._table.merge(stamped, name or f"attempt-{attempt}", one_per_key=True)
 
-    def audit_extracts(self, rows: DataFrame, source: AuditedSource, max_passes: int = MAX_PASSES) -> None:
-        """Check and record the extracts of a source that haven't succeeded before.
+    def audit_extracts(self, rows: DataFrame, source: AuditedSource) -> None:
+        """Check the extracts of a source, as ``check_batches`` does, and record what the table doesn't say yet.
 
-        All are checked in one pass, whose time they share by their rows. If it raises, the batches are halved
-        until those at fault stand alone or ``max_passes`` are spent; the rest is then recorded as Failed. If
-        not even the batches can be listed, one Failed record without ``extracted_at`` says so.
+        A Success record is replaced only if its batch has grown, so it outlives rows that the source expires. A Failed
+        one is replaced by any other outcome, and that about unopenable files goes once there are none.
         """
-        if self._table.batches:
-            done = self.read().where((F.col("source_table") == source.table) & (F.col("status") == "Success"))
-            rows = rows.join(done.select("extracted_at"), "extracted_at", "left_anti")
-        started = time.monotonic()
-        if self._passes(rows, source):
+        status = F.when(F.isnull("error"), "Success").otherwise("Failed")
+        found = audit_records(check_batches(rows, source), source, status, F.col("seconds"))
+        if not self._table.batches:
+            self.add(found)
             return
-        try:
-            batches = materialize(rows.groupBy("extracted_at").agg(F.count("*").alias("rows_read")), "batches")
-        except _SPARK_ERRORS:
-            unknown = F.lit(None).cast("timestamp_ntz").alias("extracted_at"), F.lit(None).alias("rows_read")
-            self._record_failure(rows.sparkSession.range(1, numPartitions=1).select(*unknown), source, started)
-            return
-
-        def among(table: DataFrame, times: list[datetime]) -> DataFrame:
-            return table.where(F.col("extracted_at").between(time_literal(times[0]), time_literal(times[-1])))
-
-        # One value for each nightly batch.
-        suspects, passes = [sorted(stamp for stamp, _ in batches.dropna().collect())], 1
-        while suspects and passes + 2 <= max_passes and len(suspects[0]) > 1:
-            times = suspects.pop(0)
-            halves = times[: len(times) // 2], times[len(times) // 2 :]
-            failing = [half for half in halves if not self._passes(among(rows, half), source)]
-            suspects, passes = sorted([*suspects, *failing], key=len, reverse=True), passes + 2
-        failed = (among(batches, times) for times in suspects if times)
-        self._record_failure(reduce(DataFrame.union, failed, batches.where(F.isnull("extracted_at"))), source, started)
-
-    def _passes(self, rows: DataFrame, source: AuditedSource) -> bool:
-        """Record the batches in ``rows`` as successes, unless checking them raises."""
-        started = time.monotonic()
-        try:
-            figures = F.count("*").alias("rows_read"), F.count_if(source.rejected).alias("rows_rejected")
-            counts = materialize(rows.groupBy("extracted_at").agg(*figures), "audit")
-        except _SPARK_ERRORS as error:
-            log.warning("Batches of %s failed: %s", source.table, str(error).partition("\n")[0])
-            return False
-        share = F.col("rows_read") / counts.agg(F.sum("rows_read")).scalar()
-        self.add(audit_records(counts, source, "Success", share * (time.monotonic() - started)))
-        return True
-
-    def _record_failure(self, batches: DataFrame, source: AuditedSource, started: float) -> None:
-        counts = batches.withColumn("rows_rejected", F.lit(None))
-        self.add(audit_records(counts, source, "Failed", F.lit(time.monotonic() - started)))
+        stored = self._table.read().where((F.col("source_table") == source.table) & (F.col("status") != _WITHDRAWN))
+        outcome, earlier = F.struct("status", "rows_read"), F.col("earlier")
+        outcomes = stored.select("extracted_at", outcome.alias("earlier"))
+        compared = join_null_safe(found, outcomes, ["extracted_at"], "left")
+        grown = F.col("rows_read") > earlier["rows_read"]
+        news = compared.where(F.when(earlier["status"] == "Success", grown).otherwise(~outcome.eqNullSafe(earlier)))
+        mended = stored.where(F.isnull("rows_read") & F.isnull("extracted_at")).join(found, "batch_id", "left_anti")
+        withdrawn = mended.withColumn("status", F.lit(_WITHDRAWN))
+        records = materialize(news.select(found.columns).union(withdrawn.select(found.columns)), "audit-records")
+        if not records.isEmpty():
+            self.add(records)

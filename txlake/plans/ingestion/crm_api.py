@@ -6,9 +6,10 @@ fields that nobody has declared.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.sources.alerts import write_alerts
@@ -31,8 +32,6 @@ EXPECTED_FIELDS = {
 }
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _END = "end of body"
-# Without this setting, one repeated key in one record would make its whole page unreadable. The last value counts.
-_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys", "true"
 
 
 def _elements(pages: DataFrame) -> DataFrame:
@@ -101,14 +100,18 @@ class IngestedPages:
     unusable_pages: DataFrame
 
 
-def ingest(pages: DataFrame, path: str) -> IngestedPages:
-    """Flatten the pages into typed customer records, keeping what is unusable in folders of its own.
+def tolerant_parsing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a repeated key doesn't make its whole page unreadable. The last value counts."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
-    All three outcomes are written in one pass, so each body is parsed once.
+
+def outcomes(pages: DataFrame, *more_texts: str) -> DataFrame:
+    """One row for each record, and for each page without any, with its ``outcome`` and, if unusable, the ``reason``.
+
+    ``more_texts`` names further text fields to read. Plan and run this within ``tolerant_parsing``.
     """
-    fields = _customer_fields()
-    with session_setting(pages.sparkSession, *_REPEATED_KEYS):
-        typed = _elements(pages).withColumns({"record_number": F.col("index") + 1, **fields})
+    fields = _customer_fields() | {name: _text(name) for name in more_texts}
+    typed = _elements(pages).withColumns({"record_number": F.col("index") + 1, **fields})
     no_id = F.isnotnull("index") & F.isnull("customer_id")
     outcome = (
         F.when(F.isnotnull("problem"), "unusable_page")
@@ -116,22 +119,30 @@ def ingest(pages: DataFrame, path: str) -> IngestedPages:
         .when(F.isnull("index"), "empty_page")
         .otherwise("record")
     )
-    rows = typed.select(
+    return typed.select(
         "page_id",
+        "fetched_at",
         "record_number",
         *fields,
         F.when(no_id, "no usable customer_id").otherwise(F.col("problem")).alias("reason"),
         F.when(no_id, F.to_json("record")).alias("record_json"),
         outcome.alias("outcome"),
     )
-    with session_setting(pages.sparkSession, *_REPEATED_KEYS):
-        stored = replace_folder(rows, path, partitioned_by="outcome")
+
+
+def ingest(pages: DataFrame, path: str) -> IngestedPages:
+    """Flatten the pages into typed customer records, keeping what is unusable in folders of its own.
+
+    All three outcomes are written in one pass, so each body is parsed once.
+    """
+    with tolerant_parsing(pages.sparkSession):
+        stored = replace_folder(outcomes(pages), path, partitioned_by="outcome")
 
     def part(name: str, *columns: str) -> DataFrame:
         return stored.where(F.col("outcome") == name).select("page_id", *columns)
 
     return IngestedPages(
-        records=part("record", "record_number", *fields),
+        records=part("record", "record_number", *_customer_fields()),
         unusable_records=part("unusable_record", "record_number", "reason", "record_json"),
         unusable_pages=part("unusable_page", "reason"),
     )
@@ -165,7 +176,7 @@ def observed_fields(pages: DataFrame) -> DataFrame:
 
 def log_schema_changes(pages: DataFrame, log_path: str, alerts_path: str) -> DataFrame:
     """Store ``observed_fields``, and alert on the findings that can break a reader: missing and retyped fields."""
-    with session_setting(pages.sparkSession, *_REPEATED_KEYS):
+    with tolerant_parsing(pages.sparkSession):
         findings = replace_folder(observed_fields(pages), log_path)
     since = F.col("first_seen").cast("string")
     message = F.format_string("Field %s is %s (%s) since %s", "field_name", "finding", "json_type", since)

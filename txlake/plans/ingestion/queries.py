@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.plans.ingestion import bronze, changes, crm_api, profiling, raw_zone
-from txlake.plans.ingestion.audit import AuditLog, audited_sources
+from txlake.plans.ingestion.audit import AuditLog
+from txlake.plans.ingestion.batch_checks import audited_sources
+from txlake.plans.ingestion.drift import SourceCopy
 from txlake.sources.batches import BatchTable, KeyedTable
 from txlake.sources.extracts import ExtractLedger
 from txlake.sources.tables import Sources
@@ -19,6 +21,8 @@ from txlake.workspace import Destination, in_parallel
 # The form in which each source delivers its exports.
 RAW_FORMATS = {"crm_customers": "json", "f3_transactions": "csv", "f2_transactions": "parquet"}
 PROFILED_TABLES = ("landing_transactions", "crm_customers", "f2_transactions", "f3_transactions")
+# F2 no longer holds the rows that were last written before this time.
+F2_EXPIRY = datetime(2022, 3, 1)
 
 
 def raw_zone_replay(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
@@ -111,6 +115,15 @@ def apply_changes(spark: SparkSession, data_dir: str, into: Destination | None =
     return table.replace(merged, f"version-{len(table.batches) + 1}")
 
 
+def source_drift_repair(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, expired_before: datetime = F2_EXPIRY
+) -> DataFrame:
+    """Compare the lake's copy of F2 with the source by content, repair it, and report what the loads had missed."""
+    into, sources = into or Destination.scratch(spark), Sources(spark, data_dir)
+    source = changes.merge(sources.read("f2_transactions"), sources.read("f2_changes")).drop("last_change_seq")
+    return SourceCopy(spark, into.path("f2_copy")).repair(source, expired_before)
+
+
 def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every F2 transaction, with the period in which it was valid."""
     sources = Sources(spark, data_dir)

@@ -47,6 +47,11 @@ SOURCE_CODE_COLUMNS = {
 _KEY = ["source_system", "_code"]
 
 
+def mapping_id(kind: str) -> str:
+    """The column that names the mapping row behind a translated value."""
+    return f"{kind}_mapping_id"
+
+
 @dataclass(frozen=True)
 class Mappings:
     """The mapping tables as stored, by the kinds of ``CODE_TABLES``."""
@@ -62,10 +67,11 @@ class Mappings:
         """One row per ``source_system`` and ``_code``. Since it is unique, joining it can't multiply money."""
         spec = CODE_TABLES[kind]
         grouped = self.tables[kind].groupBy("source_system", spec.code().alias("_code"))
-        return grouped.agg(F.max_by(spec.target, "mapping_id").alias(spec.result))
+        target = F.max_by(spec.target, "mapping_id").alias(spec.result)
+        return grouped.agg(target, F.max("mapping_id").alias(mapping_id(kind)))
 
     def translate(self, rows: DataFrame, all_versions: DataFrame | None = None) -> DataFrame:
-        """Add the canonical value of each kind to rows with ``source_system`` and the source codes.
+        """Add each kind's canonical value and ``mapping_id`` to rows with ``source_system`` and the source codes.
 
         Unmapped codes give null. ``all_versions`` may hold the same columns before deduplication; busy codes,
         such as a walk-in account, are cheaper to find there.

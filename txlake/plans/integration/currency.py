@@ -12,19 +12,24 @@ from txlake.operators.skew import is_small, task_count
 HOME_CURRENCY = "MXN"
 
 
+def rate_periods(rates: DataFrame) -> DataFrame:
+    """Each foreign ``_currency``'s rates in force: ``rate`` and ``rate_id``, from ``rate_date`` ``_until`` the next."""
+    daily = rates.groupBy(clean_code("currency").alias("_currency"), F.col("valid_from").alias("rate_date")).agg(
+        F.max_by("rate", "rate_id").alias("rate"), F.max("rate_id").alias("rate_id")
+    )
+    until = F.lead("rate_date").over(Window.partitionBy("_currency").orderBy("rate_date"))
+    return daily.where(F.col("_currency") != HOME_CURRENCY).withColumn("_until", until)
+
+
 def with_rates(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
-    """Add the ``rate`` and ``rate_date`` of the latest rate on or before ``day`` for each row's ``currency``.
+    """Add ``rate``, ``rate_date`` and ``rate_id`` of the latest rate on or before ``day`` for each row's ``currency``.
 
     Each rate's period is listed under the months it overlaps, so a row is tested against one month's rates
     rather than the currency's whole history. Days after the last rate look in that rate's month.
     """
     last_month = rates.agg(F.max(month_number("valid_from"))).scalar()
-    daily = rates.groupBy(clean_code("currency").alias("_currency"), F.col("valid_from").alias("rate_date")).agg(
-        F.max_by("rate", "rate_id").alias("rate")
-    )
     periods = (
-        daily.where(F.col("_currency") != HOME_CURRENCY)
-        .withColumn("_until", F.lead("rate_date").over(Window.partitionBy("_currency").orderBy("rate_date")))
+        rate_periods(rates)
         .withColumn("_end", F.coalesce(month_number("_until"), last_month))
         .withColumn("_month", F.explode(F.sequence(month_number("rate_date"), F.col("_end"))))
         .drop("_end")
@@ -47,7 +52,7 @@ def with_rates(rows: DataFrame, rates: DataFrame, day: Column) -> DataFrame:
         copies = periods.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         priced = salted.join(copies, applies & (F.col("_salt") == F.col("_copy")), "left")
         joined = priced.unionByName(dated.where(~foreign), allowMissingColumns=True)
-    return joined.select(*rows.columns, rate.alias("rate"), "rate_date")
+    return joined.select(*rows.columns, rate.alias("rate"), "rate_date", "rate_id")
 
 
 def home_amount(amount: str, precision: int) -> Column:

@@ -12,6 +12,7 @@ from txlake.plans.integration import canonical, duplicates
 from txlake.plans.integration.canonical import Transactions
 from txlake.plans.integration.codes import CODE_TABLES, SOURCE_CODE_COLUMNS, Mappings, unmapped_kinds
 from txlake.plans.integration.currency import home_amount, with_rates
+from txlake.plans.integration.lineage import Conversions, trace
 from txlake.sources.catalog import publish
 from txlake.sources.tables import Sources
 from txlake.workspace import Destination
@@ -25,6 +26,14 @@ def silver_transactions(spark: SparkSession, data_dir: str, into: Destination |
     return publish(canonical.silver(sources), into, "silver_transactions", check)
 
 
+def transaction_lineage(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+    """Publish, for every silver transaction, the source version, mapping rows and rate that produced it."""
+    sources, into = Sources(spark, data_dir), into or Destination.scratch(spark)
+    transactions = Transactions.read(sources)
+    lineage = trace(transactions, Conversions.read(sources))
+    return publish(lineage, into, "transaction_lineage", transactions.check_each_once)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows and amounts against those of the canonical model, per source and currency."""
     sources = Sources(spark, data_dir)

@@ -2,7 +2,8 @@
 
 Each layer stores one named batch per run and takes up whichever batches of the layer before it are missing.
 So a run that stopped at any point is finished by the next call, and a repeated run changes nothing. What is new
-follows from comparing the sources with the raw layer, never from a clock, so late rows arrive like any others.
+follows from comparing the sources with the raw layer's digests, never from a clock, so late rows arrive like any
+others. From silver on, a run works on the transactions that changed and on the dates and customers that they touch.
 """
 
 from __future__ import annotations
@@ -13,65 +14,40 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from txlake.functions.dates import offset_text_to_utc, time_literal
-from txlake.operators.dedup import latest_per_key
-from txlake.operators.skew import lookup
+from txlake.functions.dates import time_literal
 from txlake.plans.customers.records import SilverCustomers
-from txlake.plans.graph.export import GraphTables
-from txlake.plans.ingestion.audit import AuditLog, audit_records, audited_sources
+from txlake.plans.graph.export import StoredGraph
+from txlake.plans.ingestion.audit import AuditLog, audit_records
+from txlake.plans.ingestion.batch_checks import audited_sources
 from txlake.plans.ingestion.bronze import with_lineage
-from txlake.plans.ingestion.changes import change_versions, live, snapshot_versions
-from txlake.plans.integration import canonical
-from txlake.plans.integration.codes import Mappings
+from txlake.plans.integration.lineage import Conversions
+from txlake.plans.integration.store import SILVER, SilverTable, source_versions
+from txlake.plans.marts.gold import DatedMart
 from txlake.plans.marts.indicators import daily_operations
-from txlake.plans.science.features import store_customer_features
+from txlake.plans.science.feature_store import FeatureStore
 from txlake.sources.alerts import alert_on_failure
-from txlake.sources.batches import BatchTable, KeyedTable
-from txlake.sources.catalog import register_table
-from txlake.sources.dated import DatedTable, on_dates
-from txlake.sources.extracts import undelivered
+from txlake.sources.batches import BatchTable
+from txlake.sources.extracts import LandedPeriods
+from txlake.sources.parquet import replace_folder
 from txlake.sources.tables import Sources, check_schema
+from txlake.sources.tallies import Tally
 from txlake.workspace import Destination, in_parallel
 
 # The column that tells when each row of a feed became available. F2's snapshot has none and is taken once.
 FEEDS = {"crm_customers": "extracted_at", "f2_changes": "captured_at", "f3_transactions": "extracted_at"}
 SNAPSHOT = "f2_transactions"
-SILVER, MART = "silver_transactions", "daily_operations"
-_VERSION = ["last_change_seq", "updated_at"]
-_DAY = "transaction_date"
-# Scans skip files by the first key, which the id narrows far better than the source system.
-_ID_FIRST = canonical.KEY[::-1]
+MART = "daily_operations"
+_MART_COLUMNS = (
+    "source_system string, customer_segment string, status string, transactions bigint, active_customers bigint, "
+    "total_amount decimal(38,2)"
+)
 
 
 def _batch_name(through: datetime) -> str:
     return through.isoformat(timespec="microseconds").replace("-", "").replace(":", "")
 
 
-def _versions(table: str, bronze: DataFrame) -> DataFrame:
-    """Bronze transactions aligned, with what ranks the versions of one: F2's log position or F3's write time."""
-    ranking = "last_change_seq", "deleted"
-    if table == "f3_transactions":
-        return canonical.align(snapshot_versions(bronze), "F3", offset_text_to_utc("transaction_date"), *ranking)
-    rows = change_versions(bronze, bronze.columns) if table == "f2_changes" else snapshot_versions(bronze)
-    return canonical.align(rows, "F2", canonical.f2_utc_time(), *ranking)
-
-
-class _Conversions:
-    """The mappings and rates as one run sees them, and a ``revision`` that changes whenever they do."""
-
-    def __init__(self, sources: Sources):
-        sources.check(*canonical.REFERENCE_TABLES)
-        self.mappings, self.rates = Mappings.read(sources), sources.read("fx_rates")
-        tables = (self.rates, *self.mappings.tables.values())
-        hashes = reduce(DataFrame.union, (table.select(F.xxhash64("*").alias("hash")) for table in tables))
-        self.revision = str(hashes.agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()[0])
-
-    def conform(self, aligned: DataFrame, all_versions: DataFrame) -> DataFrame:
-        return canonical.conform(aligned, self.mappings, self.rates, all_versions)
-
-
 class Lakehouse:
     """The layers under a destination, and the run that advances them."""
 
@@ -79,16 +55,17 @@ class Lakehouse:
         self._spark, self._into = spark, into
         tables = (*FEEDS, SNAPSHOT)
         self.raw = {table: BatchTable(spark, into.path(f"raw/{table}")) for table in tables}
+        self._periods = {
+            table: LandedPeriods(self.raw[table], into.path(f"raw_digests/{table}"), stamp)
+            for table, stamp in FEEDS.items()
+        }
         self.bronze = {table: BatchTable(spark, into.path(f"bronze/{table}")) for table in tables}
         self.customers = SilverCustomers(spark, into.path("silver/customers"))
-        # Each transaction's latest version with its source values, and the canonical model by date for readers.
-        self._versions = KeyedTable(spark, into.path("silver/versions"), _ID_FIRST, [*_VERSION, "merge"])
-        self._revisions = BatchTable(spark, into.path("silver/conversion_revisions"))
-        self.silver = DatedTable(spark, into.path("silver/transactions"), _DAY, StructType.fromDDL(canonical.SCHEMA))
-        self._touched = BatchTable(spark, into.path("silver/touched_dates"))
-        self._mart = BatchTable(spark, into.path(f"gold/{MART}"))
-        self.graph_vertices = BatchTable(spark, into.path("graph/vertices"))
-        self.graph_edges = BatchTable(spark, into.path("graph/edges"))
+        self.silver = SilverTable(spark, into.path("silver"))
+        self._customer_days = Tally(spark, into.path("silver/customer_days"), ["global_customer_id", "day"])
+        self._mart = DatedMart(spark, into.path(f"gold/{MART}"), _MART_COLUMNS)
+        self.features = FeatureStore(spark, into.path("features/store"))
+        self.graph = StoredGraph(spark, into.path("graph"))
         self.audit = AuditLog(spark, into.path("run_audit"), owner)
 
     def run(self, sources: Sources, through: datetime) -> DataFrame:
@@ -102,8 +79,8 @@ class Lakehouse:
         with alert_on_failure(self._spark, self._into.path("alerts"), "daily_lakehouse_load"):
             try:
                 searches = (partial(self._new_rows, sources, table, through) for table in self.raw)
-                conversions, *new_rows = in_parallel(self._spark, partial(_Conversions, sources), *searches)
-                has_work = self._outdated_by(conversions) or any(rows is not None for rows in new_rows)
+                conversions, *new_rows = in_parallel(self._spark, partial(Conversions.read, sources), *searches)
+                has_work = any(rows is not None for rows in new_rows) or self.silver.store.outdated_by(conversions)
                 if has_work and through in landed:
                     # A further run for the same time needs a name of its own.
                     through += timedelta(microseconds=1)
@@ -112,7 +89,7 @@ class Lakehouse:
                     return self._publish()
                 loads = (partial(self._ingest, table, rows, batch) for table, rows in zip(self.raw, new_rows))
                 in_parallel(self._spark, *loads)
-                in_parallel(self._spark, self._merge_customers, partial(self._merge_transactions, conversions, batch))
+                in_parallel(self._spark, self._merge_customers, partial(self._merge_transactions, conversions))
                 self._build_gold(through.date(), batch)
                 mart = self._publish()
             except Exception:
@@ -128,13 +105,15 @@ class Lakehouse:
         if table not in FEEDS:
             return None if raw.batches else rows
         due = rows.where(F.coalesce(F.col(FEEDS[table]) <= time_literal(through), F.lit(True)))
-        return undelivered(due, raw.read(), FEEDS[table]) if raw.batches else due
+        return self._periods[table].undelivered(due)
 
     def _ingest(self, table: str, rows: DataFrame | None, batch: str) -> None:
         """Land a source's new rows unmodified, then validate them into bronze, flagging the doubtful ones."""
         raw, bronze, source = self.raw[table], self.bronze[table], audited_sources()[table]
         if rows is not None or table in FEEDS:
             raw.append(raw.read().limit(0) if rows is None else rows, batch)
+        if table in FEEDS:
+            self._periods[table].record()
         for name in raw.batches:
             if name not in bronze.batches:
                 checked = raw.read_batch(name).withColumn("failed_validation", source.rejected)
@@ -146,75 +125,44 @@ class Lakehouse:
             if batch not in self.customers.batches:
                 self.customers.load(exports.read_batch(batch), batch)
 
-    def _outdated_by(self, conversions: _Conversions) -> bool:
-        return any(last.rpartition("_")[2] != conversions.revision for last in self._revisions.batches[-1:])
-
-    def _merge_transactions(self, conversions: _Conversions, run: str) -> None:
-        def merge(conformed: DataFrame, name: str) -> None:
-            numbered = conformed.withColumn("merge", F.lit(len(self._versions.batches)))
-            self._versions.merge(numbered, name, one_per_key=True)
-
-        if self._outdated_by(conversions) and self._versions.batches:
-            stored = self._versions.read().drop("merge")
-            before = stored.withColumn("before", F.struct(*canonical.DERIVED)).drop(*canonical.DERIVED)
-            affected = conversions.conform(before, stored).where(F.struct(*canonical.DERIVED) != F.col("before"))
-            merge(affected.select(stored.columns), f"{run}-restated")
-        if self._outdated_by(conversions) or not self._revisions.batches:
-            self._revisions.replace(self._spark.range(0, numPartitions=1), f"{run}_{conversions.revision}")
-
+    def _merge_transactions(self, conversions: Conversions) -> None:
         bronze = {table: stored for table, stored in self.bronze.items() if table != "crm_customers"}
         landed = {batch for stored in bronze.values() for batch in stored.batches}
-        for batch in sorted(landed.difference(self._versions.batches)):
+        for batch in sorted(landed.difference(self.silver.store.batches)):
             parts = {table: stored.read_batch(batch) for table, stored in bronze.items() if batch in stored.batches}
-            versions = reduce(DataFrame.unionByName, (_versions(table, rows) for table, rows in parts.items()))
-            merge(conversions.conform(latest_per_key(versions, canonical.KEY, _VERSION), versions), batch)
-
-    def _restate_silver(self, batch: str, since: str) -> set[date | None]:
-        """Rewrite the dates that the transactions merged after the run ``since`` were or are on, and return them."""
-        merges = (self._versions.merged_in(name) for name in self._versions.batches if name.partition("-")[0] > since)
-        changed = reduce(DataFrame.unionByName, merges)
-        # The dates are stored first: once silver is restated, the ones that transactions left can't be looked up.
-        former = self.silver.read().join(changed, list(canonical.KEY), "left_semi")
-        days = changed.select(_DAY).union(former.select(_DAY)).select(F.to_date(_DAY).alias(_DAY)).distinct()
-        self._touched.append(days, batch)
-        earlier = (self._touched.read_batch(name) for name in self._touched.batches if name > since)
-        dates = self.silver.dates_of(reduce(DataFrame.union, earlier))
-        if batch not in self.silver.batches:
-            current = live(self._versions.rows_for(changed)).select(*canonical.COLUMNS)
-            untouched = self.silver.read(dates).join(changed, list(canonical.KEY), "left_anti")
-            self.silver.restate(untouched.unionByName(current).where(on_dates(F.to_date(_DAY), dates)), dates, batch)
-        return dates
+            versions = reduce(DataFrame.unionByName, (source_versions(table, rows) for table, rows in parts.items()))
+            self.silver.store.load(versions, conversions, batch)
 
     def _build_gold(self, day: date, batch: str) -> None:
-        """Restate silver and the mart on the touched dates. Features and graph span all dates of stored silver."""
-        if batch in self._mart.batches:
+        steps = partial(self._restate_mart, batch), partial(self._refresh_features, day)
+        in_parallel(self._spark, *steps, partial(self.graph.catch_up, self.silver.store))
+
+    def _refresh_features(self, day: date) -> None:
+        self.features.catch_up(self.silver.store, day, len(self.raw["f2_changes"].batches))
+        replace_folder(self.features.read(), self._into.path(f"features/customers/cutoff_date={day}"))
+
+    def _count_customer_days(self) -> None:
+        for batch in self.silver.store.batches_after(self._customer_days.batches):
+            rows = self.silver.store.signed_rows(batch).withColumn("day", F.to_date("transaction_date"))
+            self._customer_days.add(rows.select("global_customer_id", "day", "sign"), batch)
+
+    def _restate_mart(self, batch: str) -> None:
+        """Restate silver and the mart where transactions changed, and the mart where edited customers bought."""
+        in_parallel(self._spark, self.silver.catch_up, self._count_customer_days)
+        done, dates = self._mart.batches, None
+        if batch in done:
             return
-        since = max(self._mart.batches, default="")
-        dates = self._restate_silver(batch, since)
-        transactions = self.silver.read()
-        graph = GraphTables.of_purchases(transactions)
-        in_parallel(
-            self._spark,
-            lambda: store_customer_features(transactions, day, self._into.path("features/customers")),
-            lambda: self.graph_vertices.replace(graph.vertices, batch),
-            lambda: self.graph_edges.replace(graph.edges, batch),
-        )
-        if not since:
-            self._mart.replace(daily_operations(transactions, self.customers.read()), batch)
-            return
-        # An edited customer may have changed segment, which restates every date on which they bought.
-        exports = self.bronze["crm_customers"]
-        edited = reduce(DataFrame.union, (exports.read_batch(name) for name in exports.batches if name > since))
-        edited = edited.select(F.col("customer_id").alias("global_customer_id")).distinct()
-        dates |= self.silver.dates_of(lookup(transactions, edited, ["global_customer_id"], "left_semi"))
-        restated = daily_operations(self.silver.read(dates), self.customers.read())
-        unchanged = self._mart.read().where(~on_dates(F.col("business_date"), dates))
-        self._mart.replace(unchanged.unionByName(restated), batch)
+        if done:
+            exports = self.bronze["crm_customers"]
+            edited = reduce(DataFrame.union, (exports.read_batch(name) for name in exports.batches if name > done[-1]))
+            bought = self._customer_days.read(edited.select(F.col("customer_id").alias("global_customer_id")))
+            dates = self.silver.touched_dates(self.silver.store.batches_after(done))
+            dates |= {day for day, in bought.select("day").distinct().collect()}
+        self._mart.restate(daily_operations(self.silver.read(dates), self.customers.read()), dates or (), batch)
 
     def _publish(self) -> DataFrame:
-        mart = register_table(self._spark, self._into.table(MART), self._mart.folders[0], self._mart.read().schema)
         self.silver.register(self._into.table(SILVER))
-        return mart
+        return self._mart.register(self._into.table(MART))
 
     def _success_records(self, seconds: float) -> DataFrame:
         """A record for each bronze batch since the last finished run."""

@@ -1,17 +1,31 @@
-"""Entry point for the daily load."""
+"""Entry points for the daily load, and for the jobs that keep one part of the stored layers current."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.plans.integration.canonical import Transactions
+from txlake.plans.integration.lineage import Conversions
+from txlake.plans.integration.store import SILVER, SilverTable, TransactionStore, source_versions
 from txlake.plans.lakehouse.daily_load import FEEDS, Lakehouse
-from txlake.sources.extracts import run_limits
+from txlake.plans.lakehouse.restatement import Restatements
+from txlake.plans.marts.gold import GoldMarts
+from txlake.plans.science.feature_store import FeatureStore
+from txlake.sources.extracts import ExtractLedger, Load, run_limits, run_number
 from txlake.sources.tables import Sources
 from txlake.workspace import Destination
 
+# By default, the changes captured before this time are one run and the rest another.
+LAST_DAY = datetime(2023, 2, 28)
+
+
+def _load_changes(sources: Sources, ledger_path: str, load: Load, split_at: datetime) -> None:
+    ledger = ExtractLedger(sources.spark, ledger_path, "captured_at", hourly=True)
+    ledger.load_in_runs(sources.read("f2_changes"), load, [split_at])
+
 
 def daily_lakehouse_load(
     spark: SparkSession,
@@ -29,3 +43,69 @@ def daily_lakehouse_load(
     times = reduce(DataFrame.union, (sources.read(table).select(column) for table, column in FEEDS.items()))
     marts = [lakehouse.run(sources, limit) for limit in ([through] if through else run_limits(times, runs))]
     return marts[-1]
+
+
+def silver_restatement(spark: SparkSession, data_dir: str, into: Destination | None = None) -> DataFrame:
+    """Restate stored silver and its indicators under the current mappings and rates, and show what has changed.
+
+    Only a destination without silver reads the source transactions, to load it first.
+    """
+    sources, restatements = Sources(spark, data_dir), Restatements(spark, into or Destination.scratch(spark))
+    conversions, store = Conversions.read(sources), restatements.silver.store
+    if not store.batches:
+        store.initialize(Transactions.read(sources), conversions)
+    return restatements.with_first_values(restatements.restate(conversions))
+
+
+def gold_from_stored_silver(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, split_at: datetime = LAST_DAY
+) -> DataFrame:
+    """Apply F2's new changes to stored silver, refresh the marts on the touched dates, and return the product mart.
+
+    An empty destination is first loaded from the sources and the changes captured before ``split_at``.
+    """
+    sources, into = Sources(spark, data_dir), into or Destination.scratch(spark)
+    silver, gold = SilverTable(spark, into.path("silver")), GoldMarts(spark, into)
+    conversions = Conversions.read(sources)
+
+    def serve() -> DataFrame:
+        silver.catch_up()
+        silver.register(into.table(SILVER))
+        touched = silver.touched_dates(silver.store.batches_after(gold.batches)) if gold.batches else ()
+        return gold.refresh(into.table(SILVER), touched, silver.store.batches[-1])
+
+    def load(changes: DataFrame, batch: str) -> None:
+        if silver.store.batches:
+            # The previous load is served first, so that its dates don't count as touched by this one.
+            serve()
+            silver.store.load(source_versions("f2_changes", changes), conversions, batch)
+        else:
+            silver.store.initialize(Transactions.read(sources), conversions, changes)
+
+    _load_changes(sources, into.path("silver/loaded_changes"), load, split_at)
+    return serve()
+
+
+def feature_store_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    into: Destination | None = None,
+    cutoff: date = date(2023, 3, 1),
+    split_at: datetime = LAST_DAY,
+) -> DataFrame:
+    """Apply F2's new changes to the stored customer features, and return the log of what a feature store must apply.
+
+    The changes captured before ``split_at`` are one run, and the rest another.
+    """
+    sources, into = Sources(spark, data_dir), into or Destination.scratch(spark)
+    store, features = TransactionStore(spark, into.path("silver")), FeatureStore(spark, into.path("features/store"))
+    conversions = Conversions.read(sources)
+    if not store.batches:
+        store.initialize(Transactions.read(sources), conversions)
+
+    def run(changes: DataFrame, batch: str) -> None:
+        store.load(source_versions("f2_changes", changes), conversions, batch)
+        features.catch_up(store, cutoff, run_number(batch))
+
+    _load_changes(sources, into.path("features/loaded_changes"), run, split_at)
+    return features.log()

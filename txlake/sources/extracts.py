@@ -1,10 +1,13 @@
-"""Loading nightly extracts exactly once. An extract is all rows with the same ``extracted_at``."""
+"""Loading each source row exactly once, however late it comes and whatever the source has expired meanwhile.
+
+What is new follows from comparing the source's digests per period with stored ones, never from a clock or a count.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -12,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import hour_start, time_literal
-from txlake.operators.skew import join_null_safe
+from txlake.operators.digests import DIGEST, digests
+from txlake.operators.skew import join_null_safe, lookup
 from txlake.sources.batches import BatchTable, occupied_ranges, rows_with_keys
 from txlake.workspace import cached, materialize
 
+PERIOD = "_period"
+
 Load = Callable[[DataFrame, str], None]
 
 
@@ -33,64 +39,119 @@ def run_limits(times: DataFrame, runs: int) -> list[datetime]:
     return sorted({last - (last - first) * later / runs for later in range(runs)})
 
 
-def undelivered(source: DataFrame, landed: DataFrame, time: str) -> DataFrame | None:
-    """The rows of a growing ``source`` that ``landed`` lacks, repeats counted, or None if it lacks none.
+def within_hours(rows: DataFrame, time: str, periods: DataFrame) -> DataFrame:
+    """The rows whose ``time`` lies in an hour that a stored table lists as ``PERIOD``. The scan skips other files."""
+    stamp, hour = F.col(time), F.expr("INTERVAL 1 HOUR")
+    ranges = (stamp.between(first, last + hour) for first, last in occupied_ranges(periods, PERIOD))
+    near = rows.where(reduce(or_, ranges, stamp.isNull())).withColumn(PERIOD, hour_start(time))
+    return lookup(near, periods.select(PERIOD), [PERIOD], "left_semi", null_safe=True).select(rows.columns)
 
-    Rows are counted per hour of their ``time`` on both sides, and only the hours that have grown are read whole.
-    So nothing depends on a clock, and a row that arrives with an old stamp is found like any other.
-    """
-    stamp, period = F.col(time), hour_start(time)
-    sides = source.select(period.alias("_period"), F.lit(1).alias("step")).union(landed.select(period, F.lit(-1)))
-    counts = sides.groupBy("_period").agg(F.sum("step").alias("missing"), F.min("step").alias("least"))
-    grown = materialize(counts.where("missing > 0"), "grown-periods")
-    if grown.isEmpty():
-        return None
 
-    def within(rows: DataFrame, periods: DataFrame) -> DataFrame:
-        hour = F.expr("INTERVAL 1 HOUR")
-        ranges = (stamp.between(first, last + hour) for first, last in occupied_ranges(periods, "_period"))
-        near = rows.where(reduce(or_, ranges, stamp.isNull())).withColumn("_period", period)
-        return join_null_safe(near, periods.select("_period"), ["_period"], "left_semi").select(source.columns)
+class LandedPeriods:
+    """Stored digests of what a raw table holds, for each of its batches and each hour of their ``time``.
 
-    new, reopened = grown.where("least > 0"), grown.where("least < 0")
-    if reopened.isEmpty():
-        return within(source, new)
-    return within(source, new).union(within(source, reopened).exceptAll(within(landed, reopened)))
+    An hour in which the source's digest equals the sum of these is complete. Only in the others are rows compared,
+    and only the batches that hold such an hour are opened. If that finds nothing missing, because the source has
+    expired part of the hour, its digest is remembered as settled and the rows aren't compared again.
+    """
+
+    def __init__(self, landed: BatchTable, path: str, time: str):
+        self._landed, self._time = landed, time
+        self._digests, self._settled = (BatchTable(landed.spark, f"{path}/{name}") for name in ("landed", "settled"))
+
+    def record(self) -> None:
+        """Store the digests of the landed batches that have none yet."""
+        recorded = set(self._digests.batches)
+        for batch in [name for name in self._landed.batches if name not in recorded]:
+            self._digests.append(self._by_hour(self._landed.read_batch(batch)).withColumn("batch", F.lit(batch)), batch)
+            self._digests.compact([PERIOD])
+
+    def undelivered(self, source: DataFrame) -> DataFrame | None:
+        """The rows of ``source`` that the raw table lacks, repeats counted, or None if it lacks none."""
+        if not self._landed.batches:
+            return source
+        self.record()
+        changed = materialize(self._changed_hours(source), "changed-periods")
+        new, reopened = changed.where(F.isnull("batches")), changed.where(F.isnotnull("batches"))
+        batches = [name for name, in changed.select(F.explode_outer("batches")).distinct().collect()]
+        parts = [within_hours(source, self._time, new)] if None in batches else []
+        if any(batches):
+            held = (self._landed.read_batch(name) for name in filter(None, batches))
+            held = reduce(DataFrame.union, held).unionByName(source.limit(0), allowMissingColumns=True)
+            offered, landed = (within_hours(rows, self._time, reopened) for rows in (source, held))
+            late = materialize(offered.exceptAll(landed.select(source.columns)), "late-rows")
+            self._settle(join_null_safe(reopened, self._by_hour(late).select(PERIOD), [PERIOD], "left_anti"))
+            parts += [] if late.isEmpty() else [late]
+        return reduce(DataFrame.union, parts) if parts else None
+
+    def _by_hour(self, rows: DataFrame) -> DataFrame:
+        return digests(rows, hour_start(self._time).alias(PERIOD))
+
+    def _changed_hours(self, source: DataFrame) -> DataFrame:
+        """The source's digests that are neither landed nor settled, with the ``batches`` that hold their hour."""
+        offered = self._by_hour(source)
+        if self._settled.batches:
+            offered = offered.subtract(self._settled.read())
+        total = F.struct(*(F.sum(name).alias(name) for name in DIGEST)).alias("landed")
+        held = self._digests.read().groupBy(PERIOD).agg(total, F.collect_set("batch").alias("batches"))
+        compared = join_null_safe(offered, held, [PERIOD], "left")
+        return compared.where(~F.struct(*DIGEST).eqNullSafe(F.col("landed"))).drop("landed")
+
+    def _settle(self, hours: DataFrame) -> None:
+        if not hours.isEmpty():
+            self._settled.append(hours.select(PERIOD, *DIGEST), uuid.uuid4().hex)
+            self._settled.compact([PERIOD])
+
+
+def run_number(batch: str) -> int:
+    """The number of the run in which an ``ExtractLedger`` gave out this batch name. A retry has the same."""
+    return int(batch.partition("-")[0])
 
 
 class ExtractLedger:
-    """The record of which extracts have reached a table.
+    """The record of which extracts have reached a table. An extract is all rows of one ``time``, or of its hour.
 
-    An extract is recorded only after its load. So a stopped run offers it again, and a load must tolerate
-    rows that it has seen before, as an upsert does. Extracts that turn up late are picked up like any other,
-    and one that has grown since it was recorded, because it came in parts, is offered again as a whole.
+    An extract is recorded, with the digest of its rows, only after its load. So a stopped run offers it again, and
+    a load must tolerate rows that it has seen before, as an upsert does. Extracts that turn up late are picked up
+    like any other, and one whose rows have changed in any way since it was recorded is offered again as a whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._loaded = BatchTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, time: str = "extracted_at", hourly: bool = False):
+        self._loaded, self._time, self._hourly = BatchTable(spark, path), time, hourly
 
     def read(self) -> DataFrame:
-        """The ``extracted_at`` of every loaded extract, with its number of ``rows`` at each load."""
-        return self._loaded.read()
+        """The time of every loaded extract, with its number of ``rows`` and its ``digest`` at each load."""
+        return self._loaded.read().withColumnRenamed(PERIOD, self._time)
 
-    def load_pending(self, rows: DataFrame, load: Load, through: datetime | None = None) -> bool:
+    def load_pending(self, rows: DataFrame, load: Load, through: datetime | None = None, least_run: int = 1) -> bool:
         """Call ``load`` with the rows of unrecorded extracts up to ``through`` and a new batch name.
 
         Returns whether it was called. The very first run calls it even without rows, to create the table.
         """
         if through is not None:
-            rows = rows.where(F.col("extracted_at") <= time_literal(through))
-        extracts = rows.groupBy("extracted_at").agg(F.count("*").alias("rows"))
+            rows = rows.where(F.col(self._time) <= time_literal(through))
+        extracts = digests(rows, (hour_start(self._time) if self._hourly else F.col(self._time)).alias(PERIOD))
         if self._loaded.batches:
-            extracts = join_null_safe(extracts, self.read(), ["extracted_at", "rows"], "left_anti")
+            extracts = extracts.subtract(self._loaded.read())
         with cached(extracts) as pending:
             if pending.count() == 0 and self._loaded.batches:
                 return False
-            batch = uuid.uuid4().hex
-            load(rows_with_keys(rows, pending, ["extracted_at"]), batch)
+            number = max([least_run, *(run_number(last) + 1 for last in self._loaded.batches[-1:])])
+            batch = f"{number}-{uuid.uuid4().hex}"
+            if self._hourly:
+                load(within_hours(rows, self._time, pending), batch)
+            else:
+                load(rows_with_keys(rows, pending.withColumnRenamed(PERIOD, self._time), [self._time]), batch)
             self._loaded.append(pending, batch)
+        self._loaded.compact([PERIOD])
         return True
 
+    def load_in_runs(self, rows: DataFrame, load: Load, splits: Sequence[datetime]) -> None:
+        """Load what is pending before each of the ``splits``, and then the rest. An empty run keeps its number."""
+        limits = [*(split - timedelta(microseconds=1) for split in sorted(splits)), None]
+        for number, through in enumerate(limits, 1):
+            self.load_pending(rows, load, through, number)
+
     def backfill(self, rows: DataFrame, load: Load, runs: int) -> None:
         """Load a long history in ``runs`` periods, oldest first, so that a stop loses only one of them."""
         for limit in run_limits(rows.select("extracted_at"), runs):
