@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from itertools import combinations
 from pathlib import Path
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows
-from txlake.plans.customers import identity, queries, records
+from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows, tuples
+from txlake.plans.customers import api_merge, identity, queries, records
+from txlake.plans.customers.api_merge import MergedCustomers
 from txlake.sources.tables import Sources
 from txlake.workspace import shared_folder
 
@@ -84,3 +86,35 @@ def test_look_alike_records(spark, odd_tables):
     ]
     exports = Sources(spark, odd_tables).read("crm_customers").union(frame(spark, extra, "crm_customers"))
     assert_same_rows(identity.look_alike_records(exports), expected)
+
+
+def test_api_pages_reach_the_table_in_any_order_despite_a_stop(spark, odd_tables, into, monkeypatch):
+    sources = Sources(spark, odd_tables)
+    pages, table = sources.read("crm_api_pages"), into.table(api_merge.TABLE)
+    MergedCustomers(spark, into).load_pages(pages.where("fetched_at >= '2023-02-01'"))
+    before = tuples(spark.table(table))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(api_merge, "switch_to", lambda *_: 1 / 0)
+        MergedCustomers(spark, into).load_pages(pages.where("page_id % 2 = 0"))
+    assert_same_rows(spark.table(table), before)
+
+    assert_matches_sql(queries.crm_api_customer_merge(spark, odd_tables, into), odd_tables, "merged_customers")
+    files = set(Path(into.folder).rglob("*"))
+    queries.crm_api_customer_merge(spark, odd_tables, into)
+    aside = tuples(MergedCustomers(spark, into).set_aside())
+    assert set(Path(into.folder).rglob("*")) == files and len(set(aside)) == len(aside)
+    assert {"no usable customer_id", "HTTP status 500"} <= {reason for _, _, reason, _ in aside}
+
+
+def test_the_latest_time_wins_and_the_api_wins_a_tie(spark, into):
+    noon, customers = datetime(2023, 1, 1, 12), MergedCustomers(spark, into)
+    exports = [{"customer_id": at, "name": "export", "gender": "f", "extracted_at": noon} for at in (1, 2, 3)]
+    edits = [
+        {"customer_id": 1, "name": "older", "updated_at": "2023-01-01T11:59:59"},
+        {"customer_id": 2, "name": "tied", "updated_at": "2023-01-01T12:00:00"},
+        *({"customer_id": 3, "name": name, "gender": " m"} for name in ("first", "second")),
+    ]
+    customers.load_exports(frame(spark, exports, "crm_customers"))
+    customers.load_pages(frame(spark, [(1, datetime(2023, 1, 2), 200, json.dumps({"data": edits}))], "crm_api_pages"))
+    merged = customers.publish().select("name", "gender", "origin")
+    assert_same_rows(merged, [("EXPORT", "F", "export"), ("TIED", None, "api"), ("SECOND", "M", "api")])

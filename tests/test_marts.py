@@ -2,13 +2,16 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, database, records, tuples
 from txlake.errors import ReconciliationError
 from txlake.plans.marts import queries, sketches
 from txlake.plans.marts.star import Star
+from txlake.workspace import shared_folder
 
 
 @pytest.mark.parametrize(
@@ -73,3 +76,11 @@ def test_percentiles_are_amounts_near_their_rank(spark, odd_tables):
         for name, share in sketches.PERCENTILES.items():
             places = range(bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name]) + 1)
             assert any(abs(place - share * len(amounts)) <= 0.002 * len(amounts) + 1 for place in places)
+
+
+def test_person_mart_matches_plain_sql_and_writes_no_name_or_contact(spark, odd_tables, into):
+    earlier = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    queries.unified_customer_mart(spark, odd_tables, into)
+    assert_matches_sql(spark.table(into.table("unified_customer_mart")), odd_tables, "person_indicators")
+    written = [pq.read_table(file) for file in set(Path(shared_folder(spark)).rglob("*.parquet")) - earlier]
+    assert written and not any("name" in table.column_names or "@" in str(table.to_pylist()) for table in written)

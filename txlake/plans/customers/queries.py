@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.functions.dates import time_literal
 from txlake.plans.customers import identity, records
+from txlake.plans.customers.api_merge import MergedCustomers
+from txlake.plans.customers.identity_store import IdentityStore
 from txlake.plans.integration.codes import Mappings
 from txlake.sources.catalog import publish
-from txlake.sources.extracts import ExtractLedger
+from txlake.sources.extracts import ExtractLedger, run_limits, run_number
 from txlake.sources.tables import Sources
 from txlake.workspace import Destination
 
@@ -26,6 +32,18 @@ def silver_customers(spark: SparkSession, data_dir: str, into: Destination | Non
     return table.read()
 
 
+def crm_api_customer_merge(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, runs: int = 2
+) -> DataFrame:
+    """Publish the customers with the edits that the CRM's API reported after their last export."""
+    customers = MergedCustomers(spark, into or Destination.scratch(spark))
+    customers.load_exports(_exports(spark, data_dir))
+    pages = Sources(spark, data_dir).read("crm_api_pages")
+    for limit in run_limits(pages.select("fetched_at"), runs):
+        customers.load_pages(pages.where(F.col("fetched_at") <= time_literal(limit)))
+    return customers.publish()
+
+
 def crm_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and changed customers, found by comparing exports because the CRM's update time is unreliable."""
     return records.export_differences(_exports(spark, data_dir))
@@ -56,6 +74,26 @@ def unify_customers(spark: SparkSession, data_dir: str, into: Destination | None
     return publish(cross_reference, into or Destination.scratch(spark), "unified_customers")
 
 
+def customer_identity_update(
+    spark: SparkSession,
+    data_dir: str,
+    into: Destination | None = None,
+    secret: str = "",
+    split_at: tuple[datetime, ...] = (datetime(2022, 2, 1), datetime(2022, 12, 1)),
+) -> DataFrame:
+    """Update the stored unified ids from the new exports, and return the log of merges and splits.
+
+    The exports before each time of ``split_at`` are one run, and the rest another. A destination that is used again
+    needs the same ``secret`` each time, since contacts are stored only as hashes under it.
+    """
+    into, secret = (into, secret) if into else (Destination.scratch(spark), secrets.token_hex())
+    store = IdentityStore(spark, into.path("customer_identity"), secret)
+    ledger = ExtractLedger(spark, into.path("customer_identity/loaded_extracts"))
+    exports = _exports(spark, data_dir)
+    ledger.load_in_runs(exports, lambda rows, batch: store.run(rows, run_number(batch)), split_at)
+    return store.log()
+
+
 def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per person, with the freshest known value of each attribute."""
     return identity.golden_records(_exports(spark, data_dir))

@@ -12,6 +12,7 @@ from txlake.plans.customers.identity import unify
 from txlake.plans.customers.records import current, current_labels
 from txlake.plans.integration.canonical import completed, silver
 from txlake.plans.marts import activity, indicators, sketches
+from txlake.plans.marts.persons import publish_person_mart
 from txlake.plans.marts.star import publish_star
 from txlake.sources.catalog import publish
 from txlake.sources.tables import Sources
@@ -62,6 +63,14 @@ def monthly_active_people(spark: SparkSession, data_dir: str, silver_table: str
     return indicators.monthly_people(_completed(spark, data_dir, silver_table), people)
 
 
+def unified_customer_mart(
+    spark: SparkSession, data_dir: str, into: Destination | None = None, silver_table: str | None = None
+) -> DataFrame:
+    """Publish monthly indicators per segment that count each person once, with new and two-source persons."""
+    exports, into = Sources(spark, data_dir).read("crm_customers"), into or Destination.scratch(spark)
+    return publish_person_mart(_completed(spark, data_dir, silver_table), exports, into)
+
+
 def customer_overview(spark: SparkSession, data_dir: str, silver_table: str | None = None) -> DataFrame:
     """Every CRM customer's segment and status, with their completed transactions in both sources."""
     customers = current_labels(Sources(spark, data_dir).read("crm_customers"), "customer_segment", "customer_status")
