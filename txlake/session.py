@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads repeat the same plans run after run, and have more of them than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,5 +27,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             .config("spark.sql.shuffle.partitions", str(local_cores))
             # Listing a local folder takes less time than scheduling a task for it.
             .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
+            # With isolation, every class that generated code looks for is first requested from the driver.
+            .config("spark.sql.artifact.isolation.enabled", "false")
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
