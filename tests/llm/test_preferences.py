@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, physical_plan, records
@@ -36,11 +35,11 @@ def test_one_pair_by_hand(spark):
         "<|im_start|>assistant\nGo<|im_end|>\n", [{"begin": 22, "end": 34}]
     )
     assert trained(row, "chosen") == ["Hé<|im_end|>", "No<|im_end|>"]
-    assert (row["part"], row["prompt_turns"], row["usable"]) == (0, 2, True)
+    assert (row["prompt_turns"], row["usable"]) == (2, True)
     assert "Python" not in physical_plan(formatted)
 
 
-def test_random_pairs_match_brute_force_with_a_hot_one_in_parts(spark, as_if_large):
+def test_random_pairs_match_brute_force_and_a_hot_one_stays_one_row(spark, as_if_large):
     chance = random.Random(0)
 
     def turns(count: int) -> list[tuple]:
@@ -54,20 +53,16 @@ def test_random_pairs_match_brute_force_with_a_hot_one_in_parts(spark, as_if_lar
     rows = [row for pair_id, sides in pairs.items() for row in rows_of(pair_id, *sides)]
     given = frame(spark, [*rows, *rows[:50], (1, "other", 0, "user", "?"), (1, None, 0, "user", "?")], TURNS)
 
-    parts = defaultdict(list)
-    for row in sorted(
-        records(format_preferences(with_clashing_columns(given), part_turns=64)), key=lambda r: r["part"]
-    ):
-        parts[row["pair_id"]].append(row)
-    assert parts.keys() == pairs.keys() and len(parts[60]) > 4
-    for pair_id, sides in pairs.items():
+    formatted = records(format_preferences(with_clashing_columns(given), part_turns=64))
+    assert len(formatted) == len({row["pair_id"] for row in formatted}) == len(pairs)
+    for row in formatted:
+        sides = pairs[row["pair_id"]]
         common = next((n for n, (a, b) in enumerate(zip(*sides)) if a != b), min(map(len, sides)))
         answers = [[f"{text or ''}<|im_end|>" for role, text in side[common:] if role == "assistant"] for side in sides]
-        assert "".join(row["prompt"] for row in parts[pair_id]) == rendered(sides[0][:common])
-        assert {(row["prompt_turns"], row["usable"]) for row in parts[pair_id]} == {(common, all(answers))}
+        assert row["prompt"] == rendered(sides[0][:common])
+        assert (row["prompt_turns"], row["usable"]) == (common, all(answers))
         for name, side, own in zip(SIDES, sides, answers):
-            assert "".join(row[name] for row in parts[pair_id]) == rendered(side[common:])
-            assert [text for row in parts[pair_id] for text in trained(row, name)] == own
+            assert (row[name], trained(row, name)) == (rendered(side[common:]), own)
 
 
 def test_tied_and_missing_numbers_and_empty_tables(spark):

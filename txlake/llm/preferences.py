@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.llm.scratch import stored
@@ -64,7 +64,6 @@ def _whole_pairs(turns: DataFrame, trained_role: str) -> DataFrame:
     chosen_trains, rejected_trains = (F.array_contains(own["role"], trained_role) for own in completions.values())
     return pairs.select(
         "pair_id",
-        F.lit(0).alias("part"),
         F.slice("chosen", 1, fork).alias("common"),
         *(own.alias(side) for side, own in completions.items()),
         "prompt_turns",
@@ -101,14 +100,45 @@ def _pairs_in_parts(turns: DataFrame, trained_role: str, part_turns: int) -> Dat
     return parts.select("pair_id", "part", common, *completions, "prompt_turns", "usable")
 
 
+def _rendered(pairs: DataFrame, template: Template, *keep: str) -> DataFrame:
+    return pairs.select(
+        "pair_id",
+        template.render(F.col("common")).alias("prompt"),
+        *(template.render(F.col(side)).alias(side) for side in SIDES),
+        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
+        "prompt_turns",
+        "usable",
+        *keep,
+    )
+
+
+def _stitched(parts: DataFrame) -> DataFrame:
+    """Lay each pair's rendered parts end to end. All that meets in one task is the pair's own result."""
+    in_order = Window.partitionBy("pair_id").orderBy("part")
+
+    def moved(side: str) -> Column:
+        before = F.col(f"{side}_end") - F.length(side)
+        return F.transform(f"{side}_mask", lambda one: span(before + one["begin"], before + one["end"]))
+
+    def gathered(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("part", name)))[name]
+
+    placed = parts.withColumns({f"{side}_end": F.sum(F.length(side)).over(in_order) for side in SIDES})
+    placed = placed.withColumns({f"{side}_mask": moved(side) for side in SIDES})
+    return placed.groupBy("pair_id", "prompt_turns", "usable").agg(
+        *(F.array_join(gathered(text), "").alias(text) for text in ("prompt", *SIDES)),
+        *(F.flatten(gathered(f"{side}_mask")).alias(f"{side}_mask") for side in SIDES),
+    )
+
+
 def format_preferences(turns: DataFrame, template: Template = Template(), part_turns: int = 512) -> DataFrame:
     """From rows of ``pair_id``, ``side`` (chosen or rejected), ``turn``, ``role`` and ``text``, one row per pair.
 
     The turns on which both sides agree from the start are rendered once as ``prompt``, and the rest as
     ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` are the spans of those two, in code points,
     to train on. ``prompt_turns`` counts the common turns, and ``usable`` says that both sides have something to
-    train on. A pair of over ``part_turns`` turns continues in rows with a higher ``part``, whose texts follow
-    one another, so that no conversation has to fit one task. All shorter pairs take a single shuffle.
+    train on. A pair of over ``part_turns`` turns is aligned and rendered by many tasks, in parts of that length, and
+    all shorter ones take a single shuffle. The result is the same either way.
 
     A null role or text is empty. Repeated rows count once. Turns of equal number go by role and text, and those
     without one go last. Equal sides are all prompt, and a missing side is empty; neither is usable. A null
@@ -120,17 +150,7 @@ def format_preferences(turns: DataFrame, template: Template = Template(), part_t
     known = turns.where(F.col("side").isin(*SIDES)).select("pair_id", "side", "turn", role, text)
     long_ids = stored(known.groupBy("pair_id").count().where(F.col("count") > part_turns).drop("count"), "long-pairs")
     if long_ids.isEmpty():
-        pairs = _whole_pairs(known, template.trained_role)
-    else:
-        short, long = (lookup(known, long_ids, ["pair_id"], how, null_safe=True) for how in ("left_anti", "left_semi"))
-        in_parts = _pairs_in_parts(long, template.trained_role, part_turns)
-        pairs = _whole_pairs(short, template.trained_role).unionByName(in_parts)
-    return pairs.select(
-        "pair_id",
-        "part",
-        template.render(F.col("common")).alias("prompt"),
-        *(template.render(F.col(side)).alias(side) for side in SIDES),
-        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
-        "prompt_turns",
-        "usable",
-    )
+        return _rendered(_whole_pairs(known, template.trained_role), template)
+    short, long = (lookup(known, long_ids, ["pair_id"], how, null_safe=True) for how in ("left_anti", "left_semi"))
+    parts = _rendered(_pairs_in_parts(long, template.trained_role, part_turns), template, "part")
+    return _rendered(_whole_pairs(short, template.trained_role), template).unionByName(_stitched(parts))
