@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, records
@@ -37,6 +38,14 @@ def test_shards_are_even_and_ordered_although_one_key_holds_a_third(spark, tmp_p
     assert all(slots == sorted(slots) for slots in files) and sum(map(len, files)) == len(shards[3])
 
 
+@pytest.mark.parametrize(("groups", "singles", "tolerance"), [(100, 0, 0.25), (30, 7_000, 0.035)])
+def test_a_key_that_fits_a_shard_is_never_cut(spark, groups, singles, tolerance):
+    given = [(n, n % groups, 10) for n in range(100 * groups)] + [(-n, -n, 10) for n in range(1, singles)]
+    shards = by_shard(records(assign_shards(frame(spark, given, RECORDS), 24)))
+    assert sum(len({row["key"] for row in shard}) for shard in shards) == len({key for _, key, _ in given})
+    assert all(abs(len(shard) * 24 / len(given) - 1) < tolerance for shard in shards) and len(shards) == 24
+
+
 def test_odd_rows_and_empty_tables(spark):
     given = [(None, None, None), (1, 5, 0), (2, 5, 10**9), (3, -(1 << 63), 4), ((1 << 63) - 1, 9, 10**9)]
     given += [(4, 6, 10**7)] * 50
@@ -47,12 +56,12 @@ def test_odd_rows_and_empty_tables(spark):
     assert records(assign_shards(rows.limit(0), 3)) == []
 
 
-def test_query_balances_bytes(spark, tables):
+def test_query_balances_bytes_and_keeps_equal_texts_together(spark, tables):
     found = queries.splitter_sharding(spark, tables)
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(tables, "documents")}
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()]
     assert_same_rows(found.drop("shard", "slot"), expected)
-    sizes, largest = [
-        sum(row["size"] for row in shard) for shard in by_shard(records(found))
-    ], max(map(len, texts.values()))
+    shards = by_shard(records(found))
+    assert sum(len({texts[row["doc_id"]] for row in shard}) for shard in shards) == len({*texts.values()}) < len(texts)
+    sizes, largest = [sum(row["size"] for row in shard) for shard in shards], max(map(len, texts.values()))
     assert len(sizes) == 24 and all(abs(size - sum(sizes) / 24) <= largest + 8 for size in sizes)

@@ -2,11 +2,15 @@
 
 Keys are sampled in proportion to their records' sizes, and the sample's quantiles cut the key space into many
 more ranges than shards. The ranges are then measured, and overfull ones are sampled and cut again, this time
-also within a key. Each range is sorted by a task of its own, and a shard is a stretch of that order.
+also within a heavy key. Each range is sorted by a task of its own, and a shard is a stretch of that order.
+
+A heavy key across a boundary would either be cut or unbalance both shards. So each that fits a shard is pinned to
+one as a whole, and that shard's stretch is shorter by as much.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate, count
@@ -31,27 +35,27 @@ _Splitter = tuple[int, int]
 @dataclass(frozen=True)
 class _Range:
     bytes: int
-    rows: int
+    unpinned_bytes: int
     divisible: bool
 
 
-def _with_range(records: DataFrame, splitters: list[_Splitter]) -> DataFrame:
-    """Add ``range``, the number of splitters at or below the record, by binary search in one literal.
+def _count_at_or_below(splitters: list[tuple[int, ...]], *numbers: Column) -> Column:
+    """How many of the sorted ``splitters`` don't exceed the row's ``numbers``, by binary search in one literal.
 
-    Key and id are written as 16 bytes that sort as they do.
+    Each number is written as 8 bytes that sort as it does.
     """
     bounds = F.lit(b"".join((number - NO_ID).to_bytes(8) for splitter in splitters for number in splitter))
-    own = F.unhex(F.concat(*(F.lpad(F.hex(F.col(name).bitwiseXOR(NO_ID)), 16, "0") for name in ("key", "id"))))
-    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length() + 1))])
+    own = F.unhex(F.concat(*(F.lpad(F.hex(number.bitwiseXOR(NO_ID)), 16, "0") for number in numbers)))
+    steps, width = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length() + 1))]), 8 * len(numbers)
 
     def search(sought: Column) -> Column:
         def descend(place: Column, step: Column) -> Column:
-            bound = F.substr(bounds, (place + step) * 16 - 15, F.lit(16))
+            bound = F.substr(bounds, (place + step - 1) * width + 1, F.lit(width))
             return F.when((place + step <= len(splitters)) & (bound <= sought), place + step).otherwise(place)
 
         return F.aggregate(steps, F.lit(0), descend)
 
-    return records.withColumn("range", let(own, search))
+    return let(own, search)
 
 
 def _per_range(spark: SparkSession, **columns: list[int]) -> DataFrame:
@@ -60,22 +64,22 @@ def _per_range(spark: SparkSession, **columns: list[int]) -> DataFrame:
 
 
 def _measure(ranged: DataFrame) -> dict[int, _Range]:
-    divisible = (F.min("key") < F.max("key")) | (F.min("id") < F.max("id"))
-    figures = ranged.groupBy("range").agg(F.sum("size"), F.count("*"), divisible)
+    divisible = (F.min("key") < F.max("key")) | (F.min("tie") < F.max("tie"))
+    figures = ranged.groupBy("range").agg(F.sum("size"), F.sum("unpinned"), divisible)
     return {number: _Range(*rest) for number, *rest in figures.collect()}
 
 
 def _quantiles(overfull: DataFrame, aim: float, attempt: int) -> set[_Splitter]:
-    """The weighted quantiles of a sample from each overfull range. Only the first attempt keeps keys whole."""
+    """The weighted quantiles of a sample from each overfull range."""
     unit = aim / SAMPLES_PER_RANGE
     draw = F.pmod(F.xxhash64(F.lit(attempt), "key", "id"), F.lit(1 << 40)) / (1 << 40)
     drawn = overfull.where(draw * unit < F.col("size"))
-    sample = drawn.groupBy("range", "key", "id").agg(F.sum(F.greatest(F.col("size"), F.lit(unit))))
+    sample = drawn.groupBy("range", "key", "tie").agg(F.sum(F.greatest(F.col("size"), F.lit(unit))))
 
     splitters, filled = set(), defaultdict(float)
     for number, key, tie, weight in sorted(sample.collect()):
         if filled[number] and filled[number] + weight > aim:
-            splitters.add((key, tie if attempt else NO_ID))
+            splitters.add((key, tie))
             filled[number] = 0
         filled[number] += weight
     return splitters
@@ -83,19 +87,17 @@ def _quantiles(overfull: DataFrame, aim: float, attempt: int) -> set[_Splitter]:
 
 def _around_heaviest(overfull: DataFrame) -> set[_Splitter]:
     """Splitters that set each range's heaviest record apart, which a sample of its light neighbours might not."""
-    heaviest = overfull.groupBy("range").agg(F.max(F.struct("size", "key", "id")).alias("record"))
-    found = heaviest.select("record.key", "record.id").collect()
+    heaviest = overfull.groupBy("range").agg(F.max(F.struct("size", "key", "tie")).alias("record"))
+    found = heaviest.select("record.key", "record.tie").collect()
     return {(key, min(tie + step, -NO_ID - 1)) for key, tie in found for step in (0, 1)}
 
 
-def _split(records: DataFrame, shards: int) -> tuple[DataFrame, dict[int, _Range]]:
+def _split(records: DataFrame, aim: float) -> tuple[DataFrame, dict[int, _Range]]:
     """The records with their range and the ranges' measures, once none is overfull that can be divided."""
     splitters: set[_Splitter] = set()
     for attempt in count():
-        ranged = _with_range(records, sorted(splitters))
+        ranged = records.withColumn("range", _count_at_or_below(sorted(splitters), F.col("key"), F.col("tie")))
         measures = _measure(ranged)
-        total = sum(measure.bytes for measure in measures.values())
-        aim = total / max(shards * RANGES_PER_SHARD, ceil(total / RANGE_BYTES))
         numbers = [number for number, measure in measures.items() if measure.divisible and measure.bytes > 2 * aim]
         if not numbers:
             return ranged, measures
@@ -103,39 +105,62 @@ def _split(records: DataFrame, shards: int) -> tuple[DataFrame, dict[int, _Range
         splitters |= _quantiles(overfull, aim, attempt) | (_around_heaviest(overfull) if attempt else set())
 
 
+def _pin(heavy: dict[int, int], total: int, shards: int) -> tuple[dict[int, int], list[int]]:
+    """The shard of each heavy key that fits one, and the places in the unpinned bytes at which the shards change."""
+    loads, pins = [(0, shard) for shard in range(shards)], {}
+    for size, key in sorted(((size, key) for key, size in heavy.items() if size * shards <= total), reverse=True):
+        load, pins[key] = loads[0]
+        heapq.heapreplace(loads, (load + size, pins[key]))
+    # The other bytes fill the shards to one level, which some may exceed already.
+    unpinned = total - sum(load for load, _ in loads)
+    level = min((unpinned + held) / n for n, held in enumerate(accumulate(load for load, _ in sorted(loads)), 1))
+    rooms = (max(level - load, 0) for load, _ in sorted(loads, key=lambda entry: entry[1]))
+    return pins, [round(end) for end in accumulate(rooms)][:-1]
+
+
 def assign_shards(rows: DataFrame, shards: int, key: str = "key", size: str = "size") -> DataFrame:
     """Add ``shard`` and the gapless ``slot`` there to rows with a ``doc_id``, a whole-number ``key`` and a ``size``.
 
-    Shards follow one another in order of key and id. Rows of one key stay together unless their range is
-    overfull, so a shard misses its share by about 3 % or one row at most. Only samples and measures, a bounded
-    number for each range, are collected. ``rows`` is read several times, mostly just these three columns.
+    Rows of one key share a shard, unless they alone exceed a shard's share. Slots go by key and id, and so do the
+    shards apart from their pinned keys. A shard misses its share by about 3 % or one row at most, unless the pinned
+    keys leave too little to even them out. Only samples and measures, a bounded number for each range, are
+    collected. ``rows`` is read several times, mostly just these three columns.
 
     A null key or id sorts first, and a size that is null or below 1 counts as 1. Repeated rows each get a slot.
     Other columns are kept, except any with the two added names. With few rows, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    weight = F.greatest(F.col(size).cast("long"), F.lit(1)).alias("size")
+    spark, weight = rows.sparkSession, F.greatest(F.col(size).cast("long"), F.lit(1)).alias("size")
     order = document_key(key).alias("key"), document_key().alias("id")
     records = rows.select(*order, weight, F.struct("*").alias("row"))
-    ranged, measures = _split(records, shards)
-    numbers = sorted(measures)
-    *bytes_before, total = accumulate((measures[number].bytes for number in numbers), initial=0)
-    *rows_before, _ = accumulate((measures[number].rows for number in numbers), initial=0)
-    offsets = _per_range(rows.sparkSession, range=numbers, bytes_before=bytes_before, rows_before=rows_before)
+    total = records.agg(F.sum("size")).first()[0] or 0
+    aim = total / max(shards * RANGES_PER_SHARD, ceil(total / RANGE_BYTES))
+
+    # A key is heavy if its several rows overfill a range, so there are fewer such keys than ranges.
+    keys = records.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    heavy = dict(keys.where((F.col("rows") > 1) & (F.col("bytes") > 2 * aim)).drop("rows").collect())
+    pins, boundaries = _pin(heavy, total, shards)
+    marks = _per_range(spark, key=[*heavy], heavy=[*heavy.values()], pin=[*map(pins.get, heavy)])
+    tie, unpinned = F.nvl2("heavy", "id", F.lit(NO_ID)), F.nvl2("pin", F.lit(0), "size")
+    ranged, measures = _split(records.join(marks, "key", "left").withColumns({"tie": tie, "unpinned": unpinned}), aim)
 
+    numbers = sorted(measures)
+    *bytes_before, _ = accumulate((measures[number].unpinned_bytes for number in numbers), initial=0)
     by_key = Window.partitionBy("range").orderBy("key")
-    through_key, of_key = F.sum("size").over(by_key), F.sum("size").over(by_key.rangeBetween(0, 0))
-    middle = F.col("bytes_before") + through_key - of_key / 2
-    in_range = F.row_number().over(Window.partitionBy("range").orderBy("key", "id"))
-    placed = ranged.join(offsets, "range").select(
-        "row",
-        F.least(F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int").alias("shard"),
-        (F.col("rows_before") + in_range).alias("place"),
+    through_key, of_key = F.sum("unpinned").over(by_key), F.sum("unpinned").over(by_key.rangeBetween(0, 0))
+    middle = F.col("bytes_before") + through_key - F.ceil(of_key / 2)
+    placed = (
+        ranged.join(_per_range(spark, range=numbers, bytes_before=bytes_before), "range")
+        .withColumn("middle", middle)
+        .withColumn("shard", F.coalesce("pin", _count_at_or_below([*zip(boundaries)], F.col("middle"))).cast("int"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("range", "shard").orderBy("key", "id")))
     )
-    placed = stored(placed, "shards")
-    firsts = F.broadcast(placed.groupBy("shard").agg(F.min("place").alias("first")))
-    return unwrapped(placed.join(firsts, "shard"), {"shard": F.col("shard"), "slot": F.col("place") - F.col("first")})
+    placed = stored(placed.select("row", "shard", "range", "place"), "shards")
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
+    offsets = F.broadcast(placed.groupBy("shard", "range").count().withColumn("before", before))
+    slots = {"shard": F.col("shard"), "slot": F.col("before") + F.col("place") - 1}
+    return unwrapped(placed.join(offsets, ["shard", "range"]), slots)
 
 
 def write_shards(assigned: DataFrame, path: str, file_rows: int = 100_000) -> None:
