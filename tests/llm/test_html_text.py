@@ -10,14 +10,73 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import table_rows, with_clashing_columns
-from tests.support import assert_same_rows, frame, physical_plan, records
-from txlake.llm import queries
-from txlake.llm.html_text import BAD, GOOD, NEAR_GOOD, SHORT, extract_main_text, inherit, main_text
+from tests.support import arrow_table, assert_same_rows, deliver, frame, physical_plan, records
+from txlake.llm import html_text, queries
+from txlake.llm.html_text import BAD, GOOD, NEAR_GOOD, SHORT, Rules, extract_main_text, inherit, main_text
+from txlake.llm.tables import SCHEMAS
 
 LONG = " ".join(["The river is slow in the summer, and it is then that the boats come to the old town."] * 3)
 MEDIUM = "It was one of the last of the ferries that went over to the island in the winter."
 KEYWORDS = "ferry tickets harbour island timetable prices booking discount luggage parking weather tides " * 3
 MENU = "<div><a href='/'>Home</a> | <a href='/news'>News</a> | <a href='/about'>About us</a></div>"
+OTHER = LONG.replace("river", "reader")
+STORY = f"<h1>Boats</h1><p>{LONG}<p>{MEDIUM}<p>So."
+LINKS = f"<div><a href='/a'>{MEDIUM}</a> <a href='/b'>{LONG}</a></div>"
+
+# Layouts in which the markup misleads or says nothing, and the lines that each should give.
+LAYOUTS = {
+    "teaser in an article": (
+        f"<main>{STORY}<article><h2>Next</h2><p>{OTHER}</article></main><article><p>{OTHER}</article>",
+        ["Boats", LONG, MEDIUM, "So."],
+    ),
+    "comment in an article": (
+        f"<div class='post'>{STORY}</div><article><p>Ana wrote:<p>{OTHER} {OTHER}</article>",
+        ["Boats", LONG, MEDIUM, "So."],
+    ),
+    "lead apart from the body": (
+        f"{MENU}<div><h1>Boats</h1><p>{MEDIUM}</div><div><div>{f'<p>{LONG}' * 6}</div></div>{MENU}",
+        ["Boats", MEDIUM, *[LONG] * 6],
+    ),
+    "title apart from the article": (f"{MENU}<h1>Boats</h1><article><p>{LONG}<p>So.</article>", ["Boats", LONG, "So."]),
+    "two plain halves": (
+        f"{MENU}<div><p>{LONG}<p>{LONG}</div><div><p>{LONG}<p>So.</div><div>Top</div>",
+        [LONG, LONG, LONG, "So."],
+    ),
+    "ids made from titles": (
+        f"""<article>{STORY}<section id="related-work"><p>{MEDIUM}</section><h2 id="social-history">Then</h2><p>{LONG}
+        <div id="related-posts"><p>{OTHER}</div></article>""",
+        ["Boats", LONG, MEDIUM, "So.", MEDIUM, "Then", LONG],
+    ),
+    "unnamed notices": (
+        f"<article>{STORY}{MENU}<div>Advertisement</div><div>Print</div><div>© {MEDIUM}</div></article>",
+        ["Boats", LONG, MEDIUM, "So."],
+    ),
+    "a form around the page": (f"<form>{MENU}<div>{STORY}</div></form>", ["Boats", LONG, MEDIUM, "So."]),
+    "bare blocks": (
+        "".join(f"<div>{block}</div>" for block in (LONG, "Why?", LONG, KEYWORDS, LONG, LINKS, LONG, "To the top")),
+        [LONG, "Why?", LONG, LONG, LONG],
+    ),
+}
+
+
+def test_query_finds_the_story_in_misleading_layouts(spark, tmp_path):
+    pages = [(number, name, page) for number, (name, (page, _)) in enumerate(LAYOUTS.items())]
+    deliver(tmp_path, "pages", arrow_table(pages, SCHEMAS["pages"]))
+    found = {row["url"]: row["text"].split("\n") for row in records(queries.html_extraction(spark, str(tmp_path)))}
+    assert found == {name: lines for name, (_, lines) in LAYOUTS.items()}
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [Rules(few_stop_words=0, many_stop_words=0), Rules(short=0, long=0), Rules(most_links=1, most_links_in_prose=1)],
+)
+def test_each_block_rule_is_needed(rules):
+    assert any(main_text(page, rules).split("\n") != lines for page, lines in LAYOUTS.values())
+
+
+def test_inheritance_is_needed_even_within_an_article(monkeypatch):
+    monkeypatch.setattr(html_text, "inherit", lambda labels, _: [label == GOOD for label in labels])
+    assert main_text(f"<article>{STORY}</article>").split("\n") == ["Boats", LONG, MEDIUM]
 
 
 def test_a_page_without_helpful_markup_is_judged_by_its_blocks():
@@ -100,3 +159,6 @@ def test_query_returns_each_article(spark, tables):
         (page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in table_rows(tables, "pages")
     ]
     assert_same_rows(queries.html_extraction(spark, tables), expected)
+    for page, (*_, text, _) in zip(table_rows(tables, "pages"), expected):
+        unnamed = re.sub(r'(?<=[</])(article|nav|footer|div class="ad")>', "div>", page["html"])
+        assert main_text(unnamed) == text

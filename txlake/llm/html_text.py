@@ -1,27 +1,24 @@
 """Extracting the main text of web pages by two passes of rules over their blocks (after Pomikálek 2011).
 
-The first pass judges each block alone, by its length, its link density and its share of stop words. The second
-gives each block that is still undecided the label of its nearest decided neighbours. Markup is evidence too:
-what a page itself calls a menu or an advert is bad, and the bounds of its article count as good neighbours, so
-that short lines at an article's ends aren't lost. The article is what the page calls so, or else the element in
-which the first pass found most text.
+The first pass judges every block alone, by its length, its link density and its share of stop words. Markup then
+moves that label by a step: up for the paragraphs of the elements in which the rules found most text, and down
+for what lies outside those. The second pass gives each block that is still undecided the label of its nearest
+decided neighbours. No element is taken whole for its tag or its name.
 """
 
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import compress, groupby
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlake.llm.html_blocks import Block, Box, split_blocks
 from txlake.llm.tables import text_bytes
 from txlake.llm.windows import rows_of
 
@@ -39,42 +36,15 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# Elements that begin a new block, that have no end tag, that show no prose, and that hold page furniture.
-_BLOCK_TAGS = frozenset(
-    """
-    address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody
-    td tfoot th thead tr ul
-    """.split()
-)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that group blocks, and those that hold running text.
-_BOX_TAGS = frozenset("article center div main section td".split())
-_PROSE_TAGS = _HEADINGS | {"blockquote", "dd", "dt", "li", "p", "pre"}
-
-# Words in a class, id or role by which pages name their furniture and their article.
-_FURNITURE_NAMES = frozenset(
-    """
-    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright disclaimer footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget
-    """.split()
-)
-_ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
-_STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
-
-# How much more text counts in an element that holds the title, and again in one with an article's name.
-_HINT_WEIGHT = 10
-
-# How a page marks an element as its article.
-_BY_NAME, _BY_TAG = 1, 2
+# A copyright line, or the label of an advert in one of those languages.
+_NOTICE = re.compile(r"©|all rights reserved|\A(advertisement|sponsored|anzeige|publicité|publicidad)\Z", re.IGNORECASE)
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near-good", "short", "bad"
 
+# What a character counts towards its element under each label, and how much more under the title or an article's name.
+_WEIGHTS = {GOOD: 1.0, NEAR_GOOD: 0.5, SHORT: 0.1, BAD: 0.1}
+_TITLE_WEIGHT, _NAME_WEIGHT = 10, 2
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -85,128 +55,17 @@ class Rules:
     few_stop_words: float = 0.10
     many_stop_words: float = 0.20
     most_links: float = 0.33
-    most_links_in_article: float = 0.80
+    most_links_in_prose: float = 0.80
     stop_words: frozenset[str] = STOP_WORDS
 
 
-@dataclass(eq=False)
-class Box:
-    """An element that holds the blocks from ``first`` to before ``end``. ``kind`` is its tag and class."""
-
-    kind: str
-    parent: Box | None
-    first: int
-    end: int = sys.maxsize
-
-
-class Place(NamedTuple):
-    """What the elements around a piece of text say about it. ``furniture`` counts those that are furniture."""
-
-    tag: str = ""
-    box: Box | None = None
-    prose: bool = False
-    hidden: bool = False
-    furniture: int = 0
-    link: bool = False
-    heading: bool = False
-    article: int = 0
-
-
-class Block(NamedTuple):
-    text: str
-    link_density: float
-    place: Place
-
-
-class _Segmenter(HTMLParser):
-    """Cuts a page into blocks. An end tag closes all that is still open within its element."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open, self._depths = [Place()], Counter()
-        self._parts: list[str] = []
-        self._place: Place | None = None
-        self._linked, self._after_break = 0, False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
-            self.end_block()
-        if tag == "br":
-            self._parts.append(" ")
-            self._after_break = True
-        if tag in _VOID_TAGS:
-            return
-        if tag in _BLOCK_TAGS:
-            self.handle_endtag("p")
-        if tag == "a" or (tag in ("li", "dd", "dt", "td", "th") and self._open[-1].tag == tag):
-            self.handle_endtag(tag)
-        self._open.append(_enter(self._open[-1], tag, dict(attrs), len(self.blocks)))
-        self._depths[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
-        while self._depths[tag]:
-            closed = self._open.pop()
-            self._depths[closed.tag] -= 1
-            if closed.tag in _BOX_TAGS:
-                closed.box.end = len(self.blocks)
-            if closed.tag == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        place = self._open[-1]
-        if place.hidden:
-            return
-        self._parts.append(data)
-        if not data.isspace():
-            self._place, self._after_break = self._place or place, False
-            self._linked += _letters(data) if place.link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...`` as a comment, as browsers do; the base class raises on sections it doesn't know."""
-        return self.parse_bogus_comment(i, report)
-
-    def end_block(self) -> None:
-        if self._place and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, self._linked and self._linked / _letters(text), self._place))
-        self._parts, self._place, self._linked = [], None, 0
-
-
-def _letters(text: str) -> int:
-    """Link density counts only these, so that the separators of a menu don't dilute it."""
-    return sum(map(str.isalnum, text))
-
-
-def _enter(outer: Place, tag: str, attributes: dict[str, str | None], blocks: int) -> Place:
-    hidden, words = tag in _HIDDEN_TAGS, set()
-    if attributes and tag not in ("html", "body"):
-        style = (attributes.get("style") or "").replace(" ", "").lower()
-        hidden |= "hidden" in attributes or "display:none" in style or attributes.get("aria-hidden") == "true"
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).lower().split()
-        words = {word for name in names if not name.startswith(_STATE_PREFIXES) for word in re.findall("[a-z]+", name)}
-    signs = words & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
-    # An article's own header holds its title.
-    furniture = bool(signs - {"header"} if outer.article == _BY_TAG else signs)
-    article = _BY_TAG if tag == "article" else _BY_NAME if tag == "main" or words & _ARTICLE_NAMES else 0
-    return Place(
-        tag,
-        Box(f"{tag} {attributes.get('class') or ''}".strip(), outer.box, blocks) if tag in _BOX_TAGS else outer.box,
-        tag in _PROSE_TAGS or (outer.prose and tag not in _BOX_TAGS),
-        outer.hidden or hidden or (furniture and tag not in _BLOCK_TAGS),
-        # A form or a layout element may wrap the whole page.
-        0 if tag == "main" else outer.furniture + furniture,
-        outer.link or (tag == "a" and "href" in attributes),
-        outer.heading or tag in _HEADINGS,
-        max(outer.article, article),
-    )
-
-
-def judge_alone(block: Block, in_article: bool, rules: Rules) -> str:
-    """The first pass. Within an article, few stop words leave a block undecided instead of condemning it."""
-    most_links = rules.most_links_in_article if in_article else rules.most_links
-    if block.place.furniture or (block.link_density > most_links and not (in_article and block.place.heading)):
+def _is_link_list(block: Block, rules: Rules) -> bool:
+    return block.link_density > (rules.most_links_in_prose if block.place.prose else rules.most_links)
+
+
+def judge_alone(block: Block, rules: Rules) -> str:
+    """The first pass, before markup has its say."""
+    if _is_link_list(block, rules):
         return BAD
     if len(block.text) < rules.short:
         return SHORT
@@ -214,7 +73,7 @@ def judge_alone(block: Block, in_article: bool, rules: Rules) -> str:
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.many_stop_words and len(block.text) > rules.long:
         return GOOD
-    return NEAR_GOOD if stop_density >= rules.few_stop_words or in_article else BAD
+    return NEAR_GOOD if stop_density >= rules.few_stop_words else BAD
 
 
 def inherit(labels: Sequence[str], bounds: str) -> list[bool]:
@@ -239,71 +98,94 @@ def inherit(labels: Sequence[str], bounds: str) -> list[bool]:
     return kept
 
 
-def _kept_in_article(blocks: Sequence[Block], rules: Rules) -> list[bool]:
-    """Both passes within an article. Furniture and link lists that interrupt it are no neighbours of anything."""
-    labels = [judge_alone(block, True, rules) for block in blocks]
-    verdicts = iter(inherit([label for label in labels if label != BAD], GOOD))
-    return [label != BAD and next(verdicts) for label in labels]
+def _furniture(blocks: Sequence[Block], rules: Rules) -> list[bool]:
+    """Whether the page marks each block as furniture. What wraps its titled article, or all of it, is none."""
+    titles = [block.place for block in blocks if block.place.heading == "h1" and block.place.box.article]
+    title = min(titles, key=lambda place: place.furniture, default=None)
+    around_all = min(block.place.furniture for block in blocks) * any(b.place.heading == "h1" for b in blocks)
 
+    def is_furniture(block: Block) -> bool:
+        layout = title.furniture if title and block.place.box.article is title.box.article else around_all
+        is_notice = not block.place.prose and len(block.text) <= rules.long and _NOTICE.search(block.text)
+        return block.place.furniture > layout or bool(is_notice)
+
+    return list(map(is_furniture, blocks))
 
-def _article_boxes(blocks: Sequence[Block], labels: Sequence[str]) -> list[Box]:
-    """The element that directly holds most text, and beside it any sections, or elements of its class."""
-    scores: Counter[Box | None] = Counter()
-    titled = {block.place.box for block in blocks if block.place.tag == "h1" and not block.place.furniture}
-    for block, label in zip(blocks, labels):
-        box, place = block.place.box, block.place
-        while box and not place.prose and box.end - box.first == 1:
-            box = box.parent
-        hints = (box in titled) + (place.article > 0) if box and place.prose else 0
-        if not place.furniture and not block.link_density > 0.5:
-            weight = {GOOD: 1, NEAR_GOOD: 0.5}.get(label, 0.25 if hints else 0)
-            scores[box] += len(block.text) * weight * _HINT_WEIGHT**hints
-    best = max(+scores, key=scores.__getitem__, default=None)
-    if best is None or best.kind in ("div", "td"):
-        return [best] if best else []
-    return [box for box in +scores if box and box.parent is best.parent and box.kind == best.kind]
-
-
-def _kept_in_page(blocks: Sequence[Block], rules: Rules) -> list[bool]:
-    """Both passes over a page that has no element called its article."""
-    labels = [judge_alone(block, False, rules) for block in blocks]
-    boxes = _article_boxes(blocks, labels)
-    if GOOD not in labels:
-        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    # A heading belongs to the text that follows it.
-    labels = [NEAR_GOOD if label == SHORT and block.place.heading else label for block, label in zip(blocks, labels)]
-    if not boxes:
-        return inherit(labels, BAD)
-
-    # The article's own paragraphs have its bounds as good neighbours; what else lies in it has to earn its place.
-    kept = [False] * len(blocks)
-    for box in boxes:
-        inside = slice(box.first, box.end)
-        verdicts = zip(blocks[inside], _kept_in_article(blocks[inside], rules), inherit(labels[inside], BAD))
-        kept[inside] = [own if one.place.prose and one.place.box is box else other for one, own, other in verdicts]
-    return kept
 
+def _outermost(box: Box) -> Box:
+    """The box, or the last element around it that holds nothing else."""
+    while box.parent and (box.parent.first, box.parent.end) == (box.first, box.end):
+        box = box.parent
+    return box
 
-def _tagged_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks of article elements. What encloses the only titled article is layout, whatever it is called."""
-    tagged = [block for block in blocks if block.place.article == _BY_TAG]
-    free = [block for block in tagged if not block.place.furniture]
-    layout = min((block.place.furniture for block in tagged if block.place.tag == "h1"), default=0)
-    wrapped = (block for block in tagged if block.place.furniture == layout)
-    return free or [block._replace(place=block.place._replace(furniture=0)) for block in wrapped]
+
+def _story(blocks: Sequence[Block], labels: Sequence[str], usable: Sequence[bool]) -> list[bool]:
+    """Whether each block lies where the first pass found most text, or in an element beside that which continues it."""
+    titled = {block.place.box for block in blocks if block.place.heading == "h1"}
+    scores, paragraphs, continuing = Counter(), Counter(), set()
+    for block, label in compress(zip(blocks, labels), usable):
+        box, place = block.place.box, block.place
+        if not place.prose and box.end - box.first == 1:
+            box = box.article or _outermost(box).parent or box
+        hints = _TITLE_WEIGHT ** (place.prose and box in titled) * _NAME_WEIGHT**place.named_article
+        if label in (GOOD, NEAR_GOOD) or hints > 1:
+            scores[box] += len(block.text) * _WEIGHTS[label] * hints
+        if label in (GOOD, NEAR_GOOD) and place.prose:
+            continuing.add(box)
+            paragraphs[box.article] += 1
+    if not scores:
+        return [False] * len(blocks)
+
+    best = max(scores, key=scores.__getitem__)
+    beside = _outermost(best).parent
+    parts = {best.article} if best.article else {best, *(b for b in continuing if _outermost(b).parent is beside)}
+    inside = [False] * len(blocks)
+    for part in parts:
+        for at in range(part.first, min(part.end, len(blocks))):
+            # Another article in or beside the story is a teaser or a comment, unless it holds the story's body.
+            article = blocks[at].place.box.article
+            inside[at] = article is best.article or paragraphs[article] > max(paragraphs[best.article], 2)
+    return inside
+
+
+def _is_paragraph(block: Block) -> bool:
+    """Running text, a table's cell, or text that stands right in an article; not a bare block of the layout."""
+    return block.place.prose or block.place.box.tag in ("article", "section", "td")
+
+
+def kept_blocks(blocks: Sequence[Block], rules: Rules) -> list[bool]:
+    """Both passes over all the blocks of a page."""
+    furniture, alone = _furniture(blocks, rules), [judge_alone(block, rules) for block in blocks]
+    usable = [not (marked or _is_link_list(block, rules)) for block, marked in zip(blocks, furniture)]
+    inside = _story(blocks, alone, usable)
+    # A heading is often a link to its own place.
+    own = [
+        at
+        for at, block in enumerate(blocks)
+        if inside[at] and (usable[at] and _is_paragraph(block) or block.place.heading and not furniture[at])
+    ]
+
+    labels = [label if is_usable else BAD for label, is_usable in zip(alone, usable)]
+    labels = [label if is_inside or label == BAD else SHORT for label, is_inside in zip(labels, inside)]
+    if own:
+        # Layout ahead of the title is no part of the story, and the title and the longest paragraph surely are.
+        if blocks[own[0]].place.heading == "h1":
+            labels[: own[0]] = [BAD if label == BAD else SHORT for label in labels[: own[0]]]
+        elif titles := [at for at in range(own[0]) if usable[at] and blocks[at].place.heading == "h1"]:
+            labels[titles[-1]] = NEAR_GOOD
+        longest = max(range(len(blocks)), key=lambda at: len(blocks[at].text) * inside[at] * usable[at])
+        sure = (alone[at] in (GOOD, NEAR_GOOD) or at == longest or blocks[at].place.heading == "h1" for at in own)
+        raised = [GOOD if is_sure else NEAR_GOOD if usable[at] else SHORT for at, is_sure in zip(own, sure)]
+        # A paragraph's nearest neighbours are the story's other paragraphs, whatever boxes interrupt them.
+        for at, label, is_kept in zip(own, raised, inherit(raised, BAD)):
+            labels[at] = GOOD if is_kept else label
+    return inherit(labels, BAD)
 
 
 def main_text(html: str | None, rules: Rules = Rules()) -> str:
     """The main blocks of one page, a line each."""
-    segmenter = _Segmenter()
-    # Python refuses to read a number of thousands of digits.
-    segmenter.feed(re.sub(r"&#\d{4000,};?", "\ufffd", html or ""))
-    segmenter.close()
-    segmenter.end_block()
-    article = _tagged_article(segmenter.blocks)
-    blocks = article or segmenter.blocks
-    kept = _kept_in_article(blocks, rules) if article else _kept_in_page(blocks, rules)
-    return "\n".join(block.text for block in compress(blocks, kept))
+    blocks = split_blocks(html or "")
+    return "\n".join(block.text for block in compress(blocks, kept_blocks(blocks, rules))) if blocks else ""
 
 
 def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
