@@ -4,7 +4,7 @@ from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashing_columns
-from tests.support import arrow_table, deliver, frame, records
+from tests.support import arrow_table, assert_same_rows, deliver, frame, records
 from txlake.llm.tables import SCHEMAS, read_table
 
 QUESTION, PASSAGE = prose(900, 15), prose(901, 60)
@@ -48,13 +48,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):
     folder = write_tables(tmp_path)
     rows = [*({"doc_id": 100 + n, "text": text} for n, text in enumerate(ODD_TEXTS)), {"text": "no id"}]
-    odd = with_clashing_columns(frame(spark, [*rows, rows[3]], SCHEMAS["documents"]))
-    counts = []
-    for _, stage in corpus_pipeline.STAGES:
-        counts.append(len(records(stage(spark, odd, folder))))
-        assert records(stage(spark, odd.limit(0), folder)) == []
+    long = {"doc_id": 200, "text": " ".join(prose(200, 60_000))}
+    odd = with_clashing_columns(frame(spark, [*rows, rows[3], long], SCHEMAS["documents"]))
+    *filtered, packed = (records(stage(spark, odd, folder)) for _, stage in corpus_pipeline.STAGES)
+    assert all(records(stage(spark, odd.limit(0), folder)) == [] for _, stage in corpus_pipeline.STAGES)
     # The repeated row goes as a duplicate, and the text of one repeated word as a repeated passage.
-    assert counts == [10, 9, 9, 10, 10]
+    for kept, dropped in zip(filtered, [None, 3, 5, None], strict=True):
+        assert_same_rows([row.values() for row in kept], [row for n, row in enumerate(records(odd)) if n != dropped])
+        assert list(kept[0]) == odd.columns
+    lengths = sorted((row["piece"], row["length"]) for row in packed if row["doc_id"] == long["doc_id"])
+    assert len(packed) == 10 + len(lengths) and {length for _, length in lengths[1:]} == {2048}
 
 
 def test_the_command_writes_sequences(spark, tmp_path, monkeypatch):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 from tests.support import frame, records
@@ -68,3 +69,23 @@ def test_query_is_accurate_on_held_out_labels(spark, tables):
     assert len(scored) == len(table_rows(tables, "documents"))
     held_out = [row for row in table_rows(tables, "labels") if scored[row["doc_id"]]["held_out"]]
     assert np.mean([scored[row["doc_id"]]["predicted"] == row["quality"] for row in held_out]) >= 0.95
+
+
+def test_the_score_is_the_softmax_of_the_mean_embedding(spark):
+    texts = [made_up_text(number) for number in range(12)]
+    model = quality.fit([text.encode() for text in texts[:8]], [0, 1] * 4)
+    expected = []
+    for number, text in enumerate(texts):
+        rows = subword_features(text.encode(), 18, 4).tolist()
+        odds = np.exp(sum(model.embeddings[row].astype(float) for row in rows) / len(rows) @ model.output)
+        expected.append({"doc_id": number, "score": pytest.approx(odds[1] / odds.sum(), abs=1e-5)})
+    assert records(documents(spark, texts).select("doc_id", model.score().alias("score")).sort("doc_id")) == expected
+
+
+def test_held_out_labels_change_no_weight(spark):
+    rows = documents(spark, [made_up_text(number) for number in range(30)])
+    held_out = [zlib.crc32(str(number).encode()) % 5 == 0 for number in range(30)]
+    labels = ([(n, (n + (flip and held_out[n])) % 2) for n in range(30)] for flip in (False, True))
+    honest, flipped = (queries.quality_model(rows, frame(spark, one, "doc_id bigint, quality int")) for one in labels)
+    assert any(held_out) and honest.embeddings.any()
+    assert np.array_equal(honest.embeddings, flipped.embeddings) and np.array_equal(honest.output, flipped.output)
