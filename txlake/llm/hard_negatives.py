@@ -103,13 +103,11 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
         rows = scratch.store(_quantised(vectors, is_anchor, mining.scale))
         total = rows.count()
         shards = bucket_count(spark, total, least=2_048, most=mining.shard_rows)
-        # Twice as many tasks as shards, since several shards may hash to one task.
-        shard_rows, tasks = max(ceil(total / shards), 1), 2 * shards
-        positives = scratch.store(_positives(rows, mining.positives, shard_rows, tasks, scratch))
+        positives = scratch.store(_positives(rows, mining.positives, max(ceil(total / shards), 1), shards, scratch))
 
         anchors, mixed = rows.where("is_anchor").join(_windows(positives, mining), "vec_id"), (F.lit(0), F.lit(shards))
         probes = _in_all_shards(anchors, *mixed, F.col("windows"))
-        found = search_shards(_in_one_shard(rows, *mixed), probes, mining.negatives, "label", tasks)
+        found = search_shards(_in_one_shard(rows, *mixed), probes, mining.negatives, "label", shards)
         negatives = found.toDF("anchor_id", "positive_id", "negative_id", "negative_score", "rank")
         triples = negatives.join(positives, ["anchor_id", "positive_id"])
         order = "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"

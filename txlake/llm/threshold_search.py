@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txlake.llm.windows import ranges
 
 # Sorted access first reads this far into each list, and then each time this many times as far.
-FIRST_DEPTH, DEPTH_GROWTH = 8, 4
+FIRST_DEPTH, DEPTH_GROWTH = 16, 3
 
 _FOUND = ("probe_id", "window_id", "vec_id", "score")
 
@@ -33,11 +33,16 @@ class Found(NamedTuple):
     scored: int
 
 
+def _integers_up_to(bound: int) -> type:
+    return np.int32 if bound < 1 << 31 else np.int64
+
+
 class SortedLists:
     """A shard's vectors, in order of id, and for each dimension their places from the highest value to the lowest."""
 
     def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
+        self._largest = int(np.abs(vectors).max(initial=0))
+        self._vectors = vectors.astype(_integers_up_to(self._largest))
         falling = np.argsort(-vectors.T, axis=1, kind="stable").astype(np.int32)
         # A negative component reads its dimension's list backwards.
         self._lists = np.concatenate([falling, falling[:, ::-1]])
@@ -45,6 +50,7 @@ class SortedLists:
     def search(self, probe: np.ndarray, windows: Iterable[tuple[int, int]], k: int, barred: np.ndarray) -> Found:
         """The ``k`` best rows, ``barred`` ones apart, with a score within each (low, high). Ties take the first."""
         windows, (size, width) = list(windows), self._vectors.shape
+        probe = probe.astype(_integers_up_to(int(np.abs(probe).sum()) * max(self._largest, 1)))
         active = np.flatnonzero(probe)
         lists = active + width * (probe[active] < 0)
         places, scores = ([np.empty(0, np.int64) for _ in windows] for _ in range(2))
@@ -53,10 +59,10 @@ class SortedLists:
             start, depth = depth, min(max(depth * DEPTH_GROWTH, FIRST_DEPTH), size)
             # A probe of zeros has no list to read, and gives every row the same score.
             met = np.full(size, not len(active))
-            met[self._lists[lists, start:depth]] = True
+            met[self._lists[lists, start:depth].ravel().astype(np.intp)] = True
             fresh = np.flatnonzero(met & ~seen)
             seen[fresh] = True
-            fresh_scores = self._vectors[fresh] @ probe
+            fresh_scores = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), probe)
             for at in unsettled:
                 low, high = windows[at]
                 inside = (fresh_scores >= low) & (fresh_scores <= high)
@@ -117,7 +123,9 @@ def search_shards(rows: DataFrame, probes: DataFrame, k: int, differ_in: str, ta
                 yield from (answer(shard, lists, vectors.shape[1], asked) for _, asked in runs)
 
     both = rows.unionByName(probes, allowMissingColumns=True).withColumn("is_probe", F.isnotnull("windows"))
-    arranged = both.repartition(tasks, "family", "part").sortWithinPartitions("family", "part", "is_probe")
+    # A family's parts go to consecutive tasks. Hashing would leave some tasks idle and give others several.
+    task = F.pmod(F.col("family") % tasks + F.col("part"), F.lit(tasks)).cast("int")
+    arranged = both.repartitionById(tasks, task).sortWithinPartitions("family", "part", "is_probe")
     found = arranged.mapInArrow(search, ", ".join(f"{name} long" for name in _FOUND))
     # Spark keeps only each task's first k rows of a window before it shuffles them.
     best_first = Window.partitionBy("probe_id", "window_id").orderBy(F.desc("score"), "vec_id")
