@@ -115,7 +115,9 @@ def _snippets(documents: DataFrame, examples: int) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     seed = F.xxhash64("doc_id")
     start = _below(F.greatest(F.length(text) - _SNIPPET_CHARACTERS, F.lit(1)), seed) + 1
-    cut = documents.select(seed, F.substr(text, start, F.lit(_SNIPPET_CHARACTERS)))
+    # Thinning first keeps what the tasks send to the final choice from growing with their number.
+    thinned = documents.where(_below(max(documents.count() // (2 * examples), 1), seed, F.lit("kept")) == 0)
+    cut = thinned.select(seed, F.substr(text, start, F.lit(_SNIPPET_CHARACTERS)))
     blank = documents.sparkSession.range(1, numPartitions=1).withColumn("words", F.lit(""))
     drawn = cut.union(blank).toDF("seed", "words").orderBy("seed", "words").limit(examples)
     drawn = stored(drawn.distinct(), "snippets")
