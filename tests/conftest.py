@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,15 @@ from tests.support import AS_IF_LARGE, settings
 from txlake.session import build_session
 from txlake.workspace import Destination
 
+_JVM_OPTIONS = (
+    # Jobs this short end before optimised machine code would pay for its compilation.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +29,7 @@ def spark(tmp_path_factory):
         local_cores=4,
         settings={
             "spark.driver.memory": "4g",
-            # Jobs this short end before optimised machine code would pay for its compilation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.session.timeZone": "America/Mexico_City",

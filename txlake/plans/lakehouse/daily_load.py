@@ -32,7 +32,7 @@ from txlake.sources.extracts import LandedPeriods
 from txlake.sources.parquet import replace_folder
 from txlake.sources.tables import Sources, check_schema
 from txlake.sources.tallies import Tally
-from txlake.workspace import Destination, in_parallel
+from txlake.workspace import Destination, in_parallel, materialize
 
 # The column that tells when each row of a feed became available. F2's snapshot has none and is taken once.
 FEEDS = {"crm_customers": "extracted_at", "f2_changes": "captured_at", "f3_transactions": "extracted_at"}
@@ -158,7 +158,8 @@ class Lakehouse:
             bought = self._customer_days.read(edited.select(F.col("customer_id").alias("global_customer_id")))
             dates = self.silver.touched_dates(self.silver.store.batches_after(done))
             dates |= {day for day, in bought.select("day").distinct().collect()}
-        self._mart.restate(daily_operations(self.silver.read(dates), self.customers.read()), dates or (), batch)
+        restated = materialize(daily_operations(self.silver.read(dates), self.customers.read()), MART)
+        self._mart.restate(restated, dates or (), batch)
 
     def _publish(self) -> DataFrame:
         self.silver.register(self._into.table(SILVER))

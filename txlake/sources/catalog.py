@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txlake.sources.files import full_uri
-from txlake.sources.parquet import Version
+from txlake.sources.parquet import VERSION_FOLDER, Version
 from txlake.workspace import Destination
 
 
@@ -38,7 +38,7 @@ def _is_registered(spark: SparkSession, table: str) -> bool:
 def _recreate(spark: SparkSession, table: str, uri: str, columns: StructType, partitioned_by: str | None) -> None:
     schema, name = table.rpartition(".")[0], quote_name(table)
     if schema:
-        parent = uri.rpartition("/")[0] + "/"
+        parent = VERSION_FOLDER.sub("", uri).rpartition("/")[0] + "/"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {_quote_text(parent)}")
     if _is_registered(spark, table):
         spark.sql(f"DROP TABLE {name}")

@@ -13,7 +13,7 @@ from txlake.sources.files import children, exists, full_uri, move, require_repla
 
 # Beside each replaced folder, this one holds its unfinished and superseded versions. Readers skip such names.
 VERSIONS = "_versions"
-_VERSION = re.compile(r"/version-(\d{8})-[0-9a-f]{8}\Z")
+VERSION_FOLDER = re.compile(r"/version-(\d{8})-[0-9a-f]{8}\Z")
 _ACCEPTED = "_ACCEPTED"
 
 
@@ -35,7 +35,7 @@ class Version:
     @classmethod
     def write(cls, rows: DataFrame, path: str) -> Version:
         """Write the next version under ``path``, which may hold nothing but versions. It counts once accepted."""
-        earlier = [_VERSION.search(child) for child in children(rows.sparkSession, path)]
+        earlier = [VERSION_FOLDER.search(child) for child in children(rows.sparkSession, path)]
         if not all(earlier):
             raise FileExistsError(f"{path} holds files that are no versions of a published result")
         number = max((int(version[1]) for version in earlier), default=0) + 1
