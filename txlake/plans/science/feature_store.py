@@ -23,8 +23,12 @@ _CUSTOMER = "global_customer_id"
 _FEATURES = ("transactions", "spend", "products", "digital_share")
 
 
+def _day(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 def _recency(cutoff: date) -> Column:
-    return F.datediff(F.lit(cutoff), "last_day").alias("recency_days")
+    return F.datediff(_day(cutoff), "last_day").alias("recency_days")
 
 
 class FeatureStore:
@@ -80,7 +84,7 @@ class FeatureStore:
     @staticmethod
     def _computed(counts: DataFrame, cutoff: date) -> DataFrame:
         return (
-            counts.where(F.col("day") < F.lit(cutoff))
+            counts.where(F.col("day") < _day(cutoff))
             .groupBy(_CUSTOMER)
             .agg(
                 F.max("day").alias("last_day"),
@@ -94,7 +98,7 @@ class FeatureStore:
     def _changed(self, increments: DataFrame, cutoff: date) -> DataFrame:
         touched = increments.select(_CUSTOMER)
         if cutoff != self.cutoff:
-            first, end = map(F.lit, sorted((self.cutoff, cutoff)))
+            first, end = map(_day, sorted((self.cutoff, cutoff)))
             crossing = self._counts.read().where((F.col("day") >= first) & (F.col("day") < end))
             touched = touched.union(crossing.select(_CUSTOMER))
         touched = materialize(touched.distinct(), "touched-customers")
