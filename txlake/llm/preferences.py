@@ -114,16 +114,16 @@ def _rendered(pairs: DataFrame, template: Template, *keep: str) -> DataFrame:
 
 def _stitched(parts: DataFrame) -> DataFrame:
     """Lay each pair's rendered parts end to end. All that meets in one task is the pair's own result."""
-    in_order = Window.partitionBy("pair_id").orderBy("part")
+    earlier = Window.partitionBy("pair_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
 
     def moved(side: str) -> Column:
-        before = F.col(f"{side}_end") - F.length(side)
+        before = F.coalesce(f"before_{side}", F.lit(0))
         return F.transform(f"{side}_mask", lambda one: span(before + one["begin"], before + one["end"]))
 
     def gathered(name: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("part", name)))[name]
 
-    placed = parts.withColumns({f"{side}_end": F.sum(F.length(side)).over(in_order) for side in SIDES})
+    placed = parts.withColumns({f"before_{side}": F.sum(F.length(side)).over(earlier) for side in SIDES})
     placed = placed.withColumns({f"{side}_mask": moved(side) for side in SIDES})
     return placed.groupBy("pair_id", "prompt_turns", "usable").agg(
         *(F.array_join(gathered(text), "").alias(text) for text in ("prompt", *SIDES)),
