@@ -61,6 +61,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     A null or wordless text has no shingles and no links. Rows that share a ``doc_id`` are one document, for which
     the largest set stands. A null id sorts before all others. Other columns are ignored. No rows give no rows.
+    A very long text counts with all its shingles.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")

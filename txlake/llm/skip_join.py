@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import groupby, islice
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 
 from txlake.llm.scratch import Scratch
 from txlake.llm.windows import rows_of
-from txlake.operators.skew import HotKeys, lookup
+from txlake.operators.skew import HotKeys, lookup, task_count
 
 # About how many index entries, and how many tokens of differences, a task holds at a time.
-LIST_ENTRIES = 50_000
+LIST_ENTRIES = 8_000
 CHUNK_TOKENS = 100_000
+# No side of a list is cut into parts shorter than this.
+TILE_ENTRIES = 64
 
 # How often sets are offered a pivot. More rounds save comparisons; none alters the result.
 PIVOT_ROUNDS = 2
@@ -119,22 +122,31 @@ def _candidates(members: DataFrame, percent: int, scratch: Scratch) -> DataFrame
         .agg(F.max(F.col("shared") - F.col("position")).alias("rest"))
         .withColumn("indexed", _reaches(F.col("rest"), 2 * F.col("size"), percent))
     )
-    # A long list is cut into parts, each of which every probe passes through.
-    parts = F.ceil(F.count_if("indexed") / LIST_ENTRIES).cast("int").alias("parts")
-    lists = entries.groupBy("token").agg(parts, (F.min("pivot") < F.max("pivot")).alias("mixed"))
-    useful = lookup(entries, scratch.store(lists.where("mixed AND parts > 0").drop("mixed")), ["token"], "inner")
-    index = useful.where("indexed").withColumns({"part": F.pmod(F.hash("pivot"), "parts"), "is_probe": F.lit(False)})
-    probes = useful.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def parts(length: Column) -> Column:
+        for_all_tasks = F.least(F.ceil(length / TILE_ENTRIES), F.lit(isqrt(task_count(members.sparkSession))))
+        return F.greatest(for_all_tasks, F.ceil(length / LIST_ENTRIES)).cast("int")
+
+    def tiled(side: DataFrame, own: str, other: str, is_probe: bool) -> DataFrame:
+        placed = side.withColumns({own: F.pmod(F.hash("pivot", "size"), own), "is_probe": F.lit(is_probe)})
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    # A list's work is its entries times its probes, so both are cut into parts, and each tile is probed on its own.
+    grid = parts(F.count_if("indexed")).alias("line"), parts(F.count("*")).alias("column")
+    lists = entries.groupBy("token").agg(*grid, (F.min("pivot") < F.max("pivot")).alias("mixed"))
+    useful = lookup(entries, scratch.store(lists.where("mixed AND line > 0").drop("mixed")), ["token"], "inner")
+    tile = "token", "line", "column"
     arranged = (
-        index.unionByName(probes.withColumn("is_probe", F.lit(True)))
-        .select("token", "part", "is_probe", "size", "rest", "pivot")
-        .repartition("token", "part")
-        .sortWithinPartitions("token", "part", "is_probe", "size", F.desc("rest"))
+        tiled(useful.where("indexed"), "line", "column", False)
+        .unionByName(tiled(useful, "column", "line", True))
+        .select(*tile, "is_probe", "size", "rest", "pivot")
+        .repartition(task_count(members.sparkSession), *tile)
+        .sortWithinPartitions(*tile, "is_probe", "size", F.desc("rest"))
     )
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_list = groupby(rows_of(batches, 8192), key=lambda row: row[:2])
-        return _pair_batches(pair for _, rows in by_list for pair in probe_list((row[2:] for row in rows), percent))
+        by_list = groupby(rows_of(batches, 8192), key=lambda row: row[:3])
+        return _pair_batches(pair for _, rows in by_list for pair in probe_list((row[3:] for row in rows), percent))
 
     return scratch.store(arranged.mapInArrow(probe, _PAIR).distinct())
 
