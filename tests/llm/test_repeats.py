@@ -34,8 +34,17 @@ def test_rolling_hash_is_the_polynomial_of_each_window():
     assert windows.RollingHash(base)(symbols, 7).tolist() == expected
 
 
-@pytest.mark.parametrize("slab_symbols", [windows.SLAB_SYMBOLS, 700])
-def test_passages_match_brute_force(spark, monkeypatch, slab_symbols):
+@pytest.mark.parametrize("buckets", [8_000, 160_000, 16_000_000])
+def test_a_slab_is_cut_into_few_parcels_however_many_buckets_there_are(buckets):
+    keys, routes = np.random.default_rng(0).integers(0, 1 << 64, (2, 100_000), np.uint64)
+    doc_ids, routing = np.arange(len(keys)), windows.Routing(buckets)
+    parcels = routing.outward(doc_ids, doc_ids, keys, routes), routing.homeward(doc_ids, doc_ids)
+    assert max(map(len, parcels)) <= windows.MAX_FAN_OUT
+
+
+@pytest.mark.parametrize(("slab_symbols", "fan_out"), [(windows.SLAB_SYMBOLS, 99), (700, 99), (700, 2)])
+def test_passages_match_brute_force(spark, monkeypatch, slab_symbols, fan_out):
+    monkeypatch.setattr(windows, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(windows, "SLAB_SYMBOLS", slab_symbols)
     monkeypatch.setattr(windows, "BUCKET_WINDOWS", 5_000)
     texts = mixed_texts()

@@ -26,6 +26,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
 
     A null, empty or short text is returned as it is. Repeated rows are copies of each other and lose their
     words. Rows that share a ``doc_id``, null being one, share their spans. An empty table gives an empty one.
+    A very long text is hashed whole, in overlapping slabs.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

@@ -25,6 +25,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, batches: int
 
     A null text is empty, and a short one stays whole. Overlapping occurrences count. Repeated rows are copies
     of each other. Rows that share a ``doc_id``, null being one, share their spans. No rows give no rows.
+    A very long text is indexed whole, in overlapping slabs.
     """
     if length < 1 or batches < 1:
         raise ValueError("length and batches must be positive")

@@ -3,11 +3,15 @@
 Every window gets two independent 64-bit hashes. One chooses its bucket, and the other is compared within the
 bucket. Buckets keep their size as the corpus grows, so the chance that a window is taken for another stays
 below 10^-13 at any scale. Windows travel in packed arrays, at about ten bytes each, and not as a row apiece.
+With very many buckets those arrays would hold a window or two, so the windows then take two hops: first to one of
+about the square root as many groups, and from there to a bucket of that group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +19,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txlake.llm.scratch import bucket_count
 from txlake.llm.spans import SPANS
@@ -22,12 +27,15 @@ from txlake.llm.spans import SPANS
 # How many symbols a task hashes at a time, and how many windows it compares at a time.
 SLAB_SYMBOLS = 1 << 19
 BUCKET_WINDOWS = 1 << 20
+# Up to this many buckets are reached in one hop.
+MAX_FAN_OUT = 8192
 
 # Odd multipliers, which have inverses modulo 2^64.
 KEY_BASE, ROUTE_BASE = 0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B
 
 Symbols = Callable[[bytes], np.ndarray]
 
+_KEY_ON_ITS_WAY = np.dtype([("key", np.uint64), ("in_group", np.uint16)])
 _PARCEL = "bucket int, places binary, keys binary"
 _PARCEL_ARROW = pa.schema([("bucket", pa.int32()), ("places", pa.binary()), ("keys", pa.binary())])
 
@@ -149,6 +157,58 @@ def _home_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
     return _bucket_of(doc_ids.view(np.uint64) * np.uint64(KEY_BASE), buckets)
 
 
+class Routing:
+    """Deals windows to ``buckets`` for counting, and repeated ones to as many homes of their documents."""
+
+    def __init__(self, buckets: int):
+        self._buckets, self._group = buckets, 1 if buckets <= MAX_FAN_OUT else isqrt(buckets - 1) + 1
+
+    def outward(self, doc_ids: np.ndarray, starts: np.ndarray, keys: np.ndarray, routes: np.ndarray) -> pa.Table:
+        """The parcels of a first hop towards the buckets that the hashes ``routes`` choose."""
+        groups, in_group = np.divmod(_bucket_of(routes, self._buckets), self._group)
+        carried = keys if self._group == 1 else np.rec.fromarrays([keys, in_group], _KEY_ON_ITS_WAY).view(np.ndarray)
+        return _parcels(groups, doc_ids, starts, carried)
+
+    def homeward(self, doc_ids: np.ndarray, starts: np.ndarray) -> pa.Table:
+        """The parcels of a first hop towards the documents' homes."""
+        return _parcels(_home_of(doc_ids, self._buckets) // self._group, doc_ids, starts, None)
+
+    def to_buckets(self, parcels: DataFrame) -> DataFrame:
+        """Address ``outward`` parcels to their buckets, again sending on only two occurrences of each window."""
+
+        def deal(group: int, doc_ids: np.ndarray, starts: np.ndarray, keys: bytes) -> Iterator[pa.Table]:
+            carried = np.frombuffer(keys, _KEY_ON_ITS_WAY)
+            known = beyond_second(carried["key"]) if keys else np.ones(len(starts), bool)
+            yield self.homeward(doc_ids[known], starts[known])
+            if keys:
+                buckets = group * self._group + carried["in_group"][~known].astype(np.int64)
+                yield _parcels(buckets, doc_ids[~known], starts[~known], carried["key"][~known])
+
+        return self._second_hop(parcels, deal)
+
+    def to_homes(self, parcels: DataFrame) -> DataFrame:
+        """Address ``homeward`` parcels to their homes."""
+
+        def deal(_: int, doc_ids: np.ndarray, starts: np.ndarray, __: bytes) -> Iterator[pa.Table]:
+            yield _parcels(_home_of(doc_ids, self._buckets), doc_ids, starts, None)
+
+        return self._second_hop(parcels, deal)
+
+    def _second_hop(self, parcels: DataFrame, deal: Callable[..., Iterator[pa.Table]]) -> DataFrame:
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (group, _), rows in groupby(rows_of(batches), lambda row: (row[0], row[2] is None)):
+                # As many parcels as a slab was cut into hold about a slab's windows.
+                for _, places, keys in (zip(*some) for some in batched(rows, self._group)):
+                    for dealt in deal(group, *_unpack_places(places), b"".join(filter(None, keys))):
+                        yield from dealt.to_batches()
+
+        if self._group == 1:
+            return parcels
+        # Each group is shared among many tasks, and fully sorted, so that a repeated task gives the same parcels.
+        shared = parcels.repartition(self._buckets, "bucket", F.pmod(F.xxhash64("places"), F.lit(self._group)))
+        return shared.sortWithinPartitions("bucket", "keys", "places").mapInArrow(relay, _PARCEL)
+
+
 def repeated_windows(pieces: DataFrame, symbols_of: Symbols, width: int, windows: int) -> DataFrame:
     """For each document with a window that also starts elsewhere: ``doc_id``, ``n_repeated`` and ``spans``.
 
@@ -159,15 +219,16 @@ def repeated_windows(pieces: DataFrame, symbols_of: Symbols, width: int, windows
     rest at once, so even a passage in every document makes no hot bucket.
     """
     buckets = bucket_count(pieces.sparkSession, windows, least=20_000, most=BUCKET_WINDOWS)
+    routing = Routing(buckets)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key_hash, route_hash = RollingHash(KEY_BASE), RollingHash(ROUTE_BASE)
         for symbols, firsts, doc_ids, starts in slabs(rows_of(batches), symbols_of, width):
             keys = key_hash(symbols, width)[firsts]
             known = beyond_second(keys)
-            routes = _bucket_of(route_hash(symbols, width)[firsts[~known]], buckets)
-            yield from _parcels(routes, doc_ids[~known], starts[~known], keys[~known]).to_batches()
-            yield from _parcels(_home_of(doc_ids[known], buckets), doc_ids[known], starts[known], None).to_batches()
+            routes = route_hash(symbols, width)[firsts[~known]]
+            yield from routing.outward(doc_ids[~known], starts[~known], keys[~known], routes).to_batches()
+            yield from routing.homeward(doc_ids[known], starts[known]).to_batches()
 
     def count(bucket: pa.Table) -> pa.Table:
         counted, known = bucket.filter(bucket["keys"].is_valid()), bucket.filter(bucket["keys"].is_null())
@@ -177,8 +238,7 @@ def repeated_windows(pieces: DataFrame, symbols_of: Symbols, width: int, windows
         repeated = np.zeros(len(keys), bool)
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
         doc_ids, starts = (column[repeated] for column in _unpack_places(counted["places"].to_pylist()))
-        homeward = _parcels(_home_of(doc_ids, buckets), doc_ids, starts, None)
-        return pa.concat_tables([homeward, known.cast(_PARCEL_ARROW)])
+        return pa.concat_tables([routing.homeward(doc_ids, starts), known.cast(_PARCEL_ARROW)])
 
     def merge(home: pa.Table) -> pa.Table:
         doc_ids, starts = _unpack_places(home["places"].to_pylist())
@@ -195,6 +255,6 @@ def repeated_windows(pieces: DataFrame, symbols_of: Symbols, width: int, windows
             "spans": pa.ListArray.from_arrays(first_spans, spans),
         })
 
-    hashed = pieces.select("doc_id", "start", "content").mapInArrow(hash_windows, _PARCEL)
-    found = hashed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(count, _PARCEL)
+    hashed = routing.to_buckets(pieces.select("doc_id", "start", "content").mapInArrow(hash_windows, _PARCEL))
+    found = routing.to_homes(hashed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(count, _PARCEL))
     return found.groupBy("bucket").applyInArrow(merge, f"doc_id long, n_repeated long, spans {SPANS}")
