@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, records
+from txlake.llm import forest as forest_module
 from txlake.llm import queries
 from txlake.llm.forest import Forest, Search, measure_recall, nearest_neighbours
 
@@ -55,6 +56,22 @@ def test_clustered_vectors_are_found_without_comparing_most():
     assert len(ids) == 20 and ids.max() < 50 and Counting.taken < 250
 
 
+def test_on_clustered_vectors_a_query_visits_few_of_the_cells(spark, monkeypatch):
+    random, visits, search_cells = np.random.default_rng(1), [], forest_module._search_cells
+    vectors = np.repeat(random.normal(size=(64, 32)), 200, axis=0) + random.normal(0, 0.1, (12_800, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+    def counting(indexed, parts, asked, *rest):
+        visits.append(asked.join(indexed.select("family"), "family").count())
+        return search_cells(indexed, parts, asked, *rest)
+
+    monkeypatch.setattr(forest_module, "_search_cells", counting)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = records(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), Search(shard_rows=200)))
+    assert recall_against_brute_force(found, vectors) >= 0.9
+    assert sum(visits) < 0.15 * len(vectors) * len(vectors) / 20
+
+
 def test_odd_vectors_ties_and_empty_tables(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     usable = [

@@ -3,23 +3,34 @@
 A tree is a sorted array of the vectors' long sign hashes, so the vectors that share a prefix of any length lie
 side by side. A query descends to its longest match and then ascends in all trees at once, a bit at a time. It
 stops when a vector as near as its k-th best would have been met with the wanted probability (Aumüller et al.
-2019), so the recall needs no tuning to the data. Rows are dealt over shards of a bounded size, each with its
-own forest, and the queries visit them in blocks.
+2019), so the recall needs no tuning to the data.
+
+The short prefixes of one more hash cut the rows into cells, each with forests of a bounded size. A query first searches
+the cell of its own prefix. Its k-th score there tells how likely a better row is to differ from it in each bit, and it
+goes on to only as many other cells as that makes necessary (Lv et al. 2007).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import acos, ceil, pi
+from itertools import groupby
+from math import acos, erfc, inf, pi, sqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlake.llm.scratch import Scratch, stored
+from txlake.llm.threshold_search import shard_runs
 from txlake.llm.windows import ranges
+from txlake.operators.skew import lookup, task_count
 
 HASH_BITS = 32
+# The share of the allowed misses that may come from passing over cells. The rest is left to the forests.
+ROUTING_MISSES = 0.2
 
 
 @dataclass(frozen=True)
@@ -59,8 +70,10 @@ class Forest:
         directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         return self._hash(np.column_stack([directions, np.zeros(len(queries))])).T
 
-    def nearest(self, query_id: int, query: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best rows found, leaving out the query's own."""
+    def nearest(
+        self, query_id: int, query: np.ndarray, hashes: np.ndarray, floor: float = -inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best rows found, leaving out the query's own and any clearly below ``floor``."""
         wanted, longest = self._search.neighbours, self._reach * np.linalg.norm(query)
         low = high = np.searchsorted(self._sorted, hashes)
         beside = self._sorted[np.clip([low - 1, low], 0, len(self._sorted) - 1)]
@@ -78,8 +91,8 @@ class Forest:
             new = np.flatnonzero(met & ~seen)
             seen |= met
             rows, scores = np.r_[rows, new], np.r_[scores, self._vectors.take(new, axis=0) @ query]
-            if len(rows) >= wanted:
-                kth = np.partition(scores, -wanted)[-wanted]
+            kth = max(floor, np.partition(scores, -wanted)[-wanted]) if len(rows) >= wanted else floor
+            if kth > -inf:
                 contending = scores >= kth - 1e-9 * longest
                 rows, scores = rows[contending], scores[contending]
                 same_bit = 1 - acos(min(max(kth / longest, -1), 1)) / pi
@@ -95,16 +108,89 @@ class Forest:
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids in order and their vectors; of a repeated id, the vector that sorts first."""
-    ids = rows["vec_id"].to_numpy()
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort((*vectors.T[::-1], ids))
-    order = order[np.r_[True, ids[order][1:] != ids[order][:-1]]]
-    return ids[order], vectors[order]
+    """Ids in order and their vectors."""
+    rows = rows.sort_by("vec_id")
+    return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+class Cells:
+    """The hash prefix of ``bits`` bits that divides vectors no longer than ``reach``. Each length has its own cells."""
+
+    def __init__(self, bits: int, reach: float, search: Search):
+        self._bits, self._reach, self._seed = bits, reach, search.seed
+        self._misses_per_bit = (1 - search.recall) * ROUTING_MISSES / max(bits, 1)
+        self._planes: dict[int, np.ndarray] = {}
+
+    def of_row(self, vector: np.ndarray) -> int:
+        height = sqrt(max(self._reach**2 - vector @ vector, 0))
+        return self._cell(len(vector), self._margins(np.r_[vector, height]))
+
+    def of_query(self, query: np.ndarray) -> int:
+        return self._cell(len(query), self._margins(np.r_[query, 0]))
+
+    def beyond(self, query: np.ndarray, floor: float) -> np.ndarray:
+        """The other cells in which a row that scores ``floor`` or more may well lie."""
+        margins, cosine = self._margins(np.r_[query, 0]), floor / (self._reach * np.linalg.norm(query))
+        if cosine <= 0 or not self._misses_per_bit:
+            return self.of_query(query) ^ np.arange(1, 1 << self._bits)
+        flips, chances = np.zeros(1, np.int64), np.ones(1)
+        for bit, margin in enumerate(margins):
+            differs = erfc(abs(margin) * cosine / sqrt(2 * max(1 - cosine**2, 1e-12))) / 2
+            flips, chances = np.r_[flips, flips | 1 << bit], np.r_[chances * (1 - differs), chances * differs]
+            order = np.argsort(chances)
+            likely = order[np.cumsum(chances[order]) > self._misses_per_bit]
+            flips, chances = flips[likely], chances[likely]
+        return self.of_query(query) ^ flips[flips > 0]
+
+    def _margins(self, point: np.ndarray) -> np.ndarray:
+        if len(point) not in self._planes:
+            self._planes[len(point)] = np.random.default_rng([self._seed, 1]).standard_normal((self._bits, len(point)))
+        return self._planes[len(point)] @ point / np.linalg.norm(point)
+
+    def _cell(self, length: int, margins: np.ndarray) -> int:
+        return length << self._bits | sum(1 << bit for bit, margin in enumerate(margins) if margin > 0)
+
+
+def _each(embeddings: pa.Array) -> Iterator[np.ndarray]:
+    return (embedding.values.to_numpy() for embedding in embeddings)
+
+
+def _search_cells(indexed: DataFrame, parts: DataFrame, asked: DataFrame, search: Search, tasks: int) -> DataFrame:
+    """Search every part of the cell, or ``family``, that each asking row names. A forest is built once for all."""
+
+    def answer(forest: Forest, block: pa.Table) -> pa.RecordBatch:
+        (query_ids, points), floors, found = _as_arrays(block), block.sort_by("vec_id")["floor"].to_numpy(), []
+        for query_id, *query in zip(query_ids, points, forest.hash_queries(points), floors):
+            ids, scores = forest.nearest(query_id, *query)
+            found.append((np.full(len(ids), query_id), ids, scores))
+        return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for (*name, is_probe), runs in groupby(shard_runs(batches), itemgetter(0)):
+            if not is_probe:
+                held, shard = name, pa.Table.from_batches(run for _, run in runs)
+            elif name == held:
+                forest = Forest(*_as_arrays(shard), search)
+                blocks = (block for _, run in runs for block in pa.table(run).to_batches(search.block_queries))
+                yield from (answer(forest, pa.table(block)) for block in blocks)
+
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    probes = lookup(asked, parts, ["family"], "inner").withColumn("part", every_part)
+    rows = lookup(indexed, parts, ["family"], "inner").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    both = rows.unionByName(probes, allowMissingColumns=True).withColumn("is_probe", F.isnotnull("floor"))
+    arranged = both.repartition(tasks, "family", "part").sortWithinPartitions("family", "part", "is_probe")
+    return arranged.mapInArrow(search_shards, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, neighbours: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
@@ -113,34 +199,42 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Ties go to the smaller id.
     With fewer candidates than wanted, all are returned. Rows take no part if their id or vector is null, or the
     vector is empty, zero, or has a null or non-finite component. Only vectors of equal length are compared. A
-    repeated id counts once. Other columns are ignored, and if either table is empty so is the result.
+    repeated id counts once, with its least vector. Other columns are ignored.
+    If either table is empty so is the result.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(ceil(vectors.count() / search.shard_rows), 1)
-    blocks = max(ceil(queries.count() / search.block_queries), 1)
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if shard.num_rows and block.num_rows:
-            forest, (query_ids, points) = Forest(*_as_arrays(shard), search), _as_arrays(block)
-            for query_id, point, hashes in zip(query_ids, points, forest.hash_queries(points)):
-                ids, scores = forest.nearest(query_id, point, hashes)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    cell, length = ("shard", "block", "length"), F.size("embedding").alias("length")
-    indexed = vectors.select("*", length, own(shards).alias("shard"), every(blocks).alias("block"))
-    asked = queries.select("*", length, every(shards).alias("shard"), own(blocks).alias("block"))
-    cells = indexed.groupBy(*cell).cogroup(asked.groupBy(*cell))
-    found = cells.applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.neighbours)
+    spark, within = vectors.sparkSession, replace(search, recall=1 - (1 - search.recall) * (1 - ROUTING_MISSES))
+    with Scratch(spark, "neighbours") as scratch:
+        vectors, queries = scratch.store(_usable(vectors)), scratch.store(_usable(queries))
+        squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value)
+        rows, reach = vectors.agg(F.count("*"), F.sqrt(F.max(squared_length))).first()
+        bits = (rows // search.shard_rows).bit_length()
+        cells, tasks = Cells(bits, reach or 1.0, search), max(task_count(spark), 1 << bits)
+
+        @F.arrow_udf("long")
+        def row_cell(embeddings: pa.Array) -> pa.Array:
+            return pa.array(map(cells.of_row, _each(embeddings)), pa.int64())
+
+        @F.arrow_udf("long")
+        def home_cell(embeddings: pa.Array) -> pa.Array:
+            return pa.array(map(cells.of_query, _each(embeddings)), pa.int64())
+
+        @F.arrow_udf("array<long>")
+        def other_cells(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+            return pa.array(map(cells.beyond, _each(embeddings), floors.to_pylist()), pa.list_(pa.int64()))
+
+        indexed = scratch.store(vectors.withColumn("family", row_cell("embedding")))
+        parts = scratch.store(indexed.groupBy("family").agg(F.ceil(F.count("*") / search.shard_rows).alias("parts")))
+        at_home = queries.withColumns({"family": home_cell("embedding"), "floor": F.lit(-inf)})
+        found = _best(_search_cells(indexed, parts, at_home, within, tasks), search.neighbours)
+        if bits:
+            found = scratch.store(found)
+            floors = found.where(F.col("rank") == search.neighbours).select("query_id", "score").toDF("vec_id", "floor")
+            onward = queries.join(floors, "vec_id", "left").fillna(-inf, "floor")
+            onward = scratch.store(onward.withColumn("cells", other_cells("embedding", "floor")))
+            onward = onward.withColumn("family", F.explode("cells")).drop("cells")
+            elsewhere = _search_cells(indexed, parts, onward, within, tasks)
+            found = _best(found.drop("rank").union(elsewhere), search.neighbours)
+        return stored(found, "neighbours")
 
 
 def measure_recall(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> float:

@@ -85,8 +85,8 @@ def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
-    """The batches cut wherever the shard changes, or its rows give way to its probes."""
+def shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
+    """The batches cut wherever the shard, named by ``family`` and ``part``, or ``is_probe`` changes."""
     for batch in batches:
         keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in ("family", "part", "is_probe")])
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
@@ -114,7 +114,7 @@ def search_shards(rows: DataFrame, probes: DataFrame, k: int, differ_in: str, ta
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for (*name, is_probe), runs in groupby(_runs(batches), itemgetter(0)):
+        for (*name, is_probe), runs in groupby(shard_runs(batches), itemgetter(0)):
             if not is_probe:
                 held, shard = name, pa.Table.from_batches(run for _, run in runs).sort_by("vec_id")
                 vectors = _matrix(shard["vector"].combine_chunks())
