@@ -64,7 +64,8 @@ def find_contamination(
     """One row per ``doc_id``: ``n_words``, ``n_hit``, the maximal hit ``spans`` in words, and the ``item_ids`` met.
 
     A word is hit if it lies in ``window`` consecutive words of an item, or in the whole of a shorter item.
-    ``item_ids`` are sorted strings. N-grams beyond ``broadcast_bytes`` are split over several scans.
+    ``item_ids`` are sorted strings. N-grams beyond ``broadcast_bytes`` are split over several scans. A very long
+    text is scanned whole, by one task.
 
     Null and empty texts have no words, and such items hit nothing. An item without an id hits but isn't listed.
     Rows that share a ``doc_id``, null being one, are reported once with all their hits. Other columns are
@@ -78,7 +79,9 @@ def find_contamination(
     total, widths = ngrams.agg(F.sum(size), F.sort_array(F.collect_set(F.size("ngram")))).first()
     parts = ceil((total or 1) / broadcast_bytes)
     tables = (ngrams.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts))
-    hits = reduce(DataFrame.unionByName, (_scan(documents, table, widths or [window]) for table in tables))
+    *earlier, last = (_scan(documents, table, widths or [window]) for table in tables)
+    # In one plan, all the parts would be broadcast at once.
+    hits = reduce(DataFrame.unionByName, (stored(scan, "benchmark-hits") for scan in earlier), last)
     report = hits.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         merged(F.collect_list("span")).alias("spans"),
