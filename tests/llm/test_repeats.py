@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
@@ -14,8 +15,10 @@ from tests.llm.corpus import DOCUMENTS, documents, mixed_texts, prose, table_row
 from tests.support import assert_same_rows, frame, physical_plan, records, settings
 from txlake.llm import queries, windows
 from txlake.llm.substring_dedup import remove_repeated_passages
+from txlake.llm.suffix_blocks import SuffixBlocks
 from txlake.llm.suffix_dedup import remove_repeated_bytes
-from txlake.llm.suffix_index import SuffixIndex
+from txlake.llm.suffix_index import SuffixIndex, suffix_rows
+from txlake.llm.suffix_sampling import NO_SEEDS, chosen_suffixes, crowded_seeds
 from txlake.workspace import shared_folder
 
 
@@ -75,6 +78,56 @@ def test_bytes_match_brute_force(spark, monkeypatch, length, batches, slab_symbo
         assert row["row"] == "extra"
 
 
+@pytest.mark.parametrize("length", [1, 2, 5, 12, 70])
+@pytest.mark.parametrize("crowded_steps", [0, 1, 2])
+def test_common_prefixes_give_exactly_the_repeated_strings(length, crowded_steps):
+    chance, blocks, crowded = random.Random(length), SuffixBlocks(length), NO_SEEDS
+    # Made-up bytes, among them the zero that pads a record.
+    parts = [bytes(chance.choices(b"\x00\x00a\xff", k=length // 6 + 1)) for _ in range(6)]
+    contents = [b"".join(chance.choices(parts, k=chance.randrange(40))) + bytes([n]) for n in range(60)]
+    batch = pa.record_batch({"doc_id": range(len(contents)), "content": contents})
+    for _ in range(crowded_steps + 1):
+        [(suffixes, seeds)] = chosen_suffixes([batch], blocks, crowded)
+        crowded = np.union1d(crowded, np.unique(seeds)[::2])
+
+    masks = [[False] * len(content) for content in contents]
+    for bucket in range(3):
+        block, copies, _ = blocks.merge([suffixes[seeds % 3 == bucket]])
+        assert block["text"].tolist() == sorted(block["text"].tolist())
+        for doc_id, begin, end in [*copies, *blocks.scan(blocks.unpack(blocks.pack(block)), [])]:
+            masks[doc_id][begin:end] = [True] * (end - begin)
+    assert masks == [list(mask) for mask in brute_force.repeated(contents, length)]
+
+
+def test_spans_match_brute_force_after_every_batch(spark):
+    rows, added = list(enumerate(mixed_texts())), []
+    with SuffixIndex(spark, 200, buckets=5) as index:
+        assert records(index.matches()) == []
+        for batch in rows[::3], [], rows[1::3], rows[2::3]:
+            index.add(frame(spark, batch, DOCUMENTS), last=True)
+            added += batch
+            masks = brute_force.repeated([(text or "").encode() for _, text in added], 200)
+            expected = {doc_id: brute_force.spans_of(mask) for (doc_id, _), mask in zip(added, masks) if any(mask)}
+            assert {row["doc_id"]: row["spans"] for row in records(index.matches())} == expected
+        assert [level.batches for level in index.levels] == [2, 1, 1]
+
+
+def test_a_line_in_every_document_is_spread_over_the_buckets(spark):
+    line, blocks = " ".join(prose(0, 60))[:198], SuffixBlocks(200)
+    texts = [" ".join(prose(seed, 8)) + line + " ".join(prose(seed + 1_000, 8)) for seed in range(1, 601)]
+    rows = documents(spark, texts)
+    crowded = crowded_seeds(rows, blocks, limit=40)
+
+    def fullest(seeds) -> int:
+        return max(row["count"] for row in records(suffix_rows(rows, blocks, 2_000, seeds).groupBy("bucket").count()))
+
+    assert fullest(NO_SEEDS) > 500 and fullest(crowded) < 100
+    with SuffixIndex(spark, 200, 4, crowded) as index:
+        index.add(rows)
+        masks = brute_force.repeated([text.encode() for text in texts], 200)
+        assert [row["spans"] for row in by_id(index.matches())] == [brute_force.spans_of(m) for m in masks if any(m)]
+
+
 def test_levels_merge_like_a_binary_counter_and_are_scanned_without_a_shuffle(spark):
     passage = " ".join(prose(0, 80))
     with SuffixIndex(spark, 200, buckets=2) as index, settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -85,7 +138,7 @@ def test_levels_merge_like_a_binary_counter_and_are_scanned_without_a_shuffle(sp
             sizes.append([level.batches for level in index.levels])
         assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
         assert {row["doc_id"] for row in records(index.matches())} == {0, 4}
-        plan = physical_plan(index._merge_scan(*index.levels))
+        plan = physical_plan(index._merge_scan(index.levels[-1], index.levels[:-1]))
         assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("suffix_level")]
     assert not list(Path(shared_folder(spark).removeprefix("file:")).rglob("suffix-level-*"))

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlake.llm.scratch import Scratch, bucket_count, stored
-from txlake.llm.spans import covered, merged, or_no_spans, span, without_bytes
+from txlake.llm.scratch import bucket_count, stored
+from txlake.llm.spans import covered, or_no_spans, without_bytes
+from txlake.llm.suffix_blocks import SuffixBlocks
 from txlake.llm.suffix_index import SuffixIndex
-from txlake.llm.tables import contents, text_bytes, total_bytes, unwrapped, wrapped
-from txlake.llm.windows import byte_symbols, repeated_windows
-from txlake.operators.skew import lookup
+from txlake.llm.suffix_sampling import NO_SEEDS, crowded_seeds
+from txlake.llm.tables import text_bytes, total_bytes, unwrapped, wrapped
 
-# The bytes of text for which a level has one sorted file, of about a third that size.
-BUCKET_BYTES = 1 << 30
+# The bytes of text for which the index has one bucket. Its blocks take about five times that in a task's memory.
+BUCKET_BYTES = 4 << 20
 
 
 def remove_repeated_bytes(documents: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
@@ -29,14 +29,15 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, batches: int
     """
     if length < 1 or batches < 1:
         raise ValueError("length and batches must be positive")
-    spark = documents.sparkSession
-    buckets = bucket_count(spark, total_bytes(documents), least=200_000, most=BUCKET_BYTES)
-    with Scratch(spark, "suffix-dedup") as scratch:
-        with SuffixIndex(spark, length, buckets) as index:
-            for batch in range(batches):
-                index.add(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-            matches = scratch.store(index.matches())
-        found = repeated_spans(documents, matches, length)
+    spark, size, blocks = documents.sparkSession, total_bytes(documents), SuffixBlocks(length)
+    buckets = bucket_count(spark, size, least=200_000, most=BUCKET_BYTES)
+    # Two in reach + 2 suffixes are chosen on average.
+    half_a_bucket = size // buckets // (blocks.reach + 2)
+    crowded = crowded_seeds(documents, blocks, half_a_bucket) if buckets > 1 else NO_SEEDS
+    with SuffixIndex(spark, length, buckets, crowded) as index:
+        for batch in range(batches):
+            index.add(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch), last=batch == batches - 1)
+        found = stored(index.matches(), "repeated-bytes")
 
     # A hash join, because sorting the texts would spill them.
     joined = wrapped(documents).join(found.hint("shuffle_hash"), "doc_id", "left")
@@ -48,31 +49,3 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, batches: int
         "spans": spans,
     }
     return unwrapped(joined, results)
-
-
-def repeated_spans(documents: DataFrame, matches: DataFrame, length: int) -> DataFrame:
-    """From the ``matches`` of an index over ``documents``, the maximal repeated ``spans`` of each ``doc_id``.
-
-    Runs with equal bytes repeat as a whole, which settles the inside of every long match. Runs that share only
-    their suffix's prefix lie at the ends of matches; there each string of ``length`` bytes is checked.
-    """
-    with Scratch(documents.sparkSession, "suffix-runs") as scratch:
-        place = F.min_by(F.struct("doc_id", "begin", "length"), F.struct("doc_id", "begin")).alias("place")
-        runs = scratch.store(matches.groupBy("seed", "digest").agg(F.count("*").alias("copies"), place))
-        whole = lookup(matches, runs.where("copies > 1").select("seed", "digest"), ["seed", "digest"], "left_semi")
-
-        variants = runs.groupBy("seed").agg(F.count("*").alias("runs"), F.min("copies").alias("fewest"))
-        unsettled = scratch.store(variants.where("runs > 1 AND fewest = 1").select("seed"))
-        doubtful = lookup(runs, unsettled, ["seed"], "left_semi").select("place.*")
-        content = F.substr("content", (F.col("begin") + 1).cast("int"), "length")
-        pieces = scratch.store(
-            contents(documents)
-            .join(doubtful.hint("shuffle_hash"), "doc_id")
-            .select("doc_id", F.col("begin").alias("start"), content.alias("content"))
-        )
-        windows = pieces.agg(F.sum(F.length("content") - length + 1)).first()[0] or 0
-        partial = repeated_windows(pieces, byte_symbols, length, windows)
-
-        spans = whole.select("doc_id", span(F.col("begin"), F.col("begin") + F.col("length")).alias("span"))
-        spans = spans.unionByName(partial.select("doc_id", F.explode("spans").alias("span")))
-        return stored(spans.groupBy("doc_id").agg(merged(F.collect_list("span")).alias("spans")), "repeated-bytes")

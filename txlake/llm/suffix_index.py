@@ -1,76 +1,73 @@
 """A growing corpus indexed by a logarithmic family of sparse suffix arrays (Bentley and Saxe 1980).
 
-Each batch of documents gets a suffix array: a table bucketed and sorted by the first bytes of its suffixes. It
-is merge-scanned against every existing level, which needs no shuffle, and two levels of as many batches merge
-into one. So n batches make at most log2(n) + 1 levels, and a suffix is rewritten at most log2(n) times.
-
-The arrays are sparse. Of the suffixes that start within a string of ``length`` bytes, only the one whose first
-bytes have the least hash is indexed (Roberts et al. 2004). Equal strings choose equal suffixes, so no match
-of that length is missed. The consecutive strings that choose one suffix are its *run*.
+Each batch of documents gets a suffix array: a table of blocks, each sorted to the full match length. It is
+merge-scanned, block by block and without a shuffle, against the existing levels; the common prefixes of
+neighbours give the long matches, on the bytes themselves. Then two levels of as many batches merge into one.
+So n batches make at most log2(n) + 1 levels, a suffix is rewritten at most log2(n) times, and no earlier
+document is read again.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.llm.scratch import Scratch, releasing_shuffles
+from txlake.llm.scratch import Scratch, bucket_count, releasing_shuffles
+from txlake.llm.spans import merged, span
+from txlake.llm.suffix_blocks import SuffixBlocks
+from txlake.llm.suffix_sampling import CHUNK_SUFFIXES, NO_SEEDS, chosen_suffixes
 from txlake.llm.tables import contents
-from txlake.llm.windows import KEY_BASE, RollingHash, beyond_second, byte_symbols, rows_of, slabs
+from txlake.llm.windows import ROUTE_BASE
+from txlake.workspace import session_setting
 
-# How many bytes of a suffix its place in the array depends on.
-SORT_DEPTH = 32
+BLOCKS_PER_FILE = 8
+# Spark's default limit on the buckets of a table.
+MAX_FILES = 100_000
 
-_RUN = ("digest", "doc_id", "begin", "length")
-_SUFFIXES = "prefix binary, digest long, doc_id long, begin long, length int, surplus boolean"
+_SPAN = "doc_id long, begin long, end long"
+_SPAN_ARROW = pa.struct([(name, pa.int64()) for name in ("doc_id", "begin", "end")])
+# A row holds either suffixes, or the spans of ``copies``: equal records, of which only one stays in the array.
+_ROW = f"bucket int, suffixes binary, copies array<struct<{_SPAN}>>"
+_ROW_ARROW = pa.schema([("bucket", pa.int32()), ("suffixes", pa.binary()), ("copies", pa.list_(_SPAN_ARROW))])
+# Blocks are large and compressed already.
+_BLOCK_FILES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values, reach = np.minimum(values[:-step], values[step:]), reach + step
-    return values
+def _maximal(spans: np.ndarray) -> pa.StructArray:
+    """Rows of doc_id, begin and end, with those of a document that touch joined."""
+    doc_ids, begins = spans[np.lexsort((spans[:, 1], spans[:, 0])), :2].T
+    ends, opens = spans[np.lexsort((spans[:, 2], spans[:, 0])), 2], np.ones(len(spans), bool)
+    opens[1:] = (doc_ids[1:] != doc_ids[:-1]) | (begins[1:] > ends[:-1])
+    return pa.StructArray.from_arrays([doc_ids[opens], begins[opens], ends[np.roll(opens, -1)]], _SPAN_ARROW.names)
 
 
-def sample_suffixes(documents: DataFrame, length: int) -> DataFrame:
-    """The chosen suffixes, each with the bytes that its run covers (``begin``, ``length``) and their ``digest``.
+def _copies_row(bucket: int, copies: np.ndarray) -> pa.RecordBatch:
+    spans = _maximal(copies)
+    row = pa.record_batch([[bucket], [None], pa.ListArray.from_arrays([0, len(spans)], spans)], schema=_ROW_ARROW)
+    return row[: len(spans)]
 
-    ``surplus`` marks a suffix whose prefix two others of its slab have too. It matches and needn't be sorted,
-    which keeps a passage that is in every document from making a hot key.
-    """
-    depth = min(SORT_DEPTH, (length + 1) // 2)
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling, low_half = RollingHash(KEY_BASE), np.uint64((1 << 32) - 1)
-        pieces = ((doc_id, 0, content) for doc_id, content in rows_of(batches))
-        for symbols, firsts, doc_ids, starts in slabs(pieces, byte_symbols, length):
-            hashes = rolling(symbols, depth)
-            ranked = hashes & ~low_half | np.arange(len(hashes), dtype=np.uint64)
-            choices = _sliding_minimum(ranked, length - depth + 1)[firsts]
-            runs = np.flatnonzero(np.r_[True, choices[1:] != choices[:-1]])
-            suffixes = (choices[runs] & low_half).astype(np.int64)
-            sizes = np.diff(runs, append=len(choices)) + length - 1
-            data = symbols.tobytes()
-            digests = [xxhash.xxh3_64_intdigest(data[a : a + n]) for a, n in zip(firsts[runs].tolist(), sizes.tolist())]
-            yield pa.record_batch({
-                "prefix": pa.array([data[first : first + depth] for first in suffixes.tolist()], pa.binary()),
-                "digest": np.array(digests, np.uint64).view(np.int64),
-                "doc_id": doc_ids[runs],
-                "begin": starts[runs],
-                "length": sizes.astype(np.int32),
-                "surplus": beyond_second(hashes[suffixes]),
-            })
-
-    return contents(documents).mapInArrow(sample, _SUFFIXES)
+
+def suffix_rows(documents: DataFrame, blocks: SuffixBlocks, buckets: int, crowded: np.ndarray) -> DataFrame:
+    """The chosen suffixes, each with its ``bucket``. Only one of a chunk's equal records is sent there."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, seeds in chosen_suffixes(batches, blocks, crowded):
+            suffixes, copies, origins = blocks.merge([chunk])
+            homes = (seeds[origins] * np.uint64(ROUTE_BASE) >> np.uint64(32)) % np.uint64(buckets)
+            end_to_end = pa.py_buffer(suffixes.view(np.uint8))
+            records = pa.Array.from_buffers(pa.binary(suffixes.itemsize), len(homes), [None, end_to_end])
+            columns = [homes.astype(np.int32), records.cast(pa.binary()), pa.nulls(len(homes), pa.list_(_SPAN_ARROW))]
+            yield pa.record_batch(columns, schema=_ROW_ARROW)
+            yield _copies_row(int(chunk["doc_id"][0]) % buckets, copies)
+
+    return contents(documents).mapInArrow(deal, _ROW)
 
 
 @dataclass(frozen=True)
@@ -82,18 +79,17 @@ class Level:
     folder: Scratch
 
 
-def _match() -> list[Column | str]:
-    return [F.xxhash64("prefix").alias("seed"), *_RUN]
-
-
 class SuffixIndex:
-    """The levels, and the suffixes found so far to share their prefix. Its tables last for the ``with`` block.
+    """The levels, and the long matches found so far. Its tables last for the ``with`` block.
 
-    ``length`` is the shortest match in bytes, and every level has ``buckets`` sorted files.
+    ``length`` is the shortest match in bytes. Every level has a block for each of ``buckets``, and a task holds one
+    bucket's blocks at a time. ``crowded`` are the ``crowded_seeds`` of the expected documents, which keep the blocks
+    even. Neither of the two alters the matches.
     """
 
-    def __init__(self, spark: SparkSession, length: int, buckets: int):
-        self._spark, self._length, self._buckets = spark, length, buckets
+    def __init__(self, spark: SparkSession, length: int, buckets: int, crowded: np.ndarray = NO_SEEDS):
+        self._spark, self._blocks, self._buckets, self._crowded = spark, SuffixBlocks(length), buckets, crowded
+        self._files = min(bucket_count(spark, buckets, least=1, most=BLOCKS_PER_FILE), MAX_FILES)
         self._scratch = Scratch(spark, "suffix-matches")
         self._found: list[DataFrame] = []
         self.levels: list[Level] = []
@@ -106,57 +102,78 @@ class SuffixIndex:
             self._drop(self.levels.pop())
         self._scratch.remove()
 
-    def add(self, documents: DataFrame) -> None:
-        """Index a batch, and record its matches with itself and with all earlier batches."""
-        with Scratch(self._spark, "suffixes") as scratch:
-            suffixes = scratch.store(sample_suffixes(documents, self._length))
-            equal = Window.partitionBy("prefix").orderBy("doc_id", "begin")
-            follows, precedes = F.lag("doc_id").over(equal).isNotNull(), F.lead("doc_id").over(equal).isNotNull()
-            array = (
-                suffixes.where(~F.col("surplus"))
-                .repartition(self._buckets, "prefix")
-                .select("prefix", *_RUN, (follows | precedes).alias("reported"), (~follows).alias("leading"))
-            )
-            new = self._write(array, batches=1)
-            within = self._spark.table(new.table).where("reported").select(_match())
-            within = within.unionByName(suffixes.where("surplus").select(_match())).withColumn("across", F.lit(False))
-            scans = [self._merge_scan(new, level) for level in self.levels]
-            self.levels.append(new)
-            self._found.append(self._scratch.store(reduce(DataFrame.unionByName, scans, within)))
+    def add(self, documents: DataFrame, last: bool = False) -> None:
+        """Index a batch, and record its matches with itself and with all earlier batches.
+
+        Merging only serves later batches, so after the ``last`` one it waits until another does come.
+        """
+        with session_setting(self._spark, "spark.sql.parquet.columnarReaderBatchSize", str(BLOCKS_PER_FILE)):
+            self._merge_equal_levels()
+            self.levels.append(self._write(self._sorted(documents), batches=1))
+            *older, new = self.levels
+            copies = self._spark.table(new.table).select(F.inline("copies"))
+            self._found.append(self._scratch.store(self._merge_scan(new, older).unionByName(copies)))
+            if not last:
+                self._merge_equal_levels()
+
+    def matches(self) -> DataFrame:
+        """For each ``doc_id`` that has any, the maximal ``spans`` that repeat among the batches added so far."""
+        found = reduce(DataFrame.unionByName, self._found or [self._spark.createDataFrame([], _SPAN)])
+        return found.groupBy("doc_id").agg(merged(F.collect_list(span(F.col("begin"), F.col("end")))).alias("spans"))
+
+    def _sorted(self, documents: DataFrame) -> DataFrame:
+        blocks = self._blocks
+
+        def sort(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bucket, block, waiting = key[0].as_py(), np.empty(0, blocks.record), []
+            for batch in batches:
+                yield batch.filter(batch["copies"].is_valid()).cast(_ROW_ARROW)
+                waiting.append(np.frombuffer(b"".join(batch["suffixes"].drop_null().to_pylist()), blocks.record))
+                # Merging as they arrive holds a record once, however many tasks send it.
+                if sum(map(len, waiting)) > max(len(block), CHUNK_SUFFIXES):
+                    (block, copies, _), waiting = blocks.merge([block, *waiting]), []
+                    yield _copies_row(bucket, copies)
+            block, copies, _ = blocks.merge([block, *waiting])
+            yield _copies_row(bucket, copies)
+            yield pa.record_batch([[bucket], [blocks.pack(block)], [None]], schema=_ROW_ARROW)
+
+        dealt = suffix_rows(documents, blocks, self._buckets, self._crowded).repartition(self._files, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(sort, _ROW)
+
+    def _array(self, level: Level, name: str = "suffixes") -> DataFrame:
+        return self._spark.table(level.table).select("bucket", F.col("suffixes").alias(name)).dropna()
+
+    def _merge_scan(self, new: Level, older: Sequence[Level]) -> DataFrame:
+        blocks, side_by_side = self._blocks, self._array(new)
+        for number, level in enumerate(older):
+            side_by_side = side_by_side.join(self._array(level, f"level_{number}").hint("merge"), "bucket", "left")
+
+        def scan(bucket: pa.Table) -> pa.Table:
+            first, *others = (blocks.unpack(level[0].as_py()) for level in bucket.columns[1:] if level[0].is_valid)
+            return pa.Table.from_struct_array(_maximal(blocks.scan(first, others)))
+
+        return side_by_side.groupBy("bucket").applyInArrow(scan, _SPAN)
+
+    def _merge_equal_levels(self) -> None:
+        blocks = self._blocks
+
+        def merge(older: pa.Table, newer: pa.Table) -> pa.Table:
+            rows = older.to_pylist() + newer.to_pylist()
+            block, _, _ = blocks.merge([blocks.unpack(row["suffixes"]) for row in rows])
+            return pa.table([[rows[0]["bucket"]], [blocks.pack(block)], [None]], schema=_ROW_ARROW)
 
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             older, newer = self.levels[-2:]
-            self.levels[-2:] = [self._merge(older, newer)]
+            both = self._array(older).groupBy("bucket").cogroup(self._array(newer).groupBy("bucket"))
+            self.levels[-2:] = [self._write(both.applyInArrow(merge, _ROW), older.batches + newer.batches)]
             self._drop(older)
             self._drop(newer)
 
-    def matches(self) -> DataFrame:
-        """The run of each suffix whose prefix another has too, once. ``seed`` is the hash of that prefix."""
-        found = reduce(DataFrame.unionByName, self._found)
-        return found.where("NOT across").unionByName(found.where("across").distinct()).drop("across")
-
-    def _array(self, level: Level, name: str) -> DataFrame:
-        """One suffix for each prefix; any others have been reported as matches."""
-        leading = self._spark.table(level.table).where("leading")
-        return leading.select("prefix", F.struct(*_RUN, "reported").alias(name)).hint("merge")
-
-    def _merge_scan(self, new: Level, old: Level) -> DataFrame:
-        met = self._array(new, "new").join(self._array(old, "old"), "prefix")
-        both = met.select("prefix", F.inline(F.array("new", "old")))
-        return both.where("NOT reported").select(*_match(), F.lit(True).alias("across"))
-
-    def _merge(self, older: Level, newer: Level) -> Level:
-        both = self._array(older, "old").join(self._array(newer, "new"), "prefix", "full")
-        kept = F.coalesce("old", "new")
-        reported = kept["reported"] | (F.col("old").isNotNull() & F.col("new").isNotNull())
-        columns = *(kept[name].alias(name) for name in _RUN), reported.alias("reported"), F.lit(True).alias("leading")
-        return self._write(both.select("prefix", *columns), older.batches + newer.batches)
-
     def _write(self, array: DataFrame, batches: int) -> Level:
         level = Level(batches, f"suffix_level_{uuid.uuid4().hex}", Scratch(self._spark, "suffix-level"))
-        writer = array.write.bucketBy(self._buckets, "prefix").sortBy("prefix")
+        writer = array.write.bucketBy(self._files, "bucket").options(**_BLOCK_FILES)
         with releasing_shuffles(self._spark):
-            writer.saveAsTable(level.table, "parquet", path=level.folder.new_path(), compression="zstd")
+            writer.saveAsTable(level.table, "parquet", path=level.folder.new_path())
         return level
 
     def _drop(self, level: Level) -> None:
