@@ -15,7 +15,7 @@ from txlake.plans.landing.cleaning import clean
 from txlake.sources.alerts import alert_on_failure, write_alerts
 from txlake.sources.batches import BatchTable
 from txlake.sources.catalog import count_with_sql, register_table
-from txlake.sources.files import exists, file_key, in_files, require_apart, scanned_file
+from txlake.sources.files import exists, file_key, in_files, require_apart
 from txlake.sources.parquet import Version
 from txlake.workspace import in_parallel, materialize
 
@@ -79,13 +79,10 @@ class DropFolderJob:
         loads = list(batched(sorted(paths.toArrow()["path"].to_pylist()), FILES_PER_LOAD))
         # The very first run creates the tables, even from no files.
         for new in loads if loads or self._decoded.batches else [()]:
-            contents = files.where(in_files(new)).select(scanned_file().alias("path"), drops.text_of("content"))
-            filled = files.where(in_files(new)).select(scanned_file().alias("path"))
-            empty = self._paths(new).join(filled, "path", "left_anti")
+            decoded = drops.decode(files.where(in_files(new)), self._paths(new))
             number = F.regexp_extract("path", r"/(-?\d+)\.\w+\z", 1).try_cast("long")
-            arrived = contents.unionByName(empty, allowMissingColumns=True)
-            identified = arrived.withColumn("file_id", F.coalesce(number, F.xxhash64("path")))
-            self._decoded.append(drops.decode(identified, ["path", "file_id"]), f"load-{len(self._decoded.batches)}")
+            identified = decoded.withColumn("file_id", F.coalesce(number, F.xxhash64("path")))
+            self._decoded.append(identified, f"load-{len(self._decoded.batches)}")
 
     def _paths(self, paths: Sequence[str]) -> DataFrame:
         return self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

@@ -1,44 +1,44 @@
-"""Dropped CSV files, held undecoded as ``file_id`` and ``content``, each with a header of its own."""
+"""Dropped CSV files, each with a header of its own: in a folder, or held undecoded as ``file_id`` and ``content``."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.functions import csv_text
 from txlake.functions.dates import parse_timestamp, time_literal
 from txlake.functions.money import parse_amount
 from txlake.functions.text import strip
+from txlake.operators.skew import HotKeys, lookup
 from txlake.sources.alerts import write_alerts
+from txlake.sources.files import scanned_file
 from txlake.sources.parquet import replace_folder
 from txlake.sources.tables import LANDING_COLUMNS, REQUIRED_LANDING_COLUMNS
-from txlake.workspace import in_parallel
+from txlake.workspace import in_parallel, materialize
 
-
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder, as Spark's binary file source gives them."""
-    return spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+_SPLIT = ("path", "split")
 
 
-def text_of(content: str) -> Column:
-    """A column of file contents as UTF-8 text, without its byte order mark."""
-    return F.regexp_replace(F.make_valid_utf8(F.col(content).cast("string")), "\\A\ufeff", "").alias(content)
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV files under a folder, as Spark's text source gives them."""
+    return spark.read.text(folder, lineSep="\n", **_CSV_FILES)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder, one row each like ``landing_files``. A file's id is the hash of its path.
 
-    Each file must fit a task; ``read_csv`` takes larger ones.
+    Each file must fit a task; ``decode`` takes larger ones.
     """
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
-    return scan_folder(spark, folder).select(
+    return spark.read.load(folder, "binaryFile", **_CSV_FILES).select(
         F.xxhash64("path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         in_utc.alias("landed_at"),
-        text_of("content"),
+        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "").alias("content"),
     )
 
 
@@ -71,17 +71,14 @@ def _data_lines() -> Column:
     return F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1)))
 
 
-def _parsed_lines(headed: DataFrame, keep: list[str], every_file: bool = False) -> DataFrame:
-    """One row per data line, with its ``problem`` if it is malformed and its seven values if it isn't.
-
-    Refused files give no lines. With ``every_file``, a file without lines gives one row with a null ``line``.
-    """
+def _layout() -> dict[str, Column]:
+    """From a header's ``names``: how many fields a line must have, and which holds each landing column."""
     places = {f"_{column}_at": F.nullif(F.array_position("names", column), F.lit(0)) for column in LANDING_COLUMNS}
-    located = headed.withColumns({**places, "_width": F.size("names")})
-    explode = F.posexplode_outer if every_file else F.posexplode
-    lines = located.select(
-        *keep, *places, "_width", explode(F.when(F.isnull("refusal"), _data_lines())).alias("_index", "line")
-    ).withColumn("_fields", csv_text.fields("line"))
+    return {**places, "_width": F.size("names")}
+
+
+def _with_values(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Each ``line``, given its file's layout, with its ``problem`` if it is malformed and its values if it isn't."""
     problem = (
         F.when(F.isnull("line"), None)
         .when(F.isnull("_fields"), "broken quoting")
@@ -91,15 +88,50 @@ def _parsed_lines(headed: DataFrame, keep: list[str], every_file: bool = False)
         csv_text.field_value(F.try_element_at("_fields", F.col(f"_{column}_at").cast("int"))).alias(column)
         for column in LANDING_COLUMNS
     ]
-    return lines.select(*keep, (F.col("_index") + 1).alias("line_number"), "line", problem.alias("problem"), *values)
+    split_up = lines.withColumn("_fields", csv_text.fields("line"))
+    return split_up.select(*keep, "line_number", "line", problem.alias("problem"), *values)
 
 
-def decode(files: DataFrame, keep: list[str]) -> DataFrame:
-    """Every outcome in one table: each data ``line`` with its values or its ``problem``, and each file's ``refusal``.
+def _parsed_lines(headed: DataFrame, keep: list[str], every_file: bool = False) -> DataFrame:
+    """One row per data line, with its ``problem`` or its seven values.
 
-    A file that is refused or has no data lines gives one row without a ``line``.
+    Refused files give no lines. With ``every_file``, a file without lines gives one row with a null ``line``.
     """
-    return _parsed_lines(_with_headers(files), [*keep, "refusal"], every_file=True)
+    layout, explode = _layout(), F.posexplode_outer if every_file else F.posexplode
+    data_lines = explode(F.when(F.isnull("refusal"), _data_lines())).alias("_index", "line")
+    lines = headed.withColumns(layout).select(*keep, *layout, data_lines)
+    return _with_values(lines.withColumn("line_number", F.col("_index") + 1), keep)
+
+
+def decode(scan: DataFrame, paths: DataFrame) -> DataFrame:
+    """Every outcome of the files at ``paths`` in one table, from their lines in a ``scan_folder``.
+
+    Each ``path`` gives one row without a ``line``, which has any ``refusal``. An accepted file also gives each data
+    line with its values or its ``problem``. A file of any size is read by as many tasks as it has splits: one row
+    per split is enough to find the header and the line numbers, and the lines then fetch that row.
+    """
+    line, split = F.rtrim(F.make_valid_utf8("value"), F.lit("\r")), F.col("_metadata.file_block_start")
+    filled = scan.select(scanned_file().alias("path"), split.alias("split"), line.alias("line")).where("line != ''")
+    # Within a split these numbers are consecutive and follow the file.
+    lines = materialize(filled.withColumn("position", F.monotonically_increasing_id()), "dropped-lines")
+
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"), F.min("position").alias("first"), F.min_by("line", "position").alias("first_line")
+    )
+    in_file = Window.partitionBy("path").orderBy(F.asc_nulls_last("split"))
+    placed = splits.unionByName(paths, allowMissingColumns=True).select(
+        *_SPLIT,
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first")).alias("shift"),
+        F.first("first_line").over(in_file).alias("content"),
+    )
+    layout = _layout()
+    headed = _with_headers(placed).withColumns(layout)
+    headed = materialize(headed.select(*_SPLIT, "shift", "refusal", *layout), "dropped-headers")
+
+    located = lookup(lines, headed.where(F.isnull("refusal")), _SPLIT, "inner", hot=HotKeys(_SPLIT))
+    data_lines = located.withColumn("line_number", F.col("position") + F.col("shift")).where("line_number > 0")
+    files = headed.where(F.isnull("split"))
+    return _with_values(data_lines.unionByName(files, allowMissingColumns=True), ["path", "refusal"])
 
 
 def readable_rows(files: DataFrame) -> DataFrame:
