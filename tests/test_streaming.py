@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from tests.support import assert_matches_sql, database, deliver, rows_scanned, t
 from txlake.sources.batches import MOST_ADDITIONS, BatchTable
 from txlake.sources.tables import SCHEMAS, Sources
 from txlake.streaming import queries
-from txlake.streaming.change_events import HourlyActivity
+from txlake.streaming.change_events import HourlyActivity, PendingResolution
 from txlake.streaming.current_state import StatusTotals
 
 
@@ -94,3 +95,42 @@ def test_a_batch_reads_as_few_rows_when_the_state_is_ten_times_as_large(spark, t
         figures.append((sum(rows for stage, rows in rows_scanned(spark).items() if stage > max(before)), updated))
         assert tuples(job.read()) == [(None, None, None, size - 100, None)]
     assert figures[0] == figures[1] and 100 <= figures[0][0] < 200
+
+
+def change(seq: int, transaction_id: int, op: str, status: str | None) -> dict:
+    """A change committed ``seq`` seconds into the year."""
+    position = {"change_seq": seq, "committed_at": datetime(2023, 1, 1) + timedelta(seconds=seq)}
+    return {**position, "op": op, "transaction_id": transaction_id, "transaction_status": status}
+
+
+def test_a_resolution_is_the_same_for_every_way_to_deal_its_changes_to_batches(spark, tmp_path, into):
+    history = [("D", None), ("I", "PE"), ("U", "ap "), ("D", None), ("I", "PE"), ("U", "RE")]
+    deals = list(product(range(3), repeat=len(history)))
+    for batch in range(3):
+        due = ((n, step) for n, deal in enumerate(deals) for step in range(len(history)) if deal[step] == batch)
+        deliver(tmp_path, "f2_changes", [change(10 * n + step, n, *history[step]) for n, step in due])
+        result = queries.stream_pending_resolution(spark, str(tmp_path), into)
+    found = tuples(result.select("transaction_id", "outcome", "new_status", "wait_seconds"))
+    assert sorted(found) == [(n, "resolved", "AP", 1.0) for n in range(len(deals))]
+
+
+def test_resolving_reads_as_few_rows_when_ten_times_as_many_transactions_are_known(spark, tmp_path):
+    figures = []
+    for size in (5_000, 50_000):
+        folder, sources = tmp_path / str(size), Sources(spark, str(tmp_path / str(size)))
+        job, tail = PendingResolution(spark, str(folder / "pending")), 2 * size
+        inserts = [change(2 * n, n, "I", "PE") for n in range(size)]
+        approvals = [change(2 * n + 1, n, "U", "AP") for n in range(1, size, 2)]
+        around_an_insert = [change(tail, -1, "D", None), change(tail + 2, -1, "U", "CA"), change(tail + 3, -1, "D", None)]
+        for delivery in inserts + approvals, around_an_insert:
+            deliver(folder, "f2_changes", delivery)
+            job.catch_up(sources.stream("f2_changes"))
+
+        scattered = [change(tail + 4 + n, n, "U", "RE") for n in range(0, size, size // 100)]
+        deliver(folder, "f2_changes", [*scattered, change(tail + 1, -1, "I", "PE")])
+        before = rows_scanned(spark)
+        job.start(sources.stream("f2_changes")).awaitTermination()
+        figures.append(sum(rows for stage, rows in rows_scanned(spark, 200).items() if stage > max(before)))
+        statuses = dict(tuples(job.read().groupBy("new_status").count()))
+        assert statuses == {"AP": size // 2, "RE": 100, "CA": 1, None: size // 2 - 100}
+    assert figures[0] == figures[1] and 100 <= figures[0] < 500

@@ -13,7 +13,7 @@ from txlake.functions.text import clean_code
 from txlake.operators.skew import join_null_safe, lookup
 from txlake.plans.ingestion.changes import is_delete
 from txlake.plans.integration.codes import CODE_TABLES, SOURCE_CODE_COLUMNS, Mappings
-from txlake.sources.batches import BatchTable, KeyedTable, rows_with_keys
+from txlake.sources.batches import BatchTable, KeyedTable
 from txlake.streaming.job import StreamJob, UpsertJob
 from txlake.streaming.state import first_deliveries
 
@@ -89,19 +89,18 @@ class CanonicalChangeLog(StreamJob):
         return self._log.read()
 
 
-def resolutions(events: DataFrame) -> DataFrame:
-    """For each transaction with an insert: whether the first was pending, and the change that ended that.
+def resolutions(opened: DataFrame, endings: DataFrame) -> DataFrame:
+    """For each transaction's ``opening``: whether it was pending, and the first of its ``endings`` after it.
 
-    Both are minima by ``change_seq``, so neither repeats nor the order of ``events`` matter.
+    Of two results for one transaction, that with the earlier opening, and then ending, has the greater ``precedence``.
     """
-    change = F.struct("change_seq", "committed_at", "op", "status")
-    inserts = events.where(F.col("op") == "I").groupBy("transaction_id").agg(F.min(change).alias("opening"))
-    ends_wait = is_delete() | ~F.col("status").eqNullSafe(PENDING)
-    closing = F.min(F.when(ends_wait & (F.col("change_seq") > F.col("opening.change_seq")), change))
-    opened = lookup(events, inserts, ["transaction_id"], "inner")
-    followed = opened.groupBy("transaction_id", "opening").agg(closing.alias("closing"))
+    follows = F.col("ending.change_seq") > F.col("opening.change_seq")
+    later = lookup(endings, opened, ["transaction_id"], "inner").where(follows)
+    candidates = later.unionByName(opened, allowMissingColumns=True)
+    followed = candidates.groupBy("transaction_id", "opening").agg(F.min("ending").alias("closing"))
     opened_at, resolved_at = F.col("opening.committed_at"), F.col("closing.committed_at")
     deleted = F.col("closing.op") == "D"
+    earlier_first = (F.bitwise_not(f"{change}.change_seq").alias(change) for change in ("opening", "closing"))
     return followed.select(
         "transaction_id",
         F.col("opening.status").eqNullSafe(PENDING).alias("was_pending"),
@@ -110,35 +109,57 @@ def resolutions(events: DataFrame) -> DataFrame:
         F.when(~deleted, F.col("closing.status")).alias("new_status"),
         resolved_at.alias("resolved_at"),
         seconds_between(opened_at, resolved_at).cast("double").alias("wait_seconds"),
+        F.struct(*earlier_first).alias("precedence"),
     )
 
 
 class PendingResolution(StreamJob):
     """How and when each transaction that was inserted as pending was resolved, or that it is still open.
 
-    A resolution may arrive before its insert, so every change that could matter must be kept. One transaction can have
-    more of them than an entry of the state store should hold, so they are logged in a table, and each batch works
-    out afresh the transactions that it mentions.
+    An *ending* is a change that would end a wait. The state store keeps three values for a transaction, however many
+    changes it has: its first insert, and its first and last ending. Neither repeats nor the order of arrival alter
+    them, and with a batch's own rows they settle every case but one: an insert that arrives between two endings.
+    For that case the endings are also logged in the feed's order, and only the log's tail after the insert is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = BatchTable(spark, f"{folder}/events")
-        self._outcomes = KeyedTable(spark, f"{folder}/outcomes", ["transaction_id"], ["revision"])
+        self._endings = BatchTable(spark, f"{folder}/endings")
+        self._outcomes = KeyedTable(spark, f"{folder}/outcomes", ["transaction_id"], ["precedence"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        events = stream.select(
-            "transaction_id", "change_seq", "committed_at", "op", clean_code("transaction_status").alias("status")
-        ).where(F.col("op").isin("I", "D") | ~F.col("status").eqNullSafe(PENDING))
-        return first_deliveries(events, ["change_seq"])
+        """Each arriving ``insert`` or ``ending``, and in rows of its own the state of their transactions."""
+        status = clean_code("transaction_status")
+        change = F.struct("change_seq", "committed_at", "op", status.alias("status"))
+        opens, ends = F.col("op") == "I", is_delete() | ~status.eqNullSafe(PENDING)
+        arrived = stream.where(opens | ends).select(
+            "transaction_id", F.when(opens, change).alias("insert"), F.when(ends, change).alias("ending")
+        )
+        state = arrived.groupBy("transaction_id").agg(
+            F.min("insert").alias("opening"),
+            F.min("ending").alias("first_ending"),
+            F.max("ending.change_seq").alias("last_ending_seq"),
+        )
+        return arrived.unionByName(state.where(F.isnotnull("opening")), allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        arrived = self._events.append(rows, batch)
-        mentioned = arrived.select("transaction_id").distinct()
-        self._events.compact(["transaction_id"])
-        outcomes = resolutions(rows_with_keys(self._events.read(), mentioned, ["transaction_id"]))
-        revision = F.lit(len(self._outcomes.batches))
-        self._outcomes.merge(outcomes.withColumn("revision", revision), batch, one_per_key=True)
+        arrived, state = rows.where(F.isnotnull("ending")), rows.where(F.isnotnull("opening"))
+        self._endings.append(arrived.select("transaction_id", "ending", "ending.change_seq"), batch)
+        self._endings.compact(["change_seq"])
+        endings = arrived.select("transaction_id", "ending").union(state.select("transaction_id", "first_ending"))
+
+        opening_seq = F.col("opening.change_seq")
+        between = opening_seq.between(F.col("first_ending.change_seq"), F.col("last_ending_seq"))
+        unsettled = (
+            state.where(between & (F.col("opening.status") == PENDING))
+            .select("transaction_id", opening_seq)
+            .join(rows.select("insert.change_seq").dropna().distinct(), "change_seq", "left_semi")
+        )
+        if (since := unsettled.agg(F.min("change_seq")).first()[0]) is not None:
+            tail = self._endings.read().where(F.col("change_seq") > since)
+            logged = lookup(tail, unsettled.select("transaction_id"), ["transaction_id"], "left_semi")
+            endings = endings.union(logged.select("transaction_id", "ending"))
+        self._outcomes.merge(resolutions(state.select("transaction_id", "opening"), endings), batch, one_per_key=True)
 
     def read(self) -> DataFrame:
-        return self._outcomes.read().where("was_pending").drop("was_pending", "revision")
+        return self._outcomes.read().where("was_pending").drop("was_pending", "precedence")
