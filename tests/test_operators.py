@@ -22,7 +22,7 @@ from txlake.operators.edit_distance import near_matches
 from txlake.operators.jaccard import nearest_sets
 from txlake.operators.kmeans import fit_centres
 from txlake.operators.ordered import OrderedGroups, as_of_join
-from txlake.operators.pairs import overlapping_pairs, tiled_join
+from txlake.operators.pairs import describe_pairs, overlapping_pairs, tiled_join
 from txlake.operators.quantiles import exact_quartiles
 from txlake.operators.rules import Rule, count_violations
 from txlake.operators.skew import SALT, SMALL_BYTES, find_hot_keys, lookup
@@ -146,6 +146,16 @@ def test_tiles_hold_every_match_once(spark, rng):
     assert_same_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
+def test_the_pairs_of_a_hub_are_described_in_several_tasks(spark, as_if_large):
+    pairs = spark.range(1, 2_000).select(F.col("id").alias("id_a"), F.lit(0).cast("long").alias("id_b"))
+    members = spark.range(2_000).withColumn("twice", F.col("id") * 2)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        described = describe_pairs(pairs, members)
+        found = tuples(described.select("id_a", "id_b", "twice_a", "twice_b", F.spark_partition_id()))
+    assert sorted(row[:4] for row in found) == [(n, 0, 2 * n, 0) for n in range(1, 2_000)]
+    assert len({row[4] for row in found}) > 1
+
+
 def test_overlaps_are_exact_beside_a_group_that_holds_everyone(spark, as_if_large, rng):
     groups = {member: {*rng.sample(range(25), rng.randrange(5)), *([99] if member % 7 else [])} for member in range(70)}
     memberships = frame(spark, [(m, g) for m, own in groups.items() for g in own], "member int, group int")

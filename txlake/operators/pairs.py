@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlake.operators.skew import lookup, task_count
+from txlake.operators.skew import is_small, lookup, task_count
 from txlake.workspace import materialize
 
 TILE_ROWS = 1024
@@ -47,6 +47,23 @@ def tiled_join(
     return lines.join(columns, tile).drop("_lines", "_columns")
 
 
+def _for_lookups(pairs: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Store the pairs unless ``dimension`` is broadcast, so that finding their hot keys doesn't form them again."""
+    return pairs if is_small(dimension) else materialize(pairs, "pairs")
+
+
+def describe_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each pair the columns of both its members, ending in ``_a`` and ``_b``. A hub's pairs are split over tasks.
+
+    The first column of ``members`` is their key, which ``pairs`` has under both endings.
+    """
+    described = pairs = _for_lookups(pairs, members)
+    for side in "ab":
+        member = members.toDF(*(f"{column}_{side}" for column in members.columns))
+        described = lookup(described, member, member.columns[:1], "inner", hot=pairs)
+    return described
+
+
 def overlapping_pairs(memberships: DataFrame, distinct: Column | None = None, tile_rows: int = TILE_ROWS) -> DataFrame:
     """All pairs of members that share at least two groups: ``a`` < ``b`` and the exact number ``shared``.
 
@@ -85,7 +102,8 @@ def overlapping_pairs(memberships: DataFrame, distinct: Column | None = None, ti
             "group": F.least("largest_a", "largest_b")["group"],
         }
     )
-    checked = probes.join(memberships.withColumn("also", F.lit(1)), ["member", "group"], "left")
+    belongs = memberships.withColumn("also", F.lit(1))
+    checked = lookup(_for_lookups(probes, belongs), belongs, ["member", "group"])
     result = [(F.col("shared") + F.coalesce("also", F.lit(0))).alias("shared")]
     if distinct is not None:
         one_more = F.col("also").isNotNull() & ~F.array_contains("values", distinct)

@@ -79,7 +79,8 @@ def look_alike_records(exports: DataFrame, max_edits: int = 2) -> DataFrame:
     def holders(side: str) -> DataFrame:
         return people.toDF(side, "birth_date", f"text_{side}")
 
-    halves = materialize(near.unionByName(equal).join(holders("a"), ["birth_date", "text_a"]), "name-matches")
+    matches = materialize(near.unionByName(equal), "spelling-matches")
+    halves = materialize(tiled_join(matches, holders("a"), ["birth_date", "text_a"], "text_b", "a"), "name-matches")
     pairs = tiled_join(halves, holders("b"), ["birth_date", "text_b"], "a", "b")
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b"), "birth_date", "distance"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txlake.operators.communities import find_communities
 from txlake.operators.components import both_directions
 from txlake.operators.dedup import latest_per_key
-from txlake.operators.pairs import overlapping_pairs
+from txlake.operators.pairs import describe_pairs, overlapping_pairs
 from txlake.operators.skew import lookup
 from txlake.operators.traversal import breadth_first, pagerank
 from txlake.plans.ingestion.changes import deciding_changes, live, snapshot_versions
@@ -34,10 +34,8 @@ def product_pairs(purchases: DataFrame) -> DataFrame:
 def product_network(transactions: DataFrame) -> DataFrame:
     """Link products that have at least two customers in common, weighted by their Jaccard similarity."""
     purchases = materialize(purchase_counts(transactions), "purchases")
-    buyers = purchases.groupBy("product_id").count()
-    pairs = product_pairs(purchases).toDF("product_a", "product_b", "shared_customers")
-    for side in "ab":
-        pairs = pairs.join(buyers.toDF(f"product_{side}", f"customers_{side}"), f"product_{side}")
+    buyers = materialize(purchases.groupBy("product_id").count().toDF("product", "customers"), "buyers")
+    pairs = describe_pairs(product_pairs(purchases).toDF("product_a", "product_b", "shared_customers"), buyers)
     either = F.col("customers_a") + F.col("customers_b") - F.col("shared_customers")
     jaccard = (F.col("shared_customers") / either).alias("jaccard")
     return pairs.select("product_a", "product_b", "shared_customers", "customers_a", "customers_b", jaccard)

@@ -10,6 +10,7 @@ from txlake.functions.money import parse_amount, total_or_zero
 from txlake.functions.text import clean_label, clean_name, clean_text, strip
 from txlake.operators.components import describe_components
 from txlake.operators.edit_distance import near_matches
+from txlake.operators.pairs import describe_pairs
 from txlake.operators.skew import lookup
 from txlake.operators.spelling_groups import spanning_links
 from txlake.workspace import materialize
@@ -69,9 +70,7 @@ def similar_names(landing: DataFrame) -> DataFrame:
     names = _name_records(landing)
     pairs = near_matches(names.select(F.col("name").alias("text")), MAX_EDITS)
     pairs = pairs.withColumnsRenamed({"text_a": "name_a", "text_b": "name_b"})
-    for side in "ab":
-        pairs = pairs.join(names.toDF(f"name_{side}", f"records_{side}"), f"name_{side}")
-    return pairs.select("name_a", "name_b", "distance", "records_a", "records_b")
+    return describe_pairs(pairs, names).select("name_a", "name_b", "distance", "records_a", "records_b")
 
 
 def name_groups(landing: DataFrame) -> DataFrame:
