@@ -20,6 +20,7 @@ from txlake.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, quality_model
 from txlake.llm.scratch import Scratch, stored
 from txlake.llm.substring_dedup import remove_repeated_passages
 from txlake.llm.tables import read_table
+from txlake.llm.task_memory import small_batches
 from txlake.session import build_session
 
 
@@ -37,7 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts are copies of nothing and stay. Of rows that share an id, null being one, one stays.
     """
-    kept = keep_one_per_group(docs, near_duplicate_groups(docs))
+    with small_batches(spark):
+        kept = keep_one_per_group(docs, near_duplicate_groups(docs))
     repeats_an_id = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept.dropDuplicates(["doc_id"]) if repeats_an_id else kept
 
@@ -47,7 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes, as repeated rows do. Null, empty and short texts stay as they are.
     """
-    cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    with small_batches(spark):
+        cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("given")))
     was_cut = F.col("n_removed") > 0
     columns = {name: F.col("given")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -66,7 +69,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each row is packed, repeated or not, and a null or empty text is one token.
     """
-    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
+    with small_batches(spark):
+        return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txlake.llm.scratch import Scratch, join_by_id, stored
 from txlake.llm.skip_join import spanning_links
 from txlake.llm.tables import NO_ID, contents, document_key, unwrapped, wrapped
+from txlake.llm.task_memory import releasing_memory
 from txlake.llm.windows import KEY_BASE, RollingHash, repeated_windows, rows_of, word_symbols
 from txlake.operators.components import describe_components
 from txlake.operators.skew import lookup
@@ -32,6 +33,7 @@ def _shingle_sets(texts: DataFrame, width: int, wanted: Column) -> DataFrame:
     The set's ``tokens`` are given only where that digest is the ``wanted`` one.
     """
 
+    @releasing_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash(KEY_BASE)
         for rows in batched(rows_of(batches), 512):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txlake.llm.scratch import Scratch
 from txlake.llm.tables import text_bytes
+from txlake.llm.task_memory import releasing_memory
 from txlake.llm.windows import KEY_BASE, rows_of, word_symbols
 
 _REPEAT_KINDS, _NO_WORDS = word_symbols(b"<doubled-word> <repeated-triple>"), word_symbols(b"<no-words>")
@@ -81,6 +82,7 @@ class QualityModel:
         shape = self.training.bucket_bits, self.training.longest_ngram
 
         @F.arrow_udf("double")
+        @releasing_memory
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 texts = rows_of([pa.record_batch({"content": batch})])
@@ -142,6 +144,7 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     Other columns are ignored.
     """
 
+    @releasing_memory
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(rows_of(batches))
         model = fit([content for _, _, content in rows], [label for _, label, _ in rows], training)

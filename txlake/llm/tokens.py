@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from txlake.llm.task_memory import releasing_memory
 from txlake.llm.windows import ranges, rows_of
 
 # How many bytes of text a task encodes at a time, and how many encoded words it remembers.
@@ -126,6 +127,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, ending = Encoder(definition), np.array([end_id], "<u4").tobytes()
         for slab in _in_slabs(rows_of(batches)):
