@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from functools import wraps
@@ -21,14 +23,20 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def release_freed_memory() -> None:
+    """Hand back the free pages of Arrow's pool and of the C heap, which NumPy and the tokenizers use."""
+    pa.default_memory_pool().release_unused()
+    # By itself, glibc returns only the pages above the last block that is still in use.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def releasing_memory(task: Task) -> Task:
     """Give what a task has freed back to the system. Workers are reused, and would carry it through later stages."""
 
     @wraps(task)
     def run(batches: Iterator) -> Iterator:
         yield from task(batches)
-        # The system's pool is the C heap, which NumPy and the tokenizers use too.
-        for pool in pa.default_memory_pool(), pa.system_memory_pool():
-            pool.release_unused()
+        release_freed_memory()
 
     return run

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from txlake.llm.scratch import bucket_count
 from txlake.llm.spans import SPANS
+from txlake.llm.task_memory import releasing_memory
 
 # How many symbols a task hashes at a time, and how many windows it compares at a time.
 SLAB_SYMBOLS = 1 << 19
@@ -221,6 +222,7 @@ def repeated_windows(pieces: DataFrame, symbols_of: Symbols, width: int, windows
     buckets = bucket_count(pieces.sparkSession, windows, least=20_000, most=BUCKET_WINDOWS)
     routing = Routing(buckets)
 
+    @releasing_memory
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key_hash, route_hash = RollingHash(KEY_BASE), RollingHash(ROUTE_BASE)
         for symbols, firsts, doc_ids, starts in slabs(rows_of(batches), symbols_of, width):
