@@ -87,6 +87,16 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
+@pytest.mark.parametrize("added", [[], ["ab"]])
+def test_words_in_any_alphabet_keep_their_ids_also_when_an_added_token_is_a_word(tokenizer_path, added):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.add_tokens(added)
+    texts = [f"{c}{c} ab{c}\n{c}about \n\nx{c}" for c in map(chr, range(0x600))]
+    found = Encoder(tokenizer.to_str()).encode([text.encode() for text in texts])
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 def test_sequences_give_every_document_back(spark, tokenizer_path):
     texts, tokenizer = mixed_texts(), Tokenizer.from_file(tokenizer_path)
     pieces = tokenize_pieces(with_clashing_columns(documents(spark, texts)), tokenizer_path, 256)

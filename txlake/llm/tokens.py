@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 from pathlib import Path
@@ -20,9 +22,17 @@ from txlake.llm.task_memory import releasing_memory
 from txlake.llm.windows import ranges, rows_of
 
 # How many bytes of text a task encodes at a time, and how many encoded words it remembers.
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 2 << 20
 CACHED_WORDS = 600_000
 
+# Byte-level BPE writes these bytes as the characters of the same number, and the others, in order, from U+0100.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SHIFTED_BYTES = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
+_ALPHABET = "".join(chr(0x100 + SHIFTED_BYTES.index(byte) if byte in SHIFTED_BYTES else byte) for byte in range(256))
+
+# Latin, Greek or Cyrillic letters after at most one space, which the byte-level splitter always leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+
 
 def _encodes_by_word(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, whose tokens cover every byte and never reach past the end of a word."""
@@ -51,7 +61,9 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         # A byte-level token is written with one character for each of its bytes.
         lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        lengths |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        added = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        lengths |= {number: len(token.encode()) for number, token in added.items()}
+        self._has_added_words = any(map(_PLAIN_WORD.fullmatch, added.values()))
         self._token_bytes = np.zeros(max(lengths) + 1, np.int64)
         self._token_bytes[list(lengths)] = list(lengths.values())
 
@@ -69,8 +81,9 @@ class Encoder:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in distinct if word not in self._known], 256):
-            self._learn(new)
+        new = [word for word in distinct if word not in self._known]
+        for mixed in batched(new if self._has_added_words else self._learn_plain(new), 256):
+            self._learn(mixed)
         encoded = list(map(self._known.__getitem__, distinct))
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         which = words.indices.to_numpy()
@@ -78,6 +91,17 @@ class Encoder:
         before = np.r_[0, np.cumsum(counts[which])]
         return np.split(ids, before[np.searchsorted(edges, text_edges[1:-1])])
 
+    def _learn_plain(self, words: Sequence[bytes]) -> list[bytes]:
+        """Give the words that need no splitting straight to the BPE model, at half the cost. Returns the others."""
+        merge, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if _PLAIN_WORD.fullmatch(word.decode()):
+                spelling, _ = charmap_decode(word, "strict", _ALPHABET)
+                self._known[word] = array("I", [token.id for token in merge(spelling)]).tobytes()
+            else:
+                others.append(word)
+        return others
+
     def _learn(self, words: Sequence[bytes]) -> None:
         """Encode many words in one call, and tell their ids apart by the bytes that these cover."""
         split = [[word.decode() for word in words]]
@@ -89,13 +113,16 @@ class Encoder:
 
     @staticmethod
     def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-        """Where no token can span: before white space or a stop that ends a word, and before a word's own space."""
-        space, visible = data == ord(" "), (data > 0x20) & (data < 0x7F)
+        """Where no token can span: after a word, before its own space, and around the line feed that leads to it."""
+        space, line_feed, visible = data == ord(" "), data == ord("\n"), (data > 0x20) & (data < 0x7F)
         letter = (data | 0x20) - np.uint8(ord("a")) < 26
         edge = np.zeros(len(data) + 1, bool)
-        edge[1:-1] = (space | (data == ord("\n")))[1:] & visible[:-1]
+        edge[1:-1] = (space | line_feed)[1:] & visible[:-1]
         edge[1:-1] |= ((data == ord(",")) | (data == ord(".")))[1:] & letter[:-1]
-        edge[:-2] |= space[:-1] & letter[1:]
+        # White space at the end of a text doesn't lead to the first word of the next.
+        letter[text_edges[text_edges < len(data)]] = False
+        edge[1:-1] |= line_feed[:-1] & letter[1:]
+        edge[:-2] |= (space | line_feed)[:-1] & letter[1:]
         edge[text_edges] = True
         return np.flatnonzero(edge)
 

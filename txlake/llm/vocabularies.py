@@ -11,10 +11,8 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from txlake.llm.tokens import Encoder
+from txlake.llm.tokens import SHIFTED_BYTES, Encoder
 
-# Byte-level BPE writes these bytes as the characters of the same number, and the others, in order, from U+0100.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # SentencePiece writes a space as this character.
 _PIECE_SPACE = "▁"
 
@@ -47,7 +45,7 @@ def byte_level(definition: str) -> Vocabulary:
     plain = json.loads(definition)
     plain["added_tokens"] = [token for token in plain.get("added_tokens") or [] if not token["special"]]
     encoder = Encoder(json.dumps(plain))
-    to_latin = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE_BYTES)), 0x100))
+    to_latin = dict(enumerate(SHIFTED_BYTES, 0x100))
     entries = {number: entry.translate(to_latin).encode("latin-1") for entry, number in plain["model"]["vocab"].items()}
     entries |= {token["id"]: token["content"].encode() for token in plain["added_tokens"]}
     spellings = pa.array([entries.get(number, b"") for number in range(max(entries) + 1)], pa.large_binary())
