@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings, tuples
-from txlake.plans.landing import drops
+from tests.support import AS_IF_LARGE, assert_same_rows, deliver, frame, settings, tuples
+from txlake.plans.landing import drops, queries
 from txlake.sources.files import file_key
 from txlake.sources.tables import LANDING_COLUMNS
 
@@ -48,4 +49,36 @@ def test_files_read_in_splits_equal_files_read_whole(spark, tmp_path: Path, spli
     assert_same_rows(rows, tuples(drops.readable_rows(whole)))
     assert_same_rows(malformed, tuples(drops.malformed_lines(whole)))
     refused = decoded.dropna(subset="refusal").select("file_id", "refusal")
-    assert_same_rows(refused, [*tuples(drops.refused_files(whole)), ("8", "no readable header")])
+    assert_same_rows(refused, tuples(drops.refused_files(whole)))
+    assert ("8", "no readable header") in tuples(refused)
+
+
+def test_large_files_come_in_bounded_parts_that_give_the_same_results(spark, tmp_path: Path, monkeypatch):
+    for number, content in enumerate(FILES):
+        (tmp_path / f"drop {number}.csv").write_bytes(content)
+    monkeypatch.setattr(drops, "PART_LINES", 7)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        in_parts = drops.read_folder(spark, str(tmp_path), whole_bytes=2)
+    whole = drops.read_folder(spark, str(tmp_path))
+
+    assert in_parts.agg(F.max(F.size(F.split("content", "\n")))).first()[0] == 1 + 7
+    assert drops.check_against_feed(in_parts).count() == len(FILES)
+    for result in drops.readable_rows, drops.malformed_lines, drops.refused_files, drops.check_against_feed:
+        assert_same_rows(result(in_parts), tuples(result(whole)))
+
+
+def test_a_large_file_is_folded_into_the_summary_once_and_never_read_again(spark, tmp_path: Path, into, monkeypatch):
+    folder = tmp_path / "drops"
+    folder.mkdir()
+    (folder / "large.csv").write_bytes(HEADER + b"\n1,Sol,c1,2022-01-01" * 5_000)
+    deliver(tmp_path, "landing_transactions", [{"id": "0", "name": "Sol", "created_at": "2022-01-01"}])
+    monkeypatch.setattr(drops, "read_folder", partial(drops.read_folder, whole_bytes=100))
+
+    def refreshed() -> list[tuple]:
+        summary = queries.incremental_summary_refresh(spark, str(tmp_path), into, str(folder))
+        return tuples(summary.select("total_records"))
+
+    assert refreshed() == [(5_001,)]
+    (folder / "small.csv").write_bytes(HEADER + b"\n2,Sol,c1,2022-01-01")
+    monkeypatch.setattr(drops, "scan_folder", lambda *_: pytest.fail("The large file was read again"))
+    assert refreshed() == [(5_002,)]

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,21 +70,18 @@ class DropFolderJob:
     def _claim_new_files(self, folder: str) -> None:
         files = drops.scan_folder(self._spark, folder)
         # Spark lists an empty file but gives no row for it, so the listing decides what has arrived.
-        paths = self._paths([file_key(uri) for uri in files.inputFiles()])
+        paths = drops.path_table(self._spark, map(file_key, files.inputFiles()))
         claimed = [self._decoded.read_batch(batch) for batch in self._decoded.batches if batch not in self._log.batches]
         for known in [*claimed, self._log.read()] if self._log.batches else claimed:
             paths = paths.join(known.select("path").distinct(), "path", "left_anti")
         loads = list(batched(sorted(paths.toArrow()["path"].to_pylist()), FILES_PER_LOAD))
         # The very first run creates the tables, even from no files.
         for new in loads if loads or self._decoded.batches else [()]:
-            decoded = drops.decode(files.where(in_files(new)), self._paths(new))
+            decoded = drops.decode(files.where(in_files(new)), drops.path_table(self._spark, new))
             number = F.regexp_extract("path", r"/(-?\d+)\.\w+\z", 1).try_cast("long")
             identified = decoded.withColumn("file_id", F.coalesce(number, F.xxhash64("path")))
             self._decoded.append(identified, f"load-{len(self._decoded.batches)}")
 
-    def _paths(self, paths: Sequence[str]) -> DataFrame:
-        return self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-
     def _finish(self, batch: str) -> None:
         lines = self._decoded.read_batch(batch)
         loaded = lines.where(F.isnotnull("line") & F.isnull("problem"))

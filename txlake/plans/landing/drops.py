@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,15 @@ from txlake.functions.money import parse_amount
 from txlake.functions.text import strip
 from txlake.operators.skew import HotKeys, lookup
 from txlake.sources.alerts import write_alerts
-from txlake.sources.files import scanned_file
+from txlake.sources.files import file_key, in_files, scanned_file
 from txlake.sources.parquet import replace_folder
 from txlake.sources.tables import LANDING_COLUMNS, REQUIRED_LANDING_COLUMNS
 from txlake.workspace import in_parallel, materialize
 
+# A larger file than this is read in splits, and handed on in parts of so many lines.
+WHOLE_FILE_BYTES = 16 << 20
+PART_LINES = 2_048
+
 _CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 _SPLIT = ("path", "split")
 
@@ -28,18 +34,83 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep="\n", **_CSV_FILES)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder, one row each like ``landing_files``. A file's id is the hash of its path.
+def path_table(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Paths from a folder's listing, as a column ``path``."""
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
+def _lines_and_splits(scan: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The non-empty lines of a ``scan_folder``, and for each split its file's header as ``content`` and a ``shift``.
 
-    Each file must fit a task; ``decode`` takes larger ones.
+    Each of the ``paths`` also gets such a row without a split, so that a file without lines has one too.
     """
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
-    return spark.read.load(folder, "binaryFile", **_CSV_FILES).select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        in_utc.alias("landed_at"),
-        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "").alias("content"),
+    line, split = F.rtrim(F.make_valid_utf8("value"), F.lit("\r")), F.col("_metadata.file_block_start")
+    filled = scan.select(scanned_file().alias("path"), split.alias("split"), line.alias("line")).where("line != ''")
+    # Within a split these numbers are consecutive and follow the file.
+    lines = materialize(filled.withColumn("position", F.monotonically_increasing_id()), "dropped-lines")
+
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"), F.min("position").alias("first"), F.min_by("line", "position").alias("first_line")
     )
+    in_file = Window.partitionBy("path").orderBy(F.asc_nulls_last("split"))
+    return lines, splits.unionByName(paths, allowMissingColumns=True).select(
+        *_SPLIT,
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first")).alias("shift"),
+        F.first("first_line").over(in_file).alias("content"),
+    )
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The data lines of the given ``splits``, each with its split's columns and its ``line_number`` in the file."""
+    located = lookup(lines, splits, _SPLIT, "inner", hot=HotKeys(_SPLIT))
+    return located.withColumn("line_number", F.col("position") + F.col("shift")).where("line_number > 0")
+
+
+def _in_parts(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """Each of the ``files``, found by its ``path``, as its header alone and then as parts that repeat that header."""
+    lines, splits = _lines_and_splits(scan, files.select("path"))
+    splits, kept = materialize(splits.join(files, "path"), "dropped-headers"), files.drop("path").columns
+    body = F.sort_array(F.collect_list(F.struct("line_number", "line")))["line"]
+    parts = _numbered(lines, splits).groupBy(*kept, F.expr(f"line_number DIV {PART_LINES}").alias("part")).agg(
+        F.concat_ws("\n", F.first("content"), body).alias("content"), (F.min("line_number") - 1).alias("lines_before")
+    )
+    headers = splits.where(F.isnull("split")).select(*kept, "content")
+    return headers.unionByName(parts.drop("part"), allowMissingColumns=True)
+
+
+def read_folder(
+    spark: SparkSession, folder: str, loaded: DataFrame | None = None, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The CSV files under a folder as rows like ``landing_files``, but for those whose ``file_id`` is ``loaded``.
+
+    A file's id is the hash of its path. An empty file has a null ``content`` and ``landed_at``. A file of more than
+    ``whole_bytes`` is read by many tasks and gives many rows: one for its header, and parts that each begin with the
+    header and count the data ``lines_before`` them. The functions here give the same results for either form.
+    """
+    scan = spark.read.load(folder, "binaryFile", **_CSV_FILES)
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
+    file_id, is_large = F.xxhash64("path").alias("file_id"), F.col("_metadata.file_size") > whole_bytes
+    identity = file_id, F.col("_metadata.file_name").alias("file_name"), in_utc.alias("landed_at")
+
+    def new(files: DataFrame) -> DataFrame:
+        return files if loaded is None else files.join(loaded, "file_id", "left_anti")
+
+    content = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\\A\ufeff", "").alias("content")
+    # Spark lists an empty file but gives no row for it.
+    empty = path_table(spark, map(file_key, scan.inputFiles())).subtract(scan.select(scanned_file()))
+    empty = empty.select(file_id, F.substring_index("path", "/", -1).alias("file_name"))
+    whole = new(scan.where(~is_large).select(*identity, content).unionByName(empty, allowMissingColumns=True))
+
+    large = new(scan.where(is_large).select(*identity, scanned_file().alias("path")))
+    if not (paths := large.select("path").toArrow()["path"].to_pylist()):
+        return whole
+    parts = _in_parts(scan_folder(spark, folder).where(in_files(paths)), large)
+    return whole.unionByName(materialize(parts, "dropped-parts"), allowMissingColumns=True)
+
+
+def _lines_before(files: DataFrame) -> Column:
+    """Null on exactly one row of each file: the whole file, or the header of one that comes in parts."""
+    return F.col("lines_before") if "lines_before" in files.columns else F.lit(None).cast("long")
 
 
 def _with_headers(files: DataFrame) -> DataFrame:
@@ -99,8 +170,9 @@ def _parsed_lines(headed: DataFrame, keep: list[str], every_file: bool = False)
     """
     layout, explode = _layout(), F.posexplode_outer if every_file else F.posexplode
     data_lines = explode(F.when(F.isnull("refusal"), _data_lines())).alias("_index", "line")
-    lines = headed.withColumns(layout).select(*keep, *layout, data_lines)
-    return _with_values(lines.withColumn("line_number", F.col("_index") + 1), keep)
+    before = F.coalesce(_lines_before(headed), F.lit(0)).alias("_before")
+    lines = headed.withColumns(layout).select(*keep, *layout, before, data_lines)
+    return _with_values(lines.withColumn("line_number", F.col("_before") + F.col("_index") + 1), keep)
 
 
 def decode(scan: DataFrame, paths: DataFrame) -> DataFrame:
@@ -110,27 +182,10 @@ def decode(scan: DataFrame, paths: DataFrame) -> DataFrame:
     line with its values or its ``problem``. A file of any size is read by as many tasks as it has splits: one row
     per split is enough to find the header and the line numbers, and the lines then fetch that row.
     """
-    line, split = F.rtrim(F.make_valid_utf8("value"), F.lit("\r")), F.col("_metadata.file_block_start")
-    filled = scan.select(scanned_file().alias("path"), split.alias("split"), line.alias("line")).where("line != ''")
-    # Within a split these numbers are consecutive and follow the file.
-    lines = materialize(filled.withColumn("position", F.monotonically_increasing_id()), "dropped-lines")
-
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"), F.min("position").alias("first"), F.min_by("line", "position").alias("first_line")
-    )
-    in_file = Window.partitionBy("path").orderBy(F.asc_nulls_last("split"))
-    placed = splits.unionByName(paths, allowMissingColumns=True).select(
-        *_SPLIT,
-        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first")).alias("shift"),
-        F.first("first_line").over(in_file).alias("content"),
-    )
-    layout = _layout()
-    headed = _with_headers(placed).withColumns(layout)
+    (lines, splits), layout = _lines_and_splits(scan, paths), _layout()
+    headed = _with_headers(splits).withColumns(layout)
     headed = materialize(headed.select(*_SPLIT, "shift", "refusal", *layout), "dropped-headers")
-
-    located = lookup(lines, headed.where(F.isnull("refusal")), _SPLIT, "inner", hot=HotKeys(_SPLIT))
-    data_lines = located.withColumn("line_number", F.col("position") + F.col("shift")).where("line_number > 0")
-    files = headed.where(F.isnull("split"))
+    data_lines, files = _numbered(lines, headed.where(F.isnull("refusal"))), headed.where(F.isnull("split"))
     return _with_values(data_lines.unionByName(files, allowMissingColumns=True), ["path", "refusal"])
 
 
@@ -148,7 +203,8 @@ def malformed_lines(files: DataFrame) -> DataFrame:
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The files whose header makes them unusable, with the reason."""
-    return _with_headers(files).dropna(subset="refusal").select("file_id", F.col("refusal").alias("reason"))
+    headed = _with_headers(files.where(_lines_before(files).isNull()))
+    return headed.dropna(subset="refusal").select("file_id", F.col("refusal").alias("reason"))
 
 
 @dataclass(frozen=True)
@@ -159,7 +215,7 @@ class IngestedDrops:
 
 
 def ingest(files: DataFrame, folder: str) -> IngestedDrops:
-    """Store the readable rows, and beside them whatever couldn't be read. No step shuffles."""
+    """Store the readable rows, and beside them whatever couldn't be read. Decoding needs no shuffle."""
     stored = in_parallel(
         files.sparkSession,
         lambda: replace_folder(readable_rows(files), f"{folder}/rows"),
@@ -174,10 +230,10 @@ def check_against_feed(files: DataFrame) -> DataFrame:
 
     A file is critical if it would be refused. Its values can't be located, so their counts are null.
     """
-    headed = _with_headers(files).withColumns(
-        {"critical": F.isnotnull("refusal"), "data_lines": F.size(_data_lines()).cast("long")}
-    )
-    per_file = ["file_id", "missing_columns", "added_columns", "repeated_columns", "critical", "data_lines"]
+    critical = F.isnotnull("refusal")
+    unparsed = F.when(critical, F.size(_data_lines())).otherwise(0)
+    headed = _with_headers(files).withColumns({"critical": critical, "unparsed": unparsed})
+    per_file = ["file_id", "missing_columns", "added_columns", "repeated_columns", "critical"]
     well_formed = F.isnull("problem")
     faults = {
         "malformed_lines": ~well_formed,
@@ -185,7 +241,8 @@ def check_against_feed(files: DataFrame) -> DataFrame:
         "bad_amounts": well_formed & F.isnotnull("amount") & parse_amount("amount").isNull(),
     }
     counts = (F.when(~F.col("critical"), F.count_if(fault)).alias(name) for name, fault in faults.items())
-    return _parsed_lines(headed, per_file, every_file=True).groupBy(*per_file).agg(*counts)
+    data_lines = (F.count("line") + F.sum("unparsed")).alias("data_lines")
+    return _parsed_lines(headed, [*per_file, "unparsed"], every_file=True).groupBy(*per_file).agg(data_lines, *counts)
 
 
 def check_and_alert(files: DataFrame, report_path: str, alerts_path: str) -> DataFrame:

@@ -16,9 +16,11 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).read("landing_transactions")
 
 
-def _files(spark: SparkSession, data_dir: str, drop_folder: str | None) -> DataFrame:
-    """The CSV files under ``drop_folder``, or else those that the table ``landing_files`` holds."""
-    return drops.read_folder(spark, drop_folder) if drop_folder else Sources(spark, data_dir).read("landing_files")
+def _files(spark: SparkSession, data_dir: str, drop_folder: str | None, loaded: DataFrame | None = None) -> DataFrame:
+    """The CSV files under ``drop_folder`` that aren't ``loaded``, or else those that the table ``landing_files`` holds."""
+    if drop_folder:
+        return drops.read_folder(spark, drop_folder, loaded)
+    return Sources(spark, data_dir).read("landing_files")
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def incremental_summary_refresh(
     into = into or Destination.scratch(spark)
     stored = IncrementalSummary(spark, into.path("incremental_summary"))
     stored.initialize(_landing(spark, data_dir))
-    stored.refresh(_files(spark, data_dir, drop_folder))
+    stored.refresh(_files(spark, data_dir, drop_folder, stored.loaded_files()))
     return stored.read()
 
 

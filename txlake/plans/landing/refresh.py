@@ -34,6 +34,10 @@ class IncrementalSummary:
             self._add(history, _HISTORY)
             self._loaded.append(history.sparkSession.range(0).toDF("file_id"), _HISTORY)
 
+    def loaded_files(self) -> DataFrame:
+        """The ``file_id`` of every file that the summary holds."""
+        return self._loaded.read()
+
     def refresh(self, files: DataFrame) -> None:
         """Add the files whose ``file_id`` isn't loaded yet."""
         if not self._loaded.batches:
@@ -41,7 +45,7 @@ class IncrementalSummary:
         while True:
             batch = f"drops-{len(self._loaded.batches)}"
             resumed = batch in self._claimed.batches
-            pending = files.select("file_id").join(self._loaded.read(), "file_id", "left_anti")
+            pending = files.select("file_id").join(self.loaded_files(), "file_id", "left_anti").distinct()
             if not resumed and pending.isEmpty():
                 return
             claimed = self._claimed.append(pending, batch)
