@@ -12,7 +12,7 @@ from tests.support import frame, physical_plan, tuples
 from txlake.sources import parquet
 from txlake.sources.catalog import publish, register_table
 from txlake.sources.dated import DatedTable
-from txlake.sources.parquet import Version, replace_folder, write_partitioned
+from txlake.sources.parquet import Draft, Version, current_folder, replace_folder, write_partitioned
 
 
 @pytest.fixture
@@ -86,3 +86,18 @@ def test_a_plain_folder_is_put_back_if_its_successor_cannot_be_moved_in(spark, i
     with pytest.raises(ZeroDivisionError):
         replace_folder(spark.range(2), into.folder)
     assert tuples(spark.read.parquet(into.folder)) == [(0,)]
+
+
+def test_a_swap_killed_between_its_renames_stays_readable_and_is_finished_by_the_next_write(spark, into, monkeypatch):
+    path, move = into.path("day=1"), parquet.move
+    for rows in 1, 2:
+        replace_folder(spark.range(rows), path)
+    Draft.write(spark.range(9), path)
+    with monkeypatch.context() as killed, pytest.raises(ZeroDivisionError):
+        killed.setattr(parquet, "move", lambda *paths: 1 / 0 if paths[-1] == path else move(*paths))
+        replace_folder(spark.range(3), path)
+
+    assert not Path(path).exists() and spark.read.parquet(current_folder(spark, path)).count() == 3
+    assert current_folder(spark, into.path("day")) == into.path("day")
+    Draft.write(spark.range(4), path)
+    assert spark.read.parquet(path).count() == 3

@@ -117,6 +117,18 @@ def test_inactivity_model_with_one_class(spark, into, label):
     assert tuples(scored) == [(1, 1 - label, label)]
 
 
+def test_a_model_replaces_an_earlier_one_but_no_other_files(spark, tmp_path):
+    def dataset(label: int):
+        behaviour = dict.fromkeys(inactivity.BEHAVIOUR, 1)
+        return frame(spark, [{**behaviour, "went_quiet": label}], BEHAVIOUR)
+
+    for label in 0, 1:
+        inactivity.train(dataset(label), str(tmp_path / "model"))
+    assert inactivity.score(dataset(0), str(tmp_path / "model")).first()["probability"] == 1
+    with pytest.raises(FileExistsError):
+        inactivity.train(dataset(0), str(tmp_path))
+
+
 def test_inactivity_model_with_nobody_to_score(spark, into):
     assert tuples(inactivity.train_and_score(frame(spark, [], BEHAVIOUR), date(2022, 11, 1), into.folder)) == []
 

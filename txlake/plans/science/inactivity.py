@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.plans.science.features import QUIET_DAYS
-from txlake.sources.parquet import replace_folder
+from txlake.sources.files import touch
+from txlake.sources.parquet import current_folder, new_draft_folder, replace_folder, swap_in
 from txlake.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -27,17 +28,25 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
 
 
 def train(dataset: DataFrame, model_path: str) -> None:
-    """Fit and save the model. Equal behaviours are merged into weighted rows, so iterations stay cheap."""
+    """Fit and save the model. Equal behaviours are merged into weighted rows, so iterations stay cheap.
+
+    The previous model serves until the new one is saved whole. A path that holds anything else is refused.
+    """
+    spark = dataset.sparkSession
+    draft = new_draft_folder(spark, model_path)
     with cached(_with_inputs(dataset.groupBy(*BEHAVIOUR, "went_quiet").count())) as examples:
         if examples.isEmpty():
             raise ValueError("No customer has a cut-off early enough to learn from")
         estimator = LogisticRegression(labelCol="went_quiet", weightCol="count", regParam=0.01, maxIter=50, tol=1e-5)
-        estimator.fit(examples).write().overwrite().save(model_path)
+        estimator.fit(examples).save(draft)
+    touch(spark, f"{draft}/_SUCCESS")
+    swap_in(spark, draft, model_path)
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the ``probability`` of going quiet under a saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_inputs(rows))
+    model = LogisticRegressionModel.load(current_folder(rows.sparkSession, model_path))
+    scored = model.transform(_with_inputs(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.operators.kmeans import fit_centres, nearest_centre, squared_distance
-from txlake.sources.parquet import replace_folder
+from txlake.sources.parquet import current_folder, replace_folder
 from txlake.workspace import materialize
 
 VARIABLES = ("recency_days", "transactions", "spend", "products")
@@ -65,7 +65,7 @@ class SegmentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
-        saved = json.loads(spark.read.schema("json string").parquet(path).first()["json"])
+        saved = json.loads(spark.read.schema("json string").parquet(current_folder(spark, path)).first()["json"])
         return cls(Scaling(**saved["scaling"]), saved["centres"])
 
     def assign(self, features: DataFrame) -> DataFrame:

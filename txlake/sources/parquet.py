@@ -15,6 +15,7 @@ from txlake.sources.files import children, exists, full_uri, move, require_repla
 VERSIONS = "_versions"
 VERSION_FOLDER = re.compile(r"/version-(\d{8})-[0-9a-f]{8}\Z")
 _ACCEPTED = "_ACCEPTED"
+_SUPERSEDED = "-superseded"
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -53,6 +54,48 @@ class Version:
         touch(self.rows.sparkSession, f"{self.folder}/{_ACCEPTED}")
 
 
+def _draft_prefix(spark: SparkSession, path: str) -> str:
+    parent, _, name = full_uri(spark, path).rpartition("/")
+    return f"{parent}/{VERSIONS}/{name.replace('=', '-')}-"
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where the result for a fixed ``path`` lies: there, unless a swap stands between its two renames.
+
+    Only then does a draft lie beside the version that it superseded, and that draft is complete and checked.
+    """
+    if exists(spark, path):
+        return path
+    versions, _, name = _draft_prefix(spark, path).rpartition("/")
+    held = {child.rpartition("/")[2] for child in children(spark, versions)}
+    drafts = (draft for draft in sorted(held) if re.fullmatch(f"{re.escape(name)}[0-9a-f]{{32}}", draft))
+    return next((f"{versions}/{draft}" for draft in drafts if draft + _SUPERSEDED in held), path)
+
+
+def new_draft_folder(spark: SparkSession, path: str) -> str:
+    """An unused folder for the next contents of ``path``, after finishing any swap that a killed process left.
+
+    A ``path`` that holds anything but an earlier result is refused.
+    """
+    if (stranded := current_folder(spark, path)) != path:
+        move(spark, stranded, path)
+    require_replaceable(spark, path)
+    return _draft_prefix(spark, path) + uuid.uuid4().hex
+
+
+def swap_in(spark: SparkSession, folder: str, path: str) -> None:
+    """Move a draft's ``folder`` to ``path`` by two renames. The previous one is kept, and put back if that fails."""
+    superseded = folder + _SUPERSEDED
+    if exists(spark, path):
+        move(spark, path, superseded)
+    try:
+        move(spark, folder, path)
+    finally:
+        if not exists(spark, path) and exists(spark, superseded):
+            move(spark, superseded, path)
+    spark.catalog.refreshByPath(path)
+
+
 @dataclass(frozen=True)
 class Draft:
     """New contents for a folder that is read by its fixed ``path``. The ``rows`` can be checked before they count."""
@@ -63,24 +106,12 @@ class Draft:
 
     @classmethod
     def write(cls, rows: DataFrame, path: str, partitioned_by: str | None = None) -> Draft:
-        """A ``path`` that holds anything but an earlier result is refused."""
-        require_replaceable(rows.sparkSession, path)
-        parent, _, name = full_uri(rows.sparkSession, path).rpartition("/")
-        folder = f"{parent}/{VERSIONS}/{name.replace('=', '-')}-{uuid.uuid4().hex}"
+        folder = new_draft_folder(rows.sparkSession, path)
         marked_writer(rows).parquet(folder, partitionBy=partitioned_by)
         return cls(_read_back(rows, folder), folder, path)
 
     def commit(self) -> DataFrame:
-        """Swap this version in by two renames. The previous one is kept, and put back if the second fails."""
-        spark, superseded = self.rows.sparkSession, f"{self.folder}-superseded"
-        if exists(spark, self.path):
-            move(spark, self.path, superseded)
-        try:
-            move(spark, self.folder, self.path)
-        finally:
-            if not exists(spark, self.path) and exists(spark, superseded):
-                move(spark, superseded, self.path)
-        spark.catalog.refreshByPath(self.path)
+        swap_in(self.rows.sparkSession, self.folder, self.path)
         return _read_back(self.rows, self.path)
 
 
