@@ -17,7 +17,7 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str, drop_folder: str | None, loaded: DataFrame | None = None) -> DataFrame:
-    """The CSV files under ``drop_folder`` that aren't ``loaded``, or else those that the table ``landing_files`` holds."""
+    """The CSV files under ``drop_folder`` that aren't ``loaded``, or else the table ``landing_files``."""
     if drop_folder:
         return drops.read_folder(spark, drop_folder, loaded)
     return Sources(spark, data_dir).read("landing_files")
