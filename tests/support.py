@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -123,3 +124,17 @@ def rows_scanned(spark: SparkSession, last_stages: int = 40) -> dict[int, int]:
     newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).take(last_stages)
     stages = map(newest_first.apply, range(newest_first.size()))
     return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows its jobs wrote to shuffles, from Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -50,13 +50,17 @@ def f2_utc_time() -> Column:
     return wall_clock_to_utc(F.col("transaction_date"), F2_TIME_ZONE)
 
 
+def global_id() -> Column:
+    return F.concat_ws(":", *KEY)
+
+
 def conform(aligned: DataFrame, mappings: Mappings, rates: DataFrame, all_versions: DataFrame) -> DataFrame:
     """Add the canonical columns to aligned rows. Only the customer lookup may need a shuffle.
 
     ``all_versions`` holds the rows before deduplication, where busy customers are cheaper to find.
     """
     priced = with_rates(mappings.translate(aligned, all_versions), rates, F.to_date("transaction_date"))
-    added = {"global_transaction_id": F.concat_ws(":", *KEY), "amount": home_amount("source_amount", 18)}
+    added = {"global_transaction_id": global_id(), "amount": home_amount("source_amount", 18)}
     return priced.withColumns(added).drop("rate", "rate_date")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +15,21 @@ from txlake.errors import require_equal
 from txlake.functions.dates import offset_text_to_utc
 from txlake.operators.dedup import latest_per_key
 from txlake.operators.digests import unmatched
+from txlake.operators.skew import is_small
 from txlake.plans.ingestion.changes import change_versions, live, snapshot_versions
-from txlake.plans.integration.canonical import COLUMNS, DERIVED, KEY, SCHEMA, Transactions, align, f2_utc_time
+from txlake.plans.integration.canonical import (
+    COLUMNS,
+    DERIVED,
+    KEY,
+    SCHEMA,
+    Transactions,
+    align,
+    f2_utc_time,
+    global_id,
+)
 from txlake.plans.integration.lineage import PROVENANCE, Conversions, ReferenceIndex, corrections
 from txlake.sources.batches import BatchTable, KeyedTable
-from txlake.sources.dated import DatedTable, Dates
+from txlake.sources.dated import PARTITION, DatedTable, Dates, by_date_and_key
 from txlake.workspace import in_parallel, materialize
 
 SILVER = "silver_transactions"
@@ -27,12 +38,27 @@ _VERSION = ["last_change_seq", "updated_at"]
 # Scans skip files by the first key, which the id narrows far better than the source system.
 _ID_FIRST = KEY[::-1]
 _DAY = "transaction_date"
+# This column follows from the key, so it is left out of shuffles.
+_GLOBAL_ID = "global_transaction_id"
 # The stored columns that don't come from the source.
-_DERIVED = {"global_transaction_id", *DERIVED, *PROVENANCE, "before", "revision"}
+_DERIVED = {_GLOBAL_ID, *DERIVED, *PROVENANCE, "before", "revision"}
+# What ranks a version, and the values that its canonical row takes from it unchanged.
+_ORIGIN = [*_VERSION, "deleted", *(name for name in COLUMNS if name not in {*_DERIVED, *KEY})]
 
 
-def _canonical_row() -> Column:
-    return F.when(~F.col("deleted"), F.struct(*COLUMNS)).cast(StructType.fromDDL(SCHEMA))
+def _canonical_row(**instead: Column) -> Column:
+    """The canonical columns as a struct, null for a delete. Any of them may be given other values ``instead``."""
+    deleted, *values = (instead.get(name, F.col(name)) for name in ("deleted", *COLUMNS))
+    return F.when(~deleted, F.struct(*values)).cast(StructType.fromDDL(SCHEMA))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """Each transaction's latest version. Of a source that repeats no id, such as a snapshot, only ids are shuffled."""
+    if is_small(versions):
+        return latest_per_key(versions, KEY, _VERSION)
+    repeating = versions.groupBy(*KEY).count().where("count > 1").select("source_system").distinct()
+    contested = F.col("source_system").isin([source for source, in repeating.collect()])
+    return latest_per_key(versions.where(contested), KEY, _VERSION).unionByName(versions.where(~contested))
 
 
 def source_versions(table: str, rows: DataFrame) -> DataFrame:
@@ -98,7 +124,7 @@ class TransactionStore:
         is_first, is_outdated = not self.batches, self.outdated_by(conversions)
         if is_first:
             nothing = F.lit(None).cast(StructType.fromDDL(SCHEMA))
-            deciding = latest_per_key(versions, KEY, _VERSION).withColumn("before", nothing)
+            deciding = _latest_versions(versions).withColumn("before", nothing)
             conformed = conversions.conform(deciding, versions)
         else:
             reached = self._reached_by(conversions) if is_outdated else []
@@ -123,18 +149,29 @@ class TransactionStore:
     def _conform_again(
         self, versions: DataFrame | None, reached: list[DataFrame], conversions: Conversions
     ) -> DataFrame:
-        """The rows to store for the transactions that ``versions`` or ``reached`` name, if they differ in anything."""
-        bronze = [name for name in self._rows.read().columns if name not in _DERIVED]
-        versions = self._rows.read().limit(0).select(bronze) if versions is None else versions
-        keys = materialize(reduce(DataFrame.union, reached, versions.select(*KEY)).distinct(), "touched-keys")
-        fingerprint = F.struct(*_VERSION, *DERIVED, *PROVENANCE)
-        stored = self._rows.rows_for(keys).select(*bronze, _canonical_row().alias("before"), fingerprint.alias("held"))
-        rivals = stored.unionByName(versions, allowMissingColumns=True)
-        deciding = latest_per_key(rivals, KEY, _VERSION, _before=F.max("before"), _held=F.max("held"))
-        deciding = materialize(deciding.select(*bronze, F.col("_before").alias("before"), "_held"), "deciding")
-        conformed = materialize(conversions.conform(deciding, deciding), "conformed")
+        """The rows to store for the transactions that ``versions`` or ``reached`` name, if they differ in anything.
+
+        The row that each replaces is put together last. Until then, only values that may be replaced travel twice.
+        """
+        nothing = self._rows.read().limit(0)
+        bronze = [name for name in nothing.columns if name not in _DERIVED]
+        arrived = (nothing if versions is None else versions).select(*KEY)
+        keys = materialize(reduce(DataFrame.union, reached, arrived).distinct(), "touched-keys")
+        derived, origin = F.struct(*DERIVED, *PROVENANCE), F.struct(*_ORIGIN)
+        deciding = self._rows.rows_for(keys, without=[_GLOBAL_ID, "before"]).select(*bronze, derived.alias("_held"))
+        if versions is not None:
+            rivals = deciding.withColumn("_origin", origin).unionByName(versions, allowMissingColumns=True)
+            deciding = latest_per_key(rivals, KEY, _VERSION, _derived=F.max("_held"), _was=F.max("_origin"))
+            deciding, origin = deciding.select(*bronze, F.col("_derived").alias("_held"), "_was"), F.col("_was")
+        deciding = materialize(deciding, "deciding")
+        conformed = materialize(conversions.conform(deciding, deciding).drop(_GLOBAL_ID), "conformed")
         require_equal("Transactions lost or multiplied", 0, unmatched(keys, conformed.select(*KEY)).count())
-        return conformed.where(~fingerprint.eqNullSafe(F.col("_held"))).drop("_held")
+
+        held = F.col("_held")
+        same = (F.col(name).eqNullSafe(origin[name]) for name in _VERSION)
+        changed = conformed.where(~reduce(and_, same, derived.eqNullSafe(held))).withColumn(_GLOBAL_ID, global_id())
+        before = _canonical_row(**{name: origin[name] for name in _ORIGIN}, **{name: held[name] for name in DERIVED})
+        return changed.withColumn("before", before).drop("_held", "_was")
 
 
 class SilverTable:
@@ -158,6 +195,26 @@ class SilverTable:
     def catch_up(self) -> None:
         """Apply the store's batches that the dates don't show yet."""
         for batch in self.store.batches[len(self._dated.batches) :]:
-            changes, dates = self.store.changes(batch), self.touched_dates([batch]) if self._dated.batches else ()
-            unchanged = self._dated.read(dates).join(changes, list(KEY), "left_anti")
-            self._dated.restate(unchanged.unionByName(changes.dropna(subset="after").select("after.*")), dates, batch)
+            dates = self.touched_dates([batch]) if self._dated.batches else ()
+            self._dated.restate_arranged(self._amended(dates, self.store.changes(batch)), dates, batch)
+
+    def _amended(self, dates: Dates, changes: DataFrame) -> DataFrame:
+        """The rows of ``dates`` after ``changes``, found in the one shuffle that arranges them for writing.
+
+        On each date, a transaction's stored row is followed by its removal and then by its new row. The last counts.
+        """
+        stored, removal, new = map(F.lit, range(3))
+        entries = (
+            self._dated.read(dates)
+            .withColumn("_step", stored)
+            .unionByName(changes.dropna(subset="after").select("after.*", new.alias("_step")))
+            .drop(_GLOBAL_ID)
+            .unionByName(
+                changes.dropna(subset="before").select(*KEY, f"before.{_DAY}", removal.alias("_step")),
+                allowMissingColumns=True,
+            )
+        )
+        arranged = by_date_and_key(entries.withColumn(PARTITION, F.to_date(_DAY)), _ID_FIRST)
+        following = F.lead("_step").over(Window.partitionBy(PARTITION, *_ID_FIRST).orderBy("_step"))
+        last = arranged.withColumn("_next", following).where(F.isnull("_next") & (F.col("_step") != removal))
+        return last.withColumn(_GLOBAL_ID, global_id())

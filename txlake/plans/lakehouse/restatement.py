@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.operators.digests import differing_columns
+from txlake.operators.sieve import Sieve
 from txlake.plans.integration.canonical import DERIVED, KEY
 from txlake.plans.integration.lineage import Conversions
 from txlake.plans.integration.store import SILVER, SilverTable
@@ -50,11 +51,14 @@ class Restatements:
 
     def with_first_values(self, silver: DataFrame) -> DataFrame:
         """Silver's derived values, with the ``previous_amount`` before any restatement and the ``changed_columns``."""
-        firsts = self.audit_trail().groupBy(*KEY).agg(F.min_by("before", "restatement").alias("first"))
+        trail = self.audit_trail()
+        firsts = trail.groupBy(*KEY).agg(F.min_by("before", "restatement").alias("first"))
         now = F.struct(*DERIVED)
         first = F.coalesce("first", now)
         changed = differing_columns(first, now, DERIVED).alias("changed_columns")
-        both = silver.join(firsts, list(KEY), "left")
+        restated = Sieve.of(trail.select(*KEY))
+        both = restated.passed(silver).join(firsts, list(KEY), "left")
+        both = both.unionByName(restated.stopped(silver), allowMissingColumns=True)
         return both.select(*KEY, *DERIVED, first["amount"].alias("previous_amount"), changed)
 
     def _restated_in(self, batch: str) -> DataFrame:

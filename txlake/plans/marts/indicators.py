@@ -12,21 +12,34 @@ from txlake.operators.subtotals import with_subtotals
 
 
 def monthly_kpis(transactions: DataFrame) -> DataFrame:
-    """Count, total, mean and active customers by month, source and channel, with subtotals and a grand total."""
+    """Count, total, mean and active customers by month, source and channel, with subtotals and a grand total.
+
+    A customer counts on their first row in each group and subtotal, so no row is shuffled once for every level.
+    """
     group = ["month_start", "source_system", "channel"]
     per_customer = (
         transactions.withColumn("month_start", month_start("transaction_date"))
         .groupBy(*group, "global_customer_id")
         .agg(F.count("*").alias("transactions"), total("amount").alias("amount"), F.count("amount").alias("amounts"))
     )
-    return with_subtotals(
-        per_customer,
+    previous = F.lag(F.struct(*group)).over(Window.partitionBy("global_customer_id").orderBy(*group))
+
+    def customers(level: int) -> Column:
+        same = F.isnotnull("previous")
+        for key in group[: len(group) - level]:
+            same &= F.col(key).eqNullSafe(F.col("previous")[key])
+        return F.count(F.when(~same, F.col("global_customer_id")))
+
+    by_level = {f"customers_{level}": customers(level) for level in range(len(group) + 1)}
+    rolled = with_subtotals(
+        per_customer.withColumn("previous", previous),
         group,
         count="transactions",
         total_amount=total("amount"),
         mean_amount=F.try_divide(total("amount").cast("double"), F.sum("amounts")),
-        active_customers=F.count_distinct("global_customer_id"),
+        **by_level,
     )
+    return rolled.withColumn("active_customers", F.array(*by_level)[F.col("rollup_level")]).drop(*by_level)
 
 
 def monthly_people(transactions: DataFrame, people: DataFrame) -> DataFrame:

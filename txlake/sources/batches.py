@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.operators.dedup import latest_per_key
+from txlake.operators.sieve import Sieve
 from txlake.operators.skew import estimated_bytes, is_small, join_null_safe
 from txlake.sources.files import matching_paths
 from txlake.sources.parquet import marked_writer
@@ -121,13 +122,23 @@ def occupied_ranges(rows: DataFrame, column: str) -> list[tuple[Column, Column]]
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys occur in a batch.
 
-    Restricting the first key to the ranges that the batch occupies lets the scan skip all other files.
+    Restricting the first key to the ranges that the batch occupies lets the scan skip all other files. Of the rest,
+    little more than the wanted rows is shuffled, even if the batch is too large to broadcast. Unless the batch has a
+    null key, the join is on plain equality, so that grouping its result by the keys takes no second shuffle.
     """
-    if not is_small(stored):
-        lead = F.col(keys[0])
-        ranges = (lead.between(first, last) for first, last in occupied_ranges(wanted, keys[0]))
-        stored = stored.where(reduce(or_, ranges, lead.isNull()))
-    return join_null_safe(stored, wanted.select(*keys), keys, "left_semi")
+    wanted = wanted.select(*keys)
+    if is_small(stored):
+        return join_null_safe(stored, wanted, keys, "left_semi")
+    lead = F.col(keys[0])
+    ranges = (lead.between(first, last) for first, last in occupied_ranges(wanted, keys[0]))
+    stored = stored.where(reduce(or_, ranges, lead.isNull()))
+    alike = (F.col(key).try_cast(stored.schema[key].dataType).alias(key) for key in keys)
+    stored = Sieve.of(wanted.select(*alike)).passed(stored)
+    if not wanted.where(reduce(or_, map(F.isnull, keys))).isEmpty():
+        return join_null_safe(stored, wanted, keys, "left_semi")
+    renamed = {key: f"_wanted_{key}" for key in keys}
+    same = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return stored.join(wanted.withColumnsRenamed(renamed), same, "left_semi")
 
 
 class KeyedTable:
@@ -170,9 +181,9 @@ class KeyedTable:
         base = self._files.read_folders(folders[:1])
         return self._settle(base, self._files.read_folders(folders[1:])) if folders[1:] else base
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        return self._latest(rows_with_keys(self._files.read(), wanted, self._keys))
+    def rows_for(self, wanted: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``. Doing ``without`` some columns narrows the shuffle."""
+        return self._latest(rows_with_keys(self._files.read().drop(*without), wanted, self._keys))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._order)

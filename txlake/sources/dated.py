@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from txlake.operators.skew import estimated_bytes, is_small
 from txlake.sources.batches import BatchTable
 from txlake.sources.catalog import register_dates
 from txlake.sources.files import matching_paths
@@ -18,6 +19,8 @@ from txlake.sources.parquet import arranged_by
 
 PARTITION = "business_date"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# One task sorts and writes about this much of the stored rows.
+_TASK_BYTES = 32 << 20
 
 Dates = Collection[date | None]
 
@@ -27,6 +30,17 @@ def on_dates(day: Column, dates: Dates) -> Column:
     return F.when(day.isNull(), None in dates).otherwise(day.isin([known for known in dates if known]))
 
 
+def by_date_and_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows dealt out so that one shuffle serves both a window over their date and ``keys``, and the write by date.
+
+    Ranges give each date few files, and cut a date with many rows between its keys.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if is_small(rows):
+        return rows.repartition(cores, PARTITION)
+    return rows.repartitionByRange(max(cores, estimated_bytes(rows) // _TASK_BYTES), PARTITION, *keys)
+
+
 class DatedTable:
     """Rows by the date of their ``time`` column. Restated dates go to new folders, so readers never see half a batch.
 
@@ -54,11 +68,15 @@ class DatedTable:
 
     def restate(self, rows: DataFrame, dates: Dates, batch: str) -> None:
         """Make ``rows`` all that the table holds on ``dates``, unless the batch is there already."""
+        dated = rows.select(*self._schema.names, F.to_date(self._time).alias(PARTITION))
+        self.restate_arranged(arranged_by(dated, PARTITION), dates, batch)
+
+    def restate_arranged(self, rows: DataFrame, dates: Dates, batch: str) -> None:
+        """``restate`` for rows that have their ``business_date`` and are dealt out by it already."""
         if batch in self.batches:
             return
         target = f"{self._path}/rows/{batch}-{uuid.uuid4().hex[:8]}"
-        dated = rows.select(*self._schema.names, F.to_date(self._time).alias(PARTITION))
-        arranged_by(dated, PARTITION).write.partitionBy(PARTITION).parquet(target)
+        rows.select(*self._schema.names, PARTITION).write.partitionBy(PARTITION).parquet(target)
         folders = {day: folder for day, folder in self._folders.items() if day not in dates}
         for folder in matching_paths(self._spark, f"{target}/{PARTITION}=*"):
             day = folder.rpartition("=")[2]
