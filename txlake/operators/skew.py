@@ -112,6 +112,18 @@ def lookup(
     ``hot`` may give those keys, or a table with the same key columns on which they are cheaper to find.
     ``how`` is inner, left, left_semi or left_anti.
     """
+    return salted_lookup(rows, dimension, keys, how, null_safe, hot)[0].drop(SALT)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    hot: HotKeys | DataFrame | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """A ``lookup`` that keeps any salt, and the columns it joined on. Grouping by those reuses the join's shuffle."""
     on = list(keys)
     if is_small(dimension):
         dimension = F.broadcast(dimension)
@@ -121,4 +133,4 @@ def lookup(
         if hot:
             rows, dimension, on = hot.spread(rows), hot.replicate(dimension), [*keys, SALT]
     joined = join_null_safe(rows, dimension, on, how) if null_safe else rows.join(dimension, on, how)
-    return joined.drop(SALT)
+    return joined, on

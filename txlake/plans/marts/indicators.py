@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.dates import month_start
 from txlake.functions.money import total, total_or_zero
-from txlake.operators.skew import lookup
+from txlake.operators.skew import find_hot_keys, salted_lookup
 from txlake.operators.subtotals import with_subtotals
 
 
@@ -70,16 +70,22 @@ def monthly_people(transactions: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def daily_operations(transactions: DataFrame, segments: DataFrame) -> DataFrame:
-    """Count, active customers and total by day, source, the customer's current segment and status."""
-    segments = segments.select(F.col("customer_id").alias("global_customer_id"), "customer_segment")
-    return (
-        lookup(transactions, segments, ["global_customer_id"])
-        .groupBy(F.to_date("transaction_date").alias("business_date"), "source_system", "customer_segment", "status")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_distinct("global_customer_id").alias("active_customers"),
-            total("amount").alias("total_amount"),
-        )
+    """Count, active customers and total by day, source, the customer's current segment and status.
+
+    The lookup of the segment brings each customer's rows together, so they are counted there without another shuffle.
+    Only the few busy customers, whose rows it deals over many tasks, are told apart afterwards.
+    """
+    customer, group = "global_customer_id", ["business_date", "source_system", "customer_segment", "status"]
+    segments = segments.select(F.col("customer_id").alias(customer), "customer_segment")
+    busy = find_hot_keys(transactions, [customer])
+    dated = transactions.withColumn("business_date", F.to_date("transaction_date"))
+    joined, together = salted_lookup(dated, segments, [customer], hot=busy)
+    per_customer = joined.groupBy(*together, *group).agg(F.count("*").alias("rows"), total("amount").alias("amount"))
+    ordinary, spread = (F.when(kind, F.col(customer)) for kind in (~busy.matches(), busy.matches()))
+    return per_customer.groupBy(group).agg(
+        F.sum("rows").alias("transactions"),
+        (F.count(ordinary) + F.count_distinct(spread)).alias("active_customers"),
+        total("amount").alias("total_amount"),
     )
 
 
