@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from txlake.functions.dates import time_literal
 from txlake.operators.ordered import OrderedGroups
-from txlake.operators.skew import lookup
+from txlake.operators.skew import find_hot_keys, is_small, lookup, task_count
 from txlake.plans.graph.purchases import EDGE, product_pairs
 from txlake.workspace import materialize
 
 # The model keeps this many neighbours of each product.
 NEIGHBOURS = 100
+# A task adds up about this many shares at most, which it can do in memory.
+_VOTES_PER_TASK = 1_000_000
+# As decimals the shares add up to the same score in any order, so that ties stay ties.
+_SHARE = "decimal(8,7)"
 
 
 def _first(rows: DataFrame, per: str, order: Column, count: int, rank: str) -> DataFrame:
@@ -27,8 +31,7 @@ def _neighbours(purchases: DataFrame, buyers: DataFrame, neighbours: int) -> Dat
     ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("owned", "product_id")
     pairs = product_pairs(purchases).select(ends, "shared")
     closest = _first(pairs, "owned", F.col("shared"), neighbours, "rank").join(buyers.toDF("owned", "buyers"), "owned")
-    # As decimals the shares add up to the same score in any order, so that ties stay ties.
-    share = (F.col("shared") / F.col("buyers")).cast("decimal(8,7)")
+    share = (F.col("shared") / F.col("buyers")).cast(_SHARE)
     return closest.select("owned", "product_id", share.alias("share"))
 
 
@@ -41,26 +44,51 @@ def _best_sellers(purchases: DataFrame, buyers: DataFrame, count: int) -> DataFr
     return lookup(offers, materialize(places.select("place", "product_id"), "best-sellers"), ["place"], "inner")
 
 
+def _best_candidates(entries: DataFrame, count: int) -> DataFrame:
+    """Rank each customer's candidates, from entries that name a product and, if it is ``owned``, those ``close`` to it.
+
+    All votes meet in one aggregation, where a product that the customer has rules itself out by a null share.
+    """
+    own = F.struct("product_id", F.when(F.isnull("owned"), F.lit(0)).cast(_SHARE).alias("share"))
+    votes = entries.select("customer_id", F.inline(F.array_append(F.coalesce("close", F.array()), own)))
+    score, is_new = F.sum("share").cast("double").alias("score"), F.every(F.isnotnull("share")).alias("is_new")
+    candidates = votes.groupBy(EDGE).agg(score, is_new).where("is_new").drop("is_new")
+    return _first(candidates, "customer_id", F.col("score"), count, "product_rank")
+
+
 def likeliest_products(purchases: DataFrame, count: int, neighbours: int = NEIGHBOURS) -> DataFrame:
     """From a stored table of distinct customers and products, each customer's ``count`` best new ones, ranked.
 
     This is item-based nearest neighbours (Deshpande and Karypis 2004): a product's ``score`` adds up, over the products
     that the customer has, the share of their buyers who have it. Where that names too few, best sellers follow with
     a score of zero. The work for a customer grows with their products times ``neighbours``, not with the catalogue.
+
+    A customer's purchases are brought to one task before they are expanded into votes, so that votes are added up and
+    ranked where they arise. Only the votes of a customer with too many products for one task are shuffled.
     """
     buyers = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "buyers")
     close = F.collect_list(F.struct("product_id", "share")).alias("close")
     model = materialize(_neighbours(purchases, buyers, neighbours).groupBy("owned").agg(close), "product-neighbours")
-    owned = lookup(purchases.withColumnRenamed("product_id", "owned"), model, ["owned"], "inner")
-    # All three kinds of row meet in one aggregation, where a product that the customer has rules itself out.
-    votes = (
-        owned.select("customer_id", F.inline("close"))
-        .unionByName(_best_sellers(purchases, buyers, count).select(EDGE), allowMissingColumns=True)
-        .unionByName(purchases.withColumn("has", F.lit(1)), allowMissingColumns=True)
-    )
-    score = F.coalesce(F.sum("share").cast("double"), F.lit(0.0)).alias("score")
-    candidates = votes.groupBy(EDGE).agg(score, F.count("has").alias("has")).where("has = 0")
-    return _first(candidates, "customer_id", F.col("score"), count, "product_rank").drop("has")
+    offers = _best_sellers(purchases, buyers, count).select(EDGE)
+    owned = purchases.withColumn("owned", F.col("product_id"))
+    tasks = max(task_count(purchases.sparkSession), purchases.count() * neighbours // _VOTES_PER_TASK)
+    busy = find_hot_keys(purchases, ["customer_id"])
+
+    def with_neighbours(rows: DataFrame) -> DataFrame:
+        return lookup(rows, model, ["owned"])
+
+    def with_offers(rows: DataFrame) -> DataFrame:
+        return rows.unionByName(offers, allowMissingColumns=True)
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        # A fixed task count, because adaptive execution would size tasks by purchases, not by votes.
+        return rows.where(~busy.matches()).repartition(tasks, "customer_id")
+
+    # A model that is broadcast is looked up after the shuffle, which then carries no neighbours at all.
+    entries = with_offers(with_neighbours(owned))
+    gathered = with_neighbours(by_customer(with_offers(owned))) if is_small(model) else by_customer(entries)
+    best = _best_candidates(gathered, count)
+    return best.unionByName(_best_candidates(entries.where(busy.matches()), count)) if busy else best
 
 
 def predict_and_check(transactions: DataFrame, history_before: datetime, count: int) -> DataFrame:
