@@ -136,5 +136,13 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    no_quantiles, written = context._gateway.new_array(spark._jvm.double, 0), {}
+    for job in tracker.getJobIdsForGroup(group):
+        # A long session forgets skipped stages first. Those wrote nothing, but every stage that ran must be known.
+        ids = tracker.getJobInfo(job).stageIds
+        attempts = (store.stageData(stage, False, None, False, no_quantiles) for stage in ids)
+        stages = [known.last() for known in attempts if known.nonEmpty()]
+        completed = sum(stage.status().name() == "COMPLETE" for stage in stages)
+        assert completed >= store.job(job).numCompletedStages(), f"The metrics of job {job} are incomplete"
+        written.update({stage.stageId(): stage.shuffleWriteRecords() for stage in stages})
+    return sum(written.values())
