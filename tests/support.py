@@ -128,6 +128,15 @@ def rows_scanned(spark: SparkSession, last_stages: int = 40) -> dict[int, int]:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and return how many rows its jobs wrote to shuffles, from Spark's own task metrics."""
+    return _stage_total(spark, action, "shuffleWriteRecords")
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows its jobs read from files or caches."""
+    return _stage_total(spark, action, "inputRecords")
+
+
+def _stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -136,7 +145,7 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    no_quantiles, written = context._gateway.new_array(spark._jvm.double, 0), {}
+    no_quantiles, counted = context._gateway.new_array(spark._jvm.double, 0), {}
     for job in tracker.getJobIdsForGroup(group):
         # A long session forgets skipped stages first. Those wrote nothing, but every stage that ran must be known.
         ids = tracker.getJobInfo(job).stageIds
@@ -144,5 +153,5 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
         stages = [known.last() for known in attempts if known.nonEmpty()]
         completed = sum(stage.status().name() == "COMPLETE" for stage in stages)
         assert completed >= store.job(job).numCompletedStages(), f"The metrics of job {job} are incomplete"
-        written.update({stage.stageId(): stage.shuffleWriteRecords() for stage in stages})
-    return sum(written.values())
+        counted.update({stage.stageId(): getattr(stage, metric)() for stage in stages})
+    return sum(counted.values())

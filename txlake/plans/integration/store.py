@@ -15,7 +15,7 @@ from txlake.errors import require_equal
 from txlake.functions.dates import offset_text_to_utc
 from txlake.operators.dedup import latest_per_key
 from txlake.operators.digests import unmatched
-from txlake.operators.skew import is_small
+from txlake.operators.skew import estimated_bytes, is_small
 from txlake.plans.ingestion.changes import change_versions, live, snapshot_versions
 from txlake.plans.integration.canonical import (
     COLUMNS,
@@ -29,7 +29,8 @@ from txlake.plans.integration.canonical import (
 )
 from txlake.plans.integration.lineage import PROVENANCE, Conversions, ReferenceIndex, corrections
 from txlake.sources.batches import BatchTable, KeyedTable
-from txlake.sources.dated import PARTITION, DatedTable, Dates, by_date_and_key
+from txlake.sources.dated import PARTITION, TASK, DatedTable, Dates, by_date_and_key
+from txlake.sources.parquet import arranged_by
 from txlake.workspace import in_parallel, materialize
 
 SILVER = "silver_transactions"
@@ -102,6 +103,10 @@ class TransactionStore:
 
     def signed_rows(self, batch: str) -> DataFrame:
         """The ``changes`` as canonical rows, with ``sign`` -1 where one was taken back and 1 where one was added."""
+        if batch in self.batches[:1]:
+            # The first batch replaces nothing. With no rows to compare, only the columns in use are read.
+            values = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMA))
+            return live(self._rows.merged_in(batch)).select(*values, F.lit(1).alias("sign"))
         sides = F.stack(F.lit(2), F.lit(-1), "before", F.lit(1), "after").alias("sign", "row")
         return self.changes(batch).select(sides).dropna(subset="row").select("row.*", "sign")
 
@@ -180,6 +185,7 @@ class SilverTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.store = TransactionStore(spark, folder)
         self._dated = DatedTable(spark, f"{folder}/transactions", _DAY, StructType.fromDDL(SCHEMA))
+        self._counted: dict[str, dict[date | None, int]] = {}
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         return self._dated.read(dates)
@@ -189,32 +195,41 @@ class SilverTable:
 
     def touched_dates(self, batches: Sequence[str]) -> set[date | None]:
         """The dates that a changed transaction of these batches was or is on. None stands for the null date."""
-        days = [self.store.signed_rows(batch).select(_DAY) for batch in batches]
-        return self._dated.dates_of(reduce(DataFrame.union, days)) if days else set()
+        return {day for batch in batches for day in self._changes_by_date(batch)}
 
     def catch_up(self) -> None:
         """Apply the store's batches that the dates don't show yet."""
         for batch in self.store.batches[len(self._dated.batches) :]:
             dates = self.touched_dates([batch]) if self._dated.batches else ()
-            self._dated.restate_arranged(self._amended(dates, self.store.changes(batch)), dates, batch)
+            rows = self._amended(dates, batch) if self._dated.batches else self._first_rows(batch)
+            self._dated.restate_arranged(rows.withColumn(_GLOBAL_ID, global_id()), dates, batch)
 
-    def _amended(self, dates: Dates, changes: DataFrame) -> DataFrame:
-        """The rows of ``dates`` after ``changes``, found in the one shuffle that arranges them for writing.
+    def _changes_by_date(self, batch: str) -> dict[date | None, int]:
+        """How many rows a batch adds or takes back on each date. A stored batch never changes, so is counted once."""
+        if batch not in self._counted:
+            self._counted[batch] = self._dated.dates_of(self.store.signed_rows(batch))
+        return self._counted[batch]
+
+    def _first_rows(self, batch: str) -> DataFrame:
+        """The first batch, arranged for writing. It has each transaction once and nothing to take back."""
+        rows = self.store.signed_rows(batch).drop(_GLOBAL_ID, "sign").withColumn(PARTITION, F.to_date(_DAY))
+        return arranged_by(rows, PARTITION).sortWithinPartitions(PARTITION, *_ID_FIRST)
+
+    def _amended(self, dates: Dates, batch: str) -> DataFrame:
+        """The rows of ``dates`` after a batch, found in the one shuffle that arranges them for writing.
 
         On each date, a transaction's stored row is followed by its removal and then by its new row. The last counts.
         """
         stored, removal, new = map(F.lit, range(3))
-        entries = (
-            self._dated.read(dates)
-            .withColumn("_step", stored)
-            .unionByName(changes.dropna(subset="after").select("after.*", new.alias("_step")))
-            .drop(_GLOBAL_ID)
-            .unionByName(
-                changes.dropna(subset="before").select(*KEY, f"before.{_DAY}", removal.alias("_step")),
-                allowMissingColumns=True,
-            )
-        )
-        arranged = by_date_and_key(entries.withColumn(PARTITION, F.to_date(_DAY)), _ID_FIRST)
-        following = F.lead("_step").over(Window.partitionBy(PARTITION, *_ID_FIRST).orderBy("_step"))
-        last = arranged.withColumn("_next", following).where(F.isnull("_next") & (F.col("_step") != removal))
-        return last.withColumn(_GLOBAL_ID, global_id())
+        is_new = F.col("sign") > 0
+        # A removal needs only its key and time.
+        values = (name if name in (*KEY, _DAY) else F.when(is_new, F.col(name)).alias(name) for name in COLUMNS)
+        changes = self.store.signed_rows(batch).select(*values, F.when(is_new, new).otherwise(removal).alias("_step"))
+        entries = self._dated.read(dates).withColumn("_step", stored).unionByName(changes).drop(_GLOBAL_ID)
+
+        held, changed = self._dated.sizes(dates), self._changes_by_date(batch)
+        row_bytes = estimated_bytes(changes) / max(sum(changed.values()), 1)
+        sizes = {day: held.get(day, 0) + rows * row_bytes for day, rows in changed.items()}
+        arranged = by_date_and_key(entries.withColumn(PARTITION, F.to_date(_DAY)), _ID_FIRST, sizes)
+        following = F.lead("_step").over(Window.partitionBy(PARTITION, *_ID_FIRST, TASK).orderBy("_step"))
+        return arranged.withColumn("_next", following).where(F.isnull("_next") & (F.col("_step") != removal))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -11,15 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from txlake.operators.skew import estimated_bytes, is_small
+from txlake.operators.skew import is_small, join_null_safe
 from txlake.sources.batches import BatchTable
 from txlake.sources.catalog import register_dates
-from txlake.sources.files import matching_paths
+from txlake.sources.files import folder_sizes, matching_paths
 from txlake.sources.parquet import arranged_by
 
 PARTITION = "business_date"
+TASK = "_task"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-# One task sorts and writes about this much of the stored rows.
+# One task sorts and writes up to this much of the stored rows.
 _TASK_BYTES = 32 << 20
 
 Dates = Collection[date | None]
@@ -30,15 +32,33 @@ def on_dates(day: Column, dates: Dates) -> Column:
     return F.when(day.isNull(), None in dates).otherwise(day.isin([known for known in dates if known]))
 
 
-def by_date_and_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows dealt out so that one shuffle serves both a window over their date and ``keys``, and the write by date.
+def _tasks_of_dates(sizes: Mapping[date | None, float], share: float) -> Iterator[dict]:
+    """Each date's first task and number of tasks. Dates fill a task up to ``share``, and only a larger one is cut."""
+    task, filled = 0, 0.0
+    for day in sorted(sizes, key=str):
+        if filled and filled + sizes[day] > share:
+            task, filled = task + 1, 0.0
+        tasks = max(math.ceil(sizes[day] / share), 1)
+        yield {PARTITION: day, "_first": task, "_tasks": tasks}
+        task, filled = task + tasks - 1, filled + sizes[day] / tasks
 
-    Ranges give each date few files, and cut a date with many rows between its keys.
+
+def by_date_and_key(rows: DataFrame, keys: Sequence[str], sizes: Mapping[date | None, float]) -> DataFrame:
+    """Rows dealt out so that one shuffle serves both a window over date, ``keys`` and ``TASK``, and the write by date.
+
+    Each date gets few files, and one with many rows is cut between its keys. The dates' ``sizes`` in bytes tell where
+    to cut, which a range partitioning would find out by reading all the rows once more.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if is_small(rows):
-        return rows.repartition(cores, PARTITION)
-    return rows.repartitionByRange(max(cores, estimated_bytes(rows) // _TASK_BYTES), PARTITION, *keys)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if is_small(rows) or not any(sizes.values()):
+        return rows.repartition(cores, PARTITION).withColumn(TASK, F.lit(0))
+    places = list(_tasks_of_dates(sizes, min(sum(sizes.values()) / cores, _TASK_BYTES)))
+    layout = pa.schema({PARTITION: pa.date32(), "_first": pa.int32(), "_tasks": pa.int32()})
+    calendar = spark.createDataFrame(pa.Table.from_pylist(places, layout))
+    task = F.col("_first") + F.pmod(F.hash(*keys), "_tasks")
+    placed = join_null_safe(rows, F.broadcast(calendar), [PARTITION], "left").select(*rows.columns, task.alias(TASK))
+    return placed.repartitionById(places[-1]["_first"] + places[-1]["_tasks"], TASK)
 
 
 class DatedTable:
@@ -63,8 +83,14 @@ class DatedTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def dates_of(self, rows: DataFrame) -> set[date | None]:
-        return {day for day, in rows.select(F.to_date(self._time)).distinct().collect()}
+    def sizes(self, dates: Dates) -> dict[date | None, int]:
+        """The stored bytes of those of ``dates`` that the table holds."""
+        held = {day: folder for day, folder in self._folders.items() if day in dates}
+        return dict(zip(held, folder_sizes(self._spark, self._path, held.values())))
+
+    def dates_of(self, rows: DataFrame) -> dict[date | None, int]:
+        """The dates that ``rows`` are on, each with its number of rows."""
+        return dict(rows.groupBy(F.to_date(self._time)).count().collect())
 
     def restate(self, rows: DataFrame, dates: Dates, batch: str) -> None:
         """Make ``rows`` all that the table holds on ``dates``, unless the batch is there already."""

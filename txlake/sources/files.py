@@ -66,6 +66,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def folder_sizes(spark: SparkSession, root: str, folders: Iterable[str]) -> list[int]:
+    """The bytes in each of some folders under ``root``. No file is opened."""
+    file_system, location = _open(spark, root)[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [file_system.getContentSummary(location(folder)).getLength() for folder in folders]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _open(spark, path)
     return file_system.exists(location)
