silver_restatement: stop going over the reference index twice

Symptom: A restatement indexed every corrected transaction again under the references it already had, and searched the index twice for corrected rates.
Evidence: On the large input the repeated indexing read 484 thousand rows and wrote 2.0 million duplicate entries; the rates' entries were scanned once for their days and again for their keys.
Fix: A batch of corrections adds no entries, since it changes no source code, currency or date. The join with the corrected rate periods now returns the keys itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1992 -> 1794 s, shuffle 4.74 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.34 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7285 -> 6237 s, shuffle 29.59 -> 29.35 GB, spill 1.31 -> 0.87 GB, read 38.45 -> 24.46 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 2038 -> 1806 s, shuffle 4.55 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.38 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.dates import offset_text_to_utc
 from txlake.operators.dedup import latest_per_key
+from txlake.operators.skew import is_small
 from txlake.plans.integration.canonical import KEY, REFERENCE_TABLES, Transactions, align, conform, f2_utc_time
 from txlake.plans.integration.codes import CODE_TABLES, Mappings, mapping_id
 from txlake.plans.integration.currency import HOME_CURRENCY, rate_periods
@@ -100,10 +101,12 @@ class ReferenceIndex:
             of_kind = (F.col("kind") == kind) & (F.col("code") >= least)
             entries, wanted = self._entries.read().where(of_kind), corrected.where(of_kind)
             if kind == _RATE:
-                periods = wanted.select("scope", "code", "until").toDF("currency", "first", "until")
+                periods = materialize(wanted.select("scope", "code", "until").toDF("currency", "first", "until"))
                 within = F.expr("scope = currency AND code >= first AND coalesce(code < until, true)")
-                wanted = materialize(entries.select("scope", "code").join(periods, within, "left_semi").distinct())
-            yield rows_with_keys(entries, wanted, ["code", "scope"]).select(*KEY)
+                reached = entries.join(F.broadcast(periods) if is_small(periods) else periods, within, "left_semi")
+            else:
+                reached = rows_with_keys(entries, wanted, ["code", "scope"])
+            yield reached.select(*KEY)
 
 
 def trace(transactions: Transactions, conversions: Conversions) -> DataFrame:

@@ -135,6 +135,9 @@ class TransactionStore:
             reached = self._reached_by(conversions) if is_outdated else []
             conformed = self._conform_again(versions, reached, conversions)
         self._rows.merge(conformed.withColumn("revision", F.lit(len(self.batches))), batch, one_per_key=True)
+        if versions is None:
+            # Corrections leave source codes, currencies and dates as they were, so the index gains nothing.
+            self._index.add(self._rows.merged_in(batch).limit(0), batch)
 
         def remember_conversions() -> None:
             if is_first or is_outdated:
